@@ -29,7 +29,7 @@ def parse_document(text: Column, schema: str) -> Column:
 
 def document_body(document: Column) -> Column:
     """The parsed value with mistyped fields as null; null unless the text was one value of the schema's shape."""
-    return F.when(document["complete"] & (F.size(document["body"]) == 1), F.get(document["body"], 0))
+    return F.when(document["complete"] & (F.array_size(document["body"]) == 1), F.get(document["body"], 0))
 
 
 def has_mistyped_field(document: Column) -> Column:

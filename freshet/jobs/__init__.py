@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ def plain_sql() -> dict[str, str]:
     return {path.stem: _expand(path) for path in sorted(_SQL_FOLDER.glob("*.sql"))}
 
 
+@cache
 def _expand(path: Path) -> str:
     text = path.read_text(encoding="utf-8")
     return replace_refs(text, lambda name: f"(\n{_expand(_SQL_FOLDER / 'shared' / f'{name}.sql')})")

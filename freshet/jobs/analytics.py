@@ -14,8 +14,8 @@ from freshet.market.forecast import backtest
 from freshet.market.models import LATEST_TICKS
 from freshet.market.movers import MOVER_COLUMNS, mover_metrics, rank_movers
 from freshet.market.statistics import trailing_vwap, volatility_so_far
-from freshet.operators.joins import star_join
-from freshet.retail.sales import SALES, item, store
+from freshet.operators.joins import Dimension, star_join
+from freshet.retail.sales import SALE_COLUMNS, SALES, item, store, with_gross_margin
 
 _FORECAST_CUTOFF = datetime(2026, 3, 1, 12, tzinfo=UTC)
 
@@ -28,13 +28,17 @@ def current_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every sale with its store and item in date order. The id breaks ties, so one day can span many tasks."""
-    lake = Lake(spark, data_dir)
-    dimensions = [store("city", "region"), item("category", "vendor")]
-    sales = star_join(lake.current(SALES), dimensions, {dimension.table: lake.current(dimension.table) for dimension in dimensions})
+    sales = _sales_with(Lake(spark, data_dir), store("city", "region"), item("category", "vendor"))
     listed = sales.select("transaction_id", "trans_date", "sale_price", "city", "region", "category", "vendor")
     return listed.orderBy(F.asc_nulls_last("trans_date"), "transaction_id")
 
 
+def sales_with_optional_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every sale, with store, item and margin where they are known, so that totals agree with the tills."""
+    sales = _sales_with(Lake(spark, data_dir), store("region", join="left"), item("category", "cost", join="left"))
+    return with_gross_margin(sales)
+
+
 def ohlcv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one-minute and one-hour price bars per symbol."""
     return price_bars(Lake(spark, data_dir).table("ticker"))
@@ -53,3 +57,8 @@ def running_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def mover_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = _FORECAST_CUTOFF) -> DataFrame:
     """Learn from the ticks before ``cutoff`` which symbols are movers an hour later, and score the hours after it."""
     return backtest(Lake(spark, data_dir).table("ticker"), cutoff)
+
+
+def _sales_with(lake: Lake, *dimensions: Dimension) -> DataFrame:
+    tables = {dimension.table: lake.current(dimension.table) for dimension in dimensions}
+    return star_join(lake.current(SALES).select(*SALE_COLUMNS), dimensions, tables)

@@ -26,10 +26,21 @@ from freshet.sources.versioned import SNAPSHOT_ID
 _FACT_KEYS = {"ticker": TICK_KEY, "sale_payments": ("payment_id",)}
 
 
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the raw rows of every table, to confirm that ingestion is landing them."""
+    lake = Lake(spark, data_dir)
+    return union_all(
+        lake.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name in lake.project.tables
+    )
+
+
 def fact_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each fact has one row per key and each change log one per key and snapshot."""
     declared = [
-        DeclaredKey(source.name, source.rows, _FACT_KEYS.get(source.name, (*source.key, SNAPSHOT_ID)), ("tick_id", SNAPSHOT_ID))
+        DeclaredKey(
+            source.name, source.rows, _FACT_KEYS.get(source.name, (*source.key, SNAPSHOT_ID)), ("tick_id", SNAPSHOT_ID)
+        )
         for source in Lake(spark, data_dir).sources()
     ]
     return audit_keys(declared, scratch_dir(spark, "repeated-keys"))
@@ -54,12 +65,12 @@ def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that the next refresh of each join model will add, update and exclude."""
     lake = Lake(spark, data_dir)
     warehouse = lake.warehouse(*lake.project.with_upstream("sales_view", "denorm_ticker"))
-    return union_all(
-        count_changes(warehouse.recompute(name, lake.marks(name)), warehouse.recompute(name), model.key).select(
-            F.lit(name).alias("model_name"), "*"
-        )
-        for name, model in warehouse.models.items()
-    )
+    counts = []
+    for name, model in warehouse.models.items():
+        before, after = warehouse.recompute(name, lake.marks(name)), warehouse.recompute(name)
+        changes = count_changes(before, after, model.key, null_safe=False)
+        counts.append(changes.select(F.lit(name).alias("model_name"), "*"))
+    return union_all(counts)
 
 
 def refresh_excluded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +99,21 @@ def feed_outage_gaps(spark: SparkSession, data_dir: str, longer_than: timedelta
 def symbol_bucket_skew(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """Route symbols to stable buckets and show how evenly those are loaded."""
     loads = bucket_skew(Lake(spark, data_dir).table("ticker").where(all_present("symbol")), "symbol", buckets)
-    return loads.withColumnsRenamed({"key_rows": "tick_count", "key_share": "symbol_share", "bucket_rows": "bucket_ticks"})
+    return loads.withColumnsRenamed(
+        {"key_rows": "tick_count", "key_share": "symbol_share", "bucket_rows": "bucket_ticks"}
+    )
 
 
 def salted_bucket_balance(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """Write the ticks to buckets with hot symbols split by a salt, and report each symbol's fullest slice."""
-    salted = salt_hot_keys(Lake(spark, data_dir).table("ticker").where(all_present("symbol")), "symbol", "tick_id", buckets)
-    slices = write_partitioned(salted, scratch_dir(spark, "salted"), "bucket").groupBy("symbol", "salt_count", "salt").count()
+    salted = salt_hot_keys(
+        Lake(spark, data_dir).table("ticker").where(all_present("symbol")), "symbol", "tick_id", buckets
+    )
+    slices = write_partitioned(salted, scratch_dir(spark, "salted"), "bucket").groupBy(
+        "symbol", "salt_count", "salt"
+    ).count()
     return slices.groupBy("symbol").agg(
-        F.sum("count").alias("tick_count"), F.max("salt_count").alias("salt_count"), F.max("count").alias("largest_slice")
+        F.sum("count").alias("tick_count"), F.max("salt_count").alias("salt_count"), F.max("count").alias(
+            "largest_slice"
+        )
     )

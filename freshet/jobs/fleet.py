@@ -30,10 +30,14 @@ def source_change_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.change_rates(lake.table("model_runs"), lake.sources())
 
 
-def refresh_circuit_breaker(spark: SparkSession, data_dir: str, limits: Mapping[str, Limits] | None = None) -> DataFrame:
+def refresh_circuit_breaker(
+    spark: SparkSession, data_dir: str, limits: Mapping[str, Limits] | None = None
+) -> DataFrame:
     """Decide for each model whether an incremental refresh still pays; ``limits`` override the defaults by model."""
     lake = Lake(spark, data_dir)
-    decisions = models.refresh_decisions(lake.table("model_refs"), lake.table("model_runs"), lake.sources(), limits_by_model=limits)
+    decisions = models.refresh_decisions(
+        lake.table("model_refs"), lake.table("model_runs"), lake.sources(), limits_by_model=limits
+    )
     decisions = materialize(decisions, "decisions")
     models.warn_of_full_refreshes(decisions)
     return decisions

@@ -13,6 +13,7 @@ from freshet.lake import Lake
 from freshet.market import models as market
 from freshet.market.movers import MOVER_COLUMNS, compare_rankings, mover_metrics, rank_movers
 from freshet.market.ticks import MESSAGE_ORDER, TICK_KEY, keyed_ticks
+from freshet.operators.diff import change_feed
 from freshet.operators.keys import all_present, flag_keys, latest_per_key, semi_join_keys, union_all, union_by_priority
 from freshet.operators.layers import Layers
 from freshet.operators.ranking import top_k
@@ -20,7 +21,6 @@ from freshet.operators.sizing import broadcast_if_small
 from freshet.plans.models import Model
 from freshet.retail import models as retail
 from freshet.retail.sales import SALES
-from freshet.sources.versioned import SNAPSHOT_ID, layer_of
 
 VENDOR_MARGINS = """
     SELECT vendor, trunc(trans_date, 'month') AS trans_month,
@@ -41,10 +41,7 @@ def top_movers_fresh_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve each symbol's latest tick; ``layer`` is where that tick came from."""
-    lake = Lake(spark, data_dir)
-    marks = lake.marks("top_movers")
-    latest = lake.warehouse_at(marks, market.LATEST_TICKS).read_fresh(market.LATEST_TICKS.name)
-    return latest.withColumn("layer", layer_of(marks["ticker"])).drop(SNAPSHOT_ID)
+    return _serve(Lake(spark, data_dir), "top_movers", market.LATEST_TICKS).labelled()
 
 
 def movers_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +75,19 @@ def sales_view_fresh_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return _serve(lake, "sales_view", lake.project.models["sales_view"]).labelled()
 
 
+def sales_view_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the deletes and inserts that bring a copy of the stored sales model up to date, from its changes alone."""
+    lake = Lake(spark, data_dir)
+    sales = _serve(lake, "sales_view", lake.project.models["sales_view"])
+    nothing = sales.kept.where("false")
+    return change_feed(sales.retracted, sales.hot) if sales.changed else change_feed(nothing, nothing)
+
+
 def merge_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new, corrected and voided sales into a stored join whose dimensions stand still."""
-    return _serve(Lake(spark, data_dir), "sales_view", retail.CATALOGUED_SALES, held=("stores", "item_catalog")).labelled()
+    return _serve(
+        Lake(spark, data_dir), "sales_view", retail.CATALOGUED_SALES, held=("stores", "item_catalog")
+    ).labelled()
 
 
 def merge_new_facts_current_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +98,9 @@ def merge_new_facts_current_dim(spark: SparkSession, data_dir: str) -> DataFrame
     enriched = model.evaluate(ticks.hot, *map(lake.current, model.inputs[1:]))
     overridden = semi_join_keys(ticks.kept.select(*TICK_KEY), broadcast_if_small(ticks.touched(TICK_KEY), ticks.kept))
     return flag_keys(
-        enriched.select(*TICK_KEY, "last_price", "exchange_id", "exchange_name", "sector"), overridden.distinct(), "overrides_cold"
+        enriched.select(
+            *TICK_KEY, "last_price", "exchange_id", "exchange_name", "sector"
+        ), overridden.distinct(), "overrides_cold"
     )
 
 
@@ -169,7 +178,9 @@ def latest_price_union_read(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [*TICK_KEY, "last_price", "price_change_pct", "quote_volume_24h"]
     candidates = {
         "topic": latest_per_key(keyed_ticks(lake.table("ticker_messages")), ["symbol"], ["event_time", *MESSAGE_ORDER]),
-        "table": latest_per_key(lake.table("ticker").where(all_present(*TICK_KEY)), ["symbol"], ["event_time", "tick_id"]),
+        "table": latest_per_key(
+            lake.table("ticker").where(all_present(*TICK_KEY)), ["symbol"], ["event_time", "tick_id"]
+        ),
     }
     labelled = [rows.select(*columns, F.lit(origin).alias("origin")) for origin, rows in candidates.items()]
     return union_by_priority(labelled, ["symbol"], ["event_time"])

@@ -16,7 +16,14 @@ from freshet.scratch import scratch_dir, scratch_namespace
 from freshet.sources.layout import write_partitioned
 from freshet.sources.local import local_rows
 from freshet.sources.topics import FolderTopic
-from freshet.streaming.ingest import ingest_ticks, ingest_to_catalog, publish_feed, run_ingestion, table_rows, tick_table
+from freshet.streaming.ingest import (
+    ingest_ticks,
+    ingest_to_catalog,
+    publish_feed,
+    run_ingestion,
+    table_rows,
+    tick_table,
+)
 from freshet.streaming.monitor import PROGRESS_COLUMNS, partition_lag, watch
 from freshet.streaming.replay import WAVES, deliveries, interrupt_after_write, split_by_offset, split_by_value
 from freshet.streaming.runner import CATCH_UP, Pace, await_all, exactly_once
@@ -95,7 +102,9 @@ def stream_idempotent_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     name, location, checkpoint = _new_tick_table(spark)
     for wave, topic in enumerate(deliveries(_messages(spark, data_dir), "sent_at")):
         if wave == 0:
-            interrupt_after_write(table_rows(topic.subscribe()), exactly_once(tick_table(spark, name, location)), checkpoint)
+            interrupt_after_write(
+                table_rows(topic.subscribe()), exactly_once(tick_table(spark, name, location)), checkpoint
+            )
         ingest_ticks(topic, tick_table(spark, name, location), checkpoint, CATCH_UP).awaitTermination()
     return spark.table(name).select("msg_partition", "msg_offset", "symbol", "event_time", "last_price")
 
@@ -126,9 +135,9 @@ def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         topic.send(wave)
     name, location, checkpoint = _new_tick_table(spark)
     table = tick_table(spark, name, location)
-    progress = local_rows(spark, list(watch(ingest_ticks(topic, table, checkpoint, pace))), PROGRESS_COLUMNS)
-    end_offsets = topic.retained().groupBy("msg_partition").agg(F.max("msg_offset").alias("end_offset"))
-    return progress.join(partition_lag(table, end_offsets), "batch").drop("batch")
+    query = ingest_ticks(topic, table, checkpoint, pace, redelivery_window=HOUR)
+    progress = local_rows(spark, list(watch(query)), PROGRESS_COLUMNS)
+    return progress.join(partition_lag(table, topic.retained()), "batch").drop("batch")
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from freshet.market.movers import MOVER_COLUMNS, rank_movers
 from freshet.operators.keys import join_on_key, union_all
 from freshet.operators.layers import HOT
 from freshet.operators.ranking import top_k
+from freshet.parallel import side_by_side
 from freshet.plans.limits import UNLIMITED
 from freshet.plans.results import FULL, INCREMENTAL, SKIPPED
 from freshet.plans.warehouse import Warehouse
@@ -61,14 +62,25 @@ def run_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     models = lake.project.with_upstream("top_movers", "sales_view", "denorm_ticker")
     warehouse = lake.warehouse(*models)
-    for model in models:
-        warehouse.refresh(model.name, lake.marks(model.name))
+    side_by_side(spark, lambda name: warehouse.refresh(name, lake.marks(name)), warehouse.models)
     report = [
         (pass_no, run.model_name, run.refresh_mode, run.source_change_pct, run.result_rows)
         for pass_no in (1, 2)
         for run in lake.warehouse(*models, root=warehouse.root).refresh_all()
     ]
-    return local_rows(spark, report, "pass_no int, model_name string, refresh_mode string, source_change_pct double, result_rows bigint")
+    return local_rows(
+        spark,
+        report,
+        "pass_no int, model_name string, refresh_mode string, source_change_pct double, result_rows bigint",
+    )
+
+
+def refresh_guarded(spark: SparkSession, data_dir: str, name: str = "paid_sales") -> DataFrame:
+    """Refresh a declared model from its last marks under its circuit breaker, and list the runs this recorded."""
+    lake = Lake(spark, data_dir)
+    warehouse = lake.warehouse_at(lake.marks(name), *lake.project.with_upstream(name))
+    warehouse.refresh_all()
+    return warehouse.runs().drop("run_id", "result_snapshot_id", "materialized_at", "duration_ms")
 
 
 def merge_dim_delete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +95,9 @@ def merge_dim_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.refresh(name, {SALES: marks[SALES]}, UNLIMITED)
     sales = warehouse.changes(name, since=cold.result_snapshot_id).labelled()
     return sales.select(
-        "transaction_id", "sale_price", "store_id", "city", "region", "category", (F.col("layer") == HOT).alias("store_deleted")
+        "transaction_id", "sale_price", "store_id", "city", "region", "category", (F.col("layer") == HOT).alias(
+            "store_deleted"
+        )
     )
 
 
@@ -114,7 +128,9 @@ def refresh_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, mark = lake.source(SALES), lake.marks("sales_view")[SALES]
     tables = RetailTables(spark, scratch_namespace("retail"), scratch_dir(spark, "retail"))
     tables.load_sales(sales.as_of(mark))
-    outcomes = local_rows(spark, list(tables.refresh_sales(sales.layers(mark)).items()), "folder string, outcome string")
+    outcomes = local_rows(
+        spark, list(tables.refresh_sales(sales.layers(mark)).items()), "folder string, outcome string"
+    )
     months = outcomes.selectExpr("try_cast(substring_index(folder, '=', -1) AS date) AS trans_month", "outcome")
     return join_on_key(months, tables.monthly_sales(), ["trans_month"], "left").fillna(0, ["row_count"])
 
@@ -129,7 +145,9 @@ def refresh_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted.refresh(name, limits=UNLIMITED)
     seen["recovered"] = restarted.read(name)
     return union_all(
-        rows.select(F.lit(stage).alias("stage"), "symbol", "tick_count", "last_event_time") for stage, rows in seen.items()
+        rows.select(
+            F.lit(stage).alias("stage"), "symbol", "tick_count", "last_event_time"
+        ) for stage, rows in seen.items()
     )
 
 
@@ -140,16 +158,22 @@ def refresh_after_schema_change(spark: SparkSession, data_dir: str) -> DataFrame
     oldest, newest = lake.table("snapshot_log").where("table_name = 'ticker'").agg(F.min(entry), F.max(entry)).first()
 
     def warehouse_under(schema_json: str | None) -> Warehouse:
-        return Warehouse(spark, root, lambda table: replace(lake.source(table), schema_json=schema_json), [SYMBOL_ACTIVITY])
+        return Warehouse(
+            spark, root, lambda table: replace(lake.source(table), schema_json=schema_json), [SYMBOL_ACTIVITY]
+        )
 
     if oldest:
         warehouse_under(oldest.schema_json).refresh(name, {"ticker": oldest.snapshot_id})
     warehouse = warehouse_under(newest and newest.schema_json)
     mode = FULL if warehouse.refresh(name, limits=UNLIMITED).refresh_mode == FULL else INCREMENTAL
-    return warehouse.read(name).select("symbol", "tick_count", "sized_ticks", "volume", F.lit(mode).alias("refresh_mode"))
+    return warehouse.read(name).select(
+        "symbol", "tick_count", "sized_ticks", "volume", F.lit(mode).alias("refresh_mode")
+    )
 
 
-def refresh_skip_unchanged(spark: SparkSession, data_dir: str, last_run: datetime = _LAST_RUN, runs: int = 19) -> DataFrame:
+def refresh_skip_unchanged(
+    spark: SparkSession, data_dir: str, last_run: datetime = _LAST_RUN, runs: int = 19
+) -> DataFrame:
     """Catch up on the sales model's two-hourly runs, doing no work where no source had a new snapshot."""
     lake, times = Lake(spark, data_dir), _run_times(last_run, runs)
     warehouse = lake.warehouse(lake.project.models["sales_view"])
@@ -157,12 +181,16 @@ def refresh_skip_unchanged(spark: SparkSession, data_dir: str, last_run: datetim
     for run_at, pins in zip(times, lake.pins_at(STAR_TABLES, times)):
         run = warehouse.refresh("sales_view", pins, UNLIMITED)
         changed_sources = sum(pin != previous.get(table) for table, pin in pins.items())
-        report.append((run_at, changed_sources, "skipped" if run.refresh_mode == SKIPPED else "refreshed", run.result_rows))
+        report.append(
+            (run_at, changed_sources, "skipped" if run.refresh_mode == SKIPPED else "refreshed", run.result_rows)
+        )
         previous = pins
     return local_rows(spark, report, "run_at timestamp, changed_sources int, outcome string, result_rows bigint")
 
 
-def scheduled_movers_history(spark: SparkSession, data_dir: str, last_run: datetime = _LAST_RUN, runs: int = 7) -> DataFrame:
+def scheduled_movers_history(
+    spark: SparkSession, data_dir: str, last_run: datetime = _LAST_RUN, runs: int = 7
+) -> DataFrame:
     """Catch up on the two-hourly runs of the current movers, each building on the last, and list every ranking."""
     lake, times = Lake(spark, data_dir), _run_times(last_run, runs)
     warehouse = lake.warehouse(LATEST_TICKS)
@@ -175,7 +203,9 @@ def scheduled_movers_history(spark: SparkSession, data_dir: str, last_run: datet
     )
 
 
-def sales_view_versions(spark: SparkSession, data_dir: str, instants: tuple[datetime, ...] = _MONTH_STARTS) -> DataFrame:
+def sales_view_versions(
+    spark: SparkSession, data_dir: str, instants: tuple[datetime, ...] = _MONTH_STARTS
+) -> DataFrame:
     """Store the sales model as of several rising instants, then read every version back and total it per region."""
     lake, name = Lake(spark, data_dir), "sales_view"
     warehouse = lake.warehouse(lake.project.models[name])
@@ -185,7 +215,9 @@ def sales_view_versions(spark: SparkSession, data_dir: str, instants: tuple[date
         for instant, run in zip(instants, results)
     )
     return versions.groupBy("as_of", "region").agg(
-        F.count("*").alias("sale_count"), sum_cents("sale_price").alias("revenue"), sum_cents("gross_margin").alias("margin")
+        F.count("*").alias("sale_count"), sum_cents("sale_price").alias("revenue"), sum_cents("gross_margin").alias(
+            "margin"
+        )
     )
 
 

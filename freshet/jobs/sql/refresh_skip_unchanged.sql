@@ -8,5 +8,6 @@ WITH sources AS (
 )
 SELECT instant AS run_at, (count(*) FILTER (moved))::INTEGER AS changed_sources,
        if(bool_or(moved), 'refreshed', 'skipped') AS outcome, coalesce(any_value(sales), 0) AS result_rows
-FROM moves LEFT JOIN (SELECT instant, count(*) AS sales FROM {{ ref('pinned_sales_model') }} GROUP BY ALL) USING (instant)
+FROM moves
+LEFT JOIN (SELECT instant, count(*) AS sales FROM {{ ref('pinned_sales_model') }} GROUP BY ALL) USING (instant)
 GROUP BY instant

@@ -7,7 +7,8 @@ WITH compared AS (
     LEFT JOIN {{ ref('current_items') }} AS new ON new.id = sale.item_id
 )
 SELECT transaction_id, item_id,
-       CASE WHEN was IS NULL THEN 'item_arrived' WHEN became IS NULL THEN 'item_deleted' ELSE 'item_changed' END AS drift,
+       CASE WHEN was IS NULL THEN 'item_arrived' WHEN became IS NULL THEN 'item_deleted'
+            ELSE 'item_changed' END AS drift,
        was.cost AS cost_on_arrival, became.cost AS cost_now
 FROM compared
 WHERE was IS DISTINCT FROM became

@@ -1,2 +1,3 @@
 SELECT * EXCLUDE (min_price, max_price) FROM {{ ref('sliding_windows') }}
 WHERE window_start + INTERVAL 15 MINUTE <= (SELECT max(event_time) FROM {{ ref('priced_ticks') }}) - INTERVAL 10 MINUTE
+  AND epoch(window_start + INTERVAL 15 MINUTE) > 0

@@ -1,2 +1,3 @@
 SELECT * FROM {{ ref('minute_bars') }}
 WHERE bar_start + INTERVAL 1 MINUTE <= (SELECT max(event_time) FROM {{ ref('priced_ticks') }}) - INTERVAL 10 MINUTE
+  AND epoch(bar_start + INTERVAL 1 MINUTE) > 0

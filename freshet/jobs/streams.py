@@ -8,12 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freshet.functions.clock import MINUTE
+from freshet.functions.clock import DAY, MINUTE
 from freshet.lake import Lake
 from freshet.market.models import LATEST_QUOTES
 from freshet.market.movers import rank_movers
 from freshet.market.ticks import MESSAGE_ORDER, TICK_COLUMNS, TICK_KEY, keyed_ticks
 from freshet.operators.joins import star_join
+from freshet.operators.keys import union_all
 from freshet.operators.merge import Transform
 from freshet.plans.warehouse import Warehouse
 from freshet.retail.sales import SALES
@@ -68,7 +69,7 @@ def stream_to_fresh_movers(spark: SparkSession, data_dir: str) -> DataFrame:
         return keyed_ticks(rows).selectExpr(*_QUOTE_COLUMNS, "CAST(NULL AS bigint) AS tick_id", *MESSAGE_ORDER)
 
     quotes, checkpoint = TableSink(spark, scratch_dir(spark, "quotes")), scratch_dir(spark, "progress")
-    quotes.table.append(ticks.unionByName(as_quotes(messages).where("false"), allowMissingColumns=True))
+    quotes.table.append(union_all([ticks, as_quotes(messages).where("false")], fill_missing=True))
     warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"), quotes.table.as_source, [LATEST_QUOTES])
     warehouse.refresh(LATEST_QUOTES.name)
     for topic in deliveries(messages, "sent_at", waves=2):
@@ -112,7 +113,9 @@ def stream_static_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {dimension.table: lake.current(dimension.table) for dimension in dimensions}
     ticks = _ticks(spark, data_dir, "tick_id", *TICK_KEY, "last_price", "exchange_id")
     return replay(
-        ticks, SNAPSHOT_ID, _opener(spark, TableSink), lambda stream: star_join(stream.drop(SNAPSHOT_ID), dimensions, tables)
+        ticks, SNAPSHOT_ID, _opener(spark, TableSink), lambda stream: star_join(
+            stream.drop(SNAPSHOT_ID), dimensions, tables
+        )
     ).read()
 
 
@@ -134,8 +137,19 @@ def stream_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the ticks of the topic without those that a producer's retry sent again unchanged within a day."""
+
+    def without_resends(messages: DataFrame) -> DataFrame:
+        return windows.drop_redeliveries(keyed_ticks(messages).select(*TICK_COLUMNS), TICK_COLUMNS, DAY)
+
+    return replay(
+        Lake(spark, data_dir).table("ticker_messages"), "sent_at", _opener(spark, TableSink), without_resends
+    ).read()
+
+
 def _drain_backlog(spark: SparkSession, data_dir: str, transform: Transform) -> DataFrame:
-    """Append what a watermarked stream makes of all ticks. They come as one backlog, so none is late."""
+    """Append what a watermarked stream makes of all ticks, which come as one backlog."""
     ticks = _ticks(spark, data_dir, *_TRADE_COLUMNS)
     return replay(ticks, SNAPSHOT_ID, _opener(spark, TableSink), transform, waves=1).read()
 

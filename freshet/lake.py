@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.plans.models import Model
+from freshet.plans.pinning import Pins
 from freshet.plans.project import Project
-from freshet.plans.warehouse import Pins, Warehouse
+from freshet.plans.warehouse import Warehouse
 from freshet.scratch import scratch_dir
 from freshet.sources.versioned import BEFORE_FIRST, Source, pins_at
 

@@ -100,7 +100,13 @@ def fold_windows(partials: DataFrame) -> DataFrame:
 def finish_windows(folded: DataFrame) -> DataFrame:
     """Folded windows with their mean price."""
     return folded.selectExpr(
-        "symbol", "window_start", "tick_count", "price_sum / tick_count AS avg_price", "min_price", "max_price", "volume"
+        "symbol",
+        "window_start",
+        "tick_count",
+        "price_sum / tick_count AS avg_price",
+        "min_price",
+        "max_price",
+        "volume",
     )
 
 

@@ -51,7 +51,8 @@ def explode_frames(frames: DataFrame) -> DataFrame:
     """
     parsed = frames.withColumn("_document", parse_document(F.col("payload"), "array<map<string,string>>"))
     objects = document_body(F.col("_document"))
-    is_sound = ~has_mistyped_field(F.col("_document")) & (F.size(F.array_compact(objects)) == F.size(objects))
+    has_no_null = F.array_size(F.array_compact(objects)) == F.array_size(objects)
+    is_sound = has_no_null & ~has_mistyped_field(F.col("_document"))
     return (
         parsed.withColumn("payload", F.when(is_sound, None).otherwise(F.col("payload")))
         .withColumn("raw", F.explode(F.when(is_sound, objects).otherwise(F.array(F.lit(None)))))

@@ -31,7 +31,7 @@ LATEST_TICKS = Latest(
     source="ticker",
     key=["symbol"],
     order=["event_time", "tick_id"],
-    query=lambda ticks: _timed(ticks).select("tick_id", *TICK_COLUMNS, "snapshot_id"),
+    query=lambda ticks: _timed(ticks).select("tick_id", *TICK_COLUMNS),
 )
 
 # For a table that holds both loaded ticks and streamed ones. Only the latter have a place in the topic,
@@ -85,7 +85,9 @@ def _fold_activity(partials: DataFrame) -> DataFrame:
     return partials.groupBy("symbol").agg(*sums, F.max("last_event_time").alias("last_event_time"))
 
 
-SYMBOL_ACTIVITY = Summarized(name="symbol_activity", source="ticker", key=["symbol"], query=_activity, fold=_fold_activity)
+SYMBOL_ACTIVITY = Summarized(
+    name="symbol_activity", source="ticker", key=["symbol"], query=_activity, fold=_fold_activity
+)
 
 # A KLL sketch of this size holds about 3,000 prices and misplaces a rank by about 0.3%.
 _SKETCH_SIZE = 1024

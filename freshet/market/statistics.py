@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from freshet.functions.moments import merge_moments, moments, sample_stddev
 from freshet.market.ticks import TICK_KEY
-from freshet.operators.keys import all_present, join_on_key
+from freshet.operators.keys import all_present, join_on_key, union_all
 from freshet.operators.ordered import Ordered, running_max, running_moments, running_sum
 from freshet.operators.timeseries import trailing_sums
 
-_TOTALS = "struct<tick_count bigint, turnover double, size double, returns struct<count bigint, mean double, squares double>>"
+_TOTALS = """struct<
+    tick_count bigint, turnover double, size double, returns struct<count bigint, mean double, squares double>
+>"""
 
 
 def _usable(ticks: DataFrame) -> DataFrame:
@@ -57,14 +59,20 @@ def volatility_so_far(ticks: DataFrame) -> DataFrame:
 
 def intraday_figures(ticks: DataFrame) -> DataFrame:
     """For each tick, its number within its symbol's ``event_date``, the price before it and the day's high so far."""
-    order = ["event_time", "tick_id"]
-    figures = Ordered.of(ticks.select("symbol", "event_date", *order, "last_price"), ["symbol", "event_date"], order).running(
+    key, order = ["symbol", "event_date"], ["event_time", "tick_id"]
+    figures = Ordered.of(ticks.select(*key, *order, "last_price"), key, order).running(
         seq_no=running_sum(F.lit(1)),
         previous=running_max(F.struct(*order, "last_price"), inclusive=False),
         running_high=running_max(F.col("last_price")),
     )
     return figures.rows.selectExpr(
-        "tick_id", "symbol", "event_date", "last_price", "seq_no", "previous.last_price AS previous_price", "running_high"
+        "tick_id",
+        "symbol",
+        "event_date",
+        "last_price",
+        "seq_no",
+        "previous.last_price AS previous_price",
+        "running_high",
     )
 
 
@@ -75,22 +83,30 @@ def advance_running_state(state: DataFrame | None, ticks: DataFrame) -> DataFram
     leader joins the new ticks as the first of them, carrying the totals so far.
     """
     arrival = ["snapshot_id", "tick_id"]
-    rows = _usable(ticks).select(*TICK_KEY, *arrival, "last_price", "last_qty", F.lit(None).cast(_TOTALS).alias("totals"))
+    rows = _usable(ticks).select(
+        *TICK_KEY, *arrival, "last_price", "last_qty", F.lit(None).cast(_TOTALS).alias("totals")
+    )
     if state is not None:
-        rows = rows.unionByName(state, allowMissingColumns=True)
+        rows = union_all([rows, state], fill_missing=True)
     # The greatest standing belongs to the latest event time and, within it, to the earliest arrival.
     standing = F.struct("event_time", *[F.bitwise_not(name).alias(name) for name in arrival], "last_price")
     followed = Ordered.of(rows, ["symbol"], arrival).running(leader=running_max(standing, inclusive=False)).rows
     simple_return = F.expr("IF(event_time > leader.event_time, last_price / leader.last_price - 1, NULL)")
     size = F.expr("IF(last_qty > 0, last_qty, 0)")
     before = F.any_value("totals", True)
-    sums = {"tick_count": F.count_if(F.col("totals").isNull()), "turnover": F.sum(size * F.col("last_price")), "size": F.sum(size)}
+    sums = {
+        "tick_count": F.count_if(F.col("totals").isNull()),
+        "turnover": F.sum(size * F.col("last_price")),
+        "size": F.sum(size),
+    }
     totals = F.struct(
         *[(F.coalesce(before[name], F.lit(0)) + added).alias(name) for name, added in sums.items()],
         merge_moments(before["returns"], moments(simple_return)).alias("returns"),
     )
     leading_tick = F.max_by(F.struct("event_time", *arrival, "last_price"), standing)
-    return followed.groupBy("symbol").agg(leading_tick.alias("tick"), totals.alias("totals")).select("symbol", "tick.*", "totals")
+    return followed.groupBy("symbol").agg(leading_tick.alias("tick"), totals.alias("totals")).select(
+        "symbol", "tick.*", "totals"
+    )
 
 
 def running_figures(state: DataFrame) -> DataFrame:

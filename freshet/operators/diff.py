@@ -7,32 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshet.operators.keys import join_on_key, union_all
 
-def classify_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each unique key of either version with its ``change_kind``: insert, delete, update or unchanged."""
+
+def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str], null_safe: bool = True) -> DataFrame:
+    """One row counting both versions, and the unique keys added, updated and excluded between them."""
     values = F.struct(F.lit(True).alias("_present"), *[name for name in after.columns if name not in key])
-    sides = before.select(*key, values.alias("_before")).unionByName(
-        after.select(*key, values.alias("_after")), allowMissingColumns=True
-    )
-    old, new = F.any_value("_before", True), F.any_value("_after", True)
-    kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(old == new, "unchanged").otherwise("update")
-    return sides.groupBy(*key).agg(kind.alias("change_kind"))
-
-
-def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row counting both versions and the keys added, updated and excluded between them."""
-    kind = F.col("change_kind")
-    return classify_changes(before, after, key).agg(
-        F.count_if(kind != "insert").alias("rows_before"),
-        F.count_if(kind == "insert").alias("rows_added"),
-        F.count_if(kind == "update").alias("rows_updated"),
-        F.count_if(kind == "delete").alias("rows_excluded"),
-        F.count_if(kind != "delete").alias("rows_after"),
+    old, new = before.select(*key, values.alias("old")), after.select(*key, values.alias("new"))
+    return join_on_key(old, new, key, "full", null_safe).selectExpr(
+        "count(old) AS rows_before",
+        "count_if(old IS NULL) AS rows_added",
+        "count_if(old <> new) AS rows_updated",
+        "count_if(new IS NULL) AS rows_excluded",
+        "count(new) AS rows_after",
     )
 
 
 def change_feed(before: DataFrame, after: DataFrame) -> DataFrame:
     """The ``delete`` and ``insert`` rows that turn one version into the other; neither may repeat a row."""
-    signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
+    signed = union_all([before.withColumn("_sign", F.lit(-1)), after.withColumn("_sign", F.lit(1))])
     net = signed.groupBy(*after.columns).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0")
     return net.select(*after.columns, F.when(F.col("_sign") > 0, "insert").otherwise("delete").alias("change_type"))

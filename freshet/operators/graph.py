@@ -17,8 +17,10 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     passes. A pass that reaches nothing new is the last, which also ends cycles.
     """
     paths = starts.select("origin", "node", F.lit(0).cast("bigint").alias("steps"), F.lit(False).alias("is_jump"))
-    jumps = links.selectExpr("node AS origin", "next AS node", "1L AS steps", "true AS is_jump").where("node IS NOT NULL")
-    state, stride = paths.unionByName(jumps).distinct(), 1
+    jumps = links.selectExpr(
+        "node AS origin", "next AS node", "1L AS steps", "true AS is_jump"
+    ).where("node IS NOT NULL")
+    state, stride = union_all([paths, jumps]).distinct(), 1
     while True:
         onward = state.where("is_jump").selectExpr("origin AS node", "node AS next")
         extended = state.join(onward, "node").select(

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.operators.keys import all_present, join_on_key
+from freshet.operators.keys import all_present, forget_partitioning, join_on_key, union_all
 from freshet.operators.ordered import Ordered, running_max
 
 MATCHED = "_matched"
@@ -42,18 +42,14 @@ class Dimension:
 
 
 def left_enrich(facts: DataFrame, dimensions: Sequence[Dimension], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every fact with the columns of its dimensions, and ``MATCHED`` telling whether all inner joins found a row.
-
-    Spark splits a hot key only if both sides are shuffled for the join itself, which a freshly
-    deduplicated dimension is not under plain equality. The null-safe comparison gives it that shuffle.
-    """
+    """Every fact with the columns of its dimensions, and ``MATCHED`` telling whether all inner joins found a row."""
     found = []
     for dimension in dimensions:
         lookup = dimension.by_foreign_key(tables[dimension.table], *dimension.columns)
         if dimension.join == "inner":
             found.append(f"_found_{len(found)}")
             lookup = lookup.withColumn(found[-1], F.lit(True))
-        facts = join_on_key(facts, lookup, [dimension.foreign_key], "left")
+        facts = join_on_key(facts, forget_partitioning(lookup), [dimension.foreign_key], "left", null_safe=False)
     return facts.withColumn(MATCHED, all_present(*found) if found else F.lit(True)).drop(*found)
 
 
@@ -68,12 +64,10 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: Sequence[str], time: s
     Versions are carried forward through one sorted pass, so no row is paired with all versions of its key.
     """
     values = [name for name in versions.columns if name not in key]
-    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
-        versions.where(all_present(*key, time)).select(
-            *key, time, F.lit(False).alias("_is_row"), F.struct(*values).alias("_version")
-        ),
-        allowMissingColumns=True,
+    changes = versions.where(all_present(*key, time)).select(
+        *key, time, F.lit(False).alias("_is_row"), F.struct(*values).alias("_version")
     )
+    timeline = union_all([rows.withColumn("_is_row", F.lit(True)), changes], fill_missing=True)
     # The hash lets slices cut through rows that share both key and time.
     timeline = timeline.withColumn("_spread", F.xxhash64(*rows.columns))
     newest = running_max(F.when(~F.col("_is_row"), F.struct(time, "_version")))

@@ -7,20 +7,31 @@ bucketed by the key without shuffling it.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freshet.functions.quoting import quote_name, quote_names
+
+_MOST_PARTITIONS = 2**31 - 1
+
+
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """The same rows in the same tasks, without Spark relying on how they are partitioned.
+
+    Spark splits a hot join key only if both sides are shuffled for the join itself. A side that was just
+    deduplicated by that key would not be, and one task would get all rows of the key from the other side.
+    """
+    return rows.coalesce(_MOST_PARTITIONS)
+
 
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, null_safe: bool = True) -> DataFrame:
-    """Inner, left, semi or anti join on columns that both sides share; the left side's copy stays."""
+    """Join on columns that both sides share. Only the left side's copy of them stays."""
     aliases = {name: f"_right_{name}" for name in key}
-    equal = (lambda a, b: a.eqNullSafe(b)) if null_safe else operator.eq
-    condition = [equal(F.col(name), F.col(alias)) for name, alias in aliases.items()]
-    joined = left.join(right.withColumnsRenamed(aliases), condition, how)
+    equal = "<=>" if null_safe else "="
+    condition = " AND ".join(f"{quote_name(name)} {equal} {quote_name(alias)}" for name, alias in aliases.items())
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined if how in ("semi", "anti") else joined.drop(*aliases.values())
 
 
@@ -40,9 +51,17 @@ def flag_keys(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Bag union by column name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Bag union by column name; with ``fill_missing``, a column that an input lacks is null there.
+
+    Use this in place of ``unionByName``. Spark 4.1 skips the shuffle after a union of equally partitioned
+    inputs, but adaptive execution can then run the union without that partitioning, which breaks the join
+    or aggregate above it.
+    """
+    union, *others = frames
+    for frame in others:
+        union = union.unionByName(forget_partitioning(frame), allowMissingColumns=fill_missing)
+    return union
 
 
 def union_keys(key_sets: Iterable[DataFrame]) -> DataFrame:
@@ -55,8 +74,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
     Spark keeps one candidate per key and task before the shuffle, so a hot key costs nothing extra.
     """
-    newest_first = Window.partitionBy(*key).orderBy(*[F.desc(name) for name in order])
-    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    newest_first = ", ".join(f"{quote_name(name)} DESC" for name in order)
+    age = f"row_number() OVER (PARTITION BY {quote_names(key)} ORDER BY {newest_first}) AS _age"
+    return rows.selectExpr("*", age).where("_age = 1").drop("_age")
 
 
 def dedup_by_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -76,9 +96,9 @@ def union_by_priority(frames: Sequence[DataFrame], key: Sequence[str], order: Se
 
 def replace_by_key(cold: DataFrame, hot: DataFrame, stale_keys: DataFrame) -> DataFrame:
     """``cold`` without the rows under ``stale_keys``, plus ``hot``."""
-    return anti_join_keys(cold, stale_keys).unionByName(hot)
+    return union_all([anti_join_keys(cold, stale_keys), hot])
 
 
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null, as a filter that reaches the scan."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+    return F.expr(" AND ".join(f"{quote_name(name)} IS NOT NULL" for name in columns))

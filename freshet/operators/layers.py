@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.operators.keys import anti_join_keys, semi_join_keys, union_keys
+from freshet.operators.keys import anti_join_keys, semi_join_keys, union_all, union_keys
 
 COLD = "cold"
 HOT = "hot"
@@ -42,13 +42,13 @@ class Layers:
     @classmethod
     def appended(cls, cold: DataFrame, hot: DataFrame) -> Layers:
         """Rows were added and none was changed."""
-        return cls(cold.unionByName(hot), cold, hot)
+        return cls(union_all([cold, hot]), cold, hot)
 
     @classmethod
     def replaced(cls, cold: DataFrame, hot: DataFrame, stale_keys: DataFrame, null_safe: bool = True) -> Layers:
         """The rows under ``stale_keys`` gave way to ``hot``; a stale key without a hot row is a delete."""
         kept = anti_join_keys(cold, stale_keys, null_safe)
-        return cls(kept.unionByName(hot), kept, hot, semi_join_keys(cold, stale_keys, null_safe), stale_keys)
+        return cls(union_all([kept, hot]), kept, hot, semi_join_keys(cold, stale_keys, null_safe), stale_keys)
 
     @classmethod
     def rebuilt(cls, cold: DataFrame, current: DataFrame) -> Layers:
@@ -93,4 +93,4 @@ class Layers:
     def labelled(self, column: str = "layer") -> DataFrame:
         """The current rows, each with the layer it is served from."""
         cold = self.kept.withColumn(column, F.lit(COLD))
-        return cold.unionByName(self.hot.withColumn(column, F.lit(HOT))) if self.changed else cold
+        return union_all([cold, self.hot.withColumn(column, F.lit(HOT))]) if self.changed else cold

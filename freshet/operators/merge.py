@@ -7,12 +7,13 @@ equal the model computed from scratch over the current inputs.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.operators.joins import Dimension
-from freshet.operators.keys import anti_join_keys, flag_keys, latest_per_key, semi_join_keys, union_all
+from freshet.operators.keys import anti_join_keys, flag_keys, join_on_key, latest_per_key, semi_join_keys, union_all
 from freshet.operators.layers import COLD, HOT, Layers
 from freshet.operators.ranking import sort_order
 from freshet.operators.sizing import broadcast_if_small
@@ -32,15 +33,24 @@ def merge_keyed_rows(stored: DataFrame, source: Layers, key: Sequence[str], row_
 
 def merge_summaries(stored: DataFrame, hot: DataFrame, key: Sequence[str], fold: Transform) -> Layers:
     """One summary per key, where ``fold`` reduces several summaries of a key to one. No history is read."""
-    touched = hot.select(*key)
-    return Layers.replaced(stored, fold(semi_join_keys(stored, touched).unionByName(hot)), touched)
+    touched = broadcast_if_small(hot.select(*key), stored)
+    return Layers.replaced(stored, fold(union_all([semi_join_keys(stored, touched), hot])), touched)
 
 
 def merge_latest(stored: DataFrame, hot: DataFrame, key: Sequence[str], order: Sequence[str]) -> Layers:
-    """The latest row per non-null key. A hot row that is older than the stored one loses."""
-    touched = hot.select(*key).distinct()
-    contenders = semi_join_keys(stored, touched, null_safe=False).unionByName(hot)
-    return Layers.replaced(stored, latest_per_key(contenders, key, order), touched, null_safe=False)
+    """The latest row per non-null key. A hot row that is older than the stored one loses and changes nothing."""
+    old, new = (
+        rows.select(*key, F.struct(*order).alias(f"{side}_order"), F.struct(*stored.columns).alias(side))
+        for side, rows in (("_old", stored), ("_new", latest_per_key(hot, key, order)))
+    )
+    contests = join_on_key(old, new, key, "full", null_safe=False)
+    new_wins = F.expr("coalesce(_new_order > _old_order, _old IS NULL)")
+    return Layers(
+        current=contests.select(F.when(new_wins, F.col("_new")).otherwise(F.col("_old")).alias("row")).select("row.*"),
+        kept=contests.where("_old IS NOT NULL").where(~new_wins).select("_old.*"),
+        hot=contests.where(new_wins).select("_new.*"),
+        retracted=contests.where("_new_order > _old_order").select("_old.*"),
+    )
 
 
 def merge_top_k(stored: DataFrame, hot: DataFrame, order: Sequence[str], k: int) -> Layers:
@@ -70,8 +80,8 @@ def merge_totals(stored: DataFrame, source: Layers, key: Sequence[str], totals:
     )
     touched = balance.where("_touched").select(*key)
     alive = balance.where(F.col(count) > 0)
-    kept, hot = alive.where("NOT _touched").drop("_touched"), alive.where("_touched").drop("_touched")
-    return Layers(alive.drop("_touched"), kept, hot, semi_join_keys(stored, touched), touched)
+    layers = Layers.replaced(stored, alive.where("_touched").drop("_touched"), touched)
+    return replace(layers, current=alive.drop("_touched"))
 
 
 def merge_groups(stored: DataFrame, source: Layers, key: Sequence[str], per_group: Transform) -> Layers:
@@ -151,4 +161,4 @@ def merge_fact_fact(
             retracted.append(semi_join_keys(kept, stale_keys))
             kept = anti_join_keys(kept, stale_keys)
     hot = union_all(pairs)
-    return Layers(kept.unionByName(hot), kept, hot, union_all(retracted) if retracted else None)
+    return Layers(union_all([kept, hot]), kept, hot, union_all(retracted) if retracted else None)

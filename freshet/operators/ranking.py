@@ -14,7 +14,9 @@ from freshet.operators.ordered import Ordered, running_sum
 def sort_order(terms: Sequence[str]) -> list[Column]:
     """Sort columns from SQL expressions that may end in ``DESC``. Nulls come last."""
     return [
-        F.expr(term.removesuffix(" DESC")).desc_nulls_last() if term.endswith(" DESC") else F.expr(term).asc_nulls_last()
+        F.expr(term.removesuffix(" DESC")).desc_nulls_last() if term.endswith(" DESC") else F.expr(
+            term
+        ).asc_nulls_last()
         for term in terms
     ]
 

@@ -20,7 +20,12 @@ def bucket_skew(rows: DataFrame, key: str, buckets: int = 16) -> DataFrame:
     keys = _key_counts(rows, key).withColumn("bucket", key_bucket(buckets, key))
     loads = keys.groupBy("bucket").agg(F.sum("key_rows").alias("bucket_rows"))
     return join_on_key(keys, loads, ["bucket"], "inner").selectExpr(
-        key, "key_rows", "key_rows / all_rows AS key_share", "bucket", "bucket_rows", "bucket_rows / all_rows AS bucket_share"
+        key,
+        "key_rows",
+        "key_rows / all_rows AS key_share",
+        "bucket",
+        "bucket_rows",
+        "bucket_rows / all_rows AS bucket_share",
     )
 
 

@@ -8,17 +8,19 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.operators import merge
 from freshet.operators.joins import MATCHED, Dimension, left_enrich
-from freshet.operators.keys import all_present, latest_per_key
+from freshet.operators.keys import all_present, forget_partitioning, latest_per_key
 from freshet.operators.layers import Layers
 from freshet.operators.merge import Transform
 from freshet.operators.ranking import sort_order
 from freshet.plans.limits import Limits
+from freshet.sources.snapshots import Compaction
 from freshet.sources.versioned import SNAPSHOT_ID
 
 Query = Callable[..., DataFrame]
@@ -44,18 +46,22 @@ class Model(ABC):
         key: the columns that identify a result row, if any do.
         version: change it together with the query, so that stored results are rebuilt.
         check_key: refuse to commit a result in which the key repeats.
-        bucketed: store the result by hash of its non-null key, so that merges do not shuffle it.
+        bucketed: store the result by hash of its non-null key. Merges then do not shuffle it, and a
+            refresh writes only its changes until ``compaction`` is due. Meant for large results.
     """
 
+    merges_by_key: ClassVar[bool] = False
+
     name: str
     key: Sequence[str] = ()
     limits: Limits = Limits()
     version: str = ""
     check_key: bool = False
     bucketed: bool = False
+    compaction: Compaction = Compaction()
 
     def __post_init__(self) -> None:
-        if (self.bucketed or self.check_key) and not self.key:
+        if (self.merges_by_key or self.bucketed or self.check_key) and not self.key:
             raise ValueError(f"model {self.name} needs a key")
 
     @property
@@ -139,6 +145,8 @@ class RowWise(_SingleSource):
 class Latest(_SingleSource):
     """Per non-null ``key``, the row with the greatest ``order`` among those that a row-wise query gives."""
 
+    merges_by_key = True
+
     order: Sequence[str]
 
     def build(self, source: DataFrame) -> DataFrame:
@@ -180,6 +188,8 @@ class Summarized(_SingleSource):
     turns each summary into what readers see.
     """
 
+    merges_by_key = True
+
     fold: Transform
     finish: Transform = _as_is
 
@@ -199,6 +209,8 @@ class Summarized(_SingleSource):
 class Totals(_SingleSource):
     """Per ``key``, the number of rows in the column ``count`` and any non-null integer or decimal sums."""
 
+    merges_by_key = True
+
     count: str
 
     def merge(self, stored: DataFrame, source: Layers) -> Layers:
@@ -239,6 +251,8 @@ class StarJoin(Model):
             then with the greatest of these columns, stands for its key. Facts with a null key are left out.
     """
 
+    merges_by_key = True
+
     fact: str
     dimensions: Sequence[Dimension]
     query: Query = _as_is
@@ -293,16 +307,19 @@ class StarQuery(StarJoin):
     """A star whose ``query`` does the declared joins itself, giving at most one row per fact with its key."""
 
     def evaluate(self, fact: DataFrame, *tables: DataFrame) -> DataFrame:
-        return self.query(self._facts(fact), *tables)
+        return self._join(self._facts(fact), *tables)
 
     def present(self, stored: DataFrame) -> DataFrame:
         names = stored.schema["_result"].dataType.names
         return stored.where(MATCHED).select(*[name if name in self.key else f"_result.`{name}`" for name in names])
 
     def _enrich(self, facts: DataFrame, *tables: DataFrame) -> DataFrame:
-        results = self.query(facts, *tables).select(*self.key, F.struct("*").alias("_result"))
+        results = self._join(facts, *tables).select(*self.key, F.struct("*").alias("_result"))
         return facts.join(results, list(self.key), "left").withColumn(MATCHED, all_present("_result"))
 
+    def _join(self, facts: DataFrame, *tables: DataFrame) -> DataFrame:
+        return self.query(facts, *map(forget_partitioning, tables))
+
 
 @dataclass(frozen=True, kw_only=True)
 class FactJoin(Model):
@@ -319,10 +336,10 @@ class FactJoin(Model):
         return [self.left, self.right]
 
     def build(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        return self.query(left, right)
+        return self.query(forget_partitioning(left), forget_partitioning(right))
 
     def merge(self, stored: DataFrame, left: Layers, right: Layers) -> Layers:
-        return merge.merge_fact_fact(stored, left, right, self.left_key, self.right_key, self.query)
+        return merge.merge_fact_fact(stored, left, right, self.left_key, self.right_key, self.build)
 
     def deciding_change(self, change_pcts: Sequence[float]) -> float:
         """Merging pays as long as one side changed little."""

@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshet.functions.quoting import quote_text
 from freshet.operators.keys import union_all
 from freshet.operators.layers import Layers
 from freshet.sources.versioned import NEWEST, SNAPSHOT_ID, Source
 
+Pins = Mapping[str, int]
+
+
+class _HotRange(NamedTuple):
+    rows: int
+    newest: int
+
 
 class PinnedSources:
     """Sources held at ``pins``, or else at their newest snapshot, with the number of rows above each mark.
@@ -18,39 +27,38 @@ class PinnedSources:
     One job over the snapshot ids of the hot rows finds both. A source pinned at its mark is not read.
     """
 
-    def __init__(self, sources: Mapping[str, Source], marks: Collection[tuple[str, int]], pins: Mapping[str, int]) -> None:
-        self.sources = sources
-        self._pins: dict[str, int] = {}
-        self._hot_rows = dict.fromkeys(marks, 0)
-        for name, mark in sorted(marks):
+    def __init__(self, sources: Mapping[str, Source], marks: Collection[tuple[str, int]], pins: Pins) -> None:
+        for name, mark in marks:
             if pins.get(name, NEWEST) < mark:
                 raise ValueError(f"{name} cannot be pinned at {pins[name]}: a stored result has read up to {mark}")
-            self._pins[name] = pins.get(name, mark)
+        self.sources = sources
+        self._marks = marks
+        self._pins = pins
+        self._hot: dict[tuple[str, int], _HotRange] = {}
         ranges = [
             sources[name]
             .changes(mark, pins.get(name, NEWEST))
-            .select(F.lit(name).alias("name"), F.lit(mark).cast("bigint").alias("mark"), SNAPSHOT_ID)
+            .selectExpr(f"{quote_text(name)} AS name", f"{mark:d}L AS mark", SNAPSHOT_ID)
             for name, mark in marks
             if pins.get(name) != mark
         ]
         if ranges:
-            measured = union_all(ranges).groupBy("name", "mark").agg(F.count("*"), F.max(SNAPSHOT_ID))
-            for name, mark, rows, newest in measured.collect():
-                self._hot_rows[name, mark] = rows
-                self._pins[name] = max(self._pins[name], newest)
-
-    def pin(self, name: str) -> int:
-        """The snapshot at which a source is held."""
-        return self._pins[name]
+            measured = union_all(ranges).groupBy("name", "mark").agg(F.count("*"), F.max(SNAPSHOT_ID)).collect()
+            self._hot = {(name, mark): _HotRange(rows, newest) for name, mark, rows, newest in measured}
 
     def hot_rows(self, name: str, mark: int) -> int:
         """The number of raw rows between a mark and the pin."""
-        return self._hot_rows[name, mark]
+        return self._hot.get((name, mark), _HotRange(0, mark)).rows
+
+    def next_mark(self, name: str, mark: int) -> int:
+        """Where a mark stands once those rows have been read."""
+        return self._pins.get(name, self._hot.get((name, mark), _HotRange(0, mark)).newest)
 
     def current(self, name: str) -> DataFrame:
         """A source as of its pin."""
-        return self.sources[name].as_of(self.pin(name))
+        pin = max(self.next_mark(name, mark) for source, mark in self._marks if source == name)
+        return self.sources[name].as_of(pin)
 
     def layers(self, name: str, mark: int) -> Layers:
         """A source as of its pin, split at a mark."""
-        return self.sources[name].layers(mark, self.pin(name) if self.hot_rows(name, mark) else mark)
+        return self.sources[name].layers(mark, self.next_mark(name, mark) if self.hot_rows(name, mark) else mark)

@@ -20,6 +20,7 @@ from freshet.operators.joins import Dimension
 from freshet.plans import models
 from freshet.plans.limits import Limits
 from freshet.plans.sql import SqlQuery, refs_in
+from freshet.sources.snapshots import Compaction
 
 _SINGLE_SOURCE_KINDS = {
     "row_wise": models.RowWise,
@@ -87,9 +88,12 @@ def declare_model(name: str, sql: str | None, declaration: Mapping[str, Any]) ->
     """Make a model from its SQL and the fields of its TOML file."""
     fields = dict(declaration)
     try:
-        limits = Limits(**fields.pop("limits", {}))
+        # These two tune how a model is refreshed, so changing them does not invalidate its result.
+        tuning = {
+            "limits": Limits(**fields.pop("limits", {})), "compaction": Compaction(**fields.pop("compaction", {}))
+        }
         version = hashlib.sha256(json.dumps([sql, fields], sort_keys=True).encode()).hexdigest()
-        return _of_kind(fields.pop("kind", "recomputed"), sql, {**fields, "name": name, "limits": limits, "version": version})
+        return _of_kind(fields.pop("kind", "recomputed"), sql, {**fields, **tuning, "name": name, "version": version})
     except KeyError as error:
         raise DeclarationError(f"model {name} does not declare {error}") from error
     except (TypeError, ValueError) as error:

@@ -8,12 +8,14 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshet.functions.quoting import quote_text
 from freshet.operators.diff import count_changes
+from freshet.operators.keys import anti_join_keys, latest_per_key, semi_join_keys, union_all
 from freshet.operators.layers import COLD, HOT, Layers
 from freshet.operators.quality import key_violations
 from freshet.plans.models import Model
 from freshet.sources.layout import Buckets
-from freshet.sources.snapshots import APPEND, OVERWRITE, Snapshot, SnapshotTable
+from freshet.sources.snapshots import APPEND, COMMIT_ID, OVERWRITE, Snapshot, SnapshotTable
 from freshet.sources.versioned import NEWEST
 
 SKIPPED = "skipped"
@@ -80,106 +82,136 @@ class ResultStore:
 
     def run(self, as_of: int = NEWEST) -> Run | None:
         """The last recorded run up to a result snapshot."""
-        history = [snapshot for snapshot in self.table.snapshots() if snapshot.snapshot_id <= as_of]
-        if not history:
-            return None
-        record = history[-1].summary
-        marks = {name: Mark(**mark) for name, mark in record["marks"].items()}
-        return Run(**{**record, "marks": marks, "materialized_at": history[-1].committed_at})
+        history = self.table.snapshots(as_of)
+        return _recorded_run(history[-1]) if history else None
 
     def runs(self) -> DataFrame:
         """One row per recorded run and input."""
-        log = self.table.log(_RUN_FIELDS).select("*", F.explode("summary.marks").alias("source_table", "mark"))
-        return log.select(
+        log = self.table.log(f"run struct<{_RUN_FIELDS}>")
+        per_input = log.select("*", F.explode("summary.run.marks").alias("source_table", "mark"))
+        return per_input.select(
             F.col("snapshot_id").alias("run_id"),
             F.lit(self._model.name).alias("model_name"),
             "source_table",
             F.col("mark.snapshot_id").alias("source_snapshot_id"),
             F.col("snapshot_id").alias("result_snapshot_id"),
             F.col("committed_at").alias("materialized_at"),
-            "summary.*",
+            "summary.run.*",
         ).drop("marks")
 
     def stored(self, as_of: int = NEWEST) -> DataFrame:
-        """The stored rows as of a result snapshot."""
-        return _layer(self.table.read(as_of), COLD, HOT)
+        """The stored rows as of a result snapshot: the last base, with the changes appended since applied to it."""
+        base, *appended = self.table.since_base(as_of)
+        rows = _layer(self.table.read(base.snapshot_id), COLD, HOT)
+        if not appended:
+            return rows
+        changes = self.table.read_with_commit_id(appended[-1].snapshot_id, after=base.snapshot_id)
+        if any(snapshot.summary["removed"] for snapshot in appended):
+            rows = self._without_removed(rows, changes)
+        if any(snapshot.summary["removed"] for snapshot in appended[1:]):
+            ordered = changes.withColumn("_is_hot", F.col(_LAYER) == HOT)
+            changes = latest_per_key(ordered, self._model.key, [COMMIT_ID, "_is_hot"])
+        return union_all([rows, _layer(changes, HOT).select(*rows.columns)])
 
     def changes(self, since: int) -> Layers:
         """The stored rows now, split by what happened since an earlier result snapshot."""
-        writes = [
-            snapshot
-            for snapshot in self.table.snapshots()
-            if snapshot.snapshot_id > since and (snapshot.added_records or snapshot.operation == OVERWRITE)
-        ]
+        writes = [snapshot for snapshot in self._snapshots_after(since) if snapshot.changes_rows]
         if not writes:
             return Layers.unchanged(self.stored())
-        if all(snapshot.operation == APPEND for snapshot in writes):
-            return Layers.appended(self.stored(since), _layer(self.table.read(after=since), HOT))
-        if len(writes) == 1 and writes[0].summary["refresh_mode"] == INCREMENTAL:
-            rows = self.table.read()
-            return Layers(_layer(rows, COLD, HOT), _layer(rows, COLD), _layer(rows, HOT), _layer(rows, _REMOVED))
-        return Layers.between(self.stored(since), self.stored())
+        written = self.table.read(after=since)
+        if all(snapshot.operation == APPEND and not snapshot.summary["removed"] for snapshot in writes):
+            return Layers.appended(self.stored(since), _layer(written, HOT))
+        if len(writes) > 1 or _recorded_run(writes[0]).refresh_mode == FULL:
+            return Layers.between(self.stored(since), self.stored())
+        kept = _layer(written, COLD) if writes[0].is_base else self._without_removed(self.stored(since), written)
+        hot = _layer(written, HOT)
+        return Layers(union_all([kept, hot]), kept, hot, _layer(written, _REMOVED))
 
     def changed_rows(self, since: int) -> int:
         """How many result rows the runs after a result snapshot added, updated or excluded."""
-        records = [snapshot.summary for snapshot in self.table.snapshots() if snapshot.snapshot_id > since]
-        return sum(record["rows_added"] + record["rows_updated"] + record["rows_excluded"] for record in records)
+        runs = map(_recorded_run, self._snapshots_after(since))
+        return sum(run.rows_added + run.rows_updated + run.rows_excluded for run in runs)
 
     def stage_full(self, run: Run, rows: DataFrame) -> StagedRun:
         """Write a result that replaces all earlier ones."""
-        input_rows = run.marks[self._model.inputs[0]].rows
-        buckets = Buckets.for_size(self.table.spark, self._model.key, input_rows) if self._model.bucketed else None
-        labelled = (buckets.arrange(rows) if buckets else rows).withColumn(_LAYER, F.lit(HOT))
-        snapshot = self.table.stage(labelled, OVERWRITE, buckets=buckets, listed=F.count_if(self._model.is_listed()))
+        snapshot = self._write(run, OVERWRITE, {HOT: rows})
         if self._model.check_key:
-            self._check_key(_layer(self.table.read_staged(snapshot), HOT))
+            self._check_key(self.table.read_staged(snapshot))
         listed, schema = snapshot.summary["listed"], self._model.present(rows).schema.simpleString()
         return StagedRun(replace(run, result_schema=schema, result_rows=listed, rows_added=listed), snapshot)
 
     def stage_merged(self, run: Run, merged: Layers) -> StagedRun:
-        """Write the last result with changes merged in. Kept rows are copied without a shuffle, or not at all."""
+        """Write what a merge changed. Its kept rows are written again only if a new base is due."""
         last = self.run()
         run = replace(run, result_schema=last.result_schema, result_rows=last.result_rows)
         if not merged.changed:
             return StagedRun(run, self.table.stage_nothing())
-        snapshot = self._write_changes(merged)
-        written = self.table.read_staged(snapshot)
+        changes = {HOT: merged.hot} if merged.only_appends else {HOT: merged.hot, _REMOVED: merged.retracted}
+        if self._needs_new_base(merged):
+            snapshot = self._write(run, OVERWRITE, {COLD: merged.kept, **changes})
+        else:
+            snapshot = self._write(run, APPEND, changes)
         if self._model.check_key:
-            appended = snapshot.operation == APPEND
-            self._check_key(merged.kept.unionByName(_layer(written, HOT)) if appended else _layer(written, COLD, HOT))
-        added, updated, excluded = self._count_changes(written)
+            self._check_merged_keys(merged.kept, _layer(self.table.read_staged(snapshot), HOT))
+        added, updated, excluded = self._count_changes(snapshot)
         run = replace(run, rows_added=added, rows_updated=updated, rows_excluded=excluded)
         return StagedRun(replace(run, result_rows=last.result_rows + added - excluded), snapshot)
 
     def commit(self, staged: StagedRun) -> Run:
         """Record a run, which publishes its result and advances its marks."""
-        run = replace(staged.run, result_snapshot_id=staged.snapshot.snapshot_id)
-        snapshot = self.table.commit(replace(staged.snapshot, summary=asdict(run)))
-        return replace(run, materialized_at=snapshot.committed_at)
-
-    def _write_changes(self, merged: Layers) -> Snapshot:
-        changes = merged.hot.withColumn(_LAYER, F.lit(HOT))
-        buckets = [snapshot for snapshot in self.table.snapshots() if snapshot.operation == OVERWRITE][-1].buckets
-        if not merged.only_appends:
-            changes = changes.unionByName(merged.retracted.withColumn(_LAYER, F.lit(_REMOVED)))
-        elif not buckets:
-            return self.table.stage(changes, APPEND)
-        rows = merged.kept.withColumn(_LAYER, F.lit(COLD)).unionByName(buckets.arrange(changes) if buckets else changes)
-        return self.table.stage(rows, OVERWRITE, buckets=buckets)
-
-    def _count_changes(self, written: DataFrame) -> tuple[int, int, int]:
+        return _recorded_run(self.table.commit(staged.snapshot, run=asdict(staged.run)))
+
+    def _needs_new_base(self, merged: Layers) -> bool:
+        """Removals can be left for reads to apply only where that does not shuffle the base."""
+        if self._model.bucketed:
+            return self._model.compaction.is_due(*self.table.since_base())
+        return not merged.only_appends
+
+    def _write(self, run: Run, operation: str, layers: Mapping[str, DataFrame]) -> Snapshot:
+        buckets = None
+        if operation == OVERWRITE and self._model.bucketed:
+            buckets = Buckets.for_size(self.table.spark, self._model.key, max(mark.rows for mark in run.marks.values()))
+        return self.table.stage(
+            union_all(rows.withColumn(_LAYER, F.lit(layer)) for layer, rows in layers.items()),
+            operation,
+            buckets=buckets,
+            listed=F.count_if(self._model.is_listed() & (F.col(_LAYER) == HOT)),
+            removed=F.count_if(F.col(_LAYER) == _REMOVED),
+        )
+
+    def _snapshots_after(self, snapshot_id: int) -> list[Snapshot]:
+        return [snapshot for snapshot in self.table.snapshots() if snapshot.snapshot_id > snapshot_id]
+
+    def _without_removed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return anti_join_keys(rows, _layer(changes, _REMOVED).select(*self._model.key), null_safe=False)
+
+    def _count_changes(self, staged: Snapshot) -> tuple[int, int, int]:
+        """The result rows that a merge added, updated and excluded."""
+        listed = staged.summary["listed"]
+        if not staged.summary["removed"]:
+            return listed, 0, 0
+        written = self.table.read_staged(staged)
         if not self._model.key:
-            by_layer = dict(written.where(self._model.is_listed()).groupBy(_LAYER).count().collect())
-            return by_layer.get(HOT, 0), 0, by_layer.get(_REMOVED, 0)
+            return listed, 0, _layer(written, _REMOVED).where(self._model.is_listed()).count()
         before, after = (self._model.present(_layer(written, layer)) for layer in (_REMOVED, HOT))
-        counts = count_changes(before, after, self._model.key).first()
+        counts = count_changes(before, after, self._model.key, null_safe=not self._model.bucketed).first()
         return counts.rows_added, counts.rows_updated, counts.rows_excluded
 
+    def _check_merged_keys(self, kept: DataFrame, hot: DataFrame) -> None:
+        rivals = semi_join_keys(kept, hot.select(*self._model.key), null_safe=False)
+        self._check_key(union_all([rivals, hot]))
+
     def _check_key(self, stored: DataFrame) -> None:
         repeated = key_violations(stored, self._model.key).drop("conflicting").first()
         if repeated:
             raise KeyViolation(f"the key of model {self._model.name} repeats, for example {repeated.asDict()}")
 
 
+def _recorded_run(snapshot: Snapshot) -> Run:
+    run = Run(**snapshot.summary["run"])
+    marks = {name: Mark(**mark) for name, mark in snapshot.summary["run"]["marks"].items()}
+    return replace(run, marks=marks, result_snapshot_id=snapshot.snapshot_id, materialized_at=snapshot.committed_at)
+
+
 def _layer(rows: DataFrame, *layers: str) -> DataFrame:
-    return rows.where(F.col(_LAYER).isin(*layers)).drop(_LAYER)
+    return rows.where(f"{_LAYER} IN ({', '.join(map(quote_text, layers))})").drop(_LAYER)

@@ -14,16 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshet.operators.keys import union_all
 from freshet.operators.layers import Layers
+from freshet.parallel import side_by_side
 from freshet.plans.limits import Limits, change_rate
 from freshet.plans.models import APPEND_ONLY, FORCE_FULL, Model
-from freshet.plans.pinning import PinnedSources
+from freshet.plans.pinning import PinnedSources, Pins
 from freshet.plans.results import FULL, INCREMENTAL, SKIPPED, Mark, ResultStore, Run, StagedRun
 from freshet.sources.versioned import BEFORE_FIRST, NEWEST, Source
 
 logger = logging.getLogger(__name__)
 
-Pins = Mapping[str, int]
-
 
 class Warehouse:
     """The results of ``models`` under the folder ``root``.
@@ -78,9 +77,13 @@ class Warehouse:
         return union_all(store.runs() for store in self._stores.values())
 
     def freshness(self, pins: Pins | None = None) -> dict[str, str]:
-        """Per model: ``invalid`` if it or an input's schema changed, ``stale`` if an input moved on, else ``fresh``."""
-        pinned = self._pin_inputs_of(self.models, pins)
-        return {name: _freshness(model, self.last_run(name), self._marks(model, pinned)) for name, model in self.models.items()}
+        """Per model: ``invalid`` if it or an input's schema changed, ``stale`` if any data did, else ``fresh``."""
+        pinned, states = self._pin_inputs_of(self.models, pins), {}
+        for name, model in self.models.items():
+            states[name] = _freshness(model, self.last_run(name), self._marks(model, pinned))
+            if states[name] == "fresh" and any(states.get(upstream, "fresh") != "fresh" for upstream in model.inputs):
+                states[name] = "stale"
+        return states
 
     def refresh(self, name: str, pins: Pins | None = None, limits: Limits | None = None, full: bool = False) -> Run:
         """Skip a fresh model, else merge its changes or recompute it; ``limits`` override the model's own."""
@@ -89,7 +92,15 @@ class Warehouse:
     def refresh_all(self, pins: Pins | None = None, limits: Limits | None = None, full: bool = False) -> list[Run]:
         """Refresh every model after those it reads, all from the same source snapshots."""
         pinned = self._pin_inputs_of(self.models, pins)
-        return [self._finish(name, self._stage(model, pinned, limits, full)) for name, model in self.models.items()]
+
+        def refresh(model: Model) -> Run:
+            return self._finish(model.name, self._stage(model, pinned, limits, full))
+
+        runs, waiting = [], dict(self.models)
+        while waiting:
+            ready = [name for name, model in waiting.items() if waiting.keys().isdisjoint(model.inputs)]
+            runs += side_by_side(self.spark, refresh, map(waiting.pop, ready))
+        return runs
 
     def stage(
         self, name: str, pins: Pins | None = None, limits: Limits | None = None, full: bool = False
@@ -157,7 +168,7 @@ class Warehouse:
             if name not in self.models:
                 before = _mark_on(name, last)
                 rows = before.rows + pinned.hot_rows(name, before.snapshot_id)
-                marks[name] = Mark(pinned.pin(name), rows, pinned.sources[name].schema_text)
+                marks[name] = Mark(pinned.next_mark(name, before.snapshot_id), rows, pinned.sources[name].schema_text)
             elif upstream := self.last_run(name):
                 marks[name] = Mark(upstream.result_snapshot_id, upstream.result_rows, upstream.result_schema)
         return marks

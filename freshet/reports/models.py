@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.operators.graph import reachable
-from freshet.operators.keys import join_on_key
+from freshet.operators.keys import join_on_key, union_all
 from freshet.plans.limits import Limits
 from freshet.reports.snapshots import rows_per_snapshot, with_row_counts
 from freshet.sources.versioned import BEFORE_FIRST, SNAPSHOT_ID, Source
@@ -30,7 +30,9 @@ def model_marks(runs: DataFrame) -> DataFrame:
 
 def _marked_inputs(refs: DataFrame, runs: DataFrame) -> DataFrame:
     """Each declared input once, with its mark; one that was never read is marked before its first snapshot."""
-    inputs = refs.groupBy("model_name", F.col("input_name").alias("table_name")).agg(F.count("join_type").alias("joins"))
+    inputs = refs.groupBy("model_name", F.col("input_name").alias("table_name")).agg(
+        F.count("join_type").alias("joins")
+    )
     marked = inputs.join(model_marks(runs), ["model_name", "table_name"], "left")
     return marked.withColumns(
         {"never_read": F.col(SNAPSHOT_ID).isNull(), SNAPSHOT_ID: F.coalesce(SNAPSHOT_ID, F.lit(BEFORE_FIRST))}
@@ -39,9 +41,8 @@ def _marked_inputs(refs: DataFrame, runs: DataFrame) -> DataFrame:
 
 def _input_states(refs: DataFrame, runs: DataFrame, snapshot_log: DataFrame) -> DataFrame:
     """Per model: its inputs, their snapshots above its marks, and whether it is behind or met a schema change."""
-    sequence = _marked_inputs(refs, runs).unionByName(
-        snapshot_log.select("table_name", SNAPSHOT_ID, "schema_json"), allowMissingColumns=True
-    )
+    entries = snapshot_log.select("table_name", SNAPSHOT_ID, "schema_json")
+    sequence = union_all([_marked_inputs(refs, runs), entries], fill_missing=True)
     table = Window.partitionBy("table_name")
     by_id = table.orderBy(SNAPSHOT_ID)
     schema_at_mark = F.max("schema_json").over(by_id.rangeBetween(Window.currentRow, Window.currentRow))
@@ -90,14 +91,18 @@ def upstream_staleness(refs: DataFrame, runs: DataFrame, snapshot_log: DataFrame
 
 def _with_change_rate(marks: DataFrame, sources: Sequence[Source]) -> DataFrame:
     counted = with_row_counts(marks, rows_per_snapshot(sources))
-    layers = counted.selectExpr(*marks.columns, "table_records - total_records AS hot_rows", "total_records AS cold_rows")
+    layers = counted.selectExpr(
+        *marks.columns, "table_records - total_records AS hot_rows", "total_records AS cold_rows"
+    )
     return layers.withColumn("change_pct", F.try_divide(100 * F.col("hot_rows"), "cold_rows"))
 
 
 def change_rates(runs: DataFrame, sources: Sequence[Source]) -> DataFrame:
     """For each model and each of ``sources`` it has read: raw rows above and up to its mark, and their ratio."""
     marks = model_marks(runs).where(F.col("table_name").isin([source.name for source in sources]))
-    return _with_change_rate(marks, sources).withColumnsRenamed({"table_name": "source_table", SNAPSHOT_ID: "mark_snapshot_id"})
+    return _with_change_rate(marks, sources).withColumnsRenamed(
+        {"table_name": "source_table", SNAPSHOT_ID: "mark_snapshot_id"}
+    )
 
 
 def refresh_decisions(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.operators.graph import reachable
-from freshet.operators.keys import flag_keys, join_on_key
+from freshet.operators.keys import flag_keys, join_on_key, union_all
 from freshet.sources.versioned import BEFORE_FIRST
 
 
@@ -19,11 +19,9 @@ def consumed_ranges(runs: DataFrame, snapshot_log: DataFrame) -> DataFrame:
     ranged = runs.withColumn("previous_snapshot_id", F.lag("source_snapshot_id").over(in_order))
     ends = F.array(F.coalesce("previous_snapshot_id", F.lit(BEFORE_FIRST)), "source_snapshot_id")
     entries = snapshot_log.selectExpr("table_name AS source_table", "snapshot_id", "committed_at")
-    positioned = (
-        ranged.select("run_id", "source_table", F.posexplode(ends).alias("end", "snapshot_id"))
-        .unionByName(entries, allowMissingColumns=True)
-        .withColumn("position", F.count("committed_at").over(Window.partitionBy("source_table").orderBy("snapshot_id")))
-    )
+    probes = ranged.select("run_id", "source_table", F.posexplode(ends).alias("end", "snapshot_id"))
+    entries_so_far = F.count("committed_at").over(Window.partitionBy("source_table").orderBy("snapshot_id"))
+    positioned = union_all([probes, entries], fill_missing=True).withColumn("position", entries_so_far)
     spans = (
         positioned.where("run_id IS NOT NULL")
         .groupBy("run_id", "source_table")
@@ -32,7 +30,10 @@ def consumed_ranges(runs: DataFrame, snapshot_log: DataFrame) -> DataFrame:
     )
     consumed = (
         spans.select("run_id", "source_table", F.explode(F.sequence("first", "last")).alias("position"))
-        .join(positioned.where("run_id IS NULL").select("source_table", "position", "committed_at"), ["source_table", "position"])
+        .join(
+            positioned.where("run_id IS NULL").select("source_table", "position", "committed_at"),
+            ["source_table", "position"],
+        )
         .groupBy("run_id", "source_table")
         .agg(F.count("*").alias("snapshots_consumed"), F.min("committed_at").alias("oldest_change_at"))
     )
@@ -71,4 +72,6 @@ def break_even(runs: DataFrame, min_runs: int = 5) -> DataFrame:
         F.expr("avg(IF(is_full, duration_ms, NULL))").alias("full_ms"),
     )
     fitted = lines.where(F.col("_varies") & (F.col("training_runs") >= min_runs)).drop("_varies")
-    return fitted.withColumn("break_even_pct", F.expr("IF(ms_per_pct > 0, (full_ms - intercept_ms) / ms_per_pct, NULL)"))
+    return fitted.withColumn(
+        "break_even_pct", F.expr("IF(ms_per_pct > 0, (full_ms - intercept_ms) / ms_per_pct, NULL)")
+    )

@@ -39,7 +39,7 @@ def with_row_counts(points: DataFrame, counts: DataFrame) -> DataFrame:
     table = Window.partitionBy("table_name")
     by_id = table.orderBy(SNAPSHOT_ID)
     same_id = by_id.rangeBetween(Window.currentRow, Window.currentRow)
-    sequence = points.withColumn("_is_point", F.lit(True)).unionByName(counts, allowMissingColumns=True)
+    sequence = union_all([points.withColumn("_is_point", F.lit(True)), counts], fill_missing=True)
     sums = {
         "added_records": F.sum("added_records").over(same_id),
         "delete_records": F.sum("delete_records").over(same_id),
@@ -97,4 +97,6 @@ def commit_delays(rows: DataFrame, time: str, snapshot_log: DataFrame) -> DataFr
         F.max(delay).alias("max_delay_ms"),
         F.percentile_approx(delay, list(_DELAY_QUANTILES.values()), 5000).alias("_quantiles"),
     )
-    return days.withColumns({name: F.col("_quantiles")[n] for n, name in enumerate(_DELAY_QUANTILES)}).drop("_quantiles")
+    return days.withColumns(
+        {name: F.col("_quantiles")[n] for n, name in enumerate(_DELAY_QUANTILES)}
+    ).drop("_quantiles")

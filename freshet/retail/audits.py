@@ -27,7 +27,9 @@ def orphaned_sales(sales: DataFrame, stores: Source, items: Source) -> DataFrame
             .when(F.col(last_op) == "delete", "deleted")
         )
         failures.append(
-            F.struct(F.lit(source.name).alias("dimension_name"), foreign_key.alias("dimension_id"), reason.alias("reason"))
+            F.struct(
+                F.lit(source.name).alias("dimension_name"), foreign_key.alias("dimension_id"), reason.alias("reason")
+            )
         )
     return sales.select("transaction_id", F.inline(F.array(*failures)), "sale_price").where("reason IS NOT NULL")
 
@@ -39,7 +41,9 @@ def excluded_sales(sales: Source, stores: Source, items: Source, marks: dict[str
     for dimension, source in zip(_DIMENSIONS, (stores, items)):
         name, presence = dimension.foreign_key, source.versions(marks[source.name], columns=())
         was_there = presence.where("before IS NOT NULL").select(F.col("id").alias(name))
-        is_there = presence.where("after IS NOT NULL").select(F.col("id").alias("_id"), F.lit(True).alias(f"has_{name}"))
+        is_there = presence.where("after IS NOT NULL").select(
+            F.col("id").alias("_id"), F.lit(True).alias(f"has_{name}")
+        )
         rows = join_on_key(rows, was_there, [name], "semi").withColumn("_id", F.col(f"after.{name}"))
         rows = join_on_key(rows, is_there, ["_id"], "left")
     reason = (
@@ -62,7 +66,9 @@ def item_drift(sales: DataFrame, items: Source) -> DataFrame:
     then, now = F.col("on_arrival.item"), F.col("item")
     drift = F.when(then.isNull(), "item_arrived").when(now.isNull(), "item_deleted").otherwise("item_changed")
     return compared.where(~then.eqNullSafe(now)).select(
-        "transaction_id", "item_id", drift.alias("drift"), then["cost"].alias("cost_on_arrival"), now["cost"].alias("cost_now")
+        "transaction_id", "item_id", drift.alias("drift"), then["cost"].alias("cost_on_arrival"), now["cost"].alias(
+            "cost_now"
+        )
     )
 
 

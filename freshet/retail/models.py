@@ -7,20 +7,16 @@ from pyspark.sql import functions as F
 
 from freshet.functions.clock import utc_date
 from freshet.functions.money import exact, sum_cents, to_cents
-from freshet.operators.keys import all_present
+from freshet.operators.keys import all_present, union_all
 from freshet.operators.ranking import exact_median, top_k_per_group
 from freshet.plans.models import Grouped, Recomputed, RowWise, StarJoin, Summarized, Totals
-from freshet.retail.sales import SALE_COLUMNS, SALES, item, store, with_month
-
-
-def with_gross_margin(sales: DataFrame) -> DataFrame:
-    """Add what is left of the sale price after the item's cost."""
-    return sales.withColumn("gross_margin", F.col("sale_price") - F.col("cost"))
-
+from freshet.retail.sales import SALE_COLUMNS, SALES, item, store, with_gross_margin, with_month
 
 # Models that reread whole groups of sales build on this one, so that the change log is resolved only once.
 CURRENT_SALES = RowWise(
-    name="current_sales", source=SALES, key=["transaction_id"], query=lambda sales: sales.select(*SALE_COLUMNS), bucketed=True
+    name="current_sales", source=SALES, key=["transaction_id"], query=lambda sales: sales.select(
+        *SALE_COLUMNS
+    ), bucketed=True
 )
 
 CATALOGUED_SALES = StarJoin(
@@ -97,8 +93,20 @@ BEST_CATEGORIES_CHAIN = (
         fact_columns=["transaction_id", "sale_price", "item_id", "store_id"],
         dimensions=[store("region"), item("category", "cost")],
     ),
-    Totals(name="category_totals", source="regional_sales", key=["region", "category"], count="sale_count", query=_category_totals),
-    Grouped(name="best_categories", source="category_totals", key=["region", "rank_no"], group_by=["region"], query=_best_categories),
+    Totals(
+        name="category_totals",
+        source="regional_sales",
+        key=["region", "category"],
+        count="sale_count",
+        query=_category_totals,
+    ),
+    Grouped(
+        name="best_categories",
+        source="category_totals",
+        key=["region", "rank_no"],
+        group_by=["region"],
+        query=_best_categories,
+    ),
 )
 
 # A HyperLogLog sketch with 2**15 registers takes at most 32 kB and errs by about 0.6%.
@@ -120,7 +128,9 @@ def _fold_payment_sketches(partials: DataFrame) -> DataFrame:
 
 
 PAID_SALES_SKETCHES = Summarized(
-    name="paid_sales_sketches", source="sale_payments", key=["paid_month"], query=_sketch_payments, fold=_fold_payment_sketches
+    name="paid_sales_sketches", source="sale_payments", key=[
+        "paid_month"
+    ], query=_sketch_payments, fold=_fold_payment_sketches
 )
 
 
@@ -131,6 +141,6 @@ def estimate_paid_sales(sketches: DataFrame) -> DataFrame:
         F.coalesce(F.sum("payment_rows"), F.lit(0)).alias("payment_rows"),
         F.hll_union_agg("sketch").alias("sketch"),
     )
-    return sketches.unionByName(overall).select(
+    return union_all([sketches, overall]).select(
         "paid_month", "payment_rows", F.hll_sketch_estimate("sketch").alias("approx_transactions")
     )

@@ -9,11 +9,14 @@ from freshet.functions.money import sum_cents
 from freshet.operators.keys import replace_by_key, semi_join_keys, union_all
 from freshet.operators.layers import Layers
 from freshet.operators.sizing import broadcast_if_small
+from freshet.parallel import side_by_side
 from freshet.retail.sales import SALES, with_month
 from freshet.sources.catalog import CatalogTable
 from freshet.sources.layout import partition_folder, partitions_of
 
-_SALE_SCHEMA = "transaction_id bigint, sale_price double, item_id bigint, trans_date date, store_id bigint, trans_month date"
+_SALE_SCHEMA = (
+    "transaction_id bigint, sale_price double, item_id bigint, trans_date date, store_id bigint, trans_month date"
+)
 _DIMENSION_SCHEMAS = {
     "stores": "id bigint, manager string, city string, state string, zip string, region string",
     "item_catalog": "id bigint, cost double, vendor string, category string",
@@ -36,9 +39,8 @@ class RetailTables:
 
     def load(self, sales: DataFrame, stores: DataFrame, items: DataFrame) -> None:
         """Make the given versions the content of the tables; doing so again changes nothing."""
-        self.load_sales(sales)
-        for table, rows in zip(self.dimensions.values(), (stores, items)):
-            table.overwrite(rows)
+        loads = zip([self.sales, *self.dimensions.values()], [with_month(sales), stores, items])
+        side_by_side(self.sales.spark, lambda load: CatalogTable.overwrite(*load), loads)
 
     def refresh_sales(self, changes: Layers) -> dict[str, str]:
         """Apply changed sales in place, rewriting only the months they leave or enter.
@@ -51,7 +53,7 @@ class RetailTables:
             stored = self.sales.read()
             hot = with_month(changes.hot).select(*stored.columns)
             stale_keys = broadcast_if_small(changes.touched(["transaction_id"]), stored)
-            affected = partitions_of(semi_join_keys(stored, stale_keys).unionByName(hot), "trans_month")
+            affected = partitions_of(union_all([semi_join_keys(stored, stale_keys), hot]), "trans_month")
             if affected:
                 months = stored.where(partition_folder("trans_month").isin(affected))
                 self.sales.overwrite(replace_by_key(months, hot, stale_keys), affected)
@@ -64,7 +66,9 @@ class RetailTables:
 
     def monthly_sales(self) -> DataFrame:
         """Rows and revenue per stored month."""
-        return self.sales.read().groupBy("trans_month").agg(F.count("*").alias("row_count"), sum_cents("sale_price").alias("revenue"))
+        return self.sales.read().groupBy("trans_month").agg(
+            F.count("*").alias("row_count"), sum_cents("sale_price").alias("revenue")
+        )
 
     def contents(self) -> DataFrame:
         """What the tables hold: one row per month of sales and one per dimension."""
@@ -73,4 +77,4 @@ class RetailTables:
             table.read().agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
             for name, table in self.dimensions.items()
         )
-        return sales.unionByName(dimensions, allowMissingColumns=True)
+        return union_all([sales, dimensions], fill_missing=True)

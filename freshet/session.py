@@ -6,12 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these. They let Spark split hot join keys wherever they occur, give Parquet
-# timestamps the statistics that filters are pushed into, and make large plans cheaper to build.
+# No result depends on these. They let Spark split hot keys wherever they occur, spare a stored result the
+# sort when few of its keys changed, give Parquet timestamps statistics, and make plans cheaper to build.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.sources.layout import NULL_PARTITION, balanced, partition_folder, quote_names, quote_text
+from freshet.functions.quoting import quote_names, quote_text
+from freshet.sources.layout import NULL_PARTITION, balanced, partition_folder
 
 
 @dataclass(frozen=True)

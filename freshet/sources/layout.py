@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from freshet.functions.quoting import quote_names, quote_text
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _MIN_ROWS_PER_BUCKET = 10_000
@@ -60,7 +62,7 @@ class Buckets:
         return rows.repartition(self.count, *self.key)
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write a new folder from rows that were arranged, or read from the same layout."""
+        """Write a new folder from rows that were arranged."""
         with _passing_table(rows.sparkSession) as name:
             rows.write.format("parquet").bucketBy(self.count, *self.key).option("path", path).saveAsTable(name)
 
@@ -82,13 +84,3 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
         yield name
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def quote_text(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def quote_names(names: Sequence[str], separator: str = ", ") -> str:
-    """``names`` as quoted SQL identifiers."""
-    return separator.join("`" + name.replace("`", "``") + "`" for name in names)

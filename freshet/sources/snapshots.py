@@ -28,7 +28,7 @@ APPEND = "append"
 OVERWRITE = "overwrite"
 
 # The partition column that holds the snapshot id. Rows may carry a ``snapshot_id`` of their own source.
-_COMMIT = "commit_id"
+COMMIT_ID = "commit_id"
 
 
 @dataclass(frozen=True)
@@ -58,12 +58,39 @@ class Snapshot:
         entry = json.loads(text)
         return cls(**{**entry, "buckets": entry["buckets"] and Buckets(**entry["buckets"])})
 
+    @property
+    def is_base(self) -> bool:
+        """Whether the table held nothing but this snapshot's rows after it."""
+        return self.parent_id is None or (self.operation == OVERWRITE and self.replaces is None)
+
+    @property
+    def changes_rows(self) -> bool:
+        """Whether it did more than carry a summary."""
+        return self.added_records > 0 or self.operation == OVERWRITE
+
     @property
     def schema(self) -> StructType:
         """The columns that it wrote."""
         return StructType.fromJson(json.loads(self.schema_json))
 
 
+@dataclass(frozen=True)
+class Compaction:
+    """When a table that keeps changes beside a base should fold them into a new base.
+
+    Appending changes costs only their size but makes every read merge them. A new base is due once they
+    outnumber ``max_share`` of its rows or fill ``max_snapshots`` snapshots.
+    """
+
+    max_share: float = 0.25
+    max_snapshots: int = 100
+
+    def is_due(self, base: Snapshot, *appended: Snapshot) -> bool:
+        """Whether the next commit should write a new base."""
+        pending_rows = sum(snapshot.added_records for snapshot in appended)
+        return pending_rows > self.max_share * base.added_records or len(appended) >= self.max_snapshots
+
+
 class SnapshotTable:
     """The table in ``path``, optionally with a folder per value of a date column inside each snapshot."""
 
@@ -73,18 +100,26 @@ class SnapshotTable:
         self.partition_by = partition_by
         self._snapshots: list[Snapshot] = []
 
-    def snapshots(self) -> list[Snapshot]:
-        """All commits, oldest first. The log is read again only if someone else has added to it."""
+    def snapshots(self, as_of: int = NEWEST) -> list[Snapshot]:
+        """The commits, oldest first. The log is read again only if someone else has added to it."""
         if files.exists(self.spark, self._next_entry()):
             entries = self.spark.read.text(f"{self.path}/log").collect()
             self._snapshots = sorted((Snapshot.from_json(row.value) for row in entries), key=lambda s: s.snapshot_id)
-        return list(self._snapshots)
+        return [snapshot for snapshot in self._snapshots if snapshot.snapshot_id <= as_of]
 
     def head(self) -> Snapshot | None:
         """The newest commit."""
         snapshots = self.snapshots()
         return snapshots[-1] if snapshots else None
 
+    def since_base(self, as_of: int = NEWEST) -> list[Snapshot]:
+        """The last commit that wrote the whole table, followed by the later ones that changed it."""
+        history = self.snapshots(as_of)
+        if not history:
+            raise LookupError(f"{self.path} has no snapshot" + ("" if as_of == NEWEST else f" up to {as_of}"))
+        start = max(position for position, snapshot in enumerate(history) if snapshot.is_base)
+        return [snapshot for snapshot in history[start:] if snapshot.is_base or snapshot.changes_rows]
+
     def log(self, summary: str | None = None) -> DataFrame:
         """The commits as rows, with the fields of their summaries that the DDL text ``summary`` names."""
         schema = (
@@ -105,13 +140,11 @@ class SnapshotTable:
     ) -> Snapshot:
         """Write a snapshot that no reader sees before :meth:`commit`; ``metrics`` of its rows go in the summary."""
         head = self.head()
-        parent_id = head.snapshot_id if head else None
-        # Ids come from the clock, so a retry never meets the folder of an attempt that crashed.
-        snapshot_id = max(time.time_ns() // 1000, (parent_id or 0) + 1)
+        snapshot_id = _id_after(head)
         folder = self._folder(snapshot_id)
         partition_by = [self.partition_by] if self.partition_by else []
         observation = Observation()
-        observed = balanced(rows, partition_by).observe(
+        observed = (buckets.arrange(rows) if buckets else balanced(rows, partition_by)).observe(
             observation, F.count("*").alias("_records"), *[metric.alias(name) for name, metric in metrics.items()]
         )
         if buckets:
@@ -121,7 +154,7 @@ class SnapshotTable:
         summary = dict(observation.get)
         return Snapshot(
             snapshot_id=snapshot_id,
-            parent_id=parent_id,
+            parent_id=head.snapshot_id if head else None,
             operation=operation,
             schema_json=rows.schema.toNullable().json(),
             added_records=summary.pop("_records"),
@@ -134,7 +167,7 @@ class SnapshotTable:
     def stage_nothing(self) -> Snapshot:
         """A snapshot that leaves the rows of a table as they are, to carry a summary."""
         head = self.head()
-        return Snapshot(max(time.time_ns() // 1000, head.snapshot_id + 1), head.snapshot_id, APPEND, head.schema_json, 0)
+        return Snapshot(_id_after(head), head.snapshot_id, APPEND, head.schema_json, added_records=0)
 
     def commit(self, staged: Snapshot, **summary: Any) -> Snapshot:
         """Make a staged snapshot the head."""
@@ -150,57 +183,66 @@ class SnapshotTable:
         """Add rows as one snapshot."""
         return self.commit(self.stage(rows))
 
-    def read(self, as_of: int = NEWEST, after: int = BEFORE_FIRST, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(
+        self, as_of: int = NEWEST, after: int = BEFORE_FIRST, partitions: Collection[str] | None = None
+    ) -> DataFrame:
         """The table as of a snapshot; optionally only some partition folders, or only rows written ``after`` one."""
-        return self._read(as_of, after, partitions).drop(_COMMIT)
-
-    def read_staged(self, staged: Snapshot) -> DataFrame:
-        """The rows of a staged snapshot, to check them before the commit."""
-        return self._scan(staged.schema, [(staged, "")]).drop(_COMMIT)
-
-    def as_source(self, name: str) -> Source:
-        """An append-only table as the input of models, pinned at its present head."""
-        return Source(name, self._read(NEWEST, BEFORE_FIRST, None).drop(SNAPSHOT_ID).withColumnRenamed(_COMMIT, SNAPSHOT_ID))
+        return self.read_with_commit_id(as_of, after, partitions).drop(COMMIT_ID)
 
-    def _read(self, as_of: int, after: int, partitions: Collection[str] | None) -> DataFrame:
-        history = [snapshot for snapshot in self.snapshots() if snapshot.snapshot_id <= as_of]
-        if not history:
-            raise LookupError(f"{self.path} has no snapshot" + ("" if as_of == NEWEST else f" up to {as_of}"))
-        live, replaced = [], set()
+    def read_with_commit_id(
+        self, as_of: int = NEWEST, after: int = BEFORE_FIRST, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """Like :meth:`read`, with the snapshot that wrote each row in the column ``COMMIT_ID``."""
+        history, live, replaced = self.since_base(as_of), [], set()
         for snapshot in reversed(history):
             if snapshot.snapshot_id > after and snapshot.added_records:
                 names = set(snapshot.partitions or [""]) - replaced
                 live += [(snapshot, name) for name in sorted(names) if partitions is None or name in partitions]
-            if snapshot.operation == OVERWRITE and snapshot.replaces is None:
-                break
             replaced.update(snapshot.replaces or ())
         return self._scan(history[-1].schema, live)
 
+    def read_staged(self, staged: Snapshot) -> DataFrame:
+        """The rows of a staged snapshot, to check them before the commit."""
+        return self._scan(staged.schema, [(staged, "")]).drop(COMMIT_ID)
+
+    def as_source(self, name: str) -> Source:
+        """An append-only table as the input of models, pinned at its present head."""
+        if any(snapshot.operation == OVERWRITE for snapshot in self.snapshots()):
+            raise ValueError(f"{self.path} has been overwritten, so its snapshots do not tell what changed")
+        return Source(name, self.read_with_commit_id().drop(SNAPSHOT_ID).withColumnRenamed(COMMIT_ID, SNAPSHOT_ID))
+
     def _scan(self, schema: StructType, parts: list[tuple[Snapshot, str]]) -> DataFrame:
         folders = [f"{self._folder(snapshot.snapshot_id)}/{partition}" for snapshot, partition in parts]
-        if len(parts) == 1 and parts[0][0].buckets:
-            return parts[0][0].buckets.read(self.spark, folders[0], schema)
-        schema = schema.add(_COMMIT, "long")
+        if len(parts) == 1 and (only := parts[0][0]).buckets:
+            return only.buckets.read(self.spark, folders[0], schema).withColumn(COMMIT_ID, F.lit(only.snapshot_id))
+        schema = schema.add(COMMIT_ID, "long")
         if not folders:
             return local_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*folders).select(*schema.names)
 
     def _folder(self, snapshot_id: int) -> str:
-        return f"{self.path}/data/{_COMMIT}={snapshot_id}"
+        return f"{self.path}/data/{COMMIT_ID}={snapshot_id}"
 
     def _next_entry(self) -> str:
         return f"{self.path}/log/{len(self._snapshots):010d}.json"
 
 
+def _id_after(parent: Snapshot | None) -> int:
+    """Ids come from the clock, so a retry never meets the folder of an attempt that crashed."""
+    return max(time.time_ns() // 1000, parent.snapshot_id + 1 if parent else 0)
+
+
 class NamedSnapshotTable(SnapshotTable):
     """An append-only snapshot table that SQL can also query by name. It is created if absent."""
 
-    def __init__(self, spark: SparkSession, name: str, path: str, columns: str, partition_by: str, comment: str) -> None:
+    def __init__(
+        self, spark: SparkSession, name: str, path: str, columns: str, partition_by: str, comment: str
+    ) -> None:
         super().__init__(spark, path, partition_by)
         self.name = name
         self._named = CatalogTable(
-            spark, name, f"{columns}, {_COMMIT} bigint", [_COMMIT, partition_by], comment, f"{path}/data"
+            spark, name, f"{columns}, {COMMIT_ID} bigint", [COMMIT_ID, partition_by], comment, f"{path}/data"
         ).create(namespace_location=f"{path}/namespace")
         self._register(self.snapshots())
 
@@ -214,7 +256,7 @@ class NamedSnapshotTable(SnapshotTable):
 
     def _register(self, snapshots: Sequence[Snapshot]) -> None:
         self._named.add_partitions(
-            f"{_COMMIT}={snapshot.snapshot_id}/{partition}"
+            f"{COMMIT_ID}={snapshot.snapshot_id}/{partition}"
             for snapshot in snapshots
             for partition in snapshot.partitions
         )

@@ -24,6 +24,9 @@ class Topic(Protocol):
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A sink that publishes a stream of ``msg_key`` and ``msg_value``."""
 
+    def retained(self) -> DataFrame:
+        """The messages that the topic holds now, as a table."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -58,7 +61,14 @@ class KafkaTopic:
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A sink that waits for all replicas to acknowledge each message."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all", **self.options}
-        return messages.selectExpr("msg_key AS key", "msg_value AS value").writeStream.format("kafka").options(**options)
+        return messages.selectExpr(
+            "msg_key AS key", "msg_value AS value"
+        ).writeStream.format("kafka").options(**options)
+
+    def retained(self) -> DataFrame:
+        """The messages that retention has not removed yet."""
+        options = {**self.reader_options(), "startingOffsets": "earliest"}
+        return from_broker_records(self.spark.read.format("kafka").options(**options).load())
 
 
 def from_broker_records(records: DataFrame) -> DataFrame:

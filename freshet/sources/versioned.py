@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.operators.keys import anti_join_keys, latest_per_key, semi_join_keys
+from freshet.operators.keys import anti_join_keys, latest_per_key, semi_join_keys, union_all
 from freshet.operators.layers import COLD, HOT, Layers
 
 SNAPSHOT_ID = "snapshot_id"
@@ -43,8 +43,8 @@ class Source:
 
     def changes(self, after: int, upto: int = NEWEST) -> DataFrame:
         """The raw rows added by snapshots above ``after`` and at most ``upto``."""
-        rows = self.rows if after == BEFORE_FIRST else self.rows.where(F.col(SNAPSHOT_ID) > after)
-        return rows if upto == NEWEST else rows.where(F.col(SNAPSHOT_ID) <= upto)
+        rows = self.rows if after == BEFORE_FIRST else self.rows.where(f"{SNAPSHOT_ID} > {after:d}")
+        return rows if upto == NEWEST else rows.where(f"{SNAPSHOT_ID} <= {upto:d}")
 
     def as_of(self, snapshot_id: int = NEWEST) -> DataFrame:
         """The table as it stood after a snapshot, by default now."""
@@ -73,7 +73,7 @@ class Source:
         """A change log that holds back all changes since ``mark``, except lasting deletes of keys that existed then."""
         deletes = latest_per_key(self.changes(mark), self.key, [SNAPSHOT_ID]).where(_is_delete())
         effective = semi_join_keys(deletes, self.as_of(mark).select(*self.key), null_safe=False)
-        return replace(self, rows=self.changes(BEFORE_FIRST, mark).unionByName(effective))
+        return replace(self, rows=union_all([self.changes(BEFORE_FIRST, mark), effective]))
 
     def layers(self, mark: int, pin: int = NEWEST) -> Layers:
         """The table as of ``pin``, split by what happened since ``mark``."""
@@ -101,7 +101,7 @@ def without_deletes(changes: DataFrame) -> DataFrame:
 
 
 def _is_delete() -> Column:
-    return F.col(OPERATION).eqNullSafe("delete")
+    return F.expr(f"{OPERATION} <=> 'delete'")
 
 
 def layer_of(mark: int, snapshot_id: str = SNAPSHOT_ID) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +13,7 @@ from freshet.sources.catalog import CatalogTable
 from freshet.sources.snapshots import NamedSnapshotTable, SnapshotTable
 from freshet.sources.topics import FolderTopic, Topic
 from freshet.streaming.runner import Pace, append_sink, await_all, exactly_once, paced, start
+from freshet.streaming.windows import drop_redeliveries
 
 _TICK_TABLE_COMMENT = "One row per ticker message, as received"
 _TICK_TABLE_COLUMNS = """
@@ -42,9 +45,14 @@ def table_rows(messages: DataFrame) -> DataFrame:
 
 
 def publish_feed(
-    frames: DataFrame, topic: Topic, quarantine: str, checkpoint: str, pace: Pace = Pace(), wanted: FeedFilter = FeedFilter()
+    frames: DataFrame,
+    topic: Topic,
+    quarantine: str,
+    checkpoint: str,
+    pace: Pace = Pace(),
+    wanted: FeedFilter = FeedFilter(),
 ) -> list[StreamingQuery]:
-    """Publish the wanted ticker objects in a stream of frames, and write what is broken to the folder ``quarantine``."""
+    """Publish the wanted ticker objects in a stream of frames; what is broken goes to the folder ``quarantine``."""
     screened = screen_frames(frames, wanted)
     writers = {
         "messages": topic.writer(encode_messages(screened)),
@@ -53,9 +61,17 @@ def publish_feed(
     return [paced(writer, f"{checkpoint}/{name}", pace).start() for name, writer in writers.items()]
 
 
-def ingest_ticks(topic: Topic, table: SnapshotTable, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Append every message of ``topic`` to ``table`` exactly once, one snapshot per batch."""
-    return start(table_rows(topic.subscribe(pace.max_messages)), exactly_once(table), checkpoint, pace)
+def ingest_ticks(
+    topic: Topic, table: SnapshotTable, checkpoint: str, pace: Pace = Pace(), redelivery_window: timedelta | None = None
+) -> StreamingQuery:
+    """Append every message of ``topic`` to ``table`` exactly once, one snapshot per batch.
+
+    Give a ``redelivery_window`` if the transport itself may hand over an offset twice within that time.
+    """
+    messages = topic.subscribe(pace.max_messages)
+    if redelivery_window:
+        messages = drop_redeliveries(messages, ["msg_partition", "msg_offset"], redelivery_window)
+    return start(table_rows(messages), exactly_once(table), checkpoint, pace)
 
 
 def ingest_to_catalog(topic: Topic, name: str, location: str, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -67,7 +83,12 @@ def ingest_to_catalog(topic: Topic, name: str, location: str, checkpoint: str, p
 
 
 def run_ingestion(
-    frames: DataFrame, topic: Topic, table: SnapshotTable, work_dir: str, pace: Pace = Pace(), wanted: FeedFilter = FeedFilter()
+    frames: DataFrame,
+    topic: Topic,
+    table: SnapshotTable,
+    work_dir: str,
+    pace: Pace = Pace(),
+    wanted: FeedFilter = FeedFilter(),
 ) -> None:
     """Run both stages until one fails or the call is interrupted, then stop both. A backfill runs them in turn."""
     queries = publish_feed(frames, topic, f"{work_dir}/quarantine", f"{work_dir}/progress", pace, wanted)

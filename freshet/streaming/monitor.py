@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from freshet.operators.keys import union_all
 from freshet.sources.snapshots import SnapshotTable
 from freshet.sources.versioned import SNAPSHOT_ID
 
@@ -54,18 +55,29 @@ def watch(query: StreamingQuery) -> Iterator[Progress]:
                 yield progress
 
 
-def partition_lag(table: SnapshotTable, end_offsets: DataFrame) -> DataFrame:
-    """Per batch and partition it read from: how far ingestion had come, and how many offsets were still ahead.
+def partition_lag(table: SnapshotTable, retained: DataFrame) -> DataFrame:
+    """After each batch committed to the tick ``table``: how far each partition was read, and its ``lag`` in offsets.
 
-    ``end_offsets`` holds each partition's newest ``end_offset``; ``table`` is the tick table being filled.
+    ``retained`` holds the topic's messages. A partition that a batch did not advance is listed all the same.
     """
-    batches = table.as_source("ticks").rows.groupBy(SNAPSHOT_ID, "msg_partition")
-    landed = batches.agg(F.count("*").alias("landed_rows"), F.max("msg_offset").alias("consumed_offset"))
-    so_far = Window.partitionBy("msg_partition").orderBy(SNAPSHOT_ID)
+    commits = table.log("batch string").select(
+        SNAPSHOT_ID, "summary.batch", F.row_number().over(Window.orderBy(SNAPSHOT_ID)).alias("position")
+    )
+    landed = table.as_source("ticks").rows.groupBy(SNAPSHOT_ID, "msg_partition").agg(
+        F.max("msg_offset").alias("offset")
+    )
+    unread = retained.groupBy("msg_partition").agg(
+        F.lit(0).alias("position"), (F.min("msg_offset") - 1).alias("offset"), F.max("msg_offset").alias("end_offset")
+    )
+    so_far = Window.partitionBy("msg_partition").orderBy("position")
+    advances = union_all([unread, landed.join(commits, SNAPSHOT_ID)], fill_missing=True).select(
+        "msg_partition",
+        F.max("offset").over(so_far).alias("consumed_offset"),
+        F.max("end_offset").over(so_far).alias("end_offset"),
+        F.sequence("position", F.lead("position", 1, len(table.snapshots()) + 1).over(so_far) - 1).alias("holds_for"),
+    )
     return (
-        landed.withColumn("consumed_offset", F.max("consumed_offset").over(so_far))
-        .join(end_offsets, "msg_partition")
-        .withColumn("lag", F.col("end_offset") - F.col("consumed_offset"))
-        .join(table.log("batch string").select(SNAPSHOT_ID, "summary.batch"), SNAPSHOT_ID)
-        .drop(SNAPSHOT_ID)
+        advances.withColumn("position", F.explode("holds_for"))
+        .join(commits, "position")
+        .selectExpr("batch", "msg_partition", "consumed_offset", "end_offset", "end_offset - consumed_offset AS lag")
     )

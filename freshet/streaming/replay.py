@@ -34,7 +34,9 @@ def split_by_value(rows: DataFrame, column: str, waves: int = WAVES) -> list[Dat
 
 def split_by_offset(messages: DataFrame, waves: int = WAVES) -> list[DataFrame]:
     """Cut all messages into waves that advance through every partition in offset order, as a broker delivers them."""
-    spans = messages.groupBy("msg_partition").agg(F.min("msg_offset").alias("_first"), F.max("msg_offset").alias("_last"))
+    spans = messages.groupBy("msg_partition").agg(
+        F.min("msg_offset").alias("_first"), F.max("msg_offset").alias("_last")
+    )
     placed = join_on_key(messages, materialize(spans, "offset-spans"), ["msg_partition"], "inner")
     wave = F.expr(f"(msg_offset - _first) DIV ((_last - _first) DIV {waves} + 1)")
     return [placed.where(wave == n).select(*messages.columns) for n in range(waves)]
@@ -49,7 +51,9 @@ def deliveries(rows: DataFrame, column: str, waves: int = WAVES) -> Iterator[Fol
 
 
 def replay(
-    rows: DataFrame, column: str, open_sink: Callable[[], AnySink], transform: Transform | None = None, waves: int = WAVES
+    rows: DataFrame, column: str, open_sink: Callable[
+        [], AnySink
+    ], transform: Transform | None = None, waves: int = WAVES
 ) -> AnySink:
     """Stream ``rows`` through ``transform`` into a sink, one batch per wave, and return the sink.
 

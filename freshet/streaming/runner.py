@@ -64,7 +64,10 @@ def exactly_once(table: SnapshotTable, stage: Callable[[DataFrame], Snapshot] |
     """
 
     def commit(batch: DataFrame, batch_key: str) -> None:
-        if not any(snapshot.summary.get("batch") == batch_key for snapshot in reversed(table.snapshots())):
+        if any(snapshot.summary.get("batch") == batch_key for snapshot in reversed(table.snapshots())):
+            # Stateful operators save their state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
             table.commit((stage or table.stage)(batch), batch=batch_key)
 
     return commit

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.clock import DAY, MINUTE, floor_time, interval_number, shift_time, utc_date
@@ -13,7 +13,7 @@ from freshet.functions.parsing import utf8_text
 from freshet.market import bars, sessions, statistics
 from freshet.market.ticks import MESSAGE_ORDER, TICK_KEY, with_event_date
 from freshet.operators.frequent import frequent_items, summarize_frequent
-from freshet.operators.keys import dedup_by_key, latest_per_key
+from freshet.operators.keys import dedup_by_key, latest_per_key, union_all
 from freshet.sources.layout import partitions_of
 from freshet.sources.snapshots import OVERWRITE, Snapshot
 from freshet.streaming.runner import cached
@@ -59,7 +59,9 @@ class BarSink(TableSink):
 class SlidingSink(TableSink):
     """Price and volume figures over windows of ``width`` that begin every ``slide``."""
 
-    def __init__(self, spark: SparkSession, path: str, width: timedelta = 15 * MINUTE, slide: timedelta = 5 * MINUTE) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, width: timedelta = 15 * MINUTE, slide: timedelta = 5 * MINUTE
+    ) -> None:
         super().__init__(spark, path, "window_date")
         self.width = width
         self.slide = slide
@@ -73,10 +75,10 @@ class SlidingSink(TableSink):
 
 
 class SessionSink(TableSink):
-    """Trading sessions, laid out by the day they start. A late tick may join two of them."""
+    """Trading sessions, laid out by the day they end. A late tick may join two of them."""
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = 5 * MINUTE) -> None:
-        super().__init__(spark, path, "start_date")
+        super().__init__(spark, path, "end_date")
         self.gap = gap
 
     def stage(self, batch: DataFrame) -> Snapshot:
@@ -84,24 +86,28 @@ class SessionSink(TableSink):
         if not self.table.head():
             return self.table.stage(self._dated(sessions.join_sessions(fragments, self.gap)))
         with cached(fragments):
-            touched = partitions_of(self._within_reach(fragments).unionByName(fragments), "start_date")
-            joined = sessions.join_sessions(self.table.read(partitions=touched).unionByName(fragments), self.gap)
+            touched = partitions_of(union_all([self._within_reach(fragments), fragments]), "end_date")
+            joined = sessions.join_sessions(union_all([self.table.read(partitions=touched), fragments]), self.gap)
             return self.table.stage(self._dated(joined), OVERWRITE, touched)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("start_date")
+        return self.table.read().drop("end_date")
 
     def _within_reach(self, fragments: DataFrame) -> DataFrame:
-        """The stored sessions that come within a gap of a day with new ticks, whichever day they started."""
-        first, last = shift_time("session_start", -self.gap), shift_time("session_end", self.gap)
-        near = F.explode(F.sequence(interval_number(first, DAY), interval_number(last, DAY))).alias("_day")
-        own = F.explode(F.sequence(interval_number("session_start", DAY), interval_number("session_end", DAY)))
-        days = fragments.select(near).distinct()
-        return self.table.read().withColumn("_day", own).join(days, "_day", "semi").drop("_day")
+        """The stored sessions that run through a day with, or next to, new ticks. Earlier days are not opened."""
+
+        def days_spanned(margin: timedelta) -> Column:
+            ends = shift_time("session_start", -margin), shift_time("session_end", margin)
+            return F.explode(F.sequence(*[interval_number(end, DAY) for end in ends])).alias("_day")
+
+        days = fragments.select(days_spanned(self.gap)).distinct()
+        first_day = days.agg(F.date_from_unix_date(F.min("_day").cast("int"))).scalar()
+        recent = self.table.read().where(F.col("end_date") >= first_day)
+        return recent.select("*", days_spanned(timedelta())).join(days, "_day", "semi").drop("_day")
 
     @staticmethod
     def _dated(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("start_date", utc_date("session_start"))
+        return rows.withColumn("end_date", utc_date("session_end"))
 
 
 class RunningStatsSink(TableSink):
@@ -124,8 +130,10 @@ class HotKeySink(TableSink):
         self.capacity = capacity
 
     def stage(self, batch: DataFrame) -> Snapshot:
-        keys = batch.select(utf8_text(F.col("msg_key")).alias("item"), F.lit(1).alias("weight")).where("item IS NOT NULL")
-        weighted = keys.unionByName(self.table.read()) if self.table.head() else keys
+        keys = batch.select(
+            utf8_text(F.col("msg_key")).alias("item"), F.lit(1).alias("weight")
+        ).where("item IS NOT NULL")
+        weighted = union_all([keys, self.table.read()]) if self.table.head() else keys
         total = F.lit(self._total_messages() + keys.count())
         return self.table.stage(summarize_frequent(weighted, self.capacity), OVERWRITE, total_messages=total)
 

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from freshet.operators.keys import anti_join_keys, latest_per_key, semi_join_keys
+from freshet.operators.keys import anti_join_keys, latest_per_key, semi_join_keys, union_all
 from freshet.operators.merge import Transform, merge_latest
 from freshet.operators.sizing import broadcast_if_small
 from freshet.sources.layout import Buckets, partitions_of
-from freshet.sources.snapshots import OVERWRITE, Snapshot, SnapshotTable
+from freshet.sources.snapshots import OVERWRITE, Compaction, Snapshot, SnapshotTable
 from freshet.streaming.runner import cached, exactly_once
 
 
@@ -56,16 +56,15 @@ def stage_folded(table: SnapshotTable, partials: DataFrame, fold: Transform, par
         return table.stage(fold(partials).withColumn(name, partition))
     with cached(partials):
         touched = partitions_of(partials.withColumn(name, partition), name)
-        folded = fold(table.read(partitions=touched).drop(name).unionByName(partials))
+        folded = fold(union_all([table.read(partitions=touched).drop(name), partials]))
         return table.stage(folded.withColumn(name, partition), OVERWRITE, touched)
 
 
 class UpsertSink(TableSink):
     """Per non-null ``key``, the row with the greatest ``order`` that has ever arrived.
 
-    A batch is appended as it is, so its cost does not depend on the size of the table, and reads merge
-    the appended rows into a bucketed base. Once they outnumber ``compact_at`` times the base, or fill
-    ``max_pending`` snapshots, the next batch writes a new base.
+    A batch is appended without a look at the table, so its cost does not depend on the table's size.
+    Reads merge the appended rows into a bucketed base, which is rewritten when ``compaction`` is due.
     """
 
     def __init__(
@@ -74,39 +73,30 @@ class UpsertSink(TableSink):
         path: str,
         key: Sequence[str],
         order: Sequence[str],
-        compact_at: float = 0.25,
-        max_pending: int = 100,
+        compaction: Compaction = Compaction(),
     ) -> None:
         super().__init__(spark, path)
         self.key = key
         self.order = order
-        self.compact_at = compact_at
-        self.max_pending = max_pending
-
-    def read(self) -> DataFrame:
-        base, *pending = self._live_snapshots()
-        rows = self.table.read(base.snapshot_id)
-        if not pending:
-            return rows
-        appended = self.table.read(pending[-1].snapshot_id, after=base.snapshot_id)
-        return merge_latest(rows, appended, self.key, self.order).current
+        self.compaction = compaction
 
     def stage(self, batch: DataFrame) -> Snapshot:
         if not self.table.head():
             return self._stage_base(batch, batch.count())
-        base, *pending = self._live_snapshots()
-        pending_rows = sum(snapshot.added_records for snapshot in pending)
-        if pending_rows <= self.compact_at * base.added_records and len(pending) < self.max_pending:
+        snapshots = self.table.since_base()
+        if not self.compaction.is_due(*snapshots):
             return self.table.stage(latest_per_key(batch, self.key, self.order))
-        return self._stage_base(self.table.read().unionByName(batch), base.added_records + pending_rows)
+        stored_rows = sum(snapshot.added_records for snapshot in snapshots)
+        return self._stage_base(union_all([self.table.read(), batch]), stored_rows + batch.count())
+
+    def read(self) -> DataFrame:
+        base, *appended = self.table.since_base()
+        rows = self.table.read(base.snapshot_id)
+        if not appended:
+            return rows
+        changes = self.table.read(appended[-1].snapshot_id, after=base.snapshot_id)
+        return merge_latest(rows, changes, self.key, self.order).current
 
     def _stage_base(self, rows: DataFrame, expected_rows: int) -> Snapshot:
         buckets = Buckets.for_size(self.table.spark, self.key, expected_rows)
-        return self.table.stage(buckets.arrange(latest_per_key(rows, self.key, self.order)), OVERWRITE, buckets=buckets)
-
-    def _live_snapshots(self) -> list[Snapshot]:
-        snapshots = self.table.snapshots()
-        bases = [position for position, snapshot in enumerate(snapshots) if snapshot.operation == OVERWRITE]
-        if not bases:
-            raise LookupError(f"{self.table.path} has no snapshot")
-        return snapshots[bases[-1] :]
+        return self.table.stage(latest_per_key(rows, self.key, self.order), OVERWRITE, buckets=buckets)

@@ -1,7 +1,8 @@
 """Operators on Spark's own streaming state, which a watermark keeps bounded.
 
-They emit each result once, when it is final, and ignore ticks that come more than ``lateness`` behind
-the newest one seen. Where every tick must count, use :mod:`freshet.streaming.sinks`.
+The windows emit each result once, when it is final, and ignore ticks behind the watermark. That starts in
+1970 and then trails the newest tick by ``lateness``. Where every tick must count, use
+:mod:`freshet.streaming.sinks`.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ def _watermarked(ticks: DataFrame, lateness: timedelta) -> DataFrame:
     return ticks.withWatermark("event_time", _interval(lateness))
 
 
-def drop_recent_duplicates(ticks: DataFrame, lateness: timedelta, key: Sequence[str] = TICK_KEY) -> DataFrame:
-    """The first tick to arrive for each key."""
-    return _watermarked(ticks.where(all_present("event_time")), lateness).dropDuplicatesWithinWatermark(list(key))
+def drop_redeliveries(stream: DataFrame, key: Sequence[str], within: timedelta) -> DataFrame:
+    """Drop rows whose key already came ``within`` this time. It counts from arrival, so no row is ever too late."""
+    arrivals = stream.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", _interval(within))
+    return arrivals.dropDuplicatesWithinWatermark(list(key)).drop("_arrived_at")
 
 
 def tumbling_bars(ticks: DataFrame, width: timedelta, lateness: timedelta) -> DataFrame:

@@ -10,7 +10,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from freshet import Source, Warehouse
+from freshet.plans.models import Model
+from freshet.sources.local import local_rows
 
 EPOCH = datetime(2026, 3, 1, tzinfo=UTC)
 
@@ -73,3 +77,42 @@ def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-10, abs_tol=1e-13)
     return left == right
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the plan that it ended with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+class Sources:
+    """Versioned source tables held in memory, which a test changes commit by commit."""
+
+    def __init__(self, spark: SparkSession, **tables: tuple[str, Sequence[str]]) -> None:
+        self.spark = spark
+        self.snapshot_id = 0
+        self._tables = tables
+        self._rows: dict[str, list[tuple]] = {name: [] for name in tables}
+
+    def commit(self, name: str, rows: Iterable[tuple] = (), deletes: Iterable[object] = ()) -> int:
+        """Add rows and delete values of the first column, as one snapshot."""
+        self.snapshot_id += 1
+        columns, key = self._tables[name]
+        blanks = [None] * columns.count(",")
+        changes = [(*row, "upsert") if key else row for row in rows] + [(value, *blanks, "delete") for value in deletes]
+        self._rows[name] += [(*change, self.snapshot_id) for change in changes]
+        return self.snapshot_id
+
+    def forget(self, name: str) -> None:
+        """Drop all rows committed so far, so that any attempt to reread them shows in the result."""
+        self._rows[name] = []
+
+    def open(self, name: str) -> Source:
+        """A table as it is now."""
+        columns, key = self._tables[name]
+        schema = f"{columns}, op string, snapshot_id bigint" if key else f"{columns}, snapshot_id bigint"
+        return Source(name, local_rows(self.spark, self._rows[name], schema), key)
+
+    def warehouse(self, root: Path, *models: Model) -> Warehouse:
+        """A warehouse over these tables."""
+        return Warehouse(self.spark, str(root), self.open, models)
