@@ -1,7 +1,7 @@
 """Materialized models on Spark that are fresh whenever they are read."""
 
 from freshet.lake import Lake
-from freshet.operators.joins import Dimension
+from freshet.operators.joins import Dimension, Fact
 from freshet.operators.layers import Layers
 from freshet.plans.limits import Limits
 from freshet.plans.project import Project
@@ -11,4 +11,4 @@ from freshet.sources.versioned import Source
 
 __version__ = "0.1.0"
 
-__all__ = ["Dimension", "Lake", "Layers", "Limits", "Project", "Source", "Warehouse", "build_session"]
+__all__ = ["Dimension", "Fact", "Lake", "Layers", "Limits", "Project", "Source", "Warehouse", "build_session"]

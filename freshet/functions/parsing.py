@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
@@ -10,6 +10,14 @@ _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 
 
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is computed once.
+
+    Spark copies a projected expression into every filter that uses it, but not one that a generator gives.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
 def utf8_text(data: Column) -> Column:
     """Bytes as text, or null unless they are valid UTF-8."""
     return F.try_validate_utf8(data.cast("string"))
@@ -20,11 +28,9 @@ def parse_document(text: Column, schema: str) -> Column:
 
     ``from_json`` ignores whatever follows the first value and reports a cut-off object like one with
     missing fields. Parsing the text inside an envelope tells these cases apart in a single pass.
-    The one-element ``explode`` keeps later filters from repeating the parse.
     """
     envelope = F.concat(F.lit('{"body":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(envelope, f"body array<{schema}>, complete boolean, flaw string", _STRICT_JSON)
-    return F.explode_outer(F.array(parsed))
+    return F.from_json(envelope, f"body array<{schema}>, complete boolean, flaw string", _STRICT_JSON)
 
 
 def document_body(document: Column) -> Column:

@@ -109,11 +109,10 @@ def salted_bucket_balance(spark: SparkSession, data_dir: str, buckets: int = 16)
     salted = salt_hot_keys(
         Lake(spark, data_dir).table("ticker").where(all_present("symbol")), "symbol", "tick_id", buckets
     )
-    slices = write_partitioned(salted, scratch_dir(spark, "salted"), "bucket").groupBy(
-        "symbol", "salt_count", "salt"
-    ).count()
+    written = write_partitioned(salted, scratch_dir(spark, "salted"), "bucket")
+    slices = written.groupBy("symbol", "salt_count", "salt").count()
     return slices.groupBy("symbol").agg(
-        F.sum("count").alias("tick_count"), F.max("salt_count").alias("salt_count"), F.max("count").alias(
-            "largest_slice"
-        )
+        F.sum("count").alias("tick_count"),
+        F.max("salt_count").alias("salt_count"),
+        F.max("count").alias("largest_slice"),
     )

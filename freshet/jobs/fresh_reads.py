@@ -85,9 +85,8 @@ def sales_view_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new, corrected and voided sales into a stored join whose dimensions stand still."""
-    return _serve(
-        Lake(spark, data_dir), "sales_view", retail.CATALOGUED_SALES, held=("stores", "item_catalog")
-    ).labelled()
+    dimensions = ("stores", "item_catalog")
+    return _serve(Lake(spark, data_dir), "sales_view", retail.CATALOGUED_SALES, held=dimensions).labelled()
 
 
 def merge_new_facts_current_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +97,9 @@ def merge_new_facts_current_dim(spark: SparkSession, data_dir: str) -> DataFrame
     enriched = model.evaluate(ticks.hot, *map(lake.current, model.inputs[1:]))
     overridden = semi_join_keys(ticks.kept.select(*TICK_KEY), broadcast_if_small(ticks.touched(TICK_KEY), ticks.kept))
     return flag_keys(
-        enriched.select(
-            *TICK_KEY, "last_price", "exchange_id", "exchange_name", "sector"
-        ), overridden.distinct(), "overrides_cold"
+        enriched.select(*TICK_KEY, "last_price", "exchange_id", "exchange_name", "sector"),
+        overridden.distinct(),
+        "overrides_cold",
     )
 
 

@@ -40,13 +40,11 @@ def ticker_since_commit_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare finding new ticks by event time with finding them by snapshot: which are missed, which reread."""
     lake = Lake(spark, data_dir)
     mark = lake.marks("top_movers")["ticker"]
-    by_snapshot, by_time = F.col(SNAPSHOT_ID) > mark, stamped_after_commit(
-        "event_time", lake.table("snapshot_log"), mark
-    )
+    by_snapshot = F.col(SNAPSHOT_ID) > mark
+    by_time = stamped_after_commit("event_time", lake.table("snapshot_log"), mark)
     verdict = F.when(by_snapshot & by_time, "both").when(by_snapshot, "missed").otherwise("reread")
-    return lake.table("ticker").where(by_snapshot | by_time).select(
-        "tick_id", *TICK_KEY, SNAPSHOT_ID, verdict.alias("verdict")
-    )
+    new_ticks = lake.table("ticker").where(by_snapshot | by_time)
+    return new_ticks.select("tick_id", *TICK_KEY, SNAPSHOT_ID, verdict.alias("verdict"))
 
 
 def dimension_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +82,9 @@ def files_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     listing = materialize(list_files(ticks, *layout), "file-listing")
     return listing.groupBy(*layout).agg(
-        F.sum("record_count").alias("record_count"), F.count("*").alias("file_count"), F.sum("file_size").alias(
-            "total_bytes"
-        )
+        F.sum("record_count").alias("record_count"),
+        F.count("*").alias("file_count"),
+        F.sum("file_size").alias("total_bytes"),
     )
 
 

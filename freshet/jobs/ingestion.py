@@ -102,9 +102,8 @@ def stream_idempotent_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     name, location, checkpoint = _new_tick_table(spark)
     for wave, topic in enumerate(deliveries(_messages(spark, data_dir), "sent_at")):
         if wave == 0:
-            interrupt_after_write(
-                table_rows(topic.subscribe()), exactly_once(tick_table(spark, name, location)), checkpoint
-            )
+            sink = exactly_once(tick_table(spark, name, location))
+            interrupt_after_write(table_rows(topic.subscribe()), sink, checkpoint)
         ingest_ticks(topic, tick_table(spark, name, location), checkpoint, CATCH_UP).awaitTermination()
     return spark.table(name).select("msg_partition", "msg_offset", "symbol", "event_time", "last_price")
 

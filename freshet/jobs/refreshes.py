@@ -95,9 +95,13 @@ def merge_dim_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.refresh(name, {SALES: marks[SALES]}, UNLIMITED)
     sales = warehouse.changes(name, since=cold.result_snapshot_id).labelled()
     return sales.select(
-        "transaction_id", "sale_price", "store_id", "city", "region", "category", (F.col("layer") == HOT).alias(
-            "store_deleted"
-        )
+        "transaction_id",
+        "sale_price",
+        "store_id",
+        "city",
+        "region",
+        "category",
+        (F.col("layer") == HOT).alias("store_deleted"),
     )
 
 
@@ -145,9 +149,8 @@ def refresh_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted.refresh(name, limits=UNLIMITED)
     seen["recovered"] = restarted.read(name)
     return union_all(
-        rows.select(
-            F.lit(stage).alias("stage"), "symbol", "tick_count", "last_event_time"
-        ) for stage, rows in seen.items()
+        rows.select(F.lit(stage).alias("stage"), "symbol", "tick_count", "last_event_time")
+        for stage, rows in seen.items()
     )
 
 
@@ -215,9 +218,9 @@ def sales_view_versions(
         for instant, run in zip(instants, results)
     )
     return versions.groupBy("as_of", "region").agg(
-        F.count("*").alias("sale_count"), sum_cents("sale_price").alias("revenue"), sum_cents("gross_margin").alias(
-            "margin"
-        )
+        F.count("*").alias("sale_count"),
+        sum_cents("sale_price").alias("revenue"),
+        sum_cents("gross_margin").alias("margin"),
     )
 
 

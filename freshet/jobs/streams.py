@@ -36,22 +36,20 @@ _ALLOWED_LATENESS = 10 * MINUTE
 def stream_dedup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each snapshot of ticks without the duplicates inside it, keeping no state."""
     ticks = _ticks(spark, data_dir, *TICK_KEY, "tick_id", "last_price")
-    sink = replay(ticks, SNAPSHOT_ID, _opener(spark, sinks.BatchDedupSink, key=[SNAPSHOT_ID, *TICK_KEY]))
+    sink = replay(ticks, SNAPSHOT_ID, _opener(spark, sinks.BatchDedupSink, key=[SNAPSHOT_ID, *TICK_KEY]), waves=2)
     return sink.read().select(SNAPSHOT_ID, *TICK_KEY, "tick_id", "last_price", "copies")
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each tick of the topic once, however far apart its copies arrive."""
-    messages = Lake(spark, data_dir).table("ticker_messages")
-    sink = replay(messages, "sent_at", _opener(spark, sinks.UnseenTicksSink), keyed_ticks)
-    return sink.read().select(*TICK_KEY, "msg_partition", "msg_offset", "last_price")
+    ticks = _replay_topic(spark, data_dir, _opener(spark, sinks.UnseenTicksSink), keyed_ticks)
+    return ticks.select(*TICK_KEY, "msg_partition", "msg_offset", "last_price")
 
 
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each symbol's latest tick from the topic."""
     open_sink = _opener(spark, UpsertSink, key=["symbol"], order=["event_time", *MESSAGE_ORDER])
-    sink = replay(Lake(spark, data_dir).table("ticker_messages"), "sent_at", open_sink, keyed_ticks)
-    return sink.read().select(*TICK_COLUMNS)
+    return _replay_topic(spark, data_dir, open_sink, keyed_ticks).select(*TICK_COLUMNS)
 
 
 def stream_apply_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +80,7 @@ def stream_to_fresh_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route ticks to a main and a side table by whether their minute had closed, and list the late ones."""
     ticks = Lake(spark, data_dir).table("ticker")
-    late = replay(ticks, SNAPSHOT_ID, _opener(spark, LateRouter)).late.read()
+    late = replay(ticks, SNAPSHOT_ID, _opener(spark, LateRouter), waves=2).late.read()
     return late.select("tick_id", *TICK_KEY, SNAPSHOT_ID, "window_start", "cutoff")
 
 
@@ -103,7 +101,8 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each symbol's volume-weighted price and volatility so far."""
-    return replay(_ticks(spark, data_dir, *_TRADE_COLUMNS), SNAPSHOT_ID, _opener(spark, sinks.RunningStatsSink)).read()
+    ticks = _ticks(spark, data_dir, *_TRADE_COLUMNS)
+    return replay(ticks, SNAPSHOT_ID, _opener(spark, sinks.RunningStatsSink), waves=2).read()
 
 
 def stream_static_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +111,11 @@ def stream_static_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = lake.project.models["denorm_ticker"].dimensions
     tables = {dimension.table: lake.current(dimension.table) for dimension in dimensions}
     ticks = _ticks(spark, data_dir, "tick_id", *TICK_KEY, "last_price", "exchange_id")
-    return replay(
-        ticks, SNAPSHOT_ID, _opener(spark, TableSink), lambda stream: star_join(
-            stream.drop(SNAPSHOT_ID), dimensions, tables
-        )
-    ).read()
+
+    def enrich(stream: DataFrame) -> DataFrame:
+        return star_join(stream.drop(SNAPSHOT_ID), dimensions, tables)
+
+    return replay(ticks, SNAPSHOT_ID, _opener(spark, TableSink), enrich, waves=2).read()
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +142,14 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     def without_resends(messages: DataFrame) -> DataFrame:
         return windows.drop_redeliveries(keyed_ticks(messages).select(*TICK_COLUMNS), TICK_COLUMNS, DAY)
 
-    return replay(
-        Lake(spark, data_dir).table("ticker_messages"), "sent_at", _opener(spark, TableSink), without_resends
-    ).read()
+    return _replay_topic(spark, data_dir, _opener(spark, TableSink), without_resends)
+
+
+def _replay_topic(
+    spark: SparkSession, data_dir: str, open_sink: Callable[[], TableSink], transform: Transform
+) -> DataFrame:
+    messages = Lake(spark, data_dir).table("ticker_messages")
+    return replay(messages, "sent_at", open_sink, transform, waves=2).read()
 
 
 def _drain_backlog(spark: SparkSession, data_dir: str, transform: Transform) -> DataFrame:

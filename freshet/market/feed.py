@@ -7,7 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.parsing import document_body, has_mistyped_field, parse_decimal, parse_document, parse_integer
+from freshet.functions.parsing import (
+    document_body,
+    has_mistyped_field,
+    parse_decimal,
+    parse_document,
+    parse_integer,
+    with_parsed,
+)
 from freshet.operators.keys import all_present
 
 # The fields of a ticker message, each with the case-sensitive key that the feed uses for it.
@@ -49,7 +56,7 @@ def explode_frames(frames: DataFrame) -> DataFrame:
     A frame that is no JSON array of objects gives one row with a null ``raw``. Only such rows keep their
     ``payload``. Objects are maps because a struct could not hold both ``p`` and ``P``.
     """
-    parsed = frames.withColumn("_document", parse_document(F.col("payload"), "array<map<string,string>>"))
+    parsed = with_parsed(frames, _document=parse_document(F.col("payload"), "array<map<string,string>>"))
     objects = document_body(F.col("_document"))
     has_no_null = F.array_size(F.array_compact(objects)) == F.array_size(objects)
     is_sound = has_no_null & ~has_mistyped_field(F.col("_document"))
@@ -66,7 +73,7 @@ def normalize_ticks(objects: DataFrame) -> DataFrame:
     for name, key in FEED_KEYS.items():
         parse = parse_integer if name in _INTEGER_FIELDS else parse_decimal
         fields.setdefault(name, parse(F.col("raw")[key]))
-    return objects.withColumns(fields)
+    return with_parsed(objects, **fields)
 
 
 def screen_frames(frames: DataFrame, wanted: FeedFilter = FeedFilter()) -> DataFrame:

@@ -22,9 +22,11 @@ def hourly_examples(ticks: DataFrame) -> DataFrame:
     """Each symbol's last tick per hour, with ``next_is_mover`` where the following hour has ticks too."""
     stamped = ticks.where(all_present(*TICK_KEY)).withColumn("hour_start", floor_time("event_time", HOUR))
     hours = latest_per_key(stamped, ["symbol", "hour_start"], ["event_time", "tick_id"]).select(
-        "symbol", "hour_start", "price_change_pct", "quote_volume_24h", F.coalesce(is_mover(), F.lit(False)).alias(
-            "is_mover"
-        )
+        "symbol",
+        "hour_start",
+        "price_change_pct",
+        "quote_volume_24h",
+        F.coalesce(is_mover(), F.lit(False)).alias("is_mover"),
     )
     # One row per hour is left, so the window is as long for the busiest symbol as for any other.
     following = F.lead(F.struct("hour_start", "is_mover")).over(Window.partitionBy("symbol").orderBy("hour_start"))

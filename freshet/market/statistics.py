@@ -104,9 +104,8 @@ def advance_running_state(state: DataFrame | None, ticks: DataFrame) -> DataFram
         merge_moments(before["returns"], moments(simple_return)).alias("returns"),
     )
     leading_tick = F.max_by(F.struct("event_time", *arrival, "last_price"), standing)
-    return followed.groupBy("symbol").agg(leading_tick.alias("tick"), totals.alias("totals")).select(
-        "symbol", "tick.*", "totals"
-    )
+    symbols = followed.groupBy("symbol").agg(leading_tick.alias("tick"), totals.alias("totals"))
+    return symbols.select("symbol", "tick.*", "totals")
 
 
 def running_figures(state: DataFrame) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.clock import from_epoch_millis, utc_date
-from freshet.functions.parsing import document_body, has_mistyped_field, json_string, parse_document, utf8_text
+from freshet.functions.parsing import (
+    document_body,
+    has_mistyped_field,
+    json_string,
+    parse_document,
+    utf8_text,
+    with_parsed,
+)
 from freshet.operators.keys import all_present
 
 MEASURE_TYPES = {
@@ -35,19 +42,20 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
     A missing or mistyped field is null and leaves the others alone. A value that is no JSON object gives
     nulls throughout. No message is dropped and none raises.
     """
-    parsed = messages.withColumn("_document", parse_document(utf8_text(F.col("msg_value")), _MESSAGE_SCHEMA))
+    parsed = with_parsed(messages, _document=parse_document(utf8_text(F.col("msg_value")), _MESSAGE_SCHEMA))
     parsed = parsed.withColumn("_body", document_body(F.col("_document")))
-    symbol, millis = json_string(F.col("_body.symbol")), F.col("_body.event_time_ms")
+    parsed = with_parsed(parsed, symbol=json_string(F.col("_body.symbol")))
+    millis = F.col("_body.event_time_ms")
     reason = (
         F.when(F.expr("coalesce(length(msg_value), 0) = 0"), "empty")
         .when(F.col("_body").isNull(), "malformed")
-        .when(symbol.isNull(), "no_symbol")
+        .when(F.col("symbol").isNull(), "no_symbol")
         .when(millis.isNull(), "no_event_time")
         .when(has_mistyped_field(F.col("_document")), "bad_measure")
     )
     return parsed.select(
         *messages.columns,
-        symbol.alias("symbol"),
+        "symbol",
         *[f"_body.{name}" for name in MEASURE_TYPES],
         from_epoch_millis(millis).alias("event_time"),
         reason.alias("reason"),

@@ -16,10 +16,8 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     nodes share one type. Each pass doubles the length of the jumps, so a chain of n links takes log2(n)
     passes. A pass that reaches nothing new is the last, which also ends cycles.
     """
-    paths = starts.select("origin", "node", F.lit(0).cast("bigint").alias("steps"), F.lit(False).alias("is_jump"))
-    jumps = links.selectExpr(
-        "node AS origin", "next AS node", "1L AS steps", "true AS is_jump"
-    ).where("node IS NOT NULL")
+    paths = starts.selectExpr("origin", "node", "0L AS steps", "false AS is_jump")
+    jumps = links.dropna().selectExpr("node AS origin", "next AS node", "1L AS steps", "true AS is_jump")
     state, stride = union_all([paths, jumps]).distinct(), 1
     while True:
         onward = state.where("is_jump").selectExpr("origin AS node", "node AS next")

@@ -41,6 +41,15 @@ class Dimension:
         return rows.where(all_present(self.key)).select(F.col(self.key).alias(self.foreign_key), *columns)
 
 
+@dataclass(frozen=True)
+class Fact:
+    """One side of a join between two facts: its name, the ``key`` of its rows and the columns it joins ``on``."""
+
+    table: str
+    key: Sequence[str]
+    on: Sequence[str]
+
+
 def left_enrich(facts: DataFrame, dimensions: Sequence[Dimension], tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every fact with the columns of its dimensions, and ``MATCHED`` telling whether all inner joins found a row."""
     found = []

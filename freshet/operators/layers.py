@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.operators.keys import anti_join_keys, semi_join_keys, union_all, union_keys
+from freshet.operators.keys import all_present, anti_join_keys, semi_join_keys, union_all, union_keys
 
 COLD = "cold"
 HOT = "hot"
@@ -47,6 +47,9 @@ class Layers:
     @classmethod
     def replaced(cls, cold: DataFrame, hot: DataFrame, stale_keys: DataFrame, null_safe: bool = True) -> Layers:
         """The rows under ``stale_keys`` gave way to ``hot``; a stale key without a hot row is a delete."""
+        if not null_safe:
+            # Spark adds this filter for the semi join alone, which would keep the two joins from sharing the keys.
+            stale_keys = stale_keys.where(all_present(*stale_keys.columns))
         kept = anti_join_keys(cold, stale_keys, null_safe)
         return cls(union_all([kept, hot]), kept, hot, semi_join_keys(cold, stale_keys, null_safe), stale_keys)
 

@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.operators.joins import Dimension
+from freshet.operators.joins import Dimension, Fact
 from freshet.operators.keys import anti_join_keys, flag_keys, join_on_key, latest_per_key, semi_join_keys, union_all
 from freshet.operators.layers import COLD, HOT, Layers
 from freshet.operators.ranking import sort_order
@@ -137,28 +137,34 @@ def merge_star(
 
 def merge_fact_fact(
     stored: DataFrame,
+    facts: Sequence[Fact],
     left: Layers,
     right: Layers,
-    left_key: Sequence[str],
-    right_key: Sequence[str],
     join: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> Layers:
-    """The inner ``join`` of two changing facts, which passes on the keys of both.
+    """The inner ``join`` of two changing ``facts``, which passes on the keys of both.
 
     Hot right rows meet only the kept left rows, so a pair that is hot on both sides is made once.
     """
+    left_fact, right_fact = facts
     pairs = []
     if left.changed:
-        pairs.append(join(left.hot, right.current))
+        pairs.append(join(left.hot, _partners(right.current, right_fact, left.hot, left_fact)))
     if right.changed:
-        pairs.append(join(left.kept, right.hot))
+        pairs.append(join(_partners(left.kept, left_fact, right.hot, right_fact), right.hot))
     if not pairs:
         return Layers.unchanged(stored)
     kept, retracted = stored, []
-    for side, key in ((left, left_key), (right, right_key)):
+    for side, fact in zip((left, right), facts):
         if not side.only_appends:
-            stale_keys = broadcast_if_small(side.touched(key), stored)
+            stale_keys = broadcast_if_small(side.touched(fact.key), stored)
             retracted.append(semi_join_keys(kept, stale_keys))
             kept = anti_join_keys(kept, stale_keys)
     hot = union_all(pairs)
     return Layers(union_all([kept, hot]), kept, hot, union_all(retracted) if retracted else None)
+
+
+def _partners(rows: DataFrame, fact: Fact, hot: DataFrame, hot_fact: Fact) -> DataFrame:
+    """The rows that can match a hot row of the other fact. If those are few, the rest never leave the scan."""
+    wanted = hot.select(*hot_fact.on).toDF(*fact.on).distinct()
+    return semi_join_keys(rows, broadcast_if_small(wanted, rows))

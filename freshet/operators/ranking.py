@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,15 +11,17 @@ from pyspark.sql import functions as F
 from freshet.operators.keys import all_present
 from freshet.operators.ordered import Ordered, running_sum
 
+_SORT_TERM = re.compile(r"(.+?)(?:\s+(ASC|DESC))?\s*", re.IGNORECASE | re.DOTALL)
+
 
 def sort_order(terms: Sequence[str]) -> list[Column]:
-    """Sort columns from SQL expressions that may end in ``DESC``. Nulls come last."""
-    return [
-        F.expr(term.removesuffix(" DESC")).desc_nulls_last() if term.endswith(" DESC") else F.expr(
-            term
-        ).asc_nulls_last()
-        for term in terms
-    ]
+    """Sort columns from SQL expressions that may end in ``ASC`` or ``DESC``. Nulls come last."""
+    columns = []
+    for term in terms:
+        expression, direction = _SORT_TERM.fullmatch(term).groups("ASC")
+        sort = F.desc_nulls_last if direction.upper() == "DESC" else F.asc_nulls_last
+        columns.append(sort(F.expr(expression)))
+    return columns
 
 
 def top_k(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.operators import merge
-from freshet.operators.joins import MATCHED, Dimension, left_enrich
+from freshet.operators.joins import MATCHED, Dimension, Fact, left_enrich
 from freshet.operators.keys import all_present, forget_partitioning, latest_per_key
 from freshet.operators.layers import Layers
 from freshet.operators.merge import Transform
@@ -325,21 +325,19 @@ class StarQuery(StarJoin):
 class FactJoin(Model):
     """A ``query`` that inner-joins two facts and passes on the key of each."""
 
-    left: str
-    right: str
-    left_key: Sequence[str]
-    right_key: Sequence[str]
+    left: Fact
+    right: Fact
     query: Query
 
     @property
     def inputs(self) -> Sequence[str]:
-        return [self.left, self.right]
+        return [self.left.table, self.right.table]
 
     def build(self, left: DataFrame, right: DataFrame) -> DataFrame:
         return self.query(forget_partitioning(left), forget_partitioning(right))
 
     def merge(self, stored: DataFrame, left: Layers, right: Layers) -> Layers:
-        return merge.merge_fact_fact(stored, left, right, self.left_key, self.right_key, self.build)
+        return merge.merge_fact_fact(stored, (self.left, self.right), left, right, self.build)
 
     def deciding_change(self, change_pcts: Sequence[float]) -> float:
         """Merging pays as long as one side changed little."""

@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import functions as F
 
-from freshet.operators.joins import Dimension
+from freshet.operators.joins import Dimension, Fact
 from freshet.plans import models
 from freshet.plans.limits import Limits
 from freshet.plans.sql import SqlQuery, refs_in
@@ -108,7 +108,8 @@ def _of_kind(kind: str, sql: str | None, fields: dict[str, Any]) -> models.Model
     if sql is None or not refs_in(sql):
         raise ValueError(f"kind {kind!r} needs SQL that reads an input")
     if kind == "fact_join":
-        return models.FactJoin(query=_bound(sql, [fields["left"], fields["right"]]), **fields)
+        left, right = Fact(**fields.pop("left")), Fact(**fields.pop("right"))
+        return models.FactJoin(left=left, right=right, query=_bound(sql, [left.table, right.table]), **fields)
     query = SqlQuery(sql, refs_in(sql))
     if kind == "recomputed":
         return models.Recomputed(reads=query.inputs, query=query, **fields)

@@ -67,7 +67,9 @@ def changed_key_report(source: Source, mark: int) -> DataFrame:
         .otherwise("update")
     )
     return join_on_key(replace(source, rows=history).versions(mark), hot, source.key, "inner", null_safe=False).select(
-        F.lit(source.name).alias("table_name"), *source.key, kind.alias(
-            "change_kind"
-        ), "hot_versions", "last_snapshot_id"
+        F.lit(source.name).alias("table_name"),
+        *source.key,
+        kind.alias("change_kind"),
+        "hot_versions",
+        "last_snapshot_id",
     )

@@ -97,6 +97,5 @@ def commit_delays(rows: DataFrame, time: str, snapshot_log: DataFrame) -> DataFr
         F.max(delay).alias("max_delay_ms"),
         F.percentile_approx(delay, list(_DELAY_QUANTILES.values()), 5000).alias("_quantiles"),
     )
-    return days.withColumns(
-        {name: F.col("_quantiles")[n] for n, name in enumerate(_DELAY_QUANTILES)}
-    ).drop("_quantiles")
+    quantiles = {name: F.col("_quantiles")[n] for n, name in enumerate(_DELAY_QUANTILES)}
+    return days.withColumns(quantiles).drop("_quantiles")

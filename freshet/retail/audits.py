@@ -59,16 +59,17 @@ def item_drift(sales: DataFrame, items: Source) -> DataFrame:
     """The sales whose item is no longer what it was when they were committed, and in which way."""
     versions = items.rows.select(F.col("id").alias("item_id"), SNAPSHOT_ID, _item_values().alias("item"))
     newest = latest_per_key(versions, ["item_id"], [SNAPSHOT_ID]).withColumnRenamed(SNAPSHOT_ID, "changed_in")
-    overtaken = join_on_key(sales.select("transaction_id", "item_id", SNAPSHOT_ID), newest, ["item_id"], "inner").where(
-        F.col(SNAPSHOT_ID) < F.col("changed_in")
-    )
+    known = join_on_key(sales.select("transaction_id", "item_id", SNAPSHOT_ID), newest, ["item_id"], "inner")
+    overtaken = known.where(F.col(SNAPSHOT_ID) < F.col("changed_in"))
     compared = as_of_join(overtaken, versions, ["item_id"], SNAPSHOT_ID, into="on_arrival")
     then, now = F.col("on_arrival.item"), F.col("item")
     drift = F.when(then.isNull(), "item_arrived").when(now.isNull(), "item_deleted").otherwise("item_changed")
     return compared.where(~then.eqNullSafe(now)).select(
-        "transaction_id", "item_id", drift.alias("drift"), then["cost"].alias("cost_on_arrival"), now["cost"].alias(
-            "cost_now"
-        )
+        "transaction_id",
+        "item_id",
+        drift.alias("drift"),
+        then["cost"].alias("cost_on_arrival"),
+        now["cost"].alias("cost_now"),
     )
 
 

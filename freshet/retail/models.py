@@ -14,9 +14,11 @@ from freshet.retail.sales import SALE_COLUMNS, SALES, item, store, with_gross_ma
 
 # Models that reread whole groups of sales build on this one, so that the change log is resolved only once.
 CURRENT_SALES = RowWise(
-    name="current_sales", source=SALES, key=["transaction_id"], query=lambda sales: sales.select(
-        *SALE_COLUMNS
-    ), bucketed=True
+    name="current_sales",
+    source=SALES,
+    key=["transaction_id"],
+    query=lambda sales: sales.select(*SALE_COLUMNS),
+    bucketed=True,
 )
 
 CATALOGUED_SALES = StarJoin(
@@ -128,9 +130,11 @@ def _fold_payment_sketches(partials: DataFrame) -> DataFrame:
 
 
 PAID_SALES_SKETCHES = Summarized(
-    name="paid_sales_sketches", source="sale_payments", key=[
-        "paid_month"
-    ], query=_sketch_payments, fold=_fold_payment_sketches
+    name="paid_sales_sketches",
+    source="sale_payments",
+    key=["paid_month"],
+    query=_sketch_payments,
+    fold=_fold_payment_sketches,
 )
 
 

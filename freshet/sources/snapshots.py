@@ -241,9 +241,9 @@ class NamedSnapshotTable(SnapshotTable):
     ) -> None:
         super().__init__(spark, path, partition_by)
         self.name = name
-        self._named = CatalogTable(
-            spark, name, f"{columns}, {COMMIT_ID} bigint", [COMMIT_ID, partition_by], comment, f"{path}/data"
-        ).create(namespace_location=f"{path}/namespace")
+        columns = f"{columns}, {COMMIT_ID} bigint"
+        self._named = CatalogTable(spark, name, columns, [COMMIT_ID, partition_by], comment, f"{path}/data")
+        self._named.create(namespace_location=f"{path}/namespace")
         self._register(self.snapshots())
 
     def commit(self, staged: Snapshot, **summary: Any) -> Snapshot:

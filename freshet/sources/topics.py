@@ -61,9 +61,8 @@ class KafkaTopic:
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A sink that waits for all replicas to acknowledge each message."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all", **self.options}
-        return messages.selectExpr(
-            "msg_key AS key", "msg_value AS value"
-        ).writeStream.format("kafka").options(**options)
+        records = messages.selectExpr("msg_key AS key", "msg_value AS value")
+        return records.writeStream.format("kafka").options(**options)
 
     def retained(self) -> DataFrame:
         """The messages that retention has not removed yet."""

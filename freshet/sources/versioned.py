@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.operators.keys import anti_join_keys, latest_per_key, semi_join_keys, union_all
+from freshet.operators.keys import latest_per_key, semi_join_keys, union_all
 from freshet.operators.layers import COLD, HOT, Layers
 
 SNAPSHOT_ID = "snapshot_id"
@@ -82,10 +82,10 @@ class Source:
         cold, hot = self.changes(BEFORE_FIRST, mark), self.changes(mark, pin)
         if not self.key:
             return Layers(self.as_of(pin), cold, hot)
-        stale_keys = self.changed_keys(mark, pin)
+        current, stale_keys = self.as_of(pin), self.changed_keys(mark, pin)
         return Layers(
-            current=self.as_of(pin),
-            kept=anti_join_keys(self._version(cold), stale_keys, null_safe=False),
+            current=current,
+            kept=current.where(F.col(SNAPSHOT_ID) <= mark),
             hot=self._version(hot),
             retracted=self._version(semi_join_keys(cold, stale_keys)),
             stale_keys=stale_keys,

@@ -51,9 +51,11 @@ def deliveries(rows: DataFrame, column: str, waves: int = WAVES) -> Iterator[Fol
 
 
 def replay(
-    rows: DataFrame, column: str, open_sink: Callable[
-        [], AnySink
-    ], transform: Transform | None = None, waves: int = WAVES
+    rows: DataFrame,
+    column: str,
+    open_sink: Callable[[], AnySink],
+    transform: Transform | None = None,
+    waves: int = WAVES,
 ) -> AnySink:
     """Stream ``rows`` through ``transform`` into a sink, one batch per wave, and return the sink.
 

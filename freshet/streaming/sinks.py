@@ -130,9 +130,7 @@ class HotKeySink(TableSink):
         self.capacity = capacity
 
     def stage(self, batch: DataFrame) -> Snapshot:
-        keys = batch.select(
-            utf8_text(F.col("msg_key")).alias("item"), F.lit(1).alias("weight")
-        ).where("item IS NOT NULL")
+        keys = batch.select(utf8_text(F.col("msg_key")).alias("item"), F.lit(1).alias("weight")).dropna()
         weighted = union_all([keys, self.table.read()]) if self.table.head() else keys
         total = F.lit(self._total_messages() + keys.count())
         return self.table.stage(summarize_frequent(weighted, self.capacity), OVERWRITE, total_messages=total)

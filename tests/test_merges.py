@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from freshet import Dimension
+from freshet import Dimension, Fact
 from freshet.market.movers import rank_movers
 from freshet.plans.limits import UNLIMITED
 from freshet.plans.models import (
@@ -137,7 +137,12 @@ FAMILIES = {
             dimensions=[SHOP, PRODUCT],
             query=SqlQuery(PROFITABLE, STAR.inputs),
         ),
-        FactJoin(name="pairs", left="orders", right="events", left_key=["id"], right_key=["event"], query=order_events),
+        FactJoin(
+            name="pairs",
+            left=Fact("orders", ["id"], ["id"]),
+            right=Fact("events", ["event"], ["id"]),
+            query=order_events,
+        ),
     ],
     "append-only source": [
         RowWise(
@@ -186,9 +191,8 @@ def test_random_histories_end_in_what_a_recompute_gives(sources, tmp_path, famil
         expected = {model.name: rows_of(warehouse.recompute(model.name)) for model in models}
         for name, rows in expected.items():
             assert_rows(warehouse.read_fresh(name), rows)
-        runs = warehouse.refresh_all(limits=UNLIMITED) if refreshed == "all" else [
-            warehouse.refresh(models[0].name, limits=UNLIMITED)
-        ]
+        chosen = warehouse if refreshed == "all" else sources.warehouse(tmp_path, models[0])
+        runs = chosen.refresh_all(limits=UNLIMITED)
         for run in runs:
             assert_rows(warehouse.read(run.model_name), expected[run.model_name])
             assert run.result_rows == len(expected[run.model_name])

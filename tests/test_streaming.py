@@ -69,9 +69,8 @@ def test_a_batch_delivered_again_after_a_crash_adds_no_row_and_no_snapshot(topic
 
 
 def test_a_stateful_stream_resumes_after_such_a_crash(spark, topic, messages, tmp_path):
-    sink, stream = TableSink(spark, f"{tmp_path}/sink"), windows.drop_redeliveries(
-        topic.subscribe(), ["msg_offset"], HOUR
-    )
+    sink = TableSink(spark, f"{tmp_path}/sink")
+    stream = windows.drop_redeliveries(topic.subscribe(), ["msg_offset"], HOUR)
     topic.send(messages([0, 1, 1]))
     interrupt_after_write(stream, sink, f"{tmp_path}/progress")
     topic.send(messages([1, 2]))
@@ -200,9 +199,8 @@ def test_running_figures_equal_one_pass_over_all_ticks(feed):
     vwap = statistics.fmean([tick[3] for tick in usable], [tick[4] or 0 for tick in usable])
     sink = feed(sinks.RunningStatsSink, [[*ticks[:30], (99, "B", at(0), 1.0, None, 0)], ticks[30:40], ticks[40:]])
     assert_rows(
-        sink.read(), [
-            ("A", len(usable), vwap, len(returns), statistics.stdev(returns), leads[-1]), ("B", 1, None, 0, None, 1.0)
-        ]
+        sink.read(),
+        [("A", len(usable), vwap, len(returns), statistics.stdev(returns), leads[-1]), ("B", 1, None, 0, None, 1.0)],
     )
 
 

@@ -6,7 +6,7 @@ from graphlib import CycleError
 import pytest
 from pyspark.sql import functions as F
 
-from freshet import Dimension, Limits, Warehouse
+from freshet import Dimension, Fact, Limits, Warehouse
 from freshet.plans.limits import UNLIMITED
 from freshet.plans.models import FactJoin, RowWise, StarJoin, Totals
 from freshet.plans.results import KeyViolation
@@ -89,7 +89,9 @@ def test_two_facts_are_recomputed_only_if_both_changed_much(sources, tmp_path):
     def join(events, kinds):
         return events.select("id", "kind").join(kinds.select(F.col("id").alias("kind"), "label"), "kind")
 
-    model = FactJoin(name="pairs", left="events", right="kinds", left_key=["id"], right_key=["label"], query=join)
+    model = FactJoin(
+        name="pairs", left=Fact("events", ["id"], ["kind"]), right=Fact("kinds", ["label"], ["id"]), query=join
+    )
     warehouse = sources.warehouse(tmp_path, model)
     warehouse.refresh("pairs")
     for new_rows, mode in ((1, "incremental"), (50, "full")):
