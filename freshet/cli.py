@@ -14,6 +14,7 @@ from freshet.lake import BUILT_IN_PROJECT, Lake
 from freshet.market.feed import FeedFilter
 from freshet.plans.project import Project
 from freshet.plans.warehouse import Warehouse
+from freshet.reports import runs
 from freshet.session import build_session
 from freshet.sources.topics import FolderTopic, KafkaTopic, Topic
 from freshet.streaming.ingest import ingest_ticks, ingest_to_catalog, publish_feed, tick_table
@@ -45,6 +46,11 @@ def history(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(_warehouse(spark, args).runs().orderBy("run_id", "source_table", ascending=[False, True]), args)
 
 
+def lineage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Trace each model's newest result back to the snapshots it was made from."""
+    _deliver(runs.lineage(_warehouse(spark, args).runs()).orderBy("model_name", "depth", "source_table"), args)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer SQL over the models, each fresh as of now."""
     _deliver(_warehouse(spark, args).sql(args.sql), args)
@@ -134,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     add(run, models).add_argument("--full", action="store_true", help="recompute even if nothing changed")
     add(status, models)
     add(history, models, rows)
+    add(lineage, models, rows)
     add(query, models, rows).add_argument("sql", help="a SELECT that names models as tables")
     add(job, tables, rows).add_argument("name", choices=sorted(all_jobs()), metavar="NAME", help="%(choices)s")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from freshet.functions.clock import HOUR, floor_time
 from freshet.lake import Lake
 from freshet.market.feed import FEED_KEYS, FeedFilter, count_outcomes, screen_frames
+from freshet.market.quarantine import validate_messages
 from freshet.market.ticks import MEASURE_TYPES, TICK_COLUMNS, TICK_KEY, decode_ticks, keyed_ticks, with_event_date
 from freshet.operators.keys import dedup_by_key
 from freshet.retail.sales import STAR_TABLES
@@ -141,14 +142,8 @@ def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sound messages as ticks and the others, raw, to a quarantine; list the quarantine."""
-    routed = decode_ticks(_messages(spark, data_dir)).withColumns(
-        {
-            "msg_value": F.expr("IF(reason IS NULL, NULL, msg_value)"),
-            "route": F.expr("IF(reason IS NULL, 'accepted', 'quarantine')"),
-        }
-    )
-    written = write_partitioned(routed, scratch_dir(spark, "validated"), "route")
-    return written.where("route = 'quarantine'").selectExpr(
+    quarantine = validate_messages(_messages(spark, data_dir), scratch_dir(spark, "validated"))
+    return quarantine.selectExpr(
         "msg_partition", "msg_offset", "reason", "coalesce(length(msg_value), 0L) AS value_bytes"
     )
 
@@ -164,7 +159,7 @@ def topic_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the retained topic into a copy of the tick table, and list the ticks that it lacked."""
     lake = Lake(spark, data_dir)
     sink = UnseenTicksSink(spark, scratch_dir(spark, "ticks"))
-    copy = sink.table.append(with_event_date(lake.table("ticker").select(*TICK_COLUMNS)))
+    copy = sink.table.append(with_event_date(lake.table("ticker")))
     sink.table.commit(sink.stage(keyed_ticks(lake.table("ticker_messages"))))
     return sink.table.read(after=copy.snapshot_id).select(*TICK_COLUMNS)
 
@@ -172,7 +167,7 @@ def topic_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the current sales, stores and items into named tables, and report what those hold."""
     lake = Lake(spark, data_dir)
-    tables = RetailTables(spark, scratch_namespace("retail"), scratch_dir(spark, "retail"))
+    tables = RetailTables(spark, *scratch_namespace(spark, "retail"))
     tables.load(*map(lake.current, STAR_TABLES))
     return tables.contents()
 
@@ -183,7 +178,8 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_tick_table(spark: SparkSession) -> tuple[str, str, str]:
     """A table name, a location for its files and one for the progress of the stream that fills it."""
-    return f"{scratch_namespace('market')}.ticker", scratch_dir(spark, "ticker"), scratch_dir(spark, "progress")
+    namespace, folder = scratch_namespace(spark, "market")
+    return f"{namespace}.ticker", f"{folder}/ticker", scratch_dir(spark, "progress")
 
 
 def _throttled_topic(backlog: DataFrame) -> tuple[FolderTopic, Pace]:

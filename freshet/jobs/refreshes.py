@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from freshet.functions.money import sum_cents
 from freshet.lake import Lake
-from freshet.market.models import LATEST_TICKS, SECTOR_ACTIVITY_CHAIN, SYMBOL_ACTIVITY
-from freshet.market.movers import MOVER_COLUMNS, rank_movers
+from freshet.market.models import CURRENT_MOVERS, LATEST_TICKS, SECTOR_ACTIVITY_CHAIN, SYMBOL_ACTIVITY
+from freshet.market.movers import MOVER_COLUMNS
 from freshet.operators.keys import join_on_key, union_all
 from freshet.operators.layers import HOT
 from freshet.operators.ranking import top_k
@@ -130,7 +130,7 @@ def refresh_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a sales table in place, rewriting only the months with changes, and report on every month."""
     lake = Lake(spark, data_dir)
     sales, mark = lake.source(SALES), lake.marks("sales_view")[SALES]
-    tables = RetailTables(spark, scratch_namespace("retail"), scratch_dir(spark, "retail"))
+    tables = RetailTables(spark, *scratch_namespace(spark, "retail"))
     tables.load_sales(sales.as_of(mark))
     outcomes = local_rows(
         spark, list(tables.refresh_sales(sales.layers(mark)).items()), "folder string, outcome string"
@@ -196,13 +196,13 @@ def scheduled_movers_history(
 ) -> DataFrame:
     """Catch up on the two-hourly runs of the current movers, each building on the last, and list every ranking."""
     lake, times = Lake(spark, data_dir), _run_times(last_run, runs)
-    warehouse = lake.warehouse(LATEST_TICKS)
-    results = [warehouse.refresh(LATEST_TICKS.name, pins, UNLIMITED) for pins in lake.pins_at(["ticker"], times)]
+    warehouse = lake.warehouse(LATEST_TICKS, CURRENT_MOVERS)
+    rankings = [warehouse.refresh_all(pins, UNLIMITED)[-1] for pins in lake.pins_at(["ticker"], times)]
     return union_all(
-        rank_movers(warehouse.read(LATEST_TICKS.name, run.result_snapshot_id)).select(
+        warehouse.read(CURRENT_MOVERS.name, run.result_snapshot_id).select(
             F.lit(run_at).alias("run_at"), "rank_no", "symbol", "last_price", "price_change_pct", "event_time"
         )
-        for run_at, run in zip(times, results)
+        for run_at, run in zip(times, rankings)
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
@@ -14,13 +15,14 @@ from freshet.plans.pinning import Pins
 from freshet.plans.project import Project
 from freshet.plans.warehouse import Warehouse
 from freshet.scratch import scratch_dir
+from freshet.sources.snapshots import SnapshotTable
 from freshet.sources.versioned import BEFORE_FIRST, Source, pins_at
 
 BUILT_IN_PROJECT = Project.load(Path(__file__).parent / "project")
 
 
 class Lake:
-    """The tables ``NAME.parquet`` under ``path``; each may be one file or a folder."""
+    """A project's tables. Unless declared otherwise, each is the file or folder ``NAME.parquet`` in ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, project: Project = BUILT_IN_PROJECT) -> None:
         self.spark = spark
@@ -28,8 +30,15 @@ class Lake:
         self.project = project
 
     def table(self, name: str) -> DataFrame:
-        """The raw rows of a table, read with its declared schema."""
-        return self.spark.read.schema(self.project.tables[name].columns).parquet(f"{self.path}/{name}.parquet")
+        """The raw rows of a table."""
+        declared = self.project.tables[name]
+        if declared.format == "catalog":
+            return self.spark.table(declared.location)
+        location = declared.location or f"{name}.parquet"
+        path = location if "://" in location else posixpath.join(self.path, location)
+        if declared.format == "commits":
+            return SnapshotTable(self.spark, path).as_source(name).rows
+        return self.spark.read.schema(declared.columns).parquet(path)
 
     def source(self, name: str) -> Source:
         """A table with snapshot ids, as the input of models."""

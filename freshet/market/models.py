@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from freshet.functions.clock import HOUR, floor_time, utc_date
 from freshet.market.bars import finish_bars, fold_bars, partial_bars, priced_ticks, total_volume
-from freshet.market.movers import MOVER_COLUMNS, is_mover, mover_metrics
+from freshet.market.movers import MOVER_COLUMNS, is_mover, mover_metrics, rank_movers
 from freshet.market.statistics import intraday_figures
 from freshet.market.ticks import MESSAGE_ORDER, TICK_COLUMNS, TICK_KEY, with_event_date
 from freshet.operators.joins import Dimension
 from freshet.operators.keys import all_present
-from freshet.plans.models import Grouped, Latest, RowWise, StarJoin, Summarized
+from freshet.plans.models import Grouped, Latest, Recomputed, RowWise, StarJoin, Summarized
 
 
 def _timed(ticks: DataFrame) -> DataFrame:
@@ -34,6 +34,8 @@ LATEST_TICKS = Latest(
     query=lambda ticks: _timed(ticks).select("tick_id", *TICK_COLUMNS),
 )
 
+CURRENT_MOVERS = Recomputed(name="current_movers", reads=[LATEST_TICKS.name], query=rank_movers)
+
 # For a table that holds both loaded ticks and streamed ones. Only the latter have a place in the topic,
 # so at the same instant they win.
 LATEST_QUOTES = Latest(

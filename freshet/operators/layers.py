@@ -8,7 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.operators.keys import all_present, anti_join_keys, semi_join_keys, union_all, union_keys
+from freshet.operators.keys import (
+    all_present,
+    anti_join_keys,
+    forget_partitioning,
+    semi_join_keys,
+    union_all,
+    union_keys,
+)
 
 COLD = "cold"
 HOT = "hot"
@@ -61,6 +68,7 @@ class Layers:
     @classmethod
     def between(cls, cold: DataFrame, current: DataFrame) -> Layers:
         """Work out the changes from two full versions."""
+        cold = forget_partitioning(cold)
         return cls(current, cold.intersectAll(current), current.exceptAll(cold), cold.exceptAll(current))
 
     @property

@@ -26,9 +26,11 @@ def merge_append_only(stored: DataFrame, hot: DataFrame, row_wise: Transform) ->
     return Layers.appended(stored, row_wise(hot))
 
 
-def merge_keyed_rows(stored: DataFrame, source: Layers, key: Sequence[str], row_wise: Transform) -> Layers:
-    """A filter or projection that passes on the unique, non-null ``key`` of a source with updates and deletes."""
-    return Layers.replaced(stored, row_wise(source.hot), source.touched(key), null_safe=False)
+def merge_keyed_rows(
+    stored: DataFrame, source: Layers, key: Sequence[str], row_wise: Transform, null_safe: bool = True
+) -> Layers:
+    """A filter or projection that passes on the unique ``key`` of a source with updates and deletes."""
+    return Layers.replaced(stored, row_wise(source.hot), source.touched(key), null_safe)
 
 
 def merge_summaries(stored: DataFrame, hot: DataFrame, key: Sequence[str], fold: Transform) -> Layers:

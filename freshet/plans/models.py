@@ -138,7 +138,9 @@ class RowWise(_SingleSource):
     def merge(self, stored: DataFrame, source: Layers) -> Layers | None:
         if source.only_appends:
             return merge.merge_append_only(stored, source.hot, self.query)
-        return merge.merge_keyed_rows(stored, source, self.key, self.query) if self.key else None
+        if not self.key:
+            return None
+        return merge.merge_keyed_rows(stored, source, self.key, self.query, null_safe=not self.bucketed)
 
 
 @dataclass(frozen=True, kw_only=True)

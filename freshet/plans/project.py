@@ -40,15 +40,27 @@ class Table:
     """A declared table.
 
     Attributes:
-        columns: its fixed schema as DDL.
+        format: ``parquet`` for plain files, ``commits`` for a table that a stream of this library appends
+            to, or ``catalog`` for one that the session's catalog knows.
+        location: its path, absolute or within the data folder, or its name in the catalog.
+        columns: the fixed schema of plain files, as DDL.
         key: for a change log, the key of its upserts and deletes.
         versioned: whether its rows carry the ``snapshot_id`` that added them, as the inputs of models must.
     """
 
-    columns: str
+    format: str = "parquet"
+    location: str | None = None
+    columns: str | None = None
     key: Sequence[str] = ()
     versioned: bool = True
 
+    def __post_init__(self) -> None:
+        needed = {"parquet": "columns", "commits": "location", "catalog": "location"}
+        if self.format not in needed:
+            raise DeclarationError(f"there is no table format {self.format!r}")
+        if not getattr(self, needed[self.format]):
+            raise DeclarationError(f"a table of format {self.format!r} needs {needed[self.format]!r}")
+
 
 @dataclass(frozen=True)
 class Project:

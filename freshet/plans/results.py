@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.quoting import quote_text
 from freshet.operators.diff import count_changes
-from freshet.operators.keys import anti_join_keys, latest_per_key, semi_join_keys, union_all
+from freshet.operators.keys import all_present, anti_join_keys, latest_per_key, semi_join_keys, union_all
 from freshet.operators.layers import COLD, HOT, Layers
 from freshet.operators.quality import key_violations
 from freshet.plans.models import Model
@@ -70,7 +70,7 @@ class StagedRun:
 
 
 class KeyViolation(ValueError):
-    """A model gave several rows for one value of its declared key."""
+    """A model's rows do not have the key that it declares."""
 
 
 class ResultStore:
@@ -168,16 +168,20 @@ class ResultStore:
         return not merged.only_appends
 
     def _write(self, run: Run, operation: str, layers: Mapping[str, DataFrame]) -> Snapshot:
-        buckets = None
-        if operation == OVERWRITE and self._model.bucketed:
-            buckets = Buckets.for_size(self.table.spark, self._model.key, max(mark.rows for mark in run.marks.values()))
-        return self.table.stage(
-            union_all(rows.withColumn(_LAYER, F.lit(layer)) for layer, rows in layers.items()),
-            operation,
-            buckets=buckets,
-            listed=F.count_if(self._model.is_listed() & (F.col(_LAYER) == HOT)),
-            removed=F.count_if(F.col(_LAYER) == _REMOVED),
-        )
+        model, buckets = self._model, None
+        metrics = {
+            "listed": F.count_if(model.is_listed() & (F.col(_LAYER) == HOT)),
+            "removed": F.count_if(F.col(_LAYER) == _REMOVED),
+        }
+        if model.bucketed:
+            metrics["null_keys"] = F.count_if(~all_present(*model.key))
+            if operation == OVERWRITE:
+                buckets = Buckets.for_size(self.table.spark, model.key, max(mark.rows for mark in run.marks.values()))
+        labelled = union_all(rows.withColumn(_LAYER, F.lit(layer)) for layer, rows in layers.items())
+        snapshot = self.table.stage(labelled, operation, buckets=buckets, **metrics)
+        if snapshot.summary.get("null_keys"):
+            raise KeyViolation(f"model {model.name} is bucketed by a key that is null in some rows")
+        return snapshot
 
     def _snapshots_after(self, snapshot_id: int) -> list[Snapshot]:
         return [snapshot for snapshot in self.table.snapshots() if snapshot.snapshot_id > snapshot_id]

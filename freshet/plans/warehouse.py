@@ -127,7 +127,7 @@ class Warehouse:
             return None
         run, merged = Run(model.name, model.version, marks, FULL, FORCE_FULL, None), None
         if freshness == "invalid":
-            logger.warning("recomputing %s in full: its definition or the schema of an input changed", model.name)
+            logger.warning("recomputing %s in full: a changed definition or input schema made it invalid", model.name)
         elif last and not full:
             run, merged = self._try_merge(model, last, run, pinned, limits or model.limits)
         if merged:

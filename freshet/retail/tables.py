@@ -24,14 +24,14 @@ _DIMENSION_SCHEMAS = {
 
 
 class RetailTables:
-    """The three tables in ``namespace``, which is created under ``location`` along with them if absent."""
+    """The three tables in ``namespace``, with their files under ``location``. What is absent is created."""
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str | None = None) -> None:
-        self.sales = CatalogTable(spark, f"{namespace}.{SALES}", _SALE_SCHEMA, ["trans_month"]).create(location)
-        self.dimensions = {
-            name: CatalogTable(spark, f"{namespace}.{name}", columns).create(location)
-            for name, columns in _DIMENSION_SCHEMAS.items()
-        }
+    def __init__(self, spark: SparkSession, namespace: str, location: str) -> None:
+        def create(name: str, columns: str, *partition_by: str) -> CatalogTable:
+            return CatalogTable(spark, f"{namespace}.{name}", f"{location}/{name}", columns, partition_by).create()
+
+        self.sales = create(SALES, _SALE_SCHEMA, "trans_month")
+        self.dimensions = {name: create(name, columns) for name, columns in _DIMENSION_SCHEMAS.items()}
 
     def load_sales(self, sales: DataFrame) -> None:
         """Make ``sales`` the content of the sales table."""

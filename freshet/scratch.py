@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from freshet.functions.quoting import quote_text
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -22,9 +24,11 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_namespace(purpose: str) -> str:
-    """Name a new catalog namespace."""
-    return f"{purpose}_{uuid.uuid4().hex}"
+def scratch_namespace(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    """Create a catalog namespace in a new working folder, and return its name and that folder."""
+    name, folder = f"{purpose}_{uuid.uuid4().hex}", scratch_dir(spark, purpose)
+    spark.sql(f"CREATE SCHEMA {name} LOCATION {quote_text(folder)}")
+    return name, folder
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

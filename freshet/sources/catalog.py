@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.quoting import quote_names, quote_text
+from freshet.sources import files
 from freshet.sources.layout import NULL_PARTITION, balanced, partition_folder
 
 
@@ -17,27 +18,27 @@ class CatalogTable:
     """A table named ``namespace.table`` or ``catalog.namespace.table``.
 
     Attributes:
+        location: where the files lie. The catalog does not own them, so nothing it drops takes files along.
         columns: the fixed schema as DDL, column comments included.
-        location: where the files lie; without one the catalog places and owns them.
     """
 
     spark: SparkSession
     name: str
+    location: str
     columns: str
     partition_by: Sequence[str] = ()
-    comment: str | None = None
-    location: str | None = None
+    comment: str = ""
 
-    def create(self, namespace_location: str | None = None) -> CatalogTable:
+    def create(self) -> CatalogTable:
         """Create the namespace and the table unless they exist."""
-        namespace = quote_names(self.name.split(".")[:-1], ".")
-        if namespace:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} {_clause('LOCATION', namespace_location)}")
+        if namespace := quote_names(self.name.split(".")[:-1], "."):
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
+        files.make_folder(self.spark, self.location)
         partitioning = f"PARTITIONED BY ({quote_names(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._identifier} ({self.columns}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} "
-            f"{_clause('COMMENT', self.comment)} {_clause('LOCATION', self.location)}"
+            f"COMMENT {quote_text(self.comment)} LOCATION {quote_text(self._uri)}"
         )
         return self
 
@@ -66,7 +67,8 @@ class CatalogTable:
 
     def add_partitions(self, folders: Iterable[str]) -> None:
         """Make partition folders under ``location`` part of the table."""
-        specs = [f"{_partition_spec(folder)} LOCATION {quote_text(f'{self.location}/{folder}')}" for folder in folders]
+        uri = self._uri
+        specs = [f"{_partition_spec(folder)} LOCATION {quote_text(f'{uri}/{folder}')}" for folder in folders]
         if specs:
             self.spark.sql(f"ALTER TABLE {self._identifier} ADD IF NOT EXISTS {' '.join(specs)}")
 
@@ -76,15 +78,15 @@ class CatalogTable:
         if specs:
             self.spark.sql(f"ALTER TABLE {self._identifier} DROP IF EXISTS {', '.join(specs)}")
 
+    @property
+    def _uri(self) -> str:
+        return files.absolute(self.spark, self.location)
+
     @property
     def _identifier(self) -> str:
         return quote_names(self.name.split("."), ".")
 
 
-def _clause(keyword: str, text: str | None) -> str:
-    return f"{keyword} {quote_text(text)}" if text else ""
-
-
 def _partition_spec(folder: str) -> str:
     values = dict(part.split("=", 1) for part in folder.split("/"))
     terms = [f"`{name}` = {'NULL' if value == NULL_PARTITION else quote_text(value)}" for name, value in values.items()]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshet.functions.quoting import quote_names, quote_text
+from freshet.sources import files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -68,10 +69,11 @@ class Buckets:
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """Read a folder written in this layout."""
+        location = quote_text(files.absolute(spark, path))
         with _passing_table(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
-                f"CLUSTERED BY ({quote_names(self.key)}) INTO {self.count} BUCKETS LOCATION {quote_text(path)}"
+                f"CLUSTERED BY ({quote_names(self.key)}) INTO {self.count} BUCKETS LOCATION {location}"
             )
             return spark.table(name)
 
@@ -79,7 +81,7 @@ class Buckets:
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     """Spark takes bucketing from the catalog only, so lend the folder an external table. Its files stay."""
-    name = f"freshet_buckets_{uuid.uuid4().hex}"
+    name = f"spark_catalog.default.freshet_buckets_{uuid.uuid4().hex}"
     try:
         yield name
     finally:

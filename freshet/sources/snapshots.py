@@ -3,6 +3,7 @@
 A commit writes its rows to a new folder ``data/commit_id=N`` and then adds one entry to ``log``.
 Readers open only folders that the log names, so they never see half a write, a crash leaves nothing to
 repair, and earlier versions stay readable. No file is ever changed. A table has one writer at a time.
+A column that a commit lacks is null in that commit's rows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import time
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
+from itertools import count, takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -101,10 +103,11 @@ class SnapshotTable:
         self._snapshots: list[Snapshot] = []
 
     def snapshots(self, as_of: int = NEWEST) -> list[Snapshot]:
-        """The commits, oldest first. The log is read again only if someone else has added to it."""
-        if files.exists(self.spark, self._next_entry()):
-            entries = self.spark.read.text(f"{self.path}/log").collect()
-            self._snapshots = sorted((Snapshot.from_json(row.value) for row in entries), key=lambda s: s.snapshot_id)
+        """The commits, oldest first."""
+        if unread := self._unread_entries():
+            found = [Snapshot.from_json(row.value) for row in self.spark.read.text(unread).collect()]
+            by_id = {snapshot.snapshot_id: snapshot for snapshot in self._snapshots + found}
+            self._snapshots = [by_id[snapshot_id] for snapshot_id in sorted(by_id)]
         return [snapshot for snapshot in self._snapshots if snapshot.snapshot_id <= as_of]
 
     def head(self) -> Snapshot | None:
@@ -175,7 +178,7 @@ class SnapshotTable:
         if staged.parent_id != (head.snapshot_id if head else None):
             raise RuntimeError(f"{self.path} got another commit while snapshot {staged.snapshot_id} was being written")
         snapshot = replace(staged, summary={**staged.summary, **summary}, committed_at=datetime.now(UTC).isoformat())
-        files.publish_text(self.spark, self._next_entry(), json.dumps(asdict(snapshot)))
+        files.publish_text(self.spark, self._entry(len(self._snapshots)), json.dumps(asdict(snapshot)))
         self._snapshots.append(snapshot)
         return snapshot
 
@@ -199,7 +202,9 @@ class SnapshotTable:
                 names = set(snapshot.partitions or [""]) - replaced
                 live += [(snapshot, name) for name in sorted(names) if partitions is None or name in partitions]
             replaced.update(snapshot.replaces or ())
-        return self._scan(history[-1].schema, live)
+        schemas = {snapshot.schema_json: snapshot for snapshot in history}.values()
+        columns = {column.name: column for snapshot in schemas for column in snapshot.schema}
+        return self._scan(StructType(list(columns.values())), live)
 
     def read_staged(self, staged: Snapshot) -> DataFrame:
         """The rows of a staged snapshot, to check them before the commit."""
@@ -224,8 +229,16 @@ class SnapshotTable:
     def _folder(self, snapshot_id: int) -> str:
         return f"{self.path}/data/{COMMIT_ID}={snapshot_id}"
 
-    def _next_entry(self) -> str:
-        return f"{self.path}/log/{len(self._snapshots):010d}.json"
+    def _entry(self, position: int) -> str:
+        return f"{self.path}/log/{position:010d}.json"
+
+    def _unread_entries(self) -> list[str]:
+        """The log's files beyond those already read; at first, its whole folder."""
+        following = map(self._entry, count(len(self._snapshots)))
+        unread = takewhile(lambda entry: files.exists(self.spark, entry), following)
+        if self._snapshots:
+            return list(unread)
+        return [f"{self.path}/log"] if any(unread) else []
 
 
 def _id_after(parent: Snapshot | None) -> int:
@@ -242,8 +255,7 @@ class NamedSnapshotTable(SnapshotTable):
         super().__init__(spark, path, partition_by)
         self.name = name
         columns = f"{columns}, {COMMIT_ID} bigint"
-        self._named = CatalogTable(spark, name, columns, [COMMIT_ID, partition_by], comment, f"{path}/data")
-        self._named.create(namespace_location=f"{path}/namespace")
+        self._named = CatalogTable(spark, name, f"{path}/data", columns, [COMMIT_ID, partition_by], comment).create()
         self._register(self.snapshots())
 
     def commit(self, staged: Snapshot, **summary: Any) -> Snapshot:

@@ -77,8 +77,7 @@ def ingest_ticks(
 def ingest_to_catalog(topic: Topic, name: str, location: str, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
     """Like :func:`ingest_ticks`, for a catalog table that keeps its own commits. It is created if absent."""
     ticks = table_rows(topic.subscribe(pace.max_messages))
-    table = CatalogTable(ticks.sparkSession, name, _TICK_TABLE_COLUMNS, ["event_date"], _TICK_TABLE_COMMENT)
-    table.create(namespace_location=location)
+    CatalogTable(ticks.sparkSession, name, location, _TICK_TABLE_COLUMNS, ["event_date"], _TICK_TABLE_COMMENT).create()
     return append_sink(ticks, name, checkpoint, pace, "event_date")
 
 

@@ -16,12 +16,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Days and hours must come out in UTC whatever the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        # Spark otherwise keeps the plans of the last thousand queries in memory.
-        "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

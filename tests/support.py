@@ -62,9 +62,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | I
         assert all(_same(*pair) for pair in zip(row, wanted_row, strict=True)), f"{row} instead of {wanted_row}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, folder: str) -> None:
     """The same columns, types and rows as DuckDB gives."""
-    actual, expected = result.toArrow(), pa.table(duckdb_over(folder).sql(sql))
+    expected = pa.table(duckdb_over(folder).sql(sql))
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} instead of {_columns(expected)}"
     assert_rows(actual, expected)
 

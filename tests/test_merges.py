@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from freshet import Dimension, Fact
 from freshet.market.movers import rank_movers
+from freshet.parallel import side_by_side
 from freshet.plans.limits import UNLIMITED
 from freshet.plans.models import (
     FactJoin,
@@ -186,13 +187,16 @@ def test_random_histories_end_in_what_a_recompute_gives(sources, tmp_path, famil
     warehouse = sources.warehouse(tmp_path, *models)
     change_at_random(sources, rng)
     warehouse.refresh_all()
+
+    def check_fresh_read(name):
+        expected = rows_of(warehouse.recompute(name))
+        assert_rows(warehouse.read_fresh(name), expected)
+        return name, expected
+
     for refreshed in ("all", "first", "first", "all"):
         change_at_random(sources, rng)
-        expected = {model.name: rows_of(warehouse.recompute(model.name)) for model in models}
-        for name, rows in expected.items():
-            assert_rows(warehouse.read_fresh(name), rows)
+        expected = dict(side_by_side(sources.spark, check_fresh_read, warehouse.models))
         chosen = warehouse if refreshed == "all" else sources.warehouse(tmp_path, models[0])
-        runs = chosen.refresh_all(limits=UNLIMITED)
-        for run in runs:
+        for run in chosen.refresh_all(limits=UNLIMITED):
             assert_rows(warehouse.read(run.model_name), expected[run.model_name])
             assert run.result_rows == len(expected[run.model_name])

@@ -6,7 +6,7 @@ import pytest
 
 from freshet import Lake, Project
 from freshet.cli import main
-from freshet.plans.project import DeclarationError, declare_model
+from freshet.plans.project import DeclarationError, Table, declare_model
 from freshet.plans.sql import sql_model
 from tests.support import assert_rows, at, data_dir
 
@@ -47,11 +47,12 @@ def test_a_declared_project_from_first_run_to_changed_definition(spark, table, t
     assert_rows(spark.read.parquet(str(tmp_path / "answer")), [(1, 2)])
     assert command("run", "--model", "dear") == "dear: incremental, 2 rows (1 added, 0 updated, 1 excluded)\n"
     assert "ROW_BASED" in command("history")
+    assert "|widest|orders|1|3|true|" in command("lineage").replace(" ", "")
     (project / "models" / "dear.sql").write_text("SELECT id, price FROM {{ ref('orders') }}")
     assert "dear: invalid" in command("status")
 
 
-def test_frames_reach_the_table_through_the_command_line(spark, table, tmp_path, capsys):
+def test_frames_reach_a_model_through_the_command_line(spark, table, tmp_path, capsys):
     # A made-up ticker object.
     item = {**dict.fromkeys("cpPhlvn", 1), "s": "ABCUSDT", "q": 50, "E": 0}
     frames = table(
@@ -64,6 +65,10 @@ def test_frames_reach_the_table_through_the_command_line(spark, table, tmp_path,
     main(f"ingest {stream}/in --table from_cli.ticker --location {tmp_path}/ticker".split())
     assert "batch 0: 2 messages" in capsys.readouterr().out
     assert (spark.table("from_cli.ticker").count(), spark.read.parquet(f"{tmp_path}/bad").count()) == (2, 1)
+    tables = {"by_path": Table("commits", "ticker"), "by_name": Table("catalog", "from_cli.ticker", versioned=False)}
+    lake = Lake(spark, str(tmp_path), Project(tables, {}))
+    model = declare_model("symbols", "SELECT DISTINCT symbol FROM {{ ref('by_path') }}", {})
+    assert (lake.warehouse(model).refresh("symbols").result_rows, lake.table("by_name").count()) == (1, 2)
 
 
 def test_a_job_runs_from_the_command_line(spark, capsys):

@@ -36,7 +36,7 @@ def messages(table):
 
 @pytest.fixture
 def ticker(spark, tmp_path):
-    return tick_table(spark, f"{scratch_namespace('market')}.ticker", f"{tmp_path}/ticker")
+    return tick_table(spark, f"{scratch_namespace(spark, 'market')[0]}.ticker", f"{tmp_path}/ticker")
 
 
 @pytest.fixture

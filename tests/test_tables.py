@@ -47,11 +47,24 @@ def test_commits_append_and_overwrite_while_every_version_stays_readable(spark,
     )
 
 
-def test_a_column_added_later_is_null_in_earlier_snapshots(spark, table, tmp_path):
+def test_a_column_that_a_commit_lacks_is_null_in_its_rows(spark, table, tmp_path):
     stored = SnapshotTable(spark, str(tmp_path))
-    first = stored.append(table([(1,)], "id int"))
+    first = stored.append(table([(1, "old")], "id int, note string"))
     second = stored.append(table([(2, MARCH)], DATED))
-    assert_rows(stored.as_source("rows").rows, [(1, None, first.snapshot_id), (2, MARCH, second.snapshot_id)])
+    assert_rows(
+        stored.as_source("rows").rows, [(1, "old", None, first.snapshot_id), (2, None, MARCH, second.snapshot_id)]
+    )
+
+
+def test_an_open_table_sees_what_another_writer_commits(spark, table, tmp_path):
+    reader, writer = SnapshotTable(spark, str(tmp_path)), SnapshotTable(spark, str(tmp_path))
+    for commits, total in ((1, 1), (2, 3)):
+        for _ in range(commits):
+            writer.append(table([(1,)], "id int"))
+        assert reader.read().count() == total
+    writer.commit(writer.stage(table([(2,)], "id int"), OVERWRITE))
+    with pytest.raises(ValueError, match="overwritten"):
+        reader.as_source("rows")
 
 
 def test_a_log_entry_is_never_replaced(spark, tmp_path):
@@ -62,7 +75,7 @@ def test_a_log_entry_is_never_replaced(spark, tmp_path):
 
 
 def test_a_named_table_shows_committed_snapshots_only_and_catches_up_when_opened(spark, table, tmp_path):
-    name = f"{scratch_namespace('named')}.rows"
+    name = f"{scratch_namespace(spark, 'named')[0]}.rows"
     named = NamedSnapshotTable(spark, name, str(tmp_path), "id int COMMENT 'The id', day date", "day", "It's dated")
     named.append(table([(1, JANUARY), (2, None)], DATED))
     named.stage(table([(99, JANUARY)], DATED))
@@ -75,7 +88,7 @@ def test_a_named_table_shows_committed_snapshots_only_and_catches_up_when_opened
 
 @pytest.fixture
 def retail(spark, tmp_path):
-    return RetailTables(spark, scratch_namespace("retail"), str(tmp_path))
+    return RetailTables(spark, scratch_namespace(spark, "retail")[0], str(tmp_path))
 
 
 @pytest.fixture

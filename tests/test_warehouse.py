@@ -147,6 +147,12 @@ def test_a_result_with_a_repeated_key_is_not_published(sources, tmp_path, full):
     assert warehouse.read("copy").count() == 100
 
 
+def test_a_bucketed_result_with_a_null_key_is_not_published(sources, tmp_path):
+    sources.commit("events", [(None, 0)])
+    with pytest.raises(KeyViolation, match="null"):
+        sources.warehouse(tmp_path, replace(COPY, bucketed=True)).refresh("copy")
+
+
 def test_a_model_that_never_ran_is_served_from_its_sources(sources, tmp_path):
     warehouse = sources.warehouse(tmp_path, COPY, COUNTS)
     assert_rows(warehouse.read_fresh("counts"), [(0, 100)])
