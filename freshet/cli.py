@@ -76,7 +76,8 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         stream = ingest_ticks(topic, tick_table(spark, args.table, args.location), args.checkpoint, pace)
     for progress in watch(stream):
-        print(f"batch {progress.batch_id}: {progress.input_rows} messages in {progress.duration_ms} ms")
+        lag = f", lag by partition {progress.broker_lag}" if progress.broker_lag else ""
+        print(f"batch {progress.batch_id}: {progress.input_rows} messages in {progress.duration_ms} ms{lag}")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -14,10 +14,10 @@ from freshet.market import models as market
 from freshet.market.movers import MOVER_COLUMNS, compare_rankings, mover_metrics, rank_movers
 from freshet.market.ticks import MESSAGE_ORDER, TICK_KEY, keyed_ticks
 from freshet.operators.diff import change_feed
-from freshet.operators.keys import all_present, flag_keys, latest_per_key, semi_join_keys, union_all, union_by_priority
+from freshet.operators.keys import all_present, flag_keys, latest_per_key, union_all, union_by_priority
 from freshet.operators.layers import Layers
 from freshet.operators.ranking import top_k
-from freshet.operators.sizing import broadcast_if_small
+from freshet.operators.sizing import keys_present_in
 from freshet.plans.models import Model
 from freshet.retail import models as retail
 from freshet.retail.sales import SALES
@@ -79,8 +79,7 @@ def sales_view_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the deletes and inserts that bring a copy of the stored sales model up to date, from its changes alone."""
     lake = Lake(spark, data_dir)
     sales = _serve(lake, "sales_view", lake.project.models["sales_view"])
-    nothing = sales.kept.where("false")
-    return change_feed(sales.retracted, sales.hot) if sales.changed else change_feed(nothing, nothing)
+    return change_feed(sales.retracted, sales.hot)
 
 
 def merge_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +94,9 @@ def merge_new_facts_current_dim(spark: SparkSession, data_dir: str) -> DataFrame
     model = lake.project.models["denorm_ticker"]
     ticks = lake.source("ticker").layers(lake.marks(model.name)["ticker"])
     enriched = model.evaluate(ticks.hot, *map(lake.current, model.inputs[1:]))
-    overridden = semi_join_keys(ticks.kept.select(*TICK_KEY), broadcast_if_small(ticks.touched(TICK_KEY), ticks.kept))
-    return flag_keys(
-        enriched.select(*TICK_KEY, "last_price", "exchange_id", "exchange_name", "sector"),
-        overridden.distinct(),
-        "overrides_cold",
-    )
+    overridden = keys_present_in(ticks.kept, ticks.touched(TICK_KEY))
+    details = enriched.select(*TICK_KEY, "last_price", "exchange_id", "exchange_name", "sector")
+    return flag_keys(details, overridden, "overrides_cold")
 
 
 def merge_dim_update_left(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from freshet.functions.clock import HOUR, floor_time
 from freshet.lake import Lake
 from freshet.market.feed import FEED_KEYS, FeedFilter, count_outcomes, screen_frames
 from freshet.market.quarantine import validate_messages
-from freshet.market.ticks import MEASURE_TYPES, TICK_COLUMNS, TICK_KEY, decode_ticks, keyed_ticks, with_event_date
+from freshet.market.ticks import TICK_COLUMNS, TICK_KEY, decode_ticks, keyed_ticks, with_event_date
 from freshet.operators.keys import dedup_by_key
 from freshet.retail.sales import STAR_TABLES
 from freshet.retail.tables import RetailTables
@@ -30,6 +30,8 @@ from freshet.streaming.replay import WAVES, deliveries, interrupt_after_write, s
 from freshet.streaming.runner import CATCH_UP, Pace, await_all, exactly_once
 from freshet.streaming.sinks import UnseenTicksSink
 
+_SEGMENTS_PER_BATCH = 8
+
 
 def feed_to_messages(spark: SparkSession, data_dir: str, wanted: FeedFilter = FeedFilter()) -> DataFrame:
     """Stream the landed frames into a topic of keyed JSON messages, and read the topic back."""
@@ -37,9 +39,7 @@ def feed_to_messages(spark: SparkSession, data_dir: str, wanted: FeedFilter = Fe
     topic = FolderTopic(spark, f"{work}/topic")
     for frames in deliveries(Lake(spark, data_dir).table("feed_frames"), "frame_id", waves=2):
         await_all(publish_feed(frames.subscribe(), topic, f"{work}/quarantine", f"{work}/progress", CATCH_UP, wanted))
-    return decode_ticks(topic.retained()).selectExpr(
-        "CAST(msg_key AS string) AS msg_key", "symbol", *MEASURE_TYPES, "unix_millis(event_time) AS event_time_ms"
-    )
+    return decode_ticks(topic.retained()).select(F.col("msg_key").cast("string"), *FEED_KEYS)
 
 
 def feed_filter_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     table = tick_table(spark, name, location)
     query = ingest_ticks(topic, table, checkpoint, pace, redelivery_window=HOUR)
     progress = local_rows(spark, list(watch(query)), PROGRESS_COLUMNS)
-    return progress.join(partition_lag(table, topic.retained()), "batch").drop("batch")
+    return progress.join(partition_lag(table, topic.retained()), "batch").drop("batch", "broker_lag")
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,9 +183,8 @@ def _new_tick_table(spark: SparkSession) -> tuple[str, str, str]:
 
 
 def _throttled_topic(backlog: DataFrame) -> tuple[FolderTopic, Pace]:
-    """An empty topic and a pace that drains ``backlog`` in a few batches, each wide enough for all cores."""
+    """An empty topic and a pace with the default batch limit, lowered if ``backlog`` would fit too few batches."""
     spark = backlog.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    segment_rows = backlog.count() // (WAVES * cores) + 1
-    topic = FolderTopic(spark, scratch_dir(spark, "topic"), segment_rows=segment_rows)
-    return topic, Pace(max_messages=cores * segment_rows, backfill=True)
+    max_messages = min(Pace.max_messages, backlog.count() // WAVES + _SEGMENTS_PER_BATCH)
+    topic = FolderTopic(spark, scratch_dir(spark, "topic"), segment_rows=max_messages // _SEGMENTS_PER_BATCH)
+    return topic, Pace(max_messages, backfill=True)

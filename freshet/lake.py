@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 from datetime import datetime
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from freshet.plans.models import Model
 from freshet.plans.pinning import Pins
 from freshet.plans.project import Project
+from freshet.plans.sql import with_derived
 from freshet.plans.warehouse import Warehouse
 from freshet.scratch import scratch_dir
 from freshet.sources.snapshots import SnapshotTable
 from freshet.sources.versioned import BEFORE_FIRST, Source, pins_at
 
-BUILT_IN_PROJECT = Project.load(Path(__file__).parent / "project")
+BUILT_IN_PROJECT = Project.load(resources.files("freshet") / "project")
 
 
 class Lake:
@@ -32,13 +33,15 @@ class Lake:
     def table(self, name: str) -> DataFrame:
         """The raw rows of a table."""
         declared = self.project.tables[name]
-        if declared.format == "catalog":
-            return self.spark.table(declared.location)
         location = declared.location or f"{name}.parquet"
         path = location if "://" in location else posixpath.join(self.path, location)
-        if declared.format == "commits":
-            return SnapshotTable(self.spark, path).as_source(name).rows
-        return self.spark.read.schema(declared.columns).parquet(path)
+        if declared.format == "catalog":
+            rows = self.spark.table(location)
+        elif declared.format == "commits":
+            rows = SnapshotTable(self.spark, path).as_source(name).rows
+        else:
+            rows = self.spark.read.schema(declared.columns).parquet(path)
+        return with_derived(rows, declared.derive)
 
     def source(self, name: str) -> Source:
         """A table with snapshot ids, as the input of models."""

@@ -119,7 +119,9 @@ def _fold_price_sketches(partials: DataFrame) -> DataFrame:
 
 
 def _read_quantiles(sketches: DataFrame) -> DataFrame:
-    quantiles = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in _QUANTILES.items()}
+    # A sketch passes over NaN, so it can be empty, and an empty one raises when asked.
+    sketch = F.when(F.kll_sketch_get_n_double("sketch") > 0, F.col("sketch"))
+    quantiles = {name: F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for name, rank in _QUANTILES.items()}
     return sketches.withColumns(quantiles).drop("sketch")
 
 

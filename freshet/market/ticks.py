@@ -37,7 +37,7 @@ _MESSAGE_SCHEMA = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _MESSA
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
-    """Add ``TICK_COLUMNS`` to each message, and a ``reason`` to those that break the schema.
+    """Add ``TICK_COLUMNS`` and ``event_time_ms`` to each message, and a ``reason`` to those that break the schema.
 
     A missing or mistyped field is null and leaves the others alone. A value that is no JSON object gives
     nulls throughout. No message is dropped and none raises.
@@ -57,6 +57,7 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
         *messages.columns,
         "symbol",
         *[f"_body.{name}" for name in MEASURE_TYPES],
+        millis,
         from_epoch_millis(millis).alias("event_time"),
         reason.alias("reason"),
     )

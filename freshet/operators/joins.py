@@ -38,7 +38,8 @@ class Dimension:
 
     def by_foreign_key(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Rows of the dimension that can match a fact, with the key under the fact's name for it."""
-        return rows.where(all_present(self.key)).select(F.col(self.key).alias(self.foreign_key), *columns)
+        keyed = rows.where(all_present(self.key)).select(F.col(self.key).alias(self.foreign_key), *columns)
+        return forget_partitioning(keyed)
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def left_enrich(facts: DataFrame, dimensions: Sequence[Dimension], tables: Mappi
         if dimension.join == "inner":
             found.append(f"_found_{len(found)}")
             lookup = lookup.withColumn(found[-1], F.lit(True))
-        facts = join_on_key(facts, forget_partitioning(lookup), [dimension.foreign_key], "left", null_safe=False)
+        facts = join_on_key(facts, lookup, [dimension.foreign_key], "left", null_safe=False)
     return facts.withColumn(MATCHED, all_present(*found) if found else F.lit(True)).drop(*found)
 
 

@@ -3,105 +3,129 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.operators.keys import (
-    all_present,
-    anti_join_keys,
-    forget_partitioning,
-    semi_join_keys,
-    union_all,
-    union_keys,
-)
+from freshet.operators import keys
 
 COLD = "cold"
 HOT = "hot"
 
+Recipe = Callable[[], DataFrame]
+
 
-@dataclass(frozen=True)
 class Layers:
     """The rows of a source or a model, split by what happened to them since a mark.
 
-    Every merge operator takes and returns layers, so models chain. All members are lazy.
+    Every merge operator takes and returns layers, so models chain. Most callers need one or two of the
+    parts, so each is given as a recipe and its plan is built on first use.
 
     Attributes:
-        current: all rows now; equals ``kept`` plus ``hot``.
-        kept: cold rows that still hold.
-        hot: new and replacement rows; ``None`` if nothing changed.
-        retracted: cold rows that no longer hold; ``None`` if rows were at most added.
-        stale_keys: the keys of all changes, where they are known without reading the cold rows.
+        changed: whether there may be any change.
+        only_appends: whether every cold row is known to still hold.
     """
 
-    current: DataFrame
-    kept: DataFrame
-    hot: DataFrame | None = None
-    retracted: DataFrame | None = None
-    stale_keys: DataFrame | None = None
+    def __init__(
+        self,
+        kept: Recipe,
+        hot: Recipe | None = None,
+        retracted: Recipe | None = None,
+        stale_keys: DataFrame | None = None,
+        current: Recipe | None = None,
+    ) -> None:
+        """``stale_keys`` and ``current`` are shortcuts to what would otherwise be derived from the other parts."""
+        self.changed = hot is not None
+        self.only_appends = retracted is None
+        self._kept, self._hot, self._retracted, self._current = kept, hot, retracted, current
+        self._stale_keys = stale_keys
 
     @classmethod
     def unchanged(cls, cold: DataFrame) -> Layers:
         """Nothing happened."""
-        return cls(cold, cold)
+        return cls(kept=lambda: cold)
 
     @classmethod
     def appended(cls, cold: DataFrame, hot: DataFrame) -> Layers:
         """Rows were added and none was changed."""
-        return cls(union_all([cold, hot]), cold, hot)
+        return cls(kept=lambda: cold, hot=lambda: hot)
 
     @classmethod
     def replaced(cls, cold: DataFrame, hot: DataFrame, stale_keys: DataFrame, null_safe: bool = True) -> Layers:
         """The rows under ``stale_keys`` gave way to ``hot``; a stale key without a hot row is a delete."""
         if not null_safe:
             # Spark adds this filter for the semi join alone, which would keep the two joins from sharing the keys.
-            stale_keys = stale_keys.where(all_present(*stale_keys.columns))
-        kept = anti_join_keys(cold, stale_keys, null_safe)
-        return cls(union_all([kept, hot]), kept, hot, semi_join_keys(cold, stale_keys, null_safe), stale_keys)
+            stale_keys = stale_keys.where(keys.all_present(*stale_keys.columns))
+        return cls(
+            kept=lambda: keys.anti_join_keys(cold, stale_keys, null_safe),
+            hot=lambda: hot,
+            retracted=lambda: keys.semi_join_keys(cold, stale_keys, null_safe),
+            stale_keys=stale_keys,
+        )
 
     @classmethod
     def rebuilt(cls, cold: DataFrame, current: DataFrame) -> Layers:
         """Every row was computed anew."""
-        return cls(current, current.limit(0), current, cold)
+        return cls(kept=lambda: current.where("false"), hot=lambda: current, retracted=lambda: cold)
 
     @classmethod
     def between(cls, cold: DataFrame, current: DataFrame) -> Layers:
         """Work out the changes from two full versions."""
-        cold = forget_partitioning(cold)
-        return cls(current, cold.intersectAll(current), current.exceptAll(cold), cold.exceptAll(current))
+        cold = keys.forget_partitioning(cold)
+        return cls(
+            kept=lambda: cold.intersectAll(current),
+            hot=lambda: current.exceptAll(cold),
+            retracted=lambda: cold.exceptAll(current),
+            current=lambda: current,
+        )
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        """The cold rows that still hold."""
+        return self._kept()
 
-    @property
-    def changed(self) -> bool:
-        """Whether there may be any change."""
-        return self.hot is not None
+    @cached_property
+    def hot(self) -> DataFrame:
+        """The new and replacement rows."""
+        return self._hot() if self._hot else self.kept.where("false")
 
-    @property
-    def only_appends(self) -> bool:
-        """Whether every cold row is known to still hold."""
-        return self.retracted is None
+    @cached_property
+    def retracted(self) -> DataFrame:
+        """The cold rows that no longer hold."""
+        return self._retracted() if self._retracted else self.kept.where("false")
+
+    @cached_property
+    def current(self) -> DataFrame:
+        """All rows now: the kept ones and the hot ones."""
+        if self._current:
+            return self._current()
+        return keys.union_all([self.kept, self.hot]) if self.changed else self.kept
+
+    def labelled(self, column: str = "layer") -> DataFrame:
+        """The current rows, each with the layer it is served from."""
+        cold = self.kept.withColumn(column, F.lit(COLD))
+        return keys.union_all([cold, self.hot.withColumn(column, F.lit(HOT))]) if self.changed else cold
 
     def touched(self, columns: Sequence[str]) -> DataFrame:
         """Distinct values of ``columns`` under which something changed; a row that moved gives both."""
-        if self.stale_keys is not None and set(columns) == set(self.stale_keys.columns):
-            return self.stale_keys.select(*columns).distinct()
-        changes = [rows for rows in (self.hot, self.retracted) if rows is not None] or [self.kept.limit(0)]
-        return union_keys(rows.select(*columns) for rows in changes)
+        if self._stale_keys is not None and set(columns) == set(self._stale_keys.columns):
+            return self._stale_keys.select(*columns).distinct()
+        changes = [self.hot] if self.only_appends else [self.hot, self.retracted]
+        return keys.union_keys(rows.select(*columns) for rows in changes)
 
     def touched_groups(self, columns: Sequence[str]) -> DataFrame:
         """Like :meth:`touched`, but cheaper for part of the stale keys, where it may add groups that did not change."""
-        if self.stale_keys is not None and set(columns) < set(self.stale_keys.columns):
-            return self.stale_keys.select(*columns).distinct()
+        if self._stale_keys is not None and set(columns) < set(self._stale_keys.columns):
+            return self._stale_keys.select(*columns).distinct()
         return self.touched(columns)
 
     def map(self, row_wise: Callable[[DataFrame], DataFrame], keeps_keys: bool = False) -> Layers:
-        """Filter or project every layer. ``keeps_keys`` promises that the stale key columns pass unchanged."""
-        layers = [self.current, self.kept, self.hot, self.retracted]
+        """Filter or project every part. ``keeps_keys`` promises that the stale key columns pass unchanged."""
         return Layers(
-            *[None if rows is None else row_wise(rows) for rows in layers], self.stale_keys if keeps_keys else None
+            kept=lambda: row_wise(self.kept),
+            hot=(lambda: row_wise(self.hot)) if self.changed else None,
+            retracted=None if self.only_appends else (lambda: row_wise(self.retracted)),
+            stale_keys=self._stale_keys if keeps_keys else None,
+            current=lambda: row_wise(self.current),
         )
-
-    def labelled(self, column: str = "layer") -> DataFrame:
-        """The current rows, each with the layer it is served from."""
-        cold = self.kept.withColumn(column, F.lit(COLD))
-        return union_all([cold, self.hot.withColumn(column, F.lit(HOT))]) if self.changed else cold

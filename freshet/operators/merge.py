@@ -7,7 +7,6 @@ equal the model computed from scratch over the current inputs.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,19 +46,25 @@ def merge_latest(stored: DataFrame, hot: DataFrame, key: Sequence[str], order: S
     )
     contests = join_on_key(old, new, key, "full", null_safe=False)
     new_wins = F.expr("coalesce(_new_order > _old_order, _old IS NULL)")
+    winner = F.when(new_wins, F.col("_new")).otherwise(F.col("_old")).alias("_winner")
     return Layers(
-        current=contests.select(F.when(new_wins, F.col("_new")).otherwise(F.col("_old")).alias("row")).select("row.*"),
-        kept=contests.where("_old IS NOT NULL").where(~new_wins).select("_old.*"),
-        hot=contests.where(new_wins).select("_new.*"),
-        retracted=contests.where("_new_order > _old_order").select("_old.*"),
+        kept=lambda: contests.where("_old IS NOT NULL").where(~new_wins).select("_old.*"),
+        hot=lambda: contests.where("_new IS NOT NULL").where(new_wins).select("_new.*"),
+        retracted=lambda: contests.where("_new_order > _old_order").select("_old.*"),
+        current=lambda: contests.select(winner).select("_winner.*"),
     )
 
 
 def merge_top_k(stored: DataFrame, hot: DataFrame, order: Sequence[str], k: int) -> Layers:
     """The first ``k`` rows of a source that only grows: nothing outside the stored ``k`` can return."""
     leaders = Layers.appended(stored, hot).labelled("_from").orderBy(*sort_order(order)).limit(k)
-    kept, entered = (leaders.where(F.col("_from") == layer).drop("_from") for layer in (COLD, HOT))
-    return Layers(leaders.drop("_from"), kept, entered, stored.exceptAll(kept))
+    kept = leaders.where(F.col("_from") == COLD).drop("_from")
+    return Layers(
+        kept=lambda: kept,
+        hot=lambda: leaders.where(F.col("_from") == HOT).drop("_from"),
+        retracted=lambda: stored.exceptAll(kept),
+        current=lambda: leaders.drop("_from"),
+    )
 
 
 def merge_totals(stored: DataFrame, source: Layers, key: Sequence[str], totals: Transform, count: str) -> Layers:
@@ -82,8 +87,13 @@ def merge_totals(stored: DataFrame, source: Layers, key: Sequence[str], totals:
     )
     touched = balance.where("_touched").select(*key)
     alive = balance.where(F.col(count) > 0)
-    layers = Layers.replaced(stored, alive.where("_touched").drop("_touched"), touched)
-    return replace(layers, current=alive.drop("_touched"))
+    return Layers(
+        kept=lambda: anti_join_keys(stored, touched),
+        hot=lambda: alive.where("_touched").drop("_touched"),
+        retracted=lambda: semi_join_keys(stored, touched),
+        stale_keys=touched,
+        current=lambda: alive.drop("_touched"),
+    )
 
 
 def merge_groups(stored: DataFrame, source: Layers, key: Sequence[str], per_group: Transform) -> Layers:
@@ -129,7 +139,7 @@ def merge_star(
         stale_keys.append(facts.touched(key))
         due.append(facts.hot)
     if changed:
-        affected = facts_under_changed_dimensions(stored.select(*facts.current.columns), changed, tables).drop(*changed)
+        affected = facts_under_changed_dimensions(stored.select(*facts.hot.columns), changed, tables).drop(*changed)
         due.append(anti_join_keys(affected, stale_keys[0], null_safe=False) if facts.changed else affected)
         stale_keys.append(affected.select(*key))
     if not due:
@@ -162,8 +172,11 @@ def merge_fact_fact(
             stale_keys = broadcast_if_small(side.touched(fact.key), stored)
             retracted.append(semi_join_keys(kept, stale_keys))
             kept = anti_join_keys(kept, stale_keys)
-    hot = union_all(pairs)
-    return Layers(union_all([kept, hot]), kept, hot, union_all(retracted) if retracted else None)
+    return Layers(
+        kept=lambda: kept,
+        hot=lambda: union_all(pairs),
+        retracted=(lambda: union_all(retracted)) if retracted else None,
+    )
 
 
 def _partners(rows: DataFrame, fact: Fact, hot: DataFrame, hot_fact: Fact) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshet.operators.keys import semi_join_keys
+
 _BYTES_PER_FIELD = 8
 
 
@@ -23,5 +25,14 @@ def broadcast_if_small(keys: DataFrame, joined_to: DataFrame) -> DataFrame:
     return F.broadcast(keys) if (measured or 0) <= threshold else keys
 
 
+def keys_present_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those of the non-null ``keys`` that occur in ``rows``, each once.
+
+    Few keys filter the scan. Otherwise ``rows`` are reduced to their keys before they are shuffled.
+    """
+    stored_keys = rows.select(*keys.columns)
+    return semi_join_keys(stored_keys.distinct(), broadcast_if_small(keys, stored_keys), null_safe=False)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

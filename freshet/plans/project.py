@@ -10,16 +10,16 @@ import hashlib
 import json
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import functions as F
-
 from freshet.operators.joins import Dimension, Fact
 from freshet.plans import models
 from freshet.plans.limits import Limits
-from freshet.plans.sql import SqlQuery, refs_in
+from freshet.plans.sql import SqlQuery, refs_in, with_derived
 from freshet.sources.snapshots import Compaction
 
 _SINGLE_SOURCE_KINDS = {
@@ -44,6 +44,7 @@ class Table:
             to, or ``catalog`` for one that the session's catalog knows.
         location: its path, absolute or within the data folder, or its name in the catalog.
         columns: the fixed schema of plain files, as DDL.
+        derive: further columns as SQL expressions, such as a ``snapshot_id`` taken from a rising load number.
         key: for a change log, the key of its upserts and deletes.
         versioned: whether its rows carry the ``snapshot_id`` that added them, as the inputs of models must.
     """
@@ -51,6 +52,7 @@ class Table:
     format: str = "parquet"
     location: str | None = None
     columns: str | None = None
+    derive: Mapping[str, str] = field(default_factory=dict)
     key: Sequence[str] = ()
     versioned: bool = True
 
@@ -70,16 +72,17 @@ class Project:
     models: Mapping[str, models.Model]
 
     @classmethod
-    def load(cls, folder: str | Path) -> Project:
+    def load(cls, folder: str | Traversable) -> Project:
         """Read and check all declarations in ``folder``."""
-        folder = Path(folder)
+        folder = Path(folder) if isinstance(folder, str) else folder
         tables = {name: Table(**fields) for name, fields in _read_toml(folder / "tables.toml").items()}
-        names = sorted({path.stem for path in (folder / "models").iterdir() if path.suffix in (".sql", ".toml")})
+        files = [Path(file.name) for file in (folder / "models").iterdir()]
+        names = sorted({file.stem for file in files if file.suffix in (".sql", ".toml")})
         readable, declared = {*names, *[name for name, table in tables.items() if table.versioned]}, {}
         for name in names:
             sql, sidecar = folder / "models" / f"{name}.sql", folder / "models" / f"{name}.toml"
-            text = sql.read_text(encoding="utf-8") if sql.exists() else None
-            declared[name] = declare_model(name, text, _read_toml(sidecar) if sidecar.exists() else {})
+            text = sql.read_text(encoding="utf-8") if sql.is_file() else None
+            declared[name] = declare_model(name, text, _read_toml(sidecar) if sidecar.is_file() else {})
             if unknown := set(declared[name].inputs) - readable:
                 raise DeclarationError(f"model {name} reads {sorted(unknown)}, which are no versioned tables or models")
         if both := set(tables) & set(names):
@@ -130,7 +133,7 @@ def _of_kind(kind: str, sql: str | None, fields: dict[str, Any]) -> models.Model
     if len(query.inputs) > 1:
         raise ValueError(f"kind {kind!r} takes one input, but the SQL reads {query.inputs}")
     if derived := fields.pop("derive", None):
-        fields["prepare"] = lambda rows: rows.withColumns({name: F.expr(text) for name, text in derived.items()})
+        fields["prepare"] = partial(with_derived, expressions=derived)
     return _SINGLE_SOURCE_KINDS[kind](source=query.inputs[0], query=query, **fields)
 
 
@@ -140,5 +143,5 @@ def _bound(sql: str, inputs: Sequence[str]) -> SqlQuery:
     return SqlQuery(sql, inputs)
 
 
-def _read_toml(path: Path) -> dict[str, Any]:
+def _read_toml(path: Traversable) -> dict[str, Any]:
     return tomllib.loads(path.read_text(encoding="utf-8"))

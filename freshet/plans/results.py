@@ -124,8 +124,7 @@ class ResultStore:
         if len(writes) > 1 or _recorded_run(writes[0]).refresh_mode == FULL:
             return Layers.between(self.stored(since), self.stored())
         kept = _layer(written, COLD) if writes[0].is_base else self._without_removed(self.stored(since), written)
-        hot = _layer(written, HOT)
-        return Layers(union_all([kept, hot]), kept, hot, _layer(written, _REMOVED))
+        return Layers(kept=lambda: kept, hot=lambda: _layer(written, HOT), retracted=lambda: _layer(written, _REMOVED))
 
     def changed_rows(self, since: int) -> int:
         """How many result rows the runs after a result snapshot added, updated or excluded."""

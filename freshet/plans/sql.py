@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _REF = re.compile(r"""\{\{\s*ref\(\s*['"](\w+)['"]\s*\)\s*\}\}""")
 
@@ -29,6 +30,11 @@ def sql_model(spark: SparkSession, text: str, **inputs: DataFrame) -> DataFrame:
     return spark.sql("".join(pieces), **{f"input_{name}": rows for name, rows in inputs.items()})
 
 
+def with_derived(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns by SQL expressions."""
+    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()}) if expressions else rows
+
+
 @dataclass(frozen=True)
 class SqlQuery:
     """SQL as the query of a model: it takes one DataFrame for each of ``inputs``."""

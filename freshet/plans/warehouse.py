@@ -196,7 +196,7 @@ class Warehouse:
             return self._fold(model, run, pinned)
         logger.warning("serving %s from its sources: a stored result it needs is missing or invalid", model.name)
         current = self._recompute(model.name, pinned.current)
-        return Layers.rebuilt(current.limit(0), current)
+        return Layers.rebuilt(current.where("false"), current)
 
     def _fold(self, model: Model, run: Run, pinned: PinnedSources) -> Layers:
         """Merge source changes into a stored result through the very upstream results it was made from."""

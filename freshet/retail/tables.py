@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.money import sum_cents
-from freshet.operators.keys import replace_by_key, semi_join_keys, union_all
+from freshet.operators.keys import union_all
 from freshet.operators.layers import Layers
-from freshet.operators.sizing import broadcast_if_small
 from freshet.parallel import side_by_side
 from freshet.retail.sales import SALES, with_month
 from freshet.sources.catalog import CatalogTable
-from freshet.sources.layout import partition_folder, partitions_of
 
 _SALE_SCHEMA = (
     "transaction_id bigint, sale_price double, item_id bigint, trans_date date, store_id bigint, trans_month date"
@@ -43,26 +41,8 @@ class RetailTables:
         side_by_side(self.sales.spark, lambda load: CatalogTable.overwrite(*load), loads)
 
     def refresh_sales(self, changes: Layers) -> dict[str, str]:
-        """Apply changed sales in place, rewriting only the months they leave or enter.
-
-        Returns what became of each partition folder: ``kept``, ``rewritten``, ``created`` or ``dropped``.
-        Applying the same changes again leaves the same rows.
-        """
-        before, affected = set(self.sales.partitions()), []
-        if changes.changed:
-            stored = self.sales.read()
-            hot = with_month(changes.hot).select(*stored.columns)
-            stale_keys = broadcast_if_small(changes.touched(["transaction_id"]), stored)
-            affected = partitions_of(union_all([semi_join_keys(stored, stale_keys), hot]), "trans_month")
-            if affected:
-                months = stored.where(partition_folder("trans_month").isin(affected))
-                self.sales.overwrite(replace_by_key(months, hot, stale_keys), affected)
-        after = set(self.sales.partitions())
-        return (
-            {folder: "rewritten" if folder in affected else "kept" for folder in before & after}
-            | dict.fromkeys(after - before, "created")
-            | dict.fromkeys(before - after, "dropped")
-        )
+        """Rewrite the months that changed sales leave or enter, and tell what became of each month's folder."""
+        return self.sales.apply(changes.map(with_month, keeps_keys=True), ["transaction_id"])
 
     def monthly_sales(self) -> DataFrame:
         """Rows and revenue per stored month."""

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.quoting import quote_names, quote_text
+from freshet.operators.keys import replace_by_key, semi_join_keys, union_all
+from freshet.operators.layers import Layers
+from freshet.operators.sizing import broadcast_if_small
 from freshet.sources import files
-from freshet.sources.layout import NULL_PARTITION, balanced, partition_folder
+from freshet.sources.layout import NULL_PARTITION, balanced, partition_folder, partitions_of
 
 
 @dataclass(frozen=True)
@@ -20,6 +23,7 @@ class CatalogTable:
     Attributes:
         location: where the files lie. The catalog does not own them, so nothing it drops takes files along.
         columns: the fixed schema as DDL, column comments included.
+        partition_by: date or integer columns.
     """
 
     spark: SparkSession
@@ -61,6 +65,25 @@ class CatalogTable:
         rows.observe(written, folders).write.insertInto(self._identifier, overwrite=True)
         self.drop_partitions(replaced - set(written.get["folders"]))
 
+    def apply(self, changes: Layers, key: Sequence[str]) -> dict[str, str]:
+        """Apply changed rows in place, rewriting only the partitions that they leave or enter.
+
+        Returns what became of each partition folder: ``kept``, ``rewritten``, ``created`` or ``dropped``.
+        Applying the same changes again leaves the same rows. No earlier version stays readable.
+        """
+        before, stored = set(self.partitions()), self.read()
+        hot, stale_keys = changes.hot.select(*stored.columns), broadcast_if_small(changes.touched(key), stored)
+        affected = partitions_of(union_all([semi_join_keys(stored, stale_keys), hot]), *self.partition_by)
+        if affected:
+            rows = stored.where(partition_folder(*self.partition_by).isin(affected))
+            self.overwrite(replace_by_key(rows, hot, stale_keys), affected)
+        after = set(self.partitions())
+        return (
+            {folder: "rewritten" if folder in affected else "kept" for folder in before & after}
+            | dict.fromkeys(after - before, "created")
+            | dict.fromkeys(before - after, "dropped")
+        )
+
     def partitions(self) -> list[str]:
         """Folder names of the registered partitions, such as ``trans_month=2026-01-01``."""
         return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._identifier}").collect()]

@@ -65,7 +65,8 @@ class Buckets:
     def write(self, rows: DataFrame, path: str) -> None:
         """Write a new folder from rows that were arranged."""
         with _passing_table(rows.sparkSession) as name:
-            rows.write.format("parquet").bucketBy(self.count, *self.key).option("path", path).saveAsTable(name)
+            writer = rows.write.format("parquet").bucketBy(self.count, *self.key).sortBy(*self.key)
+            writer.option("path", path).saveAsTable(name)
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """Read a folder written in this layout."""

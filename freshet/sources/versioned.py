@@ -81,14 +81,14 @@ class Source:
             return Layers.unchanged(self.as_of(mark))
         cold, hot = self.changes(BEFORE_FIRST, mark), self.changes(mark, pin)
         if not self.key:
-            return Layers(self.as_of(pin), cold, hot)
-        current, stale_keys = self.as_of(pin), self.changed_keys(mark, pin)
+            return Layers(kept=lambda: cold, hot=lambda: hot, current=lambda: self.as_of(pin))
+        stale_keys = self.changed_keys(mark, pin)
         return Layers(
-            current=current,
-            kept=current.where(F.col(SNAPSHOT_ID) <= mark),
-            hot=self._version(hot),
-            retracted=self._version(semi_join_keys(cold, stale_keys)),
+            kept=lambda: self.as_of(pin).where(F.col(SNAPSHOT_ID) <= mark),
+            hot=lambda: self._version(hot),
+            retracted=lambda: self._version(semi_join_keys(cold, stale_keys)),
             stale_keys=stale_keys,
+            current=lambda: self.as_of(pin),
         )
 
     def _version(self, rows: DataFrame) -> DataFrame:

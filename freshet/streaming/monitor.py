@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ logger = logging.getLogger(__name__)
 
 PROGRESS_COLUMNS = (
     "batch string, batch_id bigint, input_rows bigint, rows_per_second double, duration_ms bigint, "
-    "state_rows bigint, state_bytes bigint"
+    "state_rows bigint, state_bytes bigint, broker_lag map<bigint, bigint>"
 )
 
 
@@ -32,6 +33,19 @@ class Progress(NamedTuple):
     duration_ms: int
     state_rows: int
     state_bytes: int
+    broker_lag: dict[int, int]
+
+
+def broker_lag(source_progress: Mapping[str, Any]) -> dict[int, int]:
+    """Per partition, the offsets that a broker held beyond a batch. Empty for other sources, which report none."""
+    newest, consumed = source_progress.get("latestOffset"), source_progress["endOffset"]
+    topics = newest.items() if isinstance(newest, dict) else ()
+    return {
+        int(partition): offset - consumed[topic].get(partition, offset)
+        for topic, offsets in topics
+        if isinstance(offsets, dict)
+        for partition, offset in offsets.items()
+    }
 
 
 def watch(query: StreamingQuery) -> Iterator[Progress]:
@@ -50,6 +64,7 @@ def watch(query: StreamingQuery) -> Iterator[Progress]:
                     duration_ms=update.batchDuration,
                     state_rows=sum(operator.numRowsTotal for operator in update.stateOperators),
                     state_bytes=sum(operator.memoryUsedBytes for operator in update.stateOperators),
+                    broker_lag=broker_lag(json.loads(update.json)["sources"][0]),
                 )
                 logger.info("%s", progress)
                 yield progress
@@ -58,7 +73,8 @@ def watch(query: StreamingQuery) -> Iterator[Progress]:
 def partition_lag(table: SnapshotTable, retained: DataFrame) -> DataFrame:
     """After each batch committed to the tick ``table``: how far each partition was read, and its ``lag`` in offsets.
 
-    ``retained`` holds the topic's messages. A partition that a batch did not advance is listed all the same.
+    This works out from the topic's ``retained`` messages what only a broker reports by itself. A partition
+    that a batch did not advance is listed all the same.
     """
     commits = table.log("batch string").select(
         SNAPSHOT_ID, "summary.batch", F.row_number().over(Window.orderBy(SNAPSHOT_ID)).alias("position")

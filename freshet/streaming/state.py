@@ -10,9 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from freshet.operators.keys import anti_join_keys, latest_per_key, semi_join_keys, union_all
+from freshet.operators.keys import anti_join_keys, latest_per_key, union_all
 from freshet.operators.merge import Transform, merge_latest
-from freshet.operators.sizing import broadcast_if_small
+from freshet.operators.sizing import keys_present_in
 from freshet.sources.layout import Buckets, partitions_of
 from freshet.sources.snapshots import OVERWRITE, Compaction, Snapshot, SnapshotTable
 from freshet.streaming.runner import cached, exactly_once
@@ -44,8 +44,8 @@ def stage_missing(table: SnapshotTable, rows: DataFrame, key: Sequence[str]) ->
     if not table.head():
         return table.stage(rows)
     with cached(rows):
-        stored = table.read(partitions=partitions_of(rows, table.partition_by)).select(*key)
-        known = semi_join_keys(stored, broadcast_if_small(rows.select(*key), stored)).distinct()
+        stored = table.read(partitions=partitions_of(rows, table.partition_by))
+        known = keys_present_in(stored, rows.select(*key))
         return table.stage(anti_join_keys(rows, known, null_safe=False))
 
 

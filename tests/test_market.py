@@ -3,13 +3,16 @@
 import json
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from freshet import Lake
+from freshet import Lake, Layers
 from freshet.market.feed import FeedFilter, encode_messages, rejected_items, screen_frames
 from freshet.market.forecast import backtest
+from freshet.market.models import PRICE_QUANTILES
 from freshet.market.movers import is_mover, mover_metrics
 from freshet.market.ticks import TICK_COLUMNS, decode_ticks
+from freshet.operators.keys import union_all
 from tests.support import assert_rows, at, data_dir
 
 FRAME_COLUMNS = "frame_id bigint, received_at timestamp, payload string"
@@ -118,6 +121,17 @@ def test_mover_metrics_take_halves_away_from_zero_and_survive_a_zero_low(table):
     )
 
 
+def test_merged_price_sketches_stay_small_and_accurate(spark):
+    ticks = spark.range(200_000).selectExpr("'A' AS symbol", "double(id) AS last_price")
+    unpriced = spark.range(1).selectExpr("'B' AS symbol", "double('NaN') AS last_price")
+    cold, hot = ticks.where("last_price < 150000"), union_all([ticks.where("last_price >= 150000"), unpriced])
+    merged = PRICE_QUANTILES.merge(PRICE_QUANTILES.build(cold), Layers.appended(cold, hot)).current
+    assert merged.agg(F.max(F.length("sketch"))).first()[0] < 30_000
+    known, unknown = PRICE_QUANTILES.present(merged).orderBy("symbol").collect()
+    assert (known.p05, known.p50, known.p95) == pytest.approx((10_000, 100_000, 190_000), abs=2_000)
+    assert unknown.p50 is None
+
+
 def test_a_forecast_does_not_depend_on_later_ticks(spark):
     ticks, cutoff = Lake(spark, data_dir("sf0.01")).table("ticker"), at(12 * 3600)
     is_later = F.col("event_time") >= cutoff + timedelta(hours=1)

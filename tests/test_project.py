@@ -65,10 +65,11 @@ def test_frames_reach_a_model_through_the_command_line(spark, table, tmp_path, c
     main(f"ingest {stream}/in --table from_cli.ticker --location {tmp_path}/ticker".split())
     assert "batch 0: 2 messages" in capsys.readouterr().out
     assert (spark.table("from_cli.ticker").count(), spark.read.parquet(f"{tmp_path}/bad").count()) == (2, 1)
-    tables = {"by_path": Table("commits", "ticker"), "by_name": Table("catalog", "from_cli.ticker", versioned=False)}
-    lake = Lake(spark, str(tmp_path), Project(tables, {}))
-    model = declare_model("symbols", "SELECT DISTINCT symbol FROM {{ ref('by_path') }}", {})
-    assert (lake.warehouse(model).refresh("symbols").result_rows, lake.table("by_name").count()) == (1, 2)
+    by_name = Table("catalog", "from_cli.ticker", derive={"snapshot_id": "commit_id"})
+    for declared in (Table("commits", "ticker"), by_name):
+        lake = Lake(spark, str(tmp_path), Project({"ticks": declared}, {}))
+        model = declare_model("symbols", "SELECT DISTINCT symbol FROM {{ ref('ticks') }}", {})
+        assert lake.warehouse(model).refresh("symbols").result_rows == 1
 
 
 def test_a_job_runs_from_the_command_line(spark, capsys):

@@ -7,15 +7,17 @@ from datetime import timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from freshet.functions.clock import HOUR, MINUTE
 from freshet.scratch import scratch_namespace
+from freshet.sources.snapshots import SnapshotTable
 from freshet.sources.topics import MESSAGE_COLUMNS, FolderTopic, KafkaTopic, from_broker_records
 from freshet.sources.versioned import without_deletes
 from freshet.streaming import sinks, windows
-from freshet.streaming.ingest import ingest_ticks, table_rows, tick_table
+from freshet.streaming.ingest import ingest_ticks, run_ingestion, table_rows, tick_table
 from freshet.streaming.lateness import LateRouter
-from freshet.streaming.monitor import partition_lag
+from freshet.streaming.monitor import broker_lag, partition_lag
 from freshet.streaming.replay import interrupt_after_write, split_by_value
 from freshet.streaming.runner import CATCH_UP, Pace, exactly_once, start
 from freshet.streaming.state import TableSink, UpsertSink
@@ -96,6 +98,29 @@ def test_a_backlog_drains_in_bounded_batches_while_an_unread_partition_shows_its
         topic.subscribe(max_messages=1)
 
 
+def test_messages_with_absurd_times_land_like_any_other(spark, table, topic, ticker, tmp_path):
+    times = [1_772_452_043_616_000, 1_772_452_043_616_000_000, -99_999_999_999_999, None]
+    values = [json.dumps({"symbol": "A", "event_time_ms": time}).encode() for time in times]
+    topic.send(table([(offset, 0, None, value, at(0)) for offset, value in enumerate(values)], MESSAGE_COLUMNS))
+    ingest_ticks(topic, ticker, f"{tmp_path}/progress", CATCH_UP).awaitTermination()
+    assert_rows(spark.table(ticker.name).selectExpr("year(event_date)"), [(58136,), (None,), (-1199,), (None,)])
+
+
+def test_both_stages_run_together_and_stop_together(spark, table, topic, ticker, tmp_path):
+    item = {**dict.fromkeys("cpPhlvnE", 1), "s": "ABCUSDT", "q": 5e6}
+    frames = FolderTopic(spark, f"{tmp_path}/frames", "frame_id bigint, received_at timestamp, payload string")
+    frames.send(table([(1, at(0), json.dumps([item]))], frames.schema))
+
+    def refuse_rows(rows):
+        assert rows.isEmpty(), "the tick reached the second stage"
+        return SnapshotTable.stage(ticker, rows)
+
+    ticker.stage = refuse_rows
+    with pytest.raises(StreamingQueryException, match="the tick reached the second stage"):
+        run_ingestion(frames.subscribe(), topic, ticker, f"{tmp_path}/work", Pace(interval_seconds=0.2))
+    assert not spark.streams.active
+
+
 def test_a_stream_on_an_interval_keeps_committing(topic, ticker, messages, tmp_path):
     query = ingest_ticks(topic, ticker, f"{tmp_path}/progress", Pace(interval_seconds=0.2))
     try:
@@ -119,6 +144,12 @@ def test_a_broker_subscription_starts_at_the_latest_offset_and_tolerates_losses(
     assert from_broker_records(records).dtypes == table([], MESSAGE_COLUMNS).dtypes
 
 
+def test_lag_is_read_from_a_brokers_offsets():
+    reported = {"endOffset": {"ticks": {"0": 10, "1": 7}}, "latestOffset": {"ticks": {"0": 25, "1": 7}}}
+    assert broker_lag(reported) == {0: 15, 1: 0}
+    assert broker_lag({"endOffset": {"logOffset": 3}, "latestOffset": None}) == {}
+
+
 @pytest.mark.parametrize("values", [[], [None], [1, 1, 1], [None, 1, 1, 1, 1, 2, 3, 4, 5, 6]])
 def test_waves_hold_every_row_once_and_never_split_a_value(table, values):
     waves = [[row.v for row in wave.collect()] for wave in split_by_value(table([(v,) for v in values], "v int"), "v")]
