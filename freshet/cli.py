@@ -26,7 +26,7 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh models: skip the fresh ones, merge small changes and recompute after large ones."""
-    for done in _warehouse(spark, args).refresh_all(full=args.full):
+    for done in _warehouse(spark, args).refresh_all(_lake(spark, args).committed(), full=args.full):
         print(
             f"{done.model_name}: {done.refresh_mode}, {done.result_rows} rows "
             f"({done.rows_added} added, {done.rows_updated} updated, {done.rows_excluded} excluded)"
@@ -36,7 +36,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tell whether each model's stored result is fresh, stale or invalid."""
     warehouse = _warehouse(spark, args)
-    for name, freshness in warehouse.freshness().items():
+    for name, freshness in warehouse.freshness(_lake(spark, args).committed()).items():
         last = warehouse.last_run(name)
         print(f"{name}: {freshness}, last materialized {last.materialized_at if last else 'never'}")
 
@@ -53,7 +53,7 @@ def lineage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer SQL over the models, each fresh as of now."""
-    _deliver(_warehouse(spark, args).sql(args.sql), args)
+    _deliver(_warehouse(spark, args).sql(args.sql, _lake(spark, args).committed()), args)
 
 
 def job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,12 +87,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(SparkSession.getActiveSession() or build_session(), args)
 
 
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake(spark, args.data, Project.load(args.project) if args.project else BUILT_IN_PROJECT)
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    project = Project.load(args.project) if args.project else BUILT_IN_PROJECT
-    if unknown := set(args.model) - set(project.models):
+    lake = _lake(spark, args)
+    if unknown := set(args.model) - set(lake.project.models):
         raise SystemExit(f"no such model: {', '.join(sorted(unknown))}")
-    models = project.with_upstream(*(args.model or project.models))
-    return Lake(spark, args.data, project).warehouse(*models, root=args.warehouse)
+    return lake.warehouse(*lake.project.with_upstream(*(args.model or lake.project.models)), root=args.warehouse)
 
 
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:

@@ -30,9 +30,8 @@ def sales_as_of(spark: SparkSession, data_dir: str, at: datetime | int = _FEBRUA
 def ticker_hot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the ticks out by snapshot, and read only the committed snapshots since the movers model last ran."""
     lake = Lake(spark, data_dir)
-    pin = lake.table("snapshot_log").where("table_name = 'ticker'").agg(F.max(SNAPSHOT_ID)).first()[0]
     ticks = Source("ticker", write_partitioned(lake.table("ticker"), scratch_dir(spark, "ticks"), SNAPSHOT_ID))
-    hot = ticks.changes(lake.marks("top_movers")["ticker"], BEFORE_FIRST if pin is None else pin)
+    hot = ticks.changes(lake.marks("top_movers")["ticker"], lake.committed().get("ticker", BEFORE_FIRST))
     return hot.select("tick_id", *TICK_COLUMNS, SNAPSHOT_ID)
 
 

@@ -17,7 +17,7 @@ from freshet.operators.layers import HOT
 from freshet.operators.ranking import top_k
 from freshet.parallel import side_by_side
 from freshet.plans.limits import UNLIMITED
-from freshet.plans.results import FULL, INCREMENTAL, SKIPPED
+from freshet.plans.runs import FULL, INCREMENTAL, SKIPPED
 from freshet.plans.warehouse import Warehouse
 from freshet.retail.models import CATALOGUED_SALES
 from freshet.retail.sales import SALES, STAR_TABLES

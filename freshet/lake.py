@@ -61,6 +61,17 @@ class Lake:
         marked = runs.where(F.col("source_table").isin(*self.project.tables)).groupBy("source_table")
         return dict.fromkeys(self.project.tables, BEFORE_FIRST) | dict(marked.max("source_snapshot_id").collect())
 
+    def committed(self) -> dict[str, int]:
+        """The newest snapshot of each table in the table ``snapshot_log``, if the project has one.
+
+        Pinning there keeps a load that is still being written out of sight, and finds an unchanged table
+        without reading it.
+        """
+        if "snapshot_log" not in self.project.tables:
+            return {}
+        logged = self.table("snapshot_log").where(F.col("table_name").isin(*self.project.tables))
+        return dict(logged.groupBy("table_name").max("snapshot_id").collect())
+
     def pins_at(self, tables: Sequence[str], times: Sequence[datetime]) -> list[dict[str, int]]:
         """For each time, the snapshots that the table ``snapshot_log`` says were the newest then."""
         return pins_at(self.table("snapshot_log"), tables, times)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from freshet.operators.keys import union_all
 from freshet.operators.layers import Layers
 from freshet.sources.versioned import NEWEST, SNAPSHOT_ID, Source
 
+OpenSource = Callable[[str], Source]
 Pins = Mapping[str, int]
 
 
@@ -27,16 +28,16 @@ class PinnedSources:
     One job over the snapshot ids of the hot rows finds both. A source pinned at its mark is not read.
     """
 
-    def __init__(self, sources: Mapping[str, Source], marks: Collection[tuple[str, int]], pins: Pins) -> None:
+    def __init__(self, open_source: OpenSource, marks: Collection[tuple[str, int]], pins: Pins) -> None:
         for name, mark in marks:
             if pins.get(name, NEWEST) < mark:
                 raise ValueError(f"{name} cannot be pinned at {pins[name]}: a stored result has read up to {mark}")
-        self.sources = sources
+        self._sources = {name: open_source(name) for name in {name for name, _ in marks}}
         self._marks = marks
         self._pins = pins
         self._hot: dict[tuple[str, int], _HotRange] = {}
         ranges = [
-            sources[name]
+            self._sources[name]
             .changes(mark, pins.get(name, NEWEST))
             .selectExpr(f"{quote_text(name)} AS name", f"{mark:d}L AS mark", SNAPSHOT_ID)
             for name, mark in marks
@@ -46,6 +47,10 @@ class PinnedSources:
             measured = union_all(ranges).groupBy("name", "mark").agg(F.count("*"), F.max(SNAPSHOT_ID)).collect()
             self._hot = {(name, mark): _HotRange(rows, newest) for name, mark, rows, newest in measured}
 
+    def schema_text(self, name: str) -> str:
+        """A source's present schema."""
+        return self._sources[name].schema_text
+
     def hot_rows(self, name: str, mark: int) -> int:
         """The number of raw rows between a mark and the pin."""
         return self._hot.get((name, mark), _HotRange(0, mark)).rows
@@ -57,8 +62,8 @@ class PinnedSources:
     def current(self, name: str) -> DataFrame:
         """A source as of its pin."""
         pin = max(self.next_mark(name, mark) for source, mark in self._marks if source == name)
-        return self.sources[name].as_of(pin)
+        return self._sources[name].as_of(pin)
 
     def layers(self, name: str, mark: int) -> Layers:
         """A source as of its pin, split at a mark."""
-        return self.sources[name].layers(mark, self.next_mark(name, mark) if self.hot_rows(name, mark) else mark)
+        return self._sources[name].layers(mark, self.next_mark(name, mark) if self.hot_rows(name, mark) else mark)

@@ -14,14 +14,11 @@ from freshet.operators.keys import all_present, anti_join_keys, latest_per_key,
 from freshet.operators.layers import COLD, HOT, Layers
 from freshet.operators.quality import key_violations
 from freshet.plans.models import Model
+from freshet.plans.runs import FULL, Mark, Run
 from freshet.sources.layout import Buckets
 from freshet.sources.snapshots import APPEND, COMMIT_ID, OVERWRITE, Snapshot, SnapshotTable
 from freshet.sources.versioned import NEWEST
 
-SKIPPED = "skipped"
-INCREMENTAL = "incremental"
-FULL = "full"
-
 # A result snapshot labels each row as kept, rebuilt or removed by its run, so it is its own change feed.
 _LAYER = "_layer"
 _REMOVED = "removed"
@@ -32,35 +29,6 @@ _RUN_FIELDS = """
 """
 
 
-@dataclass(frozen=True)
-class Mark:
-    """How far a run read an input, how many rows that is, and the input's schema then."""
-
-    snapshot_id: int
-    rows: int
-    schema: str
-
-
-@dataclass(frozen=True)
-class Run:
-    """One refresh of a model. A full run counts all its rows as added."""
-
-    model_name: str
-    version: str
-    marks: Mapping[str, Mark]
-    refresh_mode: str
-    strategy_used: str
-    source_change_pct: float | None
-    result_snapshot_id: int | None = None
-    result_schema: str | None = None
-    result_rows: int = 0
-    rows_added: int = 0
-    rows_updated: int = 0
-    rows_excluded: int = 0
-    duration_ms: int = 0
-    materialized_at: str | None = None
-
-
 @dataclass(frozen=True)
 class StagedRun:
     """A result that is written but not recorded, and therefore invisible."""
@@ -78,7 +46,7 @@ class ResultStore:
 
     def __init__(self, spark: SparkSession, path: str, model: Model) -> None:
         self.table = SnapshotTable(spark, path)
-        self._model = model
+        self.model = model
 
     def run(self, as_of: int = NEWEST) -> Run | None:
         """The last recorded run up to a result snapshot."""
@@ -91,7 +59,7 @@ class ResultStore:
         per_input = log.select("*", F.explode("summary.run.marks").alias("source_table", "mark"))
         return per_input.select(
             F.col("snapshot_id").alias("run_id"),
-            F.lit(self._model.name).alias("model_name"),
+            F.lit(self.model.name).alias("model_name"),
             "source_table",
             F.col("mark.snapshot_id").alias("source_snapshot_id"),
             F.col("snapshot_id").alias("result_snapshot_id"),
@@ -99,6 +67,10 @@ class ResultStore:
             "summary.run.*",
         ).drop("marks")
 
+    def read(self, as_of: int = NEWEST) -> DataFrame:
+        """The result as of a result snapshot."""
+        return self.model.present(self.stored(as_of))
+
     def stored(self, as_of: int = NEWEST) -> DataFrame:
         """The stored rows as of a result snapshot: the last base, with the changes appended since applied to it."""
         base, *appended = self.table.since_base(as_of)
@@ -110,51 +82,49 @@ class ResultStore:
             rows = self._without_removed(rows, changes)
         if any(snapshot.summary["removed"] for snapshot in appended[1:]):
             ordered = changes.withColumn("_is_hot", F.col(_LAYER) == HOT)
-            changes = latest_per_key(ordered, self._model.key, [COMMIT_ID, "_is_hot"])
+            changes = latest_per_key(ordered, self.model.key, [COMMIT_ID, "_is_hot"])
         return union_all([rows, _layer(changes, HOT).select(*rows.columns)])
 
-    def changes(self, since: int) -> Layers:
-        """The stored rows now, split by what happened since an earlier result snapshot."""
-        writes = [snapshot for snapshot in self._snapshots_after(since) if snapshot.changes_rows]
-        if not writes:
-            return Layers.unchanged(self.stored())
-        written = self.table.read(after=since)
-        if all(snapshot.operation == APPEND and not snapshot.summary["removed"] for snapshot in writes):
-            return Layers.appended(self.stored(since), _layer(written, HOT))
-        if len(writes) > 1 or _recorded_run(writes[0]).refresh_mode == FULL:
-            return Layers.between(self.stored(since), self.stored())
-        kept = _layer(written, COLD) if writes[0].is_base else self._without_removed(self.stored(since), written)
-        return Layers(kept=lambda: kept, hot=lambda: _layer(written, HOT), retracted=lambda: _layer(written, _REMOVED))
+    def changes(self, since: int, upto: int = NEWEST) -> Layers:
+        """The result as of one result snapshot, split by what happened since an earlier one."""
+        return self._stored_changes(since, upto).map(self.model.present)
 
     def changed_rows(self, since: int) -> int:
         """How many result rows the runs after a result snapshot added, updated or excluded."""
-        runs = map(_recorded_run, self._snapshots_after(since))
+        runs = [_recorded_run(snapshot) for snapshot in self.table.snapshots() if snapshot.snapshot_id > since]
         return sum(run.rows_added + run.rows_updated + run.rows_excluded for run in runs)
 
-    def stage_full(self, run: Run, rows: DataFrame) -> StagedRun:
-        """Write a result that replaces all earlier ones."""
+    def stage_full(self, run: Run, rows: DataFrame, compare_with: Run | None = None) -> StagedRun:
+        """Write a result that replaces all earlier ones, and count by key how it differs from another run's."""
         snapshot = self._write(run, OVERWRITE, {HOT: rows})
-        if self._model.check_key:
-            self._check_key(self.table.read_staged(snapshot))
-        listed, schema = snapshot.summary["listed"], self._model.present(rows).schema.simpleString()
-        return StagedRun(replace(run, result_schema=schema, result_rows=listed, rows_added=listed), snapshot)
-
-    def stage_merged(self, run: Run, merged: Layers) -> StagedRun:
-        """Write what a merge changed. Its kept rows are written again only if a new base is due."""
-        last = self.run()
-        run = replace(run, result_schema=last.result_schema, result_rows=last.result_rows)
-        if not merged.changed:
-            return StagedRun(run, self.table.stage_nothing())
+        if self.model.check_key:
+            self._check_key(self._staged(snapshot, HOT))
+        listed, schema = snapshot.summary["listed"], self.model.present(rows).schema.simpleString()
+        run = replace(run, result_schema=schema, result_rows=listed, rows_added=listed)
+        if compare_with and self.model.key:
+            run = self._with_counts(run, self.stored(compare_with.result_snapshot_id), self._staged(snapshot, HOT))
+        return StagedRun(run, snapshot)
+
+    def stage_merged(self, run: Run, merged: Layers, last: Run) -> StagedRun:
+        """Write what a merge changed in the ``last`` result. Kept rows are written again only for a new base."""
         changes = {HOT: merged.hot} if merged.only_appends else {HOT: merged.hot, _REMOVED: merged.retracted}
         if self._needs_new_base(merged):
             snapshot = self._write(run, OVERWRITE, {COLD: merged.kept, **changes})
         else:
             snapshot = self._write(run, APPEND, changes)
-        if self._model.check_key:
-            self._check_merged_keys(merged.kept, _layer(self.table.read_staged(snapshot), HOT))
-        added, updated, excluded = self._count_changes(snapshot)
-        run = replace(run, rows_added=added, rows_updated=updated, rows_excluded=excluded)
-        return StagedRun(replace(run, result_rows=last.result_rows + added - excluded), snapshot)
+        if self.model.check_key:
+            self._check_merged_keys(merged.kept, self._staged(snapshot, HOT))
+        run = replace(run, result_schema=last.result_schema, rows_added=snapshot.summary["listed"])
+        if not self.model.key:
+            run = replace(run, rows_excluded=snapshot.summary["removed"])
+        elif snapshot.summary["removed"]:
+            run = self._with_counts(run, self._staged(snapshot, _REMOVED), self._staged(snapshot, HOT))
+        return StagedRun(replace(run, result_rows=last.result_rows + run.rows_added - run.rows_excluded), snapshot)
+
+    def stage_unchanged(self, run: Run, last: Run) -> StagedRun:
+        """Carry the ``last`` result over to a run that moves its marks past snapshots without rows."""
+        run = replace(run, result_schema=last.result_schema, result_rows=last.result_rows)
+        return StagedRun(run, self.table.stage_nothing())
 
     def commit(self, staged: StagedRun) -> Run:
         """Record a run, which publishes its result and advances its marks."""
@@ -162,12 +132,12 @@ class ResultStore:
 
     def _needs_new_base(self, merged: Layers) -> bool:
         """Removals can be left for reads to apply only where that does not shuffle the base."""
-        if self._model.bucketed:
-            return self._model.compaction.is_due(*self.table.since_base())
+        if self.model.bucketed:
+            return self.model.compaction.is_due(*self.table.since_base())
         return not merged.only_appends
 
     def _write(self, run: Run, operation: str, layers: Mapping[str, DataFrame]) -> Snapshot:
-        model, buckets = self._model, None
+        model, buckets = self.model, None
         metrics = {
             "listed": F.count_if(model.is_listed() & (F.col(_LAYER) == HOT)),
             "removed": F.count_if(F.col(_LAYER) == _REMOVED),
@@ -182,32 +152,38 @@ class ResultStore:
             raise KeyViolation(f"model {model.name} is bucketed by a key that is null in some rows")
         return snapshot
 
-    def _snapshots_after(self, snapshot_id: int) -> list[Snapshot]:
-        return [snapshot for snapshot in self.table.snapshots() if snapshot.snapshot_id > snapshot_id]
+    def _staged(self, snapshot: Snapshot, layer: str) -> DataFrame:
+        return _layer(self.table.read_staged(snapshot), layer)
+
+    def _stored_changes(self, since: int, upto: int) -> Layers:
+        later = [snapshot for snapshot in self.table.snapshots(upto) if snapshot.snapshot_id > since]
+        writes = [snapshot for snapshot in later if snapshot.changes_rows]
+        if not writes:
+            return Layers.unchanged(self.stored(since))
+        written = self.table.read(writes[-1].snapshot_id, after=since)
+        if all(snapshot.operation == APPEND and not snapshot.summary["removed"] for snapshot in writes):
+            return Layers.appended(self.stored(since), _layer(written, HOT))
+        if len(writes) > 1 or _recorded_run(writes[0]).refresh_mode == FULL:
+            return Layers.between(self.stored(since), self.stored(writes[-1].snapshot_id))
+        kept = _layer(written, COLD) if writes[0].is_base else self._without_removed(self.stored(since), written)
+        return Layers(kept=lambda: kept, hot=lambda: _layer(written, HOT), retracted=lambda: _layer(written, _REMOVED))
 
     def _without_removed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return anti_join_keys(rows, _layer(changes, _REMOVED).select(*self._model.key), null_safe=False)
-
-    def _count_changes(self, staged: Snapshot) -> tuple[int, int, int]:
-        """The result rows that a merge added, updated and excluded."""
-        listed = staged.summary["listed"]
-        if not staged.summary["removed"]:
-            return listed, 0, 0
-        written = self.table.read_staged(staged)
-        if not self._model.key:
-            return listed, 0, _layer(written, _REMOVED).where(self._model.is_listed()).count()
-        before, after = (self._model.present(_layer(written, layer)) for layer in (_REMOVED, HOT))
-        counts = count_changes(before, after, self._model.key, null_safe=not self._model.bucketed).first()
-        return counts.rows_added, counts.rows_updated, counts.rows_excluded
+        return anti_join_keys(rows, _layer(changes, _REMOVED).select(*self.model.key), null_safe=False)
+
+    def _with_counts(self, run: Run, before: DataFrame, after: DataFrame) -> Run:
+        model = self.model
+        changes = count_changes(model.present(before), model.present(after), model.key, null_safe=not model.bucketed)
+        return replace(run, **changes.select("rows_added", "rows_updated", "rows_excluded").first().asDict())
 
     def _check_merged_keys(self, kept: DataFrame, hot: DataFrame) -> None:
-        rivals = semi_join_keys(kept, hot.select(*self._model.key), null_safe=False)
+        rivals = semi_join_keys(kept, hot.select(*self.model.key), null_safe=False)
         self._check_key(union_all([rivals, hot]))
 
     def _check_key(self, stored: DataFrame) -> None:
-        repeated = key_violations(stored, self._model.key).drop("conflicting").first()
+        repeated = key_violations(stored, self.model.key).drop("conflicting").first()
         if repeated:
-            raise KeyViolation(f"the key of model {self._model.name} repeats, for example {repeated.asDict()}")
+            raise KeyViolation(f"the key of model {self.model.name} repeats, for example {repeated.asDict()}")
 
 
 def _recorded_run(snapshot: Snapshot) -> Run:

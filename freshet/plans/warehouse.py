@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import logging
-import math
 import re
-import time
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Iterable
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from freshet.operators.keys import union_all
 from freshet.operators.layers import Layers
 from freshet.parallel import side_by_side
-from freshet.plans.limits import Limits, change_rate
-from freshet.plans.models import APPEND_ONLY, FORCE_FULL, Model
-from freshet.plans.pinning import PinnedSources, Pins
-from freshet.plans.results import FULL, INCREMENTAL, SKIPPED, Mark, ResultStore, Run, StagedRun
-from freshet.sources.versioned import BEFORE_FIRST, NEWEST, Source
-
-logger = logging.getLogger(__name__)
+from freshet.plans.fresh_read import FreshRead
+from freshet.plans.limits import Limits
+from freshet.plans.models import Model
+from freshet.plans.pinning import OpenSource, Pins
+from freshet.plans.refresh import FRESH, STALE, Refresh
+from freshet.plans.results import ResultStore, StagedRun
+from freshet.plans.runs import Run
+from freshet.sources.versioned import NEWEST
 
 
 class Warehouse:
@@ -32,7 +29,7 @@ class Warehouse:
     All state lies in ``root``, so a new instance carries on where another stopped.
     """
 
-    def __init__(self, spark: SparkSession, root: str, open_source: Callable[[str], Source], models: Iterable[Model]):
+    def __init__(self, spark: SparkSession, root: str, open_source: OpenSource, models: Iterable[Model]) -> None:
         declared = {model.name: model for model in models}
         upstream_first = TopologicalSorter({name: model.inputs for name, model in declared.items()}).static_order()
         self.spark = spark
@@ -43,11 +40,11 @@ class Warehouse:
 
     def read(self, name: str, result_snapshot_id: int = NEWEST) -> DataFrame:
         """A model as its last refresh, or an earlier one, stored it."""
-        return self.models[name].present(self._stores[name].stored(result_snapshot_id))
+        return self._stores[name].read(result_snapshot_id)
 
     def changes(self, name: str, since: int) -> Layers:
         """The stored model, split by what refreshes did to it after the result snapshot ``since``."""
-        return self._stores[name].changes(since).map(self.models[name].present)
+        return self._stores[name].changes(since)
 
     def read_fresh(self, name: str, pins: Pins | None = None) -> DataFrame:
         """A model over current data, merged from stored results and the changes since. No mark moves."""
@@ -55,18 +52,22 @@ class Warehouse:
 
     def layers(self, name: str, pins: Pins | None = None) -> Layers:
         """Like :meth:`read_fresh`, keeping stored and rebuilt rows apart."""
-        return self._fresh_together([name], pins)[name]
+        return FreshRead(self._stores, self._open_source, [name], pins or {}).layers(name)
 
     def sql(self, text: str, pins: Pins | None = None) -> DataFrame:
         """Answer SQL in which each model is a view of its name, all fresh as of the same snapshots."""
         words = set(re.findall(r"\w+", text.lower()))
-        for name, layers in self._fresh_together([name for name in self.models if name.lower() in words], pins).items():
-            layers.current.createOrReplaceTempView(name)
+        names = [name for name in self.models if name.lower() in words]
+        read = FreshRead(self._stores, self._open_source, names, pins or {})
+        for name in names:
+            read.layers(name).current.createOrReplaceTempView(name)
         return self.spark.sql(text)
 
     def recompute(self, name: str, pins: Pins | None = None) -> DataFrame:
         """A model straight from its sources, using nothing that is stored."""
-        return self._recompute(name, lambda source: self._open_source(source).as_of((pins or {}).get(source, NEWEST)))
+        if name not in self.models:
+            return self._open_source(name).as_of((pins or {}).get(name, NEWEST))
+        return self.models[name].evaluate(*[self.recompute(upstream, pins) for upstream in self.models[name].inputs])
 
     def last_run(self, name: str) -> Run | None:
         """The newest recorded run of a model."""
@@ -78,11 +79,11 @@ class Warehouse:
 
     def freshness(self, pins: Pins | None = None) -> dict[str, str]:
         """Per model: ``invalid`` if it or an input's schema changed, ``stale`` if any data did, else ``fresh``."""
-        pinned, states = self._pin_inputs_of(self.models, pins), {}
+        refresh, states = self._begin_refresh(self.models, pins), {}
         for name, model in self.models.items():
-            states[name] = _freshness(model, self.last_run(name), self._marks(model, pinned))
-            if states[name] == "fresh" and any(states.get(upstream, "fresh") != "fresh" for upstream in model.inputs):
-                states[name] = "stale"
+            states[name] = refresh.freshness(name)
+            if states[name] == FRESH and any(states.get(upstream, FRESH) != FRESH for upstream in model.inputs):
+                states[name] = STALE
         return states
 
     def refresh(self, name: str, pins: Pins | None = None, limits: Limits | None = None, full: bool = False) -> Run:
@@ -91,155 +92,25 @@ class Warehouse:
 
     def refresh_all(self, pins: Pins | None = None, limits: Limits | None = None, full: bool = False) -> list[Run]:
         """Refresh every model after those it reads, all from the same source snapshots."""
-        pinned = self._pin_inputs_of(self.models, pins)
-
-        def refresh(model: Model) -> Run:
-            return self._finish(model.name, self._stage(model, pinned, limits, full))
-
-        runs, waiting = [], dict(self.models)
+        refresh, runs, waiting = self._begin_refresh(self.models, pins), [], list(self.models)
         while waiting:
-            ready = [name for name, model in waiting.items() if waiting.keys().isdisjoint(model.inputs)]
-            runs += side_by_side(self.spark, refresh, map(waiting.pop, ready))
+            ready = [name for name in waiting if set(waiting).isdisjoint(self.models[name].inputs)]
+            runs += side_by_side(self.spark, lambda name: self._finish(name, refresh.stage(name, limits, full)), ready)
+            waiting = [name for name in waiting if name not in ready]
         return runs
 
     def stage(
         self, name: str, pins: Pins | None = None, limits: Limits | None = None, full: bool = False
     ) -> StagedRun | None:
         """The first half of a refresh: write the result without recording it. ``None`` if the model is fresh."""
-        return self._stage(self.models[name], self._pin_inputs_of([name], pins), limits, full)
+        return self._begin_refresh([name], pins).stage(name, limits, full)
 
     def commit(self, staged: StagedRun) -> Run:
         """The second half of a refresh: record the run, which publishes its result."""
         return self._stores[staged.run.model_name].commit(staged)
 
-    def _finish(self, name: str, staged: StagedRun | None) -> Run:
-        if staged:
-            return self.commit(staged)
-        idle = dict.fromkeys(["rows_added", "rows_updated", "rows_excluded", "duration_ms"], 0)
-        return replace(self.last_run(name), refresh_mode=SKIPPED, source_change_pct=0.0, **idle)
-
-    def _stage(self, model: Model, pinned: PinnedSources, limits: Limits | None, full: bool) -> StagedRun | None:
-        started = time.monotonic()
-        store, marks = self._stores[model.name], self._marks(model, pinned)
-        last = store.run()
-        freshness = _freshness(model, last, marks)
-        if freshness == "fresh" and not full:
-            return None
-        run, merged = Run(model.name, model.version, marks, FULL, FORCE_FULL, None), None
-        if freshness == "invalid":
-            logger.warning("recomputing %s in full: a changed definition or input schema made it invalid", model.name)
-        elif last and not full:
-            run, merged = self._try_merge(model, last, run, pinned, limits or model.limits)
-        if merged:
-            staged = store.stage_merged(run, merged)
-        else:
-            inputs = [self.read(name) if name in self.models else pinned.current(name) for name in model.inputs]
-            staged = store.stage_full(run, model.build(*inputs))
-        return replace(staged, run=replace(staged.run, duration_ms=int(1000 * (time.monotonic() - started))))
-
-    def _try_merge(
-        self, model: Model, last: Run, run: Run, pinned: PinnedSources, limits: Limits
-    ) -> tuple[Run, Layers | None]:
-        """The merged rows if merging pays and is possible, and ``run`` amended by what was found."""
-        inputs, rates = [], []
-        for name in model.inputs:
-            mark = last.marks[name]
-            if name in self.models:
-                inputs.append(self.changes(name, mark.snapshot_id))
-                rates.append(change_rate(self._stores[name].changed_rows(mark.snapshot_id), mark.rows))
-            else:
-                inputs.append(pinned.layers(name, mark.snapshot_id))
-                rates.append(change_rate(pinned.hot_rows(name, mark.snapshot_id), mark.rows))
-        run = replace(run, source_change_pct=None if math.isinf(max(rates)) else max(rates))
-        stored = self._stores[model.name].stored()
-        if not any(layers.changed for layers in inputs):
-            return replace(run, refresh_mode=INCREMENTAL, strategy_used=APPEND_ONLY), Layers.unchanged(stored)
-        if reason := limits.exceeded_by(model.deciding_change(rates), model.join_count):
-            logger.warning("recomputing %s in full: %s", model.name, reason)
-            return run, None
-        if merged := model.merge(stored, *inputs):
-            run = replace(run, refresh_mode=INCREMENTAL, strategy_used=model.strategy(*inputs))
-        return run, merged
-
-    def _marks(self, model: Model, pinned: PinnedSources) -> dict[str, Mark]:
-        """The marks that a run of ``model`` would record now."""
-        last, marks = self.last_run(model.name), {}
-        for name in model.inputs:
-            if name not in self.models:
-                before = _mark_on(name, last)
-                rows = before.rows + pinned.hot_rows(name, before.snapshot_id)
-                marks[name] = Mark(pinned.next_mark(name, before.snapshot_id), rows, pinned.sources[name].schema_text)
-            elif upstream := self.last_run(name):
-                marks[name] = Mark(upstream.result_snapshot_id, upstream.result_rows, upstream.result_schema)
-        return marks
-
-    def _pin_inputs_of(self, names: Iterable[str], pins: Pins | None) -> PinnedSources:
-        return self._pin([(self.models[name], self.last_run(name)) for name in names], pins)
-
-    def _pin(self, results: Iterable[tuple[Model, Run | None]], pins: Pins | None) -> PinnedSources:
-        marks = {
-            (name, _mark_on(name, run).snapshot_id)
-            for model, run in results
-            for name in model.inputs
-            if name not in self.models
-        }
-        sources = {name: self._open_source(name) for name in {name for name, _ in marks}}
-        return PinnedSources(sources, marks, pins or {})
-
-    def _fresh_together(self, names: Sequence[str], pins: Pins | None) -> dict[str, Layers]:
-        newest = [(self.models[name], self.last_run(name)) for name in names]
-        pinned = self._pin([result for model, run in newest for result in self._lineage(model, run)], pins)
-        return {model.name: self._fresh(model, run, pinned) for model, run in newest}
-
-    def _fresh(self, model: Model, run: Run | None, pinned: PinnedSources) -> Layers:
-        if all(self._can_build_on(*result, pinned) for result in self._lineage(model, run)):
-            return self._fold(model, run, pinned)
-        logger.warning("serving %s from its sources: a stored result it needs is missing or invalid", model.name)
-        current = self._recompute(model.name, pinned.current)
-        return Layers.rebuilt(current.where("false"), current)
-
-    def _fold(self, model: Model, run: Run, pinned: PinnedSources) -> Layers:
-        """Merge source changes into a stored result through the very upstream results it was made from."""
-        inputs = [
-            self._fold(*self._upstream(name, run), pinned)
-            if name in self.models
-            else pinned.layers(name, run.marks[name].snapshot_id)
-            for name in model.inputs
-        ]
-        stored = self._stores[model.name].stored(run.result_snapshot_id)
-        merged = model.merge(stored, *inputs) if any(layers.changed for layers in inputs) else Layers.unchanged(stored)
-        merged = merged or Layers.rebuilt(stored, model.build(*[layers.current for layers in inputs]))
-        return merged.map(model.present, keeps_keys=True)
-
-    def _upstream(self, name: str, run: Run | None) -> tuple[Model, Run | None]:
-        return self.models[name], self._stores[name].run(_mark_on(name, run).snapshot_id)
-
-    def _lineage(self, model: Model, run: Run | None) -> list[tuple[Model, Run | None]]:
-        """A stored result and all results that it was made from."""
-        upstream = [self._upstream(name, run) for name in model.inputs if name in self.models]
-        return [(model, run), *[result for parent in upstream for result in self._lineage(*parent)]]
-
-    def _can_build_on(self, model: Model, run: Run | None, pinned: PinnedSources) -> bool:
-        schemas = {name: pinned.sources[name].schema_text for name in model.inputs if name not in self.models}
-        return run is not None and _still_valid(model, run, schemas)
-
-    def _recompute(self, name: str, read_source: Callable[[str], DataFrame]) -> DataFrame:
-        if name not in self.models:
-            return read_source(name)
-        model = self.models[name]
-        return model.evaluate(*[self._recompute(upstream, read_source) for upstream in model.inputs])
-
-
-def _mark_on(name: str, run: Run | None) -> Mark:
-    return run.marks[name] if run and name in run.marks else Mark(BEFORE_FIRST, 0, "")
-
+    def _begin_refresh(self, names: Iterable[str], pins: Pins | None) -> Refresh:
+        return Refresh(self._stores, self._open_source, names, pins or {})
 
-def _still_valid(model: Model, run: Run, schemas: Mapping[str, str]) -> bool:
-    same_definition = run.version == model.version and set(run.marks) == set(model.inputs)
-    return same_definition and all(run.marks[name].schema == schema for name, schema in schemas.items())
-
-
-def _freshness(model: Model, last: Run | None, marks: Mapping[str, Mark]) -> str:
-    if last and not _still_valid(model, last, {name: mark.schema for name, mark in marks.items()}):
-        return "invalid"
-    return "fresh" if last and last.marks == marks else "stale"
+    def _finish(self, name: str, staged: StagedRun | None) -> Run:
+        return self.commit(staged) if staged else self.last_run(name).as_skipped()

@@ -66,10 +66,13 @@ class Buckets:
         """Write a new folder from rows that were arranged."""
         with _passing_table(rows.sparkSession) as name:
             writer = rows.write.format("parquet").bucketBy(self.count, *self.key).sortBy(*self.key)
-            writer.option("path", path).saveAsTable(name)
+            writer.option("path", files.absolute(rows.sparkSession, path)).saveAsTable(name)
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """Read a folder written in this layout."""
+        if not files.exists(spark, path):
+            # A catalog table over a missing folder would read as empty.
+            raise FileNotFoundError(path)
         location = quote_text(files.absolute(spark, path))
         with _passing_table(spark) as name:
             spark.sql(

@@ -72,6 +72,17 @@ def test_frames_reach_a_model_through_the_command_line(spark, table, tmp_path, c
         assert lake.warehouse(model).refresh("symbols").result_rows == 1
 
 
+def test_a_load_that_is_not_logged_yet_is_not_read(table, tmp_path, project, capsys):
+    log_columns = "table_name string, snapshot_id bigint"
+    with (project / "tables.toml").open("a") as tables:
+        tables.write(f'\n[snapshot_log]\ncolumns = "{log_columns}"')
+    table([("orders", 1)], log_columns).write.parquet(f"{tmp_path}/snapshot_log.parquet")
+    orders = table([(1, 10, "upsert", 1), (2, 10, "upsert", 2)], Project.load(project).tables["orders"].columns)
+    orders.write.parquet(f"{tmp_path}/orders.parquet")
+    main(f"run --model dear --project {project} --data {tmp_path} --warehouse {tmp_path}/results".split())
+    assert "dear: full, 1 rows" in capsys.readouterr().out
+
+
 def test_a_job_runs_from_the_command_line(spark, capsys):
     main(["job", "row_count", "--data", data_dir("sf0.001")])
     assert f"{Lake(spark, data_dir('sf0.001')).table('ticker').count()}|" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Versioned sources, snapshot tables and catalog tables."""
 
+import os
 from datetime import date
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from freshet.retail.tables import RetailTables
 from freshet.scratch import scratch_namespace
 from freshet.sources import files
+from freshet.sources.layout import Buckets
 from freshet.sources.snapshots import OVERWRITE, NamedSnapshotTable, SnapshotTable
 from freshet.sources.versioned import read_as_of
 from tests.support import Sources, assert_rows, at
@@ -67,6 +69,15 @@ def test_an_open_table_sees_what_another_writer_commits(spark, table, tmp_path):
         reader.as_source("rows")
 
 
+def test_buckets_under_a_relative_path_are_found_again_and_a_missing_folder_is_an_error(spark, tmp_path):
+    buckets, rows, path = Buckets(["id"], 2), spark.range(10), os.path.relpath(tmp_path / "buckets")
+    with pytest.raises(FileNotFoundError):
+        buckets.read(spark, path, rows.schema)
+    buckets.write(buckets.arrange(rows), path)
+    assert len(list((tmp_path / "buckets").glob("*.parquet"))) == 2
+    assert_rows(buckets.read(spark, path, rows.schema), rows)
+
+
 def test_a_log_entry_is_never_replaced(spark, tmp_path):
     files.publish_text(spark, f"{tmp_path}/entry", "first")
     with pytest.raises(FileExistsError):

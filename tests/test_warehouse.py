@@ -137,6 +137,41 @@ def test_a_crash_before_the_record_leaves_no_trace_and_old_results_stay_readable
     )
 
 
+def test_a_refresh_that_another_overtakes_is_refused(spark, sources, tmp_path):
+    other = sources.warehouse(tmp_path, COPY)
+    other.refresh("copy")
+    sources.commit("events", [(100, 0)])
+
+    def open_while_the_other_finishes(name):
+        other.refresh("copy")
+        return sources.open(name)
+
+    with pytest.raises(RuntimeError, match="another commit"):
+        Warehouse(spark, str(tmp_path), open_while_the_other_finishes, [COPY]).refresh("copy")
+    assert other.read("copy").count() == 101
+
+
+def test_a_full_recompute_reports_its_real_changes_and_lets_readers_stay_incremental(sources, tmp_path):
+    star = StarJoin(name="copy", fact="events", key=["id"], dimensions=[Dimension("kinds", "kind", "id")])
+    sources.commit("kinds", [(1, "rare")])
+    sources.commit("events", [(100, 1)])
+    warehouse = sources.warehouse(tmp_path, star, COUNTS)
+    warehouse.refresh_all()
+    sources.commit("kinds", deletes=[1])
+    runs = [(run.refresh_mode, run.rows_added, run.rows_excluded) for run in warehouse.refresh_all()]
+    assert runs == [("full", 0, 1), ("incremental", 0, 1)]
+    assert_rows(warehouse.read("counts"), [(0, 100)])
+
+
+def test_a_new_definition_reaches_its_readers_even_if_the_stored_rows_stay_the_same(sources, tmp_path):
+    star = StarJoin(name="copy", fact="events", key=["id"], dimensions=[])
+    sources.warehouse(tmp_path, star, COUNTS).refresh_all()
+    shifted = replace(star, version="2", query=lambda rows: rows.withColumn("kind", F.col("kind") + 1))
+    warehouse = sources.warehouse(tmp_path, shifted, COUNTS)
+    warehouse.refresh_all(limits=UNLIMITED)
+    assert_rows(warehouse.read("counts"), [(1, 100)])
+
+
 @pytest.mark.parametrize("full", [False, True])
 def test_a_result_with_a_repeated_key_is_not_published(sources, tmp_path, full):
     warehouse = sources.warehouse(tmp_path, replace(COPY, check_key=True))
@@ -158,6 +193,8 @@ def test_a_model_that_never_ran_is_served_from_its_sources(sources, tmp_path):
     assert_rows(warehouse.read_fresh("counts"), [(0, 100)])
     with pytest.raises(LookupError):
         warehouse.read("counts")
+    with pytest.raises(LookupError, match="refreshed first"):
+        warehouse.refresh("counts")
 
 
 def test_models_must_not_read_each_other(sources, tmp_path):
