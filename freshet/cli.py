@@ -41,6 +41,16 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{name}: {freshness}, last materialized {last.materialized_at if last else 'never'}")
 
 
+def verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check each model's declaration by comparing a fresh read with a full recompute."""
+    warehouse, pins = _warehouse(spark, args), _lake(spark, args).committed()
+    differing = {name: warehouse.discrepancies(name, pins).count() for name in warehouse.models}
+    for name, rows in differing.items():
+        print(f"{name}: {rows} rows differ")
+    if any(differing.values()):
+        raise SystemExit(1)
+
+
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the recorded runs, one row per run and input."""
     _deliver(_warehouse(spark, args).runs().orderBy("run_id", "source_table", ascending=[False, True]), args)
@@ -143,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(run, models).add_argument("--full", action="store_true", help="recompute even if nothing changed")
     add(status, models)
+    add(verify, models)
     add(history, models, rows)
     add(lineage, models, rows)
     add(query, models, rows).add_argument("sql", help="a SELECT that names models as tables")

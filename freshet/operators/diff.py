@@ -23,8 +23,13 @@ def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str], null_
     )
 
 
+def surplus_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Each row that the two hold a different number of times, with the ``surplus`` of ``rows``, negative if short."""
+    signed = union_all([rows.withColumn("surplus", F.lit(1)), others.withColumn("surplus", F.lit(-1))])
+    return signed.groupBy(*rows.columns).agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")
+
+
 def change_feed(before: DataFrame, after: DataFrame) -> DataFrame:
     """The ``delete`` and ``insert`` rows that turn one version into the other; neither may repeat a row."""
-    signed = union_all([before.withColumn("_sign", F.lit(-1)), after.withColumn("_sign", F.lit(1))])
-    net = signed.groupBy(*after.columns).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0")
-    return net.select(*after.columns, F.when(F.col("_sign") > 0, "insert").otherwise("delete").alias("change_type"))
+    change_type = F.when(F.col("surplus") > 0, "insert").otherwise("delete")
+    return surplus_rows(after, before).withColumn("change_type", change_type).drop("surplus")

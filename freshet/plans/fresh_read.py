@@ -28,16 +28,23 @@ class FreshRead:
             for name, run in lineage
             for source in self._sources_of(name)
         }
-        self._pinned = PinnedSources(open_source, marks, pins)
+        self._pinned = PinnedSources(open_source, marks, pins, count_rows=False)
 
     def layers(self, name: str) -> Layers:
         """A model over the pinned sources, split into what is served as stored and what is rebuilt."""
         if all(self._can_build_on(*result) for result in self._lineages[name]):
             return self._fold(name, self._newest[name])
         logger.warning("serving %s from its sources: a stored result it needs is missing or invalid", name)
-        current = self._from_sources(name)
+        current = self.recomputed(name)
         return Layers.rebuilt(current.where("false"), current)
 
+    def recomputed(self, name: str) -> DataFrame:
+        """A model straight from the pinned sources."""
+        if name not in self._stores:
+            return self._pinned.current(name)
+        model = self._stores[name].model
+        return model.evaluate(*map(self.recomputed, model.inputs))
+
     def _fold(self, name: str, run: Run) -> Layers:
         """Merge source changes into a stored result through the very upstream results it was made from."""
         model, stored = self._stores[name].model, self._stores[name].stored(run.result_snapshot_id)
@@ -55,12 +62,6 @@ class FreshRead:
             return self._fold(name, self._stores[name].run(mark))
         return self._pinned.layers(name, mark)
 
-    def _from_sources(self, name: str) -> DataFrame:
-        if name not in self._stores:
-            return self._pinned.current(name)
-        model = self._stores[name].model
-        return model.evaluate(*map(self._from_sources, model.inputs))
-
     def _lineage(self, name: str, run: Run | None) -> list[tuple[str, Run | None]]:
         """A stored result and all results that it was made from, each once; ``None`` stands for a missing one."""
         lineage, seen = [(name, run)], set()

@@ -18,52 +18,56 @@ Pins = Mapping[str, int]
 
 
 class _HotRange(NamedTuple):
-    rows: int
-    newest: int
+    """What lies above a mark: the snapshot it ends with and, if they were counted, its raw rows."""
+
+    end: int
+    rows: int | None
 
 
 class PinnedSources:
-    """Sources held at ``pins``, or else at their newest snapshot, with the number of rows above each mark.
+    """Sources held at ``pins``, or else at their newest snapshot, each with one or more ``marks``.
 
-    One job over the snapshot ids of the hot rows finds both. A source pinned at its mark is not read.
+    One job over the snapshot ids of the hot rows finds the missing pins and, with ``count_rows``, the
+    number of those rows. A source that it would learn nothing from is not read.
     """
 
-    def __init__(self, open_source: OpenSource, marks: Collection[tuple[str, int]], pins: Pins) -> None:
-        for name, mark in marks:
-            if pins.get(name, NEWEST) < mark:
-                raise ValueError(f"{name} cannot be pinned at {pins[name]}: a stored result has read up to {mark}")
+    def __init__(
+        self, open_source: OpenSource, marks: Collection[tuple[str, int]], pins: Pins, count_rows: bool
+    ) -> None:
         self._sources = {name: open_source(name) for name in {name for name, _ in marks}}
-        self._marks = marks
-        self._pins = pins
-        self._hot: dict[tuple[str, int], _HotRange] = {}
-        ranges = [
-            self._sources[name]
-            .changes(mark, pins.get(name, NEWEST))
-            .selectExpr(f"{quote_text(name)} AS name", f"{mark:d}L AS mark", SNAPSHOT_ID)
-            for name, mark in marks
-            if pins.get(name) != mark
-        ]
-        if ranges:
-            measured = union_all(ranges).groupBy("name", "mark").agg(F.count("*"), F.max(SNAPSHOT_ID)).collect()
-            self._hot = {(name, mark): _HotRange(rows, newest) for name, mark, rows, newest in measured}
+        self._ranges: dict[tuple[str, int], _HotRange] = {}
+        to_scan = []
+        for name, mark in marks:
+            pin = pins.get(name, NEWEST)
+            if pin < mark:
+                raise ValueError(f"{name} cannot be pinned at {pin}: a stored result has read up to {mark}")
+            is_scanned = pin > mark and (count_rows or pin == NEWEST)
+            self._ranges[name, mark] = _HotRange(mark if pin == NEWEST else pin, 0 if count_rows else None)
+            if is_scanned:
+                hot = self._sources[name].changes(mark, pin)
+                to_scan.append(hot.selectExpr(f"{quote_text(name)} AS name", f"{mark:d}L AS mark", SNAPSHOT_ID))
+        if to_scan:
+            found = union_all(to_scan).groupBy("name", "mark").agg(F.max(SNAPSHOT_ID), F.count("*"))
+            for name, mark, newest, rows in found.collect():
+                self._ranges[name, mark] = _HotRange(max(newest, self._ranges[name, mark].end), rows)
 
     def schema_text(self, name: str) -> str:
         """A source's present schema."""
         return self._sources[name].schema_text
 
-    def hot_rows(self, name: str, mark: int) -> int:
+    def hot_rows(self, name: str, mark: int) -> int | None:
         """The number of raw rows between a mark and the pin."""
-        return self._hot.get((name, mark), _HotRange(0, mark)).rows
+        return self._ranges[name, mark].rows
 
     def next_mark(self, name: str, mark: int) -> int:
         """Where a mark stands once those rows have been read."""
-        return self._pins.get(name, self._hot.get((name, mark), _HotRange(0, mark)).newest)
+        return self._ranges[name, mark].end
 
     def current(self, name: str) -> DataFrame:
         """A source as of its pin."""
-        pin = max(self.next_mark(name, mark) for source, mark in self._marks if source == name)
-        return self._sources[name].as_of(pin)
+        return self._sources[name].as_of(max(hot.end for (source, _), hot in self._ranges.items() if source == name))
 
     def layers(self, name: str, mark: int) -> Layers:
         """A source as of its pin, split at a mark."""
-        return self._sources[name].layers(mark, self.next_mark(name, mark) if self.hot_rows(name, mark) else mark)
+        hot = self._ranges[name, mark]
+        return self._sources[name].layers(mark, mark if hot.rows == 0 else hot.end)

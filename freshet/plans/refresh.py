@@ -36,7 +36,7 @@ class Refresh:
             for source in stores[name].model.inputs
             if source not in stores
         }
-        self._pinned = PinnedSources(open_source, marks, pins)
+        self._pinned = PinnedSources(open_source, marks, pins, count_rows=True)
 
     def freshness(self, name: str) -> str:
         """The state of a model's stored result against its direct inputs."""

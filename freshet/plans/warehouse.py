@@ -7,7 +7,9 @@ from collections.abc import Iterable
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from freshet.operators.diff import surplus_rows
 from freshet.operators.keys import union_all
 from freshet.operators.layers import Layers
 from freshet.parallel import side_by_side
@@ -69,6 +71,16 @@ class Warehouse:
             return self._open_source(name).as_of((pins or {}).get(name, NEWEST))
         return self.models[name].evaluate(*[self.recompute(upstream, pins) for upstream in self.models[name].inputs])
 
+    def discrepancies(self, name: str, pins: Pins | None = None) -> DataFrame:
+        """The rows in which a fresh read differs from a recompute. There are none if the model's declaration is true.
+
+        Doubles are compared in single precision, since the last digits of a sum depend on its order.
+        """
+        read = FreshRead(self._stores, self._open_source, [name], pins or {})
+        fresh, recomputed = read.layers(name).current, read.recomputed(name)
+        coarse = {column: F.col(column).cast("float") for column, kind in fresh.dtypes if kind == "double"}
+        return surplus_rows(fresh.withColumns(coarse), recomputed.withColumns(coarse))
+
     def last_run(self, name: str) -> Run | None:
         """The newest recorded run of a model."""
         return self._stores[name].run()

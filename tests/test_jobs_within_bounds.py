@@ -9,12 +9,13 @@ from statistics import fmean
 import pytest
 
 from freshet.jobs import all_jobs, analytics, audits, fresh_reads, history, ingestion, plain_sql, refreshes, streams
+from tests.small_lake import write_small_lake
 from tests.support import data_dir, duckdb_over, in_order, rows_of
 
 
-@pytest.fixture(scope="module")
-def folder():
-    return data_dir("sf0.01")
+@pytest.fixture(scope="module", params=["odd rows", "sf0.01"])
+def folder(spark, request, tmp_path_factory):
+    return write_small_lake(tmp_path_factory.mktemp("lake")) if request.param == "odd rows" else data_dir(request.param)
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +77,12 @@ def test_approx_commit_delay(spark, folder, exact):
 
 
 def test_approx_hot_keys(spark, folder, exact):
-    counts = dict(exact("SELECT decode(msg_key), count(*) FROM ticker_messages WHERE msg_key IS NOT NULL GROUP BY ALL"))
+    counts = dict(
+        exact(
+            """SELECT decode(msg_key, 'replace') AS text, count(*) FROM ticker_messages
+               WHERE encode(text) = msg_key GROUP BY ALL"""
+        )
+    )
     total = sum(counts.values())
     found = rows_of(streams.approx_hot_keys(spark, folder))
     assert {key for key, _, _ in found} >= {key for key, count in counts.items() if count >= 0.01 * total}
@@ -173,6 +179,6 @@ def test_mover_forecast(spark, folder, exact):
     assert error <= 0.9 * error_of_no_change
 
 
-def test_sales_come_in_date_order(spark, folder):
-    dates = [row.trans_date or date.max for row in analytics.sales_by_date(spark, folder).collect()]
+def test_sales_come_in_date_order(spark):
+    dates = [row.trans_date or date.max for row in analytics.sales_by_date(spark, data_dir("sf0.01")).collect()]
     assert dates == sorted(dates)

@@ -45,6 +45,7 @@ def test_a_declared_project_from_first_run_to_changed_definition(spark, table, t
         "query", "SELECT band, (SELECT prices FROM widest) AS most FROM bands", "--output", str(tmp_path / "answer")
     )
     assert_rows(spark.read.parquet(str(tmp_path / "answer")), [(1, 2)])
+    assert command("verify").count(": 0 rows differ") == 3
     assert command("run", "--model", "dear") == "dear: incremental, 2 rows (1 added, 0 updated, 1 excluded)\n"
     assert "ROW_BASED" in command("history")
     assert "|widest|orders|1|3|true|" in command("lineage").replace(" ", "")

@@ -188,6 +188,13 @@ def test_a_bucketed_result_with_a_null_key_is_not_published(sources, tmp_path):
         sources.warehouse(tmp_path, replace(COPY, bucketed=True)).refresh("copy")
 
 
+def test_a_false_declaration_shows_against_a_recompute(sources, tmp_path):
+    warehouse = sources.warehouse(tmp_path, RowWise(name="counts", source="events", query=COUNTS.query))
+    warehouse.refresh_all()
+    sources.commit("events", [(100, 0)])
+    assert_rows(warehouse.discrepancies("counts"), [(0, 100, 1), (0, 1, 1), (0, 101, -1)])
+
+
 def test_a_model_that_never_ran_is_served_from_its_sources(sources, tmp_path):
     warehouse = sources.warehouse(tmp_path, COPY, COUNTS)
     assert_rows(warehouse.read_fresh("counts"), [(0, 100)])
