@@ -16,6 +16,7 @@ from freshet.plans.models import FORCE_FULL
 from freshet.plans.pinning import OpenSource, PinnedSources, Pins
 from freshet.plans.results import ResultStore, StagedRun
 from freshet.plans.runs import FULL, INCREMENTAL, Mark, Run, mark_on
+from freshet.scratch import discarding_intermediates
 
 logger = logging.getLogger(__name__)
 
@@ -56,10 +57,11 @@ class Refresh:
             logger.warning("recomputing %s in full: a changed definition or input schema made it invalid", name)
         store, last = self._stores[name], self._last_runs[name]
         run = Run(name, store.model.version, self._next_marks(name), FULL, FORCE_FULL, source_change_pct=None)
-        if last is None or freshness == INVALID or full:
-            staged = store.stage_full(run, self._build(run))
-        else:
-            staged = self._stage_after(last, run, limits or store.model.limits)
+        with discarding_intermediates(store.table.spark):
+            if last is None or freshness == INVALID or full:
+                staged = store.stage_full(run, self._build(run))
+            else:
+                staged = self._stage_after(last, run, limits or store.model.limits)
         return StagedRun(
             replace(staged.run, duration_ms=int(1000 * (time.monotonic() - started))),
             # The commit is refused unless the run whose marks were used is still the newest.

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from freshet.functions.quoting import quote_text
+from freshet.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach and that outlives any of them."""
@@ -38,6 +44,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_dir(rows.sparkSession, purpose)
     rows.write.parquet(path)
+    _intermediates.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -46,3 +53,20 @@ def materialize_observing(rows: DataFrame, purpose: str, metric: Column) -> tupl
     observation = Observation()
     stored = materialize(rows.observe(observation, metric.alias("metric")), purpose)
     return stored, observation.get["metric"]
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that :func:`materialize` made inside the block, and nothing else.
+
+    For work that writes its result before it ends, such as a batch of a stream or a refresh.
+    """
+    made: list[str] = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in made:
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)

@@ -72,6 +72,8 @@ class CatalogTable:
         Applying the same changes again leaves the same rows. No earlier version stays readable.
         """
         before, stored = set(self.partitions()), self.read()
+        if not before and files.list_folders(self.spark, self.location):
+            raise RuntimeError(f"the catalog knows none of the folders of {self.name}; load it in full first")
         hot, stale_keys = changes.hot.select(*stored.columns), broadcast_if_small(changes.touched(key), stored)
         affected = partitions_of(union_all([semi_join_keys(stored, stale_keys), hot]), *self.partition_by)
         if affected:

@@ -256,19 +256,20 @@ class NamedSnapshotTable(SnapshotTable):
         self.name = name
         columns = f"{columns}, {COMMIT_ID} bigint"
         self._named = CatalogTable(spark, name, f"{path}/data", columns, [COMMIT_ID, partition_by], comment).create()
-        self._register(self.snapshots())
+        self._named.add_partitions(self._folders_of(*self.snapshots()) - set(self._named.partitions()))
 
     def commit(self, staged: Snapshot, **summary: Any) -> Snapshot:
         """Commit, then tell the catalog. If that is cut short, opening the table again makes up for it."""
         if staged.operation != APPEND:
             raise ValueError(f"{self.name} is append-only")
         snapshot = super().commit(staged, **summary)
-        self._register([snapshot])
+        self._named.add_partitions(self._folders_of(snapshot))
         return snapshot
 
-    def _register(self, snapshots: Sequence[Snapshot]) -> None:
-        self._named.add_partitions(
+    @staticmethod
+    def _folders_of(*snapshots: Snapshot) -> set[str]:
+        return {
             f"{COMMIT_ID}={snapshot.snapshot_id}/{partition}"
             for snapshot in snapshots
             for partition in snapshot.partitions
-        )
+        }

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from freshet.scratch import discarding_intermediates
 from freshet.sources.snapshots import Snapshot, SnapshotTable
 
 # A sink takes a batch and a key that stays the same when that batch is delivered again.
@@ -47,7 +48,10 @@ def start(stream: DataFrame, sink: Sink, checkpoint: str, pace: Pace = Pace()) -
     def deliver(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start over with a new checkpoint; the stream id tells such batches from redeliveries.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        sink(batch, f"{stream_id}/{batch_id}")
+        # The stream has a session of its own. This lets it cache a small batch in few partitions.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        with discarding_intermediates(batch.sparkSession):
+            sink(batch, f"{stream_id}/{batch_id}")
 
     return paced(stream.writeStream.foreachBatch(deliver), checkpoint, pace).start()
 

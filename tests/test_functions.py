@@ -11,7 +11,8 @@ from freshet.functions.money import sum_cents
 from freshet.functions.parsing import parse_decimal, parse_integer
 from freshet.functions.quoting import quote_name, quote_text
 from freshet.parallel import side_by_side
-from freshet.scratch import scratch_dir
+from freshet.scratch import discarding_intermediates, materialize, scratch_dir
+from freshet.sources import files
 from tests.support import assert_rows, at
 
 
@@ -61,6 +62,14 @@ def test_working_folders_are_new_and_under_the_shared_one(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_the_intermediates_of_a_block_are_discarded_with_it(spark):
+    [earlier] = materialize(spark.range(1).coalesce(1), "earlier").inputFiles()
+    with discarding_intermediates(spark):
+        [inner] = materialize(spark.range(1).coalesce(1), "inner").inputFiles()
+        assert files.exists(spark, inner)
+    assert files.exists(spark, earlier) and not files.exists(spark, inner)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

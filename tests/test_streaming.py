@@ -88,6 +88,13 @@ def test_batches_of_a_new_checkpoint_are_not_mistaken_for_redeliveries(spark, ti
     assert ticker.read().count() == 2
 
 
+def test_a_stream_leaves_the_callers_settings_alone(spark, topic, ticker, messages, tmp_path):
+    settings = spark.conf.getAll
+    topic.send(messages([0]))
+    ingest_ticks(topic, ticker, f"{tmp_path}/progress", CATCH_UP).awaitTermination()
+    assert spark.conf.getAll == settings
+
+
 def test_a_backlog_drains_in_bounded_batches_while_an_unread_partition_shows_its_lag(topic, ticker, messages, tmp_path):
     topic.send(messages(range(7)))
     ingest_ticks(topic, ticker, f"{tmp_path}/progress", Pace(max_messages=5, backfill=True)).awaitTermination()

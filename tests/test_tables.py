@@ -141,3 +141,12 @@ def test_refreshing_in_place_leaves_the_files_of_other_months_alone(retail, star
     retail.refresh_sales(star.open("sales").layers(mark))
     assert_rows(retail.monthly_sales(), [(JANUARY, 1, 1.0), (FEBRUARY, 2, 3.0), (APRIL, 1, 2.0)])
     assert {path: path.stat().st_mtime_ns for path in january.iterdir()} == before
+
+
+def test_months_that_a_new_catalog_does_not_know_are_not_overwritten_with_changes_alone(spark, retail, star, tmp_path):
+    mark = star.snapshot_id
+    retail.load_sales(star.open("sales").as_of())
+    star.commit("sales", [(9, 1.0, 1, JANUARY, 1)])
+    forgetful = RetailTables(spark, scratch_namespace(spark, "retail")[0], str(tmp_path))
+    with pytest.raises(RuntimeError, match="load it in full first"):
+        forgetful.refresh_sales(star.open("sales").layers(mark))
