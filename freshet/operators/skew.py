@@ -11,7 +11,7 @@ from freshet.scratch import materialize
 
 
 def _key_counts(rows: DataFrame, key: str) -> DataFrame:
-    counts = rows.groupBy(key).agg(F.count("*").alias("key_rows"))
+    counts = materialize(rows.groupBy(key).agg(F.count("*").alias("key_rows")), "key-counts")
     return counts.withColumn("all_rows", counts.agg(F.sum("key_rows")).scalar())
 
 
@@ -36,6 +36,6 @@ def salt_hot_keys(rows: DataFrame, key: str, row_id: str, buckets: int = 16) ->
     ``row_id``, so it is the same in every run.
     """
     needed = F.expr(f"({2 * buckets} * key_rows + all_rows - 1) DIV all_rows")
-    salt_counts = materialize(_key_counts(rows, key).select(key, needed.alias("salt_count")), "salt-counts")
+    salt_counts = _key_counts(rows, key).select(key, needed.alias("salt_count"))
     salted = join_on_key(rows, salt_counts, [key], "inner").withColumn("salt", key_bucket(F.col("salt_count"), row_id))
     return salted.withColumn("bucket", key_bucket(buckets, key, "salt"))

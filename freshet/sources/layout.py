@@ -17,6 +17,7 @@ from freshet.sources import files
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _MIN_ROWS_PER_BUCKET = 10_000
+_MAX_ROWS_PER_BUCKET = 20_000_000
 
 
 def partition_folder(*partition_by: str) -> Column:
@@ -54,9 +55,11 @@ class Buckets:
 
     @classmethod
     def for_size(cls, spark: SparkSession, key: Sequence[str], rows: int) -> Buckets:
-        """As many buckets as the session has shuffle partitions, unless ``rows`` are too few to fill them."""
+        """As many buckets as the session has shuffle partitions, unless they would be nearly empty or too full."""
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(list(key), min(rows // _MIN_ROWS_PER_BUCKET + 1, partitions))
+        allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        fewest, most = rows // _MAX_ROWS_PER_BUCKET + 1, rows // _MIN_ROWS_PER_BUCKET + 1
+        return cls(list(key), min(max(partitions, fewest), most, allowed))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Give each bucket one task, and thereby one file."""

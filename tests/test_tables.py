@@ -78,6 +78,11 @@ def test_buckets_under_a_relative_path_are_found_again_and_a_missing_folder_is_a
     assert_rows(buckets.read(spark, path, rows.schema), rows)
 
 
+def test_the_number_of_buckets_grows_with_the_rows(spark):
+    counts = [Buckets.for_size(spark, ["id"], rows).count for rows in (0, 10**6, 10**12, 10**15)]
+    assert counts == [1, 8, 50_001, 100_000]
+
+
 def test_a_log_entry_is_never_replaced(spark, tmp_path):
     files.publish_text(spark, f"{tmp_path}/entry", "first")
     with pytest.raises(FileExistsError):
