@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,11 +26,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="freshet-")
-        spark.sparkContext.setCheckpointDir(shared)
+        shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="freshet-")
+
+
 def scratch_namespace(spark: SparkSession, purpose: str) -> tuple[str, str]:
     """Create a catalog namespace in a new working folder, and return its name and that folder."""
     name, folder = f"{purpose}_{uuid.uuid4().hex}", scratch_dir(spark, purpose)
