@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshet.llm.decontamination import contamination_report
 from freshet.llm.documents import read_table
 from freshet.llm.expressions import constant_rows
+from freshet.llm.mixing import Recipe, mix_sources
+from freshet.llm.neighbors import quantize, top_inner_products
+from freshet.llm.pii import find_personal_data
+from freshet.llm.pii_labelers import BASE_FINDERS
+from freshet.llm.repeats import remove_repeats
 from freshet.llm.simhash import near_duplicate_groups
+from freshet.llm.toxicity import fit_toxicity, score_toxicity
 from freshet.llm.url_filter import ALLOW, BLOCK, RULE_COLUMNS, judge_urls
 
 URL_RULES = [
@@ -28,3 +37,61 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint of 3-word shingles in hex, and its group under links of at most 2 bits."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a passage with a similarity of 0.8 or more, on 5-word shingles, to any item."""
+    return contamination_report(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def cycling_weights(sources: Sequence[str | None]) -> list[int]:
+    """The weights 1, 2, 3, 1, 2, 3 and so on."""
+    return [1 + position % 3 for position in range(len(sources))]
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix as large as the corpus takes of each document, under :func:`cycling_weights`."""
+    return mix_sources(read_table(spark, folder, "documents"), Recipe(cycling_weights)).usage()
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is toxic and in which way, by a chain that is fitted on the table ``labels``."""
+    docs = read_table(spark, folder, "documents")
+    return score_toxicity(docs, fit_toxicity(docs, read_table(spark, folder, "labels")))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of base spans by kind, a digest of them, and all its spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    return found.withColumn("base", F.filter("spans", lambda span: span.base)).select(
+        "doc_id",
+        *[count(finder.kind) for finder in BASE_FINDERS],
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose id is divisible by 50, the 5 others with the highest inner product in steps of 1/256."""
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 256).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that also occur elsewhere, and a digest of what is left."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return remove_repeats(read_table(spark, folder, "documents"), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
