@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from freshet.llm.documents import DOCUMENT, ROW, document_key, packed, with_findings
 from freshet.llm.expressions import bind, constant, folded_words, shingles, text_or_empty
-from freshet.llm.window_simhash import MOST_TILES, windows_at_every_offset, windows_at_strides, with_window_shape
+from freshet.llm.window_simhash import windows_at_every_offset, windows_at_strides, with_window_shape
 from freshet.operators.keys import forget_partitioning, union_all
 from freshet.scratch import materialize, materialize_observing
 
@@ -94,11 +94,11 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _with_blocks(windows: DataFrame) -> DataFrame:
-    """One row per block, whose key holds the window's shape, the number of the block and the block's bits."""
-    shape = f"level * {MOST_TILES + 1} + tiles"
-    bits = f"(fingerprint >> (block * {_BLOCK_BITS})) & {2**_BLOCK_BITS - 1}"
-    blocks = windows.withColumn("block", F.explode(F.array(*map(F.lit, range(_BLOCKS)))))
-    return blocks.withColumn("block_key", F.expr(f"((({shape}) * {_BLOCKS} + block) << {_BLOCK_BITS}) | ({bits})"))
+    """One row per block, whose key holds the window's shape, where the block starts and the block's bits."""
+    bits = f"shiftright(fingerprint, block_start) & {2**_BLOCK_BITS - 1}"
+    label = "shiftleft(level, 9) | shiftleft(tiles, 6) | block_start"
+    blocks = windows.withColumn("block_start", F.explode(F.lit([block * _BLOCK_BITS for block in range(_BLOCKS)])))
+    return blocks.withColumn("block_key", F.expr(f"shiftleft({label}, {_BLOCK_BITS}) | ({bits})"))
 
 
 def _index(items: DataFrame, max_distance: int) -> DataFrame:

@@ -1,109 +1,119 @@
 """SimHash fingerprints of windows of words, in Spark SQL alone.
 
-A fingerprint has the bits that more than half of the window's word hashes have. The 64 counts behind it are
-packed into eight longs of eight one-byte counters, so that two stretches of words add up in eight additions.
+A fingerprint has the bits that more than half of the window's word hashes have. The 64 counts behind it are kept
+bit-sliced: plane ``p`` is a long with binary digit ``p`` of every count. All 64 counts of two stretches of words
+then add up in a few bitwise operations, which Spark runs many times faster than its overflow-checked sums.
 
-A window's shape is a number of ``tiles`` of ``2 ** level`` words each, and it advances by one tile. The largest,
-96 words, still fits the counters; a longer text is covered by overlapping windows of that size.
+A window's shape is a number of ``tiles`` of ``2 ** level`` words each, and it advances by one tile. The largest
+has 768 words; a longer text is covered by overlapping windows of that size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MOST_TILES = 6
-
 _LEAST_TILES = 3
-_TOP_LEVEL = 4
-_LANES = range(8)
-_LOW_BIT_OF_EACH_BYTE = f"{0x0101010101010101}L"
+_MOST_TILES = 6
+_TOP_LEVEL = 7
+_PLANES_ABOVE_LEVEL = 3
+
+# SQL expressions for the planes of 64 counts, lowest digit first.
+Counts = Sequence[str]
 
 
 def with_window_shape(texts: DataFrame) -> DataFrame:
     """Add the ``level`` and ``tiles`` of a window that fits into the ``words`` wherever a stride happens to begin."""
     steps = [f"int(size(words) + 1 >= {(_LEAST_TILES + 1) << level})" for level in range(1, _TOP_LEVEL + 1)]
     leveled = texts.withColumn("level", F.expr(" + ".join(steps)))
-    return leveled.withColumn("tiles", F.expr(f"least(shiftright(size(words) + 1, level) - 1, {MOST_TILES})"))
+    return leveled.withColumn("tiles", F.expr(f"least(shiftright(size(words) + 1, level) - 1, {_MOST_TILES})"))
 
 
 def windows_at_every_offset(shaped: DataFrame) -> DataFrame:
     """Add ``window_start`` and ``fingerprint``, with a row for every window of each text's own shape."""
-    size = "(tiles << level)"
-    per_word = f"transform(slice(words, window_start + 1, {size}), word -> {_bit_counts(['xxhash64(word)'])})"
-    add, finish = _summed(["total", "counts"]), _majority(["total"], size)
-    fingerprint = f"aggregate({per_word}, {_by_lane(lambda _: '0L')}, (total, counts) -> {add}, total -> {finish})"
-    placed = shaped.withColumn("window_start", F.expr(f"explode({_indexes(f'size(words) - {size} + 1')})"))
-    return placed.withColumn("fingerprint", F.expr(fingerprint))
+    size, planes = "shiftleft(tiles, level)", _TOP_LEVEL + _PLANES_ABOVE_LEVEL
+    hashes = f"transform(slice(words, window_start + 1, {size}), word -> xxhash64(word))"
+    add = _packed(_add(_unpacked("total", planes), ["hash"])[:planes])
+    counts = f"aggregate({hashes}, {_packed(_head_start(size, planes))}, (total, hash) -> {add})"
+    placed = shaped.withColumn("window_start", F.expr(f"explode({_starts('size(words)', size, 1)})"))
+    return placed.withColumn("fingerprint", F.expr(_unpacked(counts, planes)[-1]))
 
 
 def windows_at_strides(texts: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
     """Add ``level``, ``tiles``, ``window_start`` and ``fingerprint``, for every window in the given shapes.
 
-    A word's bits are counted once, however many shapes there are. Nothing below may be nullable: null checks
-    would make the generated loop too long for the JVM to compile.
+    A word's bits are counted once, however many shapes there are. No count may be nullable: null checks would make
+    the generated loop too long for the JVM to compile.
     """
     if not shapes:
-        return windows_at_strides(texts.limit(0), [(0, MOST_TILES)])
-    levels = range(min(shapes)[0], max(shapes)[0] + 1)
-    first_tiles = _tiled("hashes", 2**levels.start, _bit_counts, missing="0L")
-    counts, counted = f"transform(array(transform(words, word -> xxhash64(word))), hashes -> {first_tiles})[0]", texts
-    nothing = _by_lane(lambda _: "0L")
-    for level in levels:
-        counted = counted.withColumn(f"counts{level}", F.expr(counts))
-        counts = _tiled(f"counts{level}", 2, _summed, missing=nothing)
-
-    listed = ", ".join(f"named_struct('level', {level}, 'tiles', {tiles})" for level, tiles in shapes)
-    of_level = " ".join(f"WHEN {level} THEN counts{level}" for level in levels)
-    tiles = {f"tile{n}": f"if(tiles > {n}, get(counts, first_tile + {n}), NULL)" for n in range(MOST_TILES)}
-    return (
-        counted.selectExpr("*", f"inline(array({listed}))")
-        .withColumn("counts", F.expr(f"CASE level {of_level} END"))
-        .withColumn("first_tile", F.expr(f"explode({_indexes('size(counts) - tiles + 1')})"))
-        .withColumns({name: F.expr(f"coalesce({tile}, {nothing})") for name, tile in tiles.items()})
-        .selectExpr(
-            *texts.columns,
-            "level",
-            "tiles",
-            "first_tile << level AS window_start",
-            f"{_majority(list(tiles), '(tiles << level)')} AS fingerprint",
-        )
+        return windows_at_strides(texts.limit(0), [(0, _MOST_TILES)])
+    levels = sorted({level for level, _ in shapes})
+    tile_planes, planes = levels[-1] + 1, levels[-1] + _PLANES_ABOVE_LEVEL
+    total = [f"plane{plane}" for plane in range(planes)]
+    listed = [f"struct({level}, {tiles}, {', '.join(_head_start(tiles << level, planes))})" for level, tiles in shapes]
+    windows = (
+        _with_tile_counts(texts, levels, tile_planes)
+        .selectExpr("*", f"inline(array({', '.join(listed)})) AS (level, tiles, {', '.join(total)})")
+        .withColumn("counts", F.expr(f"CASE level {' '.join(f'WHEN {n} THEN counts{n}' for n in levels)} END"))
+        .withColumn("first_tile", F.expr(f"explode({_starts('size(counts)', 'tiles', 1)})"))
     )
+    for place in range(_MOST_TILES):
+        tile = f"coalesce(if(tiles > {place}, get(counts, first_tile + {place}), NULL), {_packed([], tile_planes)})"
+        sums = _add(total, _unpacked("tile", tile_planes))
+        windows = windows.withColumn("tile", F.expr(tile)).withColumns(dict(zip(total, map(F.expr, sums))))
+    start = "shiftleft(first_tile, level) AS window_start"
+    return windows.selectExpr(*texts.columns, "level", "tiles", start, f"{total[-1]} AS fingerprint")
 
 
-def _indexes(count: str) -> str:
-    return f"if({count} > 0, sequence(0, {count} - 1), array())"
+def _with_tile_counts(texts: DataFrame, levels: Sequence[int], planes: int) -> DataFrame:
+    """Add an array ``countsN`` for each level ``N``. From eight words on, a tile is the sum of two smaller ones."""
+    lowest = min(levels[0], 2)
+    parts = [[f"tile.part{n}"] for n in range(2**lowest)]
+    while len(parts) > 1:
+        parts = [_add(*pair) for pair in zip(parts[::2], parts[1::2])]
+    tiled = _tiled("hashes", 2**lowest, _packed(parts[0], planes), missing="0L")
+    counts = f"transform(array(transform(words, word -> xxhash64(word))), hashes -> {tiled})[0]"
+    for level in range(lowest, levels[-1] + 1):
+        texts = texts.withColumn(f"counts{level}", F.expr(counts))
+        doubled = _add(_unpacked("tile.part0", level + 1), _unpacked("tile.part1", level + 1))
+        counts = _tiled(f"counts{level}", 2, _packed(doubled, planes), missing=_packed([], planes))
+    return texts
 
 
-def _by_lane(count: Callable[[int], str]) -> str:
-    return "named_struct(" + ", ".join(f"'lane{lane}', {count(lane)}" for lane in _LANES) + ")"
+def _add(left: Counts, right: Counts) -> Counts:
+    """Ripple-carry addition. The sum has one plane more than the longer term."""
+    planes, carry = [], None
+    for digits in zip_longest(left, right):
+        first, second, *third = [digit for digit in (*digits, carry) if digit]
+        planes.append(f"({' ^ '.join([first, second, *third])})")
+        carry = f"(({first} & {second}) | ({carry} & ({first} | {second})))" if third else f"({first} & {second})"
+    return [*planes, carry]
 
 
-def _bit_counts(hashes: Sequence[str]) -> str:
-    return _by_lane(lambda lane: " + ".join(f"(shiftright({h}, {lane}) & {_LOW_BIT_OF_EACH_BYTE})" for h in hashes))
+def _head_start(words: str | int, planes: int) -> Counts:
+    """Counts from which exactly a majority of the words reaches the top plane, which thus is the fingerprint."""
+    start = f"{2 ** (planes - 1) - 1} - shiftright({words}, 1)"
+    return [f"-bigint(getbit({start}, {plane}))" for plane in range(planes)]
 
 
-def _lane_sum(counts: Sequence[str], lane: int) -> str:
-    return " + ".join(f"{count}.lane{lane}" for count in counts)
+def _packed(counts: Counts, planes: int = 0) -> str:
+    padded = [*counts, *["0L"] * (planes - len(counts))]
+    return "named_struct(" + ", ".join(f"'plane{plane}', {value}" for plane, value in enumerate(padded)) + ")"
 
 
-def _summed(counts: Sequence[str]) -> str:
-    return _by_lane(lambda lane: _lane_sum(counts, lane))
+def _unpacked(struct: str, planes: int) -> Counts:
+    return [f"{struct}.plane{plane}" for plane in range(planes)]
 
 
-def _majority(counts: Sequence[str], words: str) -> str:
-    """The bits that more than half of the words have. The bias makes exactly their counters reach 64."""
-    bias = f"(63 - shiftright({words}, 1)) * {_LOW_BIT_OF_EACH_BYTE}"
-    return " | ".join(
-        f"shiftleft(shiftright({_lane_sum(counts, lane)} + {bias}, 6) & {_LOW_BIT_OF_EACH_BYTE}, {lane})"
-        for lane in _LANES
-    )
+def _starts(length: str, width: str | int, step: int) -> str:
+    return f"if({length} >= {width}, sequence(0, {length} - {width}, {step}), array())"
 
 
-def _tiled(values: str, per_tile: int, combine: Callable[[Sequence[str]], str], missing: str) -> str:
-    """``combine`` applied to each whole group of ``per_tile`` consecutive values."""
-    members = ", ".join(f"'value{n}', coalesce({values}[tile * {per_tile} + {n}], {missing})" for n in range(per_tile))
-    groups = f"transform({_indexes(f'int(size({values}) div {per_tile})')}, tile -> named_struct({members}))"
-    return f"transform({groups}, members -> {combine([f'members.value{n}' for n in range(per_tile)])})"
+def _tiled(values: str, per_tile: int, combined: str, missing: str) -> str:
+    """``combined``, an expression of ``tile.part0`` and so on, for each whole group of ``per_tile`` values."""
+    parts = ", ".join(f"'part{n}', coalesce({values}[start | {n}], {missing})" for n in range(per_tile))
+    groups = f"transform({_starts(f'size({values})', per_tile, per_tile)}, start -> named_struct({parts}))"
+    return f"transform({groups}, tile -> {combined})"
