@@ -29,5 +29,5 @@ def fit_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def posterior(votes: np.ndarray, reliability: np.ndarray) -> np.ndarray:
-    """The probability that each candidate is positive. One that no labeler speaks for is not."""
-    return sigmoid(votes @ np.log(reliability / (1 - reliability))) * (votes > 0).any(axis=1)
+    """The probability that each candidate is positive. One on which all labelers abstain is not."""
+    return sigmoid(votes @ np.log(reliability / (1 - reliability))) * votes.any(axis=1)
