@@ -139,8 +139,10 @@ def _verified(candidates: DataFrame, items: DataFrame, search: LeakSearch) -> Da
     holders = forget_partitioning(in_items.groupBy("shingle").agg(F.count("*").alias("holders")))
     item_weights = in_items.join(holders, "shingle").groupBy("item").agg(F.sum(weight * F.col("in_item")).alias("own"))
 
-    pair = ["item", "passage"]
-    in_passages = shingle_counts(candidates.select(*pair).distinct(), F.split("passage", " "), pair, "in_passage")
+    pair = ["item", "passage_hash"]
+    candidates = candidates.withColumn("passage_hash", F.xxhash64("passage"))
+    passages = candidates.select(*pair, "passage").distinct()
+    in_passages = shingle_counts(passages, F.split("passage", " "), pair, "in_passage")
     compared = in_passages.join(holders, "shingle", "left").join(in_items, ["item", "shingle"], "left")
     overlaps = compared.groupBy(*pair).agg(
         F.sum(weight * F.least("in_passage", F.coalesce("in_item", F.lit(0)))).alias("shared"),
