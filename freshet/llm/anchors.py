@@ -32,38 +32,42 @@ def anchored_cuts(data: Column, window: int, slack: int) -> Column:
 def _cut(texts: pa.LargeBinaryArray, window: int, slack: int) -> pa.Array:
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-    changes, anchors = _anchor_runs(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], window, slack)
-    bounds = bounds - bounds[0]
+    joined, bounds = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    starts, anchors = _anchor_runs(joined, bounds, window, slack)
 
-    # The texts were scanned as one, so runs are now split where a text begins and end with its last window.
-    edges = np.union1d(changes, bounds)
-    text_of = np.searchsorted(bounds, edges[:-1], "right") - 1
-    ends = np.minimum(edges[1:], bounds[text_of + 1] - window + 1)
+    # The texts were scanned as one, so a run must be ended with the last window of its text.
+    text_of = np.searchsorted(bounds, starts, "right") - 1
+    ends = np.minimum(np.append(starts, len(joined))[1:], bounds[text_of + 1] - window + 1)
 
     # Only periodic text keeps an anchor for longer than one piece may be.
-    pieces = np.maximum(-((edges[:-1] - ends) // (slack + 1)), 0)
+    pieces = np.maximum(-((starts - ends) // (slack + 1)), 0)
     run = np.repeat(np.arange(len(pieces)), pieces)
-    begins = edges[run] + (np.arange(len(run)) - (np.cumsum(pieces) - pieces)[run]) * (slack + 1)
+    begins = starts[run] + (np.arange(len(run)) - (np.cumsum(pieces) - pieces)[run]) * (slack + 1)
     columns = {
         "offset": (begins - bounds[text_of[run]]).astype(np.int32),
         "length": (np.minimum(ends[run] - begins, slack + 1) + window - 1).astype(np.int32),
-        "anchor": anchors[np.searchsorted(changes, begins, "right") - 1].view(np.int64),
+        "anchor": anchors[run].view(np.int64),
     }
     found = pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
     return pa.ListArray.from_arrays(np.searchsorted(begins, bounds).astype(np.int32), found)
 
 
-def _anchor_runs(data: np.ndarray, window: int, slack: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at which the anchor changes, and the anchor from there on."""
-    changes, anchors, previous = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], None
+def _anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int, slack: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows at which a text begins or the anchor changes, and the anchor from there on."""
+    starts, anchors, previous = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], None
     for begin in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
         stretch = data[begin : begin + _WINDOWS_AT_ONCE + window - 1].astype(np.uint64)
-        least = _sliding(_sliding(stretch, window - slack, _mix) * _MULTIPLIER, slack + 1, np.minimum)
-        changed = np.flatnonzero(np.append(least[0] != previous, least[1:] != least[:-1]))
-        changes.append(begin + changed)
-        anchors.append(least[changed])
+        hashes = _sliding(stretch, window - slack, _mix) * _MULTIPLIER
+        least = _sliding(hashes, slack + 1, np.minimum)
+        is_new = np.append(least[0] != previous, least[1:] != least[:-1])
+        is_new[bounds[slice(*np.searchsorted(bounds, [begin, begin + len(least)]))] - begin] = True
+        # A run is also split where its anchor first comes again, so that it shows as an anchor that occurs twice.
+        events = np.flatnonzero(is_new | (hashes[slack:] == least))
+        cuts = events[is_new[events] | np.append(True, is_new[events])[:-1]]
+        starts.append(begin + cuts)
+        anchors.append(least[cuts])
         previous = least[-1]
-    return np.concatenate(changes), np.concatenate(anchors)
+    return np.concatenate(starts), np.concatenate(anchors)
 
 
 def _sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
