@@ -114,7 +114,7 @@ def _own_licenses(keyed: DataFrame, templates: DataFrame, min_similarity: float)
     worded = templates.dropna(subset=["license", "text"]).select("license", _terms(F.lower("text")).alias("terms"))
     known = materialize(worded.distinct().withColumn("template", F.xxhash64("license", "terms")), "templates")
     idf = F.log((known.count() + 1) / (F.coalesce("holders", F.lit(0)) + 1)) + 1
-    in_templates = _term_frequencies(known, "license", "template")
+    in_templates = _term_frequencies(known.withColumn("words", F.size("terms")), "license", "template", "words")
     holders = forget_partitioning(in_templates.groupBy("term").agg(F.count("*").alias("holders")))
     length = F.expr("sqrt(sum(weight * weight) OVER (PARTITION BY template))")
     weighted = in_templates.join(holders, "term").withColumn("weight", F.col("tf") * idf)
@@ -124,13 +124,13 @@ def _own_licenses(keyed: DataFrame, templates: DataFrame, min_similarity: float)
     in_notices = _term_frequencies(notices.select("notice", "terms").distinct(), "notice").join(holders, "term", "left")
     vectors = materialize(in_notices.select("notice", "term", (F.col("tf") * idf).alias("value")), "notice-vectors")
     lengths = vectors.groupBy("notice").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    products = vectors.join(postings, "term").groupBy("notice", "license", "template", "template_length")
+    products = vectors.join(postings, "term").groupBy("notice", "license", "template", "words", "template_length")
     cosines = products.agg(F.sum(F.col("value") * F.col("weight")).alias("product")).join(lengths, "notice")
 
     # Rounding keeps the order of summation from breaking ties.
     similarity = F.round(F.col("product") / F.col("length") / F.col("template_length"), 9)
     close = cosines.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity)
-    evidence = F.round(F.col("similarity") * F.col("template_length"), 6).alias("evidence")
+    evidence = (F.col("similarity") * F.col("words")).alias("evidence")
     best = close.groupBy("notice").agg(
         F.max_by(F.struct(evidence, "license", "similarity"), F.struct("similarity", evidence, "license")).alias("own")
     )
