@@ -71,7 +71,7 @@ class _Insertions:
         )
 
 
-def build_transform(strings: Sequence[bytes], max_common: int, folder: str, block_bytes: int = 2**17) -> Transform:
+def build_transform(strings: Sequence[bytes], max_common: int, folder: str, block_bytes: int = 2**19) -> Transform:
     """Transform at least one string, holding one block of records at a time and the others in files in ``folder``."""
     dtype = np.min_scalar_type((max_common + 1) << _SYMBOL_BITS)
     lengths = np.fromiter(map(len, strings), np.int64, len(strings))

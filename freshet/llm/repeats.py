@@ -48,7 +48,7 @@ class _Piece(NamedTuple):
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 200, max_anchor_pieces: int = 2048, collection_bytes: int = 2**22
+    docs: DataFrame, min_bytes: int = 200, max_anchor_pieces: int = 512, collection_bytes: int = 2**22
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start``, ``end``) and ``kept`` bytes.
 
@@ -139,8 +139,12 @@ def _search_collections(
     rivals, alone, size = [], [], 0
     for _, under_anchor in groupby(pieces, attrgetter("anchor")):
         group = list(under_anchor)
-        (rivals if len(group) > 1 or _may_overlap_itself(group[0], window) else alone).extend(group)
-        size += sum(len(piece.data) for piece in group)
+        together = b"".join(piece.data for piece in group)
+        for piece in group:
+            # All windows of a piece hold its middle, so none of them has an equal unless the middle has.
+            middle = piece.data[-window:window]
+            (alone if together.find(middle) == together.rfind(middle) else rivals).append(piece)
+        size += len(together)
         if size >= collection_bytes:
             yield _search_collection(rivals, alone, window, folder)
             rivals, alone, size = [], [], 0
@@ -148,12 +152,6 @@ def _search_collections(
         yield _search_collection(rivals, alone, window, folder)
 
 
-def _may_overlap_itself(piece: _Piece, window: int) -> bool:
-    """Two equal windows in one piece both hold its middle, which must then occur twice."""
-    middle = piece.data[-window:window]
-    return piece.data.find(middle) != piece.data.rfind(middle)
-
-
 def _search_collection(rivals: list[_Piece], alone: list[_Piece], window: int, folder: str) -> pa.RecordBatch:
     """The covered range of each piece that has one. All windows of a piece overlap, so it has at most one."""
     pieces = rivals + alone
