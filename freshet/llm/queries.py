@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ URL_RULES = [
 ]
 
 
+def plain_sql(name: str) -> str:
+    """DuckDB SQL that states a query's result by brute force. Most queries have none."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which of ``URL_RULES``. A page without a rule is allowed."""
     return judge_urls(read_table(spark, folder, "pages"), constant_rows(spark, URL_RULES, RULE_COLUMNS))
