@@ -60,8 +60,10 @@ def remove_repeats(
     """
     texts = docs.select(document_key(), text_or_empty().cast("binary").alias("data"))
     with _releasing_shuffles(docs.sparkSession):
-        covered = union_all(_covered_ranges(texts, min_bytes, max_anchor_pieces, collection_bytes))
-        spans = materialize(_maximal_runs(covered), "repeated-spans")
+        slack = min_bytes * 2 // 3
+        pieces = _pieces_under_shared_anchors(texts, min_bytes, slack)
+        covered = _covered_ranges(pieces, min_bytes, slack, max_anchor_pieces, collection_bytes)
+        spans = materialize(_maximal_runs(covered.withColumnRenamed("whole", DOCUMENT)), "repeated-spans")
     found = with_findings(texts, spans).withColumn("spans", F.coalesce("spans", F.array()))
     return found.select(
         f"{DOCUMENT}.doc_id",
@@ -82,40 +84,45 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def _covered_ranges(texts: DataFrame, window: int, max_pieces: int, collection_bytes: int) -> Iterator[DataFrame]:
-    """Byte ranges of documents that repeated windows cover, for one length of anchors after another."""
-    spark = texts.sparkSession
-    folder = files.absolute(spark, scratch_dir(spark, "transforms"))
-    files.make_folder(spark, folder)
-    search = partial(_search_collections, window=window, collection_bytes=collection_bytes, folder=folder)
-    slack = window * 2 // 3
-    pieces = _pieces_under_shared_anchors(texts, window, slack)
-    while slack and (crowded := _crowded_anchors(pieces, max_pieces)) is not None:
-        yield _covered_in(pieces.join(crowded, "anchor", "anti"), search)
-        slack //= _SLACK_DIVISOR
-        pieces = _cut_out(pieces.join(crowded, "anchor", "semi"), anchored_cuts(F.col("data"), window, slack))
-    yield _covered_in(pieces, search)
-
-
 def _pieces_under_shared_anchors(texts: DataFrame, window: int, slack: int) -> DataFrame:
     """Anchors are counted without their text, which is then fetched only for those that occur again."""
     cuts = materialize(texts.select(DOCUMENT, F.inline(anchored_cuts(F.col("data"), window, slack))), "cuts")
     shared = forget_partitioning(cuts.groupBy("anchor").count().where("count > 1"))
     wanted = cuts.join(shared, "anchor", "semi").groupBy(DOCUMENT)
     by_document = materialize(wanted.agg(F.collect_set(F.struct("offset", "length", "anchor")).alias("cuts")), "wanted")
-    return _cut_out(with_findings(texts, by_document, "inner").withColumn("start", F.lit(0)), F.col("cuts"))
+    return _cut_out(with_findings(texts, by_document, "inner").withColumn("copies", F.lit(1)), DOCUMENT, F.col("cuts"))
 
 
-def _cut_out(stretches: DataFrame, cuts: Column) -> DataFrame:
-    cut = stretches.select(DOCUMENT, "start", "data", F.inline(cuts)).select(
-        DOCUMENT,
-        (F.col("start") + F.col("offset")).alias("start"),
-        "anchor",
-        F.substring("data", F.col("offset") + 1, F.col("length")).alias("data"),
-    )
+def _cut_out(wholes: DataFrame, key: str, cuts: Column) -> DataFrame:
+    """Pieces, each with the key of the ``whole`` that it was cut from and its ``offset`` there."""
+    data = F.substring("data", F.col("offset") + 1, F.col("length"))
+    cut = wholes.select(F.col(key).alias("whole"), "copies", "data", F.inline(cuts)).withColumn("data", data)
     return materialize(cut.withColumn("digest", F.substring(F.unhex(F.sha2("data", 256)), 1, 16)), "pieces")
 
 
+def _covered_ranges(pieces: DataFrame, window: int, slack: int, max_pieces: int, collection_bytes: int) -> DataFrame:
+    """The ranges (``start``, ``end``) of each ``whole`` that the repeated windows of its pieces cover."""
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("anchor", "digest", "data").agg(F.sum("copies").alias("copies"))
+
+    spark, within, calm = pieces.sparkSession, [], pieces
+    if slack and (crowded := _crowded_anchors(pieces, max_pieces)) is not None:
+        calm, less_slack = pieces.join(crowded, "anchor", "anti"), slack // _SLACK_DIVISOR
+        cuts = anchored_cuts(F.col("data"), window, less_slack)
+        smaller = _cut_out(distinct(pieces.join(crowded, "anchor", "semi")), "digest", cuts)
+        ranges = _covered_ranges(smaller, window, less_slack, max_pieces, collection_bytes).groupBy("whole")
+        within.append(ranges.agg(F.min("start"), F.max("end")).toDF("digest", "first", "last"))
+
+    folder = files.absolute(spark, scratch_dir(spark, "transforms"))
+    files.make_folder(spark, folder)
+    search = partial(_search_collections, window=window, collection_bytes=collection_bytes, folder=folder)
+    collections = distinct(calm).repartition("anchor").sortWithinPartitions("anchor")
+    within.append(collections.mapInArrow(search, "digest binary, first int, last int"))
+    covered = pieces.join(materialize(union_all(within), "covered"), "digest")
+    return covered.selectExpr("whole", "offset + first AS start", "offset + last AS end")
+
+
 def _crowded_anchors(pieces: DataFrame, max_pieces: int) -> DataFrame | None:
     variety = pieces.groupBy("anchor").agg(F.count_distinct("digest").alias("pieces"))
     crowded = variety.where(F.col("pieces") > max_pieces).select("anchor")
@@ -123,15 +130,6 @@ def _crowded_anchors(pieces: DataFrame, max_pieces: int) -> DataFrame | None:
     return stored if count else None
 
 
-def _covered_in(pieces: DataFrame, search: partial) -> DataFrame:
-    distinct = pieces.groupBy("anchor", "digest", "data").agg(F.count("*").alias("copies"))
-    collections = distinct.repartition("anchor").sortWithinPartitions("anchor")
-    within = materialize(collections.mapInArrow(search, "digest binary, first int, last int"), "covered")
-    return pieces.join(within, "digest").select(
-        DOCUMENT, (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("end")
-    )
-
-
 def _search_collections(
     batches: Iterable[pa.RecordBatch], window: int, collection_bytes: int, folder: str
 ) -> Iterator[pa.RecordBatch]:
