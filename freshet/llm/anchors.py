@@ -7,6 +7,8 @@ Neighbouring windows mostly agree on it, and a run of them is one piece.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -29,6 +31,14 @@ def anchored_cuts(data: Column, window: int, slack: int) -> Column:
     return cuts(data)
 
 
+def anchor_texts(pieces: Sequence[bytes], anchors: Sequence[int], length: int) -> list[bytes]:
+    """For each piece, the first substring of that ``length`` whose hash is its anchor."""
+    joined, sizes = b"".join(pieces), [len(piece) for piece in pieces]
+    hashes = _hashes(np.frombuffer(joined, np.uint8), length).view(np.int64)
+    hits = np.flatnonzero(hashes == np.repeat(anchors, sizes)[: len(hashes)])
+    return [joined[hit : hit + length] for hit in hits[np.searchsorted(hits, np.cumsum(sizes) - sizes)]]
+
+
 def _cut(texts: pa.LargeBinaryArray, window: int, slack: int) -> pa.Array:
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
@@ -56,8 +66,7 @@ def _anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int, slack: int)
     """The windows at which a text begins or the anchor changes, and the anchor from there on."""
     starts, anchors, previous = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], None
     for begin in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-        stretch = data[begin : begin + _WINDOWS_AT_ONCE + window - 1].astype(np.uint64)
-        hashes = _sliding(stretch, window - slack, _mix) * _MULTIPLIER
+        hashes = _hashes(data[begin : begin + _WINDOWS_AT_ONCE + window - 1], window - slack)
         least = _sliding(hashes, slack + 1, np.minimum)
         is_new = np.append(least[0] != previous, least[1:] != least[:-1])
         is_new[bounds[slice(*np.searchsorted(bounds, [begin, begin + len(least)]))] - begin] = True
@@ -70,6 +79,10 @@ def _anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int, slack: int)
     return np.concatenate(starts), np.concatenate(anchors)
 
 
+def _hashes(data: np.ndarray, length: int) -> np.ndarray:
+    return _sliding(data.astype(np.uint64), length, _mix) * _MULTIPLIER
+
+
 def _sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
     """Fold every ``width`` consecutive values, by combining stretches of doubling length that may overlap."""
     covered = 1

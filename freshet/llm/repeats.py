@@ -15,22 +15,16 @@ longest the window itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
-from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.llm.anchors import anchored_cuts
-from freshet.llm.bwt import build_transform
 from freshet.llm.documents import DOCUMENT, document_key, with_findings
 from freshet.llm.expressions import text_or_empty
+from freshet.llm.piece_search import PieceSearch
 from freshet.llm.spans import replace_spans
 from freshet.operators.keys import forget_partitioning, union_all
 from freshet.scratch import materialize, materialize_observing, scratch_dir
@@ -40,13 +34,6 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SLACK_DIVISOR = 8
 
 
-class _Piece(NamedTuple):
-    anchor: int
-    digest: bytes
-    data: bytes
-    copies: int
-
-
 def remove_repeats(
     docs: DataFrame, min_bytes: int = 200, max_anchor_pieces: int = 512, collection_bytes: int = 2**22
 ) -> DataFrame:
@@ -60,7 +47,7 @@ def remove_repeats(
     """
     texts = docs.select(document_key(), text_or_empty().cast("binary").alias("data"))
     with _releasing_shuffles(docs.sparkSession):
-        slack = min_bytes * 2 // 3
+        slack = min_bytes * 3 // 5
         pieces = _pieces_under_shared_anchors(texts, min_bytes, slack)
         covered = _covered_ranges(pieces, min_bytes, slack, max_anchor_pieces, collection_bytes)
         spans = materialize(_maximal_runs(covered.withColumnRenamed("whole", DOCUMENT)), "repeated-spans")
@@ -116,7 +103,7 @@ def _covered_ranges(pieces: DataFrame, window: int, slack: int, max_pieces: int,
 
     folder = files.absolute(spark, scratch_dir(spark, "transforms"))
     files.make_folder(spark, folder)
-    search = partial(_search_collections, window=window, collection_bytes=collection_bytes, folder=folder)
+    search = PieceSearch(window, window - slack, collection_bytes, folder).covered_ranges
     collections = distinct(calm).repartition("anchor").sortWithinPartitions("anchor")
     within.append(collections.mapInArrow(search, "digest binary, first int, last int"))
     covered = pieces.join(materialize(union_all(within), "covered"), "digest")
@@ -130,43 +117,6 @@ def _crowded_anchors(pieces: DataFrame, max_pieces: int) -> DataFrame | None:
     return stored if count else None
 
 
-def _search_collections(
-    batches: Iterable[pa.RecordBatch], window: int, collection_bytes: int, folder: str
-) -> Iterator[pa.RecordBatch]:
-    pieces = (_Piece(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
-    rivals, alone, size = [], [], 0
-    for _, under_anchor in groupby(pieces, attrgetter("anchor")):
-        group = list(under_anchor)
-        together = b"".join(piece.data for piece in group)
-        for piece in group:
-            # All windows of a piece hold its middle, so none of them has an equal unless the middle has.
-            middle = piece.data[-window:window]
-            (alone if together.find(middle) == together.rfind(middle) else rivals).append(piece)
-        size += len(together)
-        if size >= collection_bytes:
-            yield _search_collection(rivals, alone, window, folder)
-            rivals, alone, size = [], [], 0
-    if size:
-        yield _search_collection(rivals, alone, window, folder)
-
-
-def _search_collection(rivals: list[_Piece], alone: list[_Piece], window: int, folder: str) -> pa.RecordBatch:
-    """The covered range of each piece that has one. All windows of a piece overlap, so it has at most one."""
-    pieces = rivals + alone
-    windows = np.array([len(piece.data) - window + 1 for piece in pieces])
-    copied = np.array([piece.copies > 1 for piece in pieces])
-    repeated = np.arange(windows.max()) < (windows * copied)[:, None]
-    if rivals:
-        transform = build_transform([piece.data for piece in rivals], window, folder)
-        repeated[: len(rivals)] |= transform.repeated_starts(window, windows.max())
-    ranges = {
-        "digest": pa.array([piece.digest for piece in pieces], pa.binary()),
-        "first": repeated.argmax(axis=1).astype(np.int32),
-        "last": (windows.max() - 1 - repeated[:, ::-1].argmax(axis=1) + window).astype(np.int32),
-    }
-    return pa.record_batch(ranges).filter(repeated.any(axis=1))
-
-
 def _maximal_runs(ranges: DataFrame) -> DataFrame:
     """Each document's ranges in order, with those that overlap or touch joined into one."""
     in_order = Window.partitionBy(DOCUMENT).orderBy("start", "end")
