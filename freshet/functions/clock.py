@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,8 +13,9 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# Timestamps are 64-bit microseconds; half of that range leaves room to subtract any two of them.
-_MAX_EPOCH_MILLIS = 2**62 // 1000
+# Timestamps are 64-bit microseconds. Arithmetic that would leave that range stops at its ends.
+_EARLIEST, _LATEST = -(2**63), 2**63 - 1
+_MAX_EPOCH_MILLIS = _LATEST // 1000
 
 
 def micros(span: timedelta) -> int:
@@ -28,17 +31,19 @@ def from_epoch_millis(millis: Column) -> Column:
 def interval_number(time: Column | str, width: timedelta) -> Column:
     """Number of the interval of ``width`` that holds ``time``; the one starting at the epoch is 0."""
     instant, step = F.unix_micros(time), F.lit(micros(width))
-    return F.call_function("div", instant - F.pmod(instant, step), step)
+    return F.call_function("div", instant, step) - (instant % step < 0).cast("long")
 
 
 def floor_time(time: Column | str, width: timedelta) -> Column:
     """Start of the interval of ``width`` on the UTC clock that holds ``time``."""
-    return F.timestamp_micros(interval_number(time, width) * micros(width))
+    start = F.try_multiply(interval_number(time, width), F.lit(micros(width)))
+    return F.timestamp_micros(F.coalesce(start, F.when(F.isnotnull(time), _EARLIEST)))
 
 
 def shift_time(time: Column | str, by: timedelta) -> Column:
     """``time`` moved by elapsed time, untouched by daylight saving."""
-    return F.timestamp_micros(F.unix_micros(time) + micros(by))
+    limit = F.when(F.isnotnull(time), _LATEST if by > timedelta() else _EARLIEST)
+    return F.timestamp_micros(F.coalesce(F.try_add(F.unix_micros(time), F.lit(micros(by))), limit))
 
 
 def utc_date(time: Column | str) -> Column:
@@ -46,6 +51,17 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(interval_number(time, DAY).cast("int"))
 
 
+def within_days(time: str, days: Iterable[int]) -> Column:
+    """Whether an instant lies in one of the UTC days, counted from the epoch, as ranges that reach the scan."""
+
+    def midnight(day: int, less_micros: int = 0) -> str:
+        return f"timestamp_micros({min(max(day * micros(DAY) - less_micros, _EARLIEST), _LATEST)}L)"
+
+    runs = [[day for _, day in run] for _, run in groupby(enumerate(sorted(days)), lambda pair: pair[1] - pair[0])]
+    ranges = [f"`{time}` >= {midnight(run[0])} AND `{time}` <= {midnight(run[-1] + 1, 1)}" for run in runs]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def month_start(day: Column | str) -> Column:
     """First day of a date's month."""
     return F.trunc(day, "month")

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 
 def exact(amount: str) -> Column:
-    """A floating-point amount as a decimal, which can be added and subtracted without error."""
-    return F.col(amount).try_cast("decimal(28,6)")
+    """A floating-point amount as a decimal, which can be added and subtracted without error.
+
+    A finite amount of 1e22 or more does not fit, and fails the job rather than go missing from a sum.
+    """
+    decimal = F.col(amount).try_cast("decimal(28,6)")
+    refusal = F.raise_error(F.lit(f"{amount} is too large to be summed exactly"))
+    return F.coalesce(decimal, F.when(F.abs(amount) < float("inf"), refusal))
 
 
 def to_cents(amount: Column | str) -> Column:

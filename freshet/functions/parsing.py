@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
+_SEAL = secrets.token_hex(12)
 
 
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -23,19 +27,39 @@ def utf8_text(data: Column) -> Column:
     return F.try_validate_utf8(data.cast("string"))
 
 
-def parse_document(text: Column, schema: str) -> Column:
-    """Parse one JSON document; read the outcome with :func:`document_body` and :func:`has_mistyped_field`.
+def parse_object(text: Column, fields: str) -> Column:
+    """Parse one JSON object; read the outcome with :func:`object_body` and :func:`has_mistyped_field`."""
+    return _parse_sealed(text, f"struct<{fields}, _seal: string>", f'{{"_seal":"{_SEAL}"}}')
+
+
+def object_body(document: Column) -> Column:
+    """The parsed object with mistyped fields as null; null unless the text was exactly one object."""
+    return _between_seals(document, lambda seal: seal["_seal"])
+
+
+def parse_objects(text: Column) -> Column:
+    """Parse one JSON array of objects as maps; read it with :func:`objects_body` and :func:`has_mistyped_field`."""
+    return _parse_sealed(text, "array<map<string, string>>", f'[{{"_seal":"{_SEAL}"}}]')
+
+
+def objects_body(document: Column) -> Column:
+    """The parsed array; null unless the text was exactly one array."""
+    return _between_seals(document, lambda seal: F.get(seal, 0)["_seal"])
+
+
+def _parse_sealed(text: Column, schema: str, seal: str) -> Column:
+    """``from_json`` ignores what follows the first value, and reports a cut-off object like one with missing fields.
 
-    ``from_json`` ignores whatever follows the first value and reports a cut-off object like one with
-    missing fields. Parsing the text inside an envelope tells these cases apart in a single pass.
+    So the text is parsed as the middle of an array of three. No producer knows the seals on either side, which
+    is why a text that closes the array early, or opens another, cannot end up between them.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"complete":true}'))
-    return F.from_json(envelope, f"body array<{schema}>, complete boolean, flaw string", _STRICT_JSON)
+    envelope = F.concat(F.lit(f'{{"body":[{seal},'), text, F.lit(f",{seal}]}}"))
+    return F.from_json(envelope, f"body array<{schema}>, flaw string", _STRICT_JSON)
 
 
-def document_body(document: Column) -> Column:
-    """The parsed value with mistyped fields as null; null unless the text was one value of the schema's shape."""
-    return F.when(document["complete"] & (F.array_size(document["body"]) == 1), F.get(document["body"], 0))
+def _between_seals(document: Column, read_seal: Callable[[Column], Column]) -> Column:
+    first, middle, last = (F.get(document["body"], place) for place in range(3))
+    return F.when((read_seal(first) == _SEAL) & (read_seal(last) == _SEAL), middle)
 
 
 def has_mistyped_field(document: Column) -> Column:

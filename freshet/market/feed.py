@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freshet.functions.clock import from_epoch_millis
 from freshet.functions.parsing import (
-    document_body,
     has_mistyped_field,
+    objects_body,
     parse_decimal,
-    parse_document,
     parse_integer,
+    parse_objects,
     with_parsed,
 )
 from freshet.operators.keys import all_present
@@ -30,6 +31,7 @@ FEED_KEYS = {
     "num_trades_24h": "n",
     "event_time_ms": "E",
 }
+_SIZE_KEY = "Q"
 _INTEGER_FIELDS = ("num_trades_24h", "event_time_ms")
 
 
@@ -51,20 +53,18 @@ class FeedFilter:
 
 
 def explode_frames(frames: DataFrame) -> DataFrame:
-    """One row per ticker object, as the map ``raw``.
+    """One row per ticker object, as the map ``raw``, with its ``position`` in the frame.
 
     A frame that is no JSON array of objects gives one row with a null ``raw``. Only such rows keep their
     ``payload``. Objects are maps because a struct could not hold both ``p`` and ``P``.
     """
-    parsed = with_parsed(frames, _document=parse_document(F.col("payload"), "array<map<string,string>>"))
-    objects = document_body(F.col("_document"))
+    parsed = with_parsed(frames, _document=parse_objects(F.col("payload")))
+    objects = objects_body(F.col("_document"))
     has_no_null = F.array_size(F.array_compact(objects)) == F.array_size(objects)
     is_sound = has_no_null & ~has_mistyped_field(F.col("_document"))
-    return (
-        parsed.withColumn("payload", F.when(is_sound, None).otherwise(F.col("payload")))
-        .withColumn("raw", F.explode(F.when(is_sound, objects).otherwise(F.array(F.lit(None)))))
-        .drop("_document")
-    )
+    items = F.posexplode(F.when(is_sound, objects).otherwise(F.array(F.lit(None)))).alias("position", "raw")
+    payload = F.when(is_sound, None).otherwise(F.col("payload"))
+    return parsed.withColumn("payload", payload).select("*", items).drop("_document")
 
 
 def normalize_ticks(objects: DataFrame) -> DataFrame:
@@ -97,6 +97,18 @@ def encode_messages(screened: DataFrame) -> DataFrame:
     )
 
 
+def sized_ticks(screened: DataFrame) -> DataFrame:
+    """The published objects as trades. A size that is missing, unreadable or negative is 0."""
+    return screened.where("outcome = 'published'").select(
+        "symbol",
+        from_epoch_millis(F.col("event_time_ms")).alias("event_time"),
+        "last_price",
+        F.greatest(parse_decimal(F.col("raw")[_SIZE_KEY]), F.lit(0.0)).alias("last_qty"),
+        "frame_id",
+        "position",
+    )
+
+
 def rejected_items(screened: DataFrame) -> DataFrame:
     """Bad frames and invalid objects with their text, for someone to look into."""
     return screened.where("outcome IN ('bad_frame', 'invalid')").select(

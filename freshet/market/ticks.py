@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.clock import from_epoch_millis, utc_date
-from freshet.functions.parsing import (
-    document_body,
-    has_mistyped_field,
-    json_string,
-    parse_document,
-    utf8_text,
-    with_parsed,
-)
+from freshet.functions.parsing import has_mistyped_field, json_string, object_body, parse_object, utf8_text, with_parsed
 from freshet.operators.keys import all_present
 
 MEASURE_TYPES = {
@@ -33,7 +26,7 @@ TICK_KEY = ("symbol", "event_time")
 MESSAGE_ORDER = ("sent_at", "msg_partition", "msg_offset")
 
 _MESSAGE_FIELDS = {"symbol": "variant", **MEASURE_TYPES, "event_time_ms": "bigint"}
-_MESSAGE_SCHEMA = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _MESSAGE_FIELDS.items())}>"
+_MESSAGE_SCHEMA = ", ".join(f"{name}: {kind}" for name, kind in _MESSAGE_FIELDS.items())
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
@@ -42,8 +35,8 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
     A missing or mistyped field is null and leaves the others alone. A value that is no JSON object gives
     nulls throughout. No message is dropped and none raises.
     """
-    parsed = with_parsed(messages, _document=parse_document(utf8_text(F.col("msg_value")), _MESSAGE_SCHEMA))
-    parsed = parsed.withColumn("_body", document_body(F.col("_document")))
+    parsed = with_parsed(messages, _document=parse_object(utf8_text(F.col("msg_value")), _MESSAGE_SCHEMA))
+    parsed = parsed.withColumn("_body", object_body(F.col("_document")))
     parsed = with_parsed(parsed, symbol=json_string(F.col("_body.symbol")))
     millis = F.col("_body.event_time_ms")
     reason = (

@@ -21,6 +21,8 @@ EPOCH = datetime(2026, 3, 1, tzinfo=UTC)
 
 def data_dir(name: str) -> str:
     """A folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -4,9 +4,10 @@ from datetime import UTC, date, datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from freshet.functions.clock import HOUR, floor_time, from_epoch_millis, utc_date
+from freshet.functions.clock import HOUR, floor_time, from_epoch_millis, shift_time, utc_date, within_days
 from freshet.functions.money import sum_cents
 from freshet.functions.parsing import parse_decimal, parse_integer
 from freshet.functions.quoting import quote_name, quote_text
@@ -35,6 +36,21 @@ def test_epoch_milliseconds_beyond_any_timestamp_are_null(table):
     assert_rows(counts.select(F.unix_millis(from_epoch_millis(F.col("millis")))), [(1500,), (None,), (None,)])
 
 
+def test_every_instant_that_a_timestamp_can_hold_is_kept_and_safe_to_compute_with(table):
+    last = (2**63 - 1) // 1000
+    counts = table([(5 * 10**15,), (last,), (-last,)], "millis bigint")
+    time = from_epoch_millis(F.col("millis"))
+    in_order = (floor_time(time, HOUR) <= time) & (shift_time(time, -HOUR) < time) & (time < shift_time(time, HOUR))
+    found = counts.select(F.unix_millis(time), F.unix_date(utc_date(time)), in_order)
+    assert_rows(found, [(millis, millis // 86_400_000, True) for millis in (5 * 10**15, last, -last)])
+
+
+def test_days_become_ranges_of_instants(table):
+    times = table([(seconds,) for seconds in (-1, 0, 172_799, 172_800, 345_600)], "seconds bigint")
+    found = times.withColumn("time", F.timestamp_seconds("seconds")).where(within_days("time", [4, 0, 1]))
+    assert_rows(found.select("seconds"), [(0,), (172_799,), (345_600,)])
+
+
 def test_numbers_are_read_strictly(table):
     readable = [
         ("12", 12.0, 12), ("-7", -7.0, -7), ("1.50", 1.5, None), ("2.5e+3", 2500.0, None), ("1" * 20, 1 / 9e-20, None)
@@ -52,6 +68,11 @@ def test_money_sums_lose_no_cent(table):
     assert amounts.where("amount IS NULL").agg(sum_cents("amount")).first()[0] is None
 
 
+def test_an_amount_too_large_to_sum_exactly_is_refused(table):
+    with pytest.raises(SparkRuntimeException, match="too large"):
+        table([(1e22,), (1.0,)], "amount double").agg(sum_cents("amount")).collect()
+
+
 def test_quoting_survives_any_text(spark):
     text = "it's a `name` with \\ and \\'"
     assert spark.sql(f"SELECT {quote_text(text)} AS {quote_name(text)}").first().asDict() == {text: text}

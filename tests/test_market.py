@@ -11,12 +11,15 @@ from freshet.market.feed import FeedFilter, encode_messages, rejected_items, scr
 from freshet.market.forecast import backtest
 from freshet.market.models import PRICE_QUANTILES
 from freshet.market.movers import is_mover, mover_metrics
+from freshet.market.quarantine import validate_messages
 from freshet.market.ticks import TICK_COLUMNS, decode_ticks
 from freshet.operators.keys import union_all
 from tests.support import assert_rows, at, data_dir
 
 FRAME_COLUMNS = "frame_id bigint, received_at timestamp, payload string"
 MIDNIGHT_MS = int(at(0).timestamp() * 1000)
+# Attempts to close the envelope in which a text is parsed.
+FORGED_TAILS = ('],"x":[1', '],"complete":true} junk', "]} junk")
 
 
 def ticker_object(*without, **changes):
@@ -61,6 +64,7 @@ def test_a_bad_frame_counts_once_and_keeps_its_text(table):
         f"[{good}] x",
         f"[[{good}]]",
         "[{'s': 1}]",
+        *[f"[{good}]{tail}" for tail in (*FORGED_TAILS, f'],"body":[[],[{good}]', ",[]")],
     ]
     screened = screen_frames(frames_of(table, [*bad, "[]"]))
     assert screened.count() == len(bad)
@@ -82,6 +86,7 @@ def test_decoding_never_raises_and_spares_the_sound_fields(table):
 
     nothing = (None, None, None)
     malformed = [message()[:-1], message() + b"}", message() * 2, b"[" + message() + b"]", b"null", b" ", b"\xff\xfe"]
+    malformed += [message() + tail.encode() for tail in (*FORGED_TAILS, ',{"_seal":"guess"}]}', ",{}")]
     cases = [
         (message(extra={"deep": [1]}, high_24h=None), ("A", 2.0, at(0)), None),
         (None, nothing, "empty"),
@@ -142,3 +147,11 @@ def test_a_forecast_does_not_depend_on_later_ticks(spark):
     )
     assert honest.count() > 0
     assert_rows(altered, honest)
+
+
+def test_validation_writes_sound_messages_as_ticks_and_keeps_the_bytes_of_the_others(spark, table, tmp_path):
+    sound = json.dumps({"symbol": "A", "last_price": 2, "event_time_ms": MIDNIGHT_MS}).encode()
+    rejected = validate_messages(table([(sound,), (b"{",)], "msg_value binary"), f"{tmp_path}/out")
+    assert_rows(rejected, [(b"{", "malformed")])
+    accepted = spark.read.parquet(f"{tmp_path}/out/route=accepted")
+    assert_rows(accepted.select("symbol", "last_price", "event_time", "msg_value"), [("A", 2.0, at(0), None)])
