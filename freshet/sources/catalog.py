@@ -53,7 +53,7 @@ class CatalogTable:
     def overwrite(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
         """Make ``rows`` the content of the table, or of the given partition folders only.
 
-        Partitions left without rows are dropped. The files of all other partitions are not touched.
+        Partitions left without rows are overwritten too, then dropped. No other partition is touched.
         """
         rows = balanced(rows.select(*self.read().columns), self.partition_by)
         if not self.partition_by:
@@ -63,7 +63,8 @@ class CatalogTable:
         written = Observation()
         folders = F.collect_set(partition_folder(*self.partition_by)).alias("folders")
         rows.observe(written, folders).write.insertInto(self._identifier, overwrite=True)
-        self.drop_partitions(replaced - set(written.get["folders"]))
+        for folder in replaced - set(written.get["folders"]):
+            self._drop_emptied(folder)
 
     def apply(self, changes: Layers, key: Sequence[str]) -> dict[str, str]:
         """Apply changed rows in place, rewriting only the partitions that they leave or enter.
@@ -86,9 +87,10 @@ class CatalogTable:
             | dict.fromkeys(before - after, "dropped")
         )
 
-    def partitions(self) -> list[str]:
-        """Folder names of the registered partitions, such as ``trans_month=2026-01-01``."""
-        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._identifier}").collect()]
+    def partitions(self, within: str | None = None) -> list[str]:
+        """Folder names of the registered partitions, such as ``trans_month=2026-01-01``, or of those ``within`` one."""
+        spec = _partition_spec(within) if within else ""
+        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._identifier} {spec}").collect()]
 
     def add_partitions(self, folders: Iterable[str]) -> None:
         """Make partition folders under ``location`` part of the table."""
@@ -97,11 +99,12 @@ class CatalogTable:
         if specs:
             self.spark.sql(f"ALTER TABLE {self._identifier} ADD IF NOT EXISTS {' '.join(specs)}")
 
-    def drop_partitions(self, folders: Iterable[str]) -> None:
-        """Take partitions out of the table."""
-        specs = [_partition_spec(folder) for folder in folders]
-        if specs:
-            self.spark.sql(f"ALTER TABLE {self._identifier} DROP IF EXISTS {', '.join(specs)}")
+    def _drop_emptied(self, folder: str) -> None:
+        """A dynamic overwrite passes over a partition without new rows, whose old ones a reader by path would see."""
+        spec, values = _partition_spec(folder), [name for name in self.read().columns if name not in self.partition_by]
+        nothing = f"SELECT {', '.join(['NULL'] * len(values))} WHERE false"
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self._identifier} {spec} {nothing}")
+        self.spark.sql(f"ALTER TABLE {self._identifier} DROP IF EXISTS {spec}")
 
     @property
     def _uri(self) -> str:

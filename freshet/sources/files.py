@@ -37,6 +37,16 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location) if status.isDirectory())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all, and never in place of another."""
     file_system, location = locate(spark, path)

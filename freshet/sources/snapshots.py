@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Collection, Mapping, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
-from itertools import count, takewhile
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from freshet.functions.quoting import quote_names
 from freshet.sources import files
 from freshet.sources.catalog import CatalogTable
 from freshet.sources.layout import Buckets, balanced
@@ -32,6 +34,9 @@ OVERWRITE = "overwrite"
 # The partition column that holds the snapshot id. Rows may carry a ``snapshot_id`` of their own source.
 COMMIT_ID = "commit_id"
 
+# More log entries than this are read by a Spark job instead of one after another.
+_FEW_ENTRIES = 32
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -100,28 +105,36 @@ class SnapshotTable:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self._snapshots: list[Snapshot] = []
-
-    def snapshots(self, as_of: int = NEWEST) -> list[Snapshot]:
-        """The commits, oldest first."""
-        if unread := self._unread_entries():
-            found = [Snapshot.from_json(row.value) for row in self.spark.read.text(unread).collect()]
-            by_id = {snapshot.snapshot_id: snapshot for snapshot in self._snapshots + found}
-            self._snapshots = [by_id[snapshot_id] for snapshot_id in sorted(by_id)]
-        return [snapshot for snapshot in self._snapshots if snapshot.snapshot_id <= as_of]
-
-    def head(self) -> Snapshot | None:
+        self._entries: dict[int, Snapshot] = {}
+        self._known_length = 0
+
+    def snapshots(self, as_of: int = NEWEST, after: int = BEFORE_FIRST) -> list[Snapshot]:
+        """The commits in a range, oldest first. Only that part of the log is read."""
+        return list(takewhile(lambda snapshot: snapshot.snapshot_id > after, self.newest_first(as_of)))[::-1]
+
+    def newest_first(self, as_of: int = NEWEST) -> Iterator[Snapshot]:
+        """The commits backwards, reading the log in growing stretches as far as the caller goes."""
+        end, stretch = self._length(), 1
+        if as_of != NEWEST:
+            end = bisect_right(range(end), as_of, key=lambda position: self._load([position])[0].snapshot_id)
+        while end:
+            start = max(0, end - stretch)
+            yield from reversed(self._load(range(start, end)))
+            end, stretch = start, 2 * stretch
+
+    def head(self, as_of: int = NEWEST) -> Snapshot | None:
         """The newest commit."""
-        snapshots = self.snapshots()
-        return snapshots[-1] if snapshots else None
-
-    def since_base(self, as_of: int = NEWEST) -> list[Snapshot]:
-        """The last commit that wrote the whole table, followed by the later ones that changed it."""
-        history = self.snapshots(as_of)
-        if not history:
-            raise LookupError(f"{self.path} has no snapshot" + ("" if as_of == NEWEST else f" up to {as_of}"))
-        start = max(position for position, snapshot in enumerate(history) if snapshot.is_base)
-        return [snapshot for snapshot in history[start:] if snapshot.is_base or snapshot.changes_rows]
+        return next(self.newest_first(as_of), None)
+
+    def since_base(self, as_of: int = NEWEST, after: int = BEFORE_FIRST) -> list[Snapshot]:
+        """The last commit that wrote the whole table or is not ``after`` one, then the later ones that changed it."""
+        history = []
+        for snapshot in self.newest_first(as_of):
+            if snapshot.is_base or snapshot.snapshot_id <= after:
+                return [snapshot, *reversed(history)]
+            if snapshot.changes_rows:
+                history.append(snapshot)
+        raise LookupError(f"{self.path} has no snapshot" + ("" if as_of == NEWEST else f" up to {as_of}"))
 
     def log(self, summary: str | None = None) -> DataFrame:
         """The commits as rows, with the fields of their summaries that the DDL text ``summary`` names."""
@@ -129,7 +142,7 @@ class SnapshotTable:
             "snapshot_id bigint, parent_id bigint, committed_at timestamp, operation string, "
             "schema_json string, added_records bigint" + (f", summary struct<{summary}>" if summary else "")
         )
-        if not self.snapshots():
+        if not self.head():
             return local_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).json(f"{self.path}/log")
 
@@ -174,12 +187,12 @@ class SnapshotTable:
 
     def commit(self, staged: Snapshot, **summary: Any) -> Snapshot:
         """Make a staged snapshot the head."""
-        head = self.head()
-        if staged.parent_id != (head.snapshot_id if head else None):
+        position = self._length()
+        if staged.parent_id != (self._load([position - 1])[0].snapshot_id if position else None):
             raise RuntimeError(f"{self.path} got another commit while snapshot {staged.snapshot_id} was being written")
         snapshot = replace(staged, summary={**staged.summary, **summary}, committed_at=datetime.now(UTC).isoformat())
-        files.publish_text(self.spark, self._entry(len(self._snapshots)), json.dumps(asdict(snapshot)))
-        self._snapshots.append(snapshot)
+        files.publish_text(self.spark, self._entry(position), json.dumps(asdict(snapshot)))
+        self._entries[position] = snapshot
         return snapshot
 
     def append(self, rows: DataFrame) -> Snapshot:
@@ -196,7 +209,7 @@ class SnapshotTable:
         self, as_of: int = NEWEST, after: int = BEFORE_FIRST, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """Like :meth:`read`, with the snapshot that wrote each row in the column ``COMMIT_ID``."""
-        history, live, replaced = self.since_base(as_of), [], set()
+        history, live, replaced = self.since_base(as_of, after), [], set()
         for snapshot in reversed(history):
             if snapshot.snapshot_id > after and snapshot.added_records:
                 names = set(snapshot.partitions or [""]) - replaced
@@ -232,13 +245,27 @@ class SnapshotTable:
     def _entry(self, position: int) -> str:
         return f"{self.path}/log/{position:010d}.json"
 
-    def _unread_entries(self) -> list[str]:
-        """The log's files beyond those already read; at first, its whole folder."""
-        following = map(self._entry, count(len(self._snapshots)))
-        unread = takewhile(lambda entry: files.exists(self.spark, entry), following)
-        if self._snapshots:
-            return list(unread)
-        return [f"{self.path}/log"] if any(unread) else []
+    def _length(self) -> int:
+        """The number of commits, found by doubling and halving steps instead of listing the log."""
+
+        def is_missing(position: int) -> bool:
+            return position not in self._entries and not files.exists(self.spark, self._entry(position))
+
+        start, step = self._known_length, 1
+        while not is_missing(start + step - 1):
+            start, step = start + step, 2 * step
+        self._known_length = start + bisect_left(range(start, start + step - 1), True, key=is_missing)
+        return self._known_length
+
+    def _load(self, positions: Sequence[int]) -> list[Snapshot]:
+        unread = [position for position in positions if position not in self._entries]
+        paths = list(map(self._entry, unread))
+        if len(paths) > _FEW_ENTRIES:
+            texts = [row.value for row in self.spark.read.text(paths).collect()]
+        else:
+            texts = [files.read_text(self.spark, path) for path in paths]
+        self._entries.update(zip(unread, sorted(map(Snapshot.from_json, texts), key=lambda found: found.snapshot_id)))
+        return [self._entries[position] for position in positions]
 
 
 def _id_after(parent: Snapshot | None) -> int:
@@ -255,8 +282,14 @@ class NamedSnapshotTable(SnapshotTable):
         super().__init__(spark, path, partition_by)
         self.name = name
         columns = f"{columns}, {COMMIT_ID} bigint"
+        is_new = not spark.catalog.tableExists(quote_names(name.split("."), "."))
         self._named = CatalogTable(spark, name, f"{path}/data", columns, [COMMIT_ID, partition_by], comment).create()
-        self._named.add_partitions(self._folders_of(*self.snapshots()) - set(self._named.partitions()))
+
+        def is_unregistered(snapshot: Snapshot) -> bool:
+            return is_new or not self._named.partitions(within=f"{COMMIT_ID}={snapshot.snapshot_id}")
+
+        written = (snapshot for snapshot in self.newest_first() if snapshot.partitions)
+        self._named.add_partitions(self._folders_of(*takewhile(is_unregistered, written)))
 
     def commit(self, staged: Snapshot, **summary: Any) -> Snapshot:
         """Commit, then tell the catalog. If that is cut short, opening the table again makes up for it."""

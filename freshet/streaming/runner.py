@@ -64,11 +64,14 @@ def append_sink(stream: DataFrame, table_name: str, checkpoint: str, pace: Pace,
 def exactly_once(table: SnapshotTable, stage: Callable[[DataFrame], Snapshot] | None = None) -> Sink:
     """A sink that commits what ``stage`` makes of each batch, by default the batch itself, as one snapshot.
 
-    The batch key is part of the commit, so a batch that comes again after a crash is passed over.
+    The batch key is part of the commit, so a batch that comes again after a crash is passed over. Only a
+    stream's last batch can come again, so the log is read no further back than that.
     """
 
     def commit(batch: DataFrame, batch_key: str) -> None:
-        if any(snapshot.summary.get("batch") == batch_key for snapshot in reversed(table.snapshots())):
+        stream = batch_key.rpartition("/")[0]
+        committed = (snapshot.summary.get("batch", "") for snapshot in table.newest_first())
+        if batch_key == next((key for key in committed if key.startswith(f"{stream}/")), None):
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

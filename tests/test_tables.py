@@ -4,13 +4,16 @@ import os
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from freshet.retail.tables import RetailTables
 from freshet.scratch import scratch_namespace
 from freshet.sources import files
+from freshet.sources.iceberg import IcebergSource
 from freshet.sources.layout import Buckets
 from freshet.sources.snapshots import OVERWRITE, NamedSnapshotTable, SnapshotTable
-from freshet.sources.versioned import read_as_of
+from freshet.sources.versioned import BEFORE_FIRST, read_as_of
+from freshet.streaming.runner import exactly_once
 from tests.support import Sources, assert_rows, at
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2026, month, 1) for month in range(1, 5))
@@ -69,6 +72,43 @@ def test_an_open_table_sees_what_another_writer_commits(spark, table, tmp_path):
         reader.as_source("rows")
 
 
+def test_committing_a_batch_reads_only_the_end_of_a_long_log(spark, table, tmp_path, monkeypatch):
+    def open_table():
+        return NamedSnapshotTable(spark, name, str(tmp_path), DATED, "day", "")
+
+    name, rows = f"{scratch_namespace(spark, 'long')[0]}.rows", table([(1, JANUARY)], DATED)
+    writer = open_table()
+    history = [writer.append(rows), *[writer.commit(writer.stage_nothing(), batch=f"stream/{n}") for n in range(150)]]
+    exactly_once(writer)(rows, "stream/150")
+    assert SnapshotTable(spark, str(tmp_path)).snapshots(history[-1].snapshot_id)[77].summary == history[77].summary
+
+    opened, read_text = [], files.read_text
+    monkeypatch.setattr(files, "read_text", lambda spark, path: opened.append(path) or read_text(spark, path))
+    monkeypatch.delattr(DataFrameReader, "text")
+    reopened = open_table()
+    for batch in ("stream/150", "stream/151"):
+        exactly_once(reopened)(rows, batch)
+    assert reopened.read(after=history[-1].snapshot_id).count() == 2 and len(opened) <= 3
+
+
+def test_an_iceberg_table_is_asked_for_its_own_snapshots(spark, table, monkeypatch):
+    asked = []
+    monkeypatch.setattr(DataFrameReader, "options", lambda reader, **options: asked.append(options) or reader)
+    spark.range(1).createOrReplaceTempView("iceberg_rows")
+    history = table(
+        [(at(0), 90, True), (at(1), 50, False), (at(2), 7, True)],
+        "made_current_at timestamp, snapshot_id bigint, is_current_ancestor boolean",
+    )
+    source = IcebergSource("rows", spark.range(1), table="iceberg_rows", history=history)
+    first, last = (int(at(seconds).timestamp() * 1e6) for seconds in (0, 2))
+    assert_rows(source.as_of(last - 1), [(0, first)])
+    assert_rows(source.changes(first), [(0, last)])
+    assert source.changes(last).isEmpty() and source.changes(BEFORE_FIRST, first - 1).isEmpty()
+    assert asked == [{"versionAsOf": 90}, {"start-snapshot-id": 90, "end-snapshot-id": 7}]
+    with pytest.raises(LookupError, match="expired"):
+        source.changes(first - 1)
+
+
 def test_buckets_under_a_relative_path_are_found_again_and_a_missing_folder_is_an_error(spark, tmp_path):
     buckets, rows, path = Buckets(["id"], 2), spark.range(10), os.path.relpath(tmp_path / "buckets")
     with pytest.raises(FileNotFoundError):
@@ -135,7 +175,7 @@ def test_loading_again_adds_nothing_and_drops_what_is_gone(retail, star):
     assert_rows(load(), [("sales_transactions", 3), ("stores", 0), ("item_catalog", 0)])
 
 
-def test_refreshing_in_place_leaves_the_files_of_other_months_alone(retail, star, tmp_path):
+def test_refreshing_in_place_leaves_the_files_of_other_months_alone(spark, retail, star, tmp_path):
     mark = star.snapshot_id
     retail.load_sales(star.open("sales").as_of())
     january = tmp_path / "sales_transactions" / "trans_month=2026-01-01"
@@ -146,6 +186,7 @@ def test_refreshing_in_place_leaves_the_files_of_other_months_alone(retail, star
     retail.refresh_sales(star.open("sales").layers(mark))
     assert_rows(retail.monthly_sales(), [(JANUARY, 1, 1.0), (FEBRUARY, 2, 3.0), (APRIL, 1, 2.0)])
     assert {path: path.stat().st_mtime_ns for path in january.iterdir()} == before
+    assert_rows(spark.read.parquet(str(january.parent)), retail.sales.read())
 
 
 def test_months_that_a_new_catalog_does_not_know_are_not_overwritten_with_changes_alone(spark, retail, star, tmp_path):
