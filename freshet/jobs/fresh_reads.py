@@ -27,8 +27,8 @@ VENDOR_MARGINS = """
            count(*) AS sale_count,
            count(DISTINCT store_id) AS store_count,
            count_if(gross_margin < 0) AS loss_count,
-           double(round(sum(try_cast(sale_price AS decimal(28, 6))), 2)) AS revenue,
-           double(round(sum(try_cast(gross_margin AS decimal(28, 6))), 2)) AS margin
+           double(round(sum(cast(sale_price AS decimal(28, 6))), 2)) AS revenue,
+           double(round(sum(cast(gross_margin AS decimal(28, 6))), 2)) AS margin
     FROM sales_view
     GROUP BY ALL
 """
@@ -167,6 +167,18 @@ def declared_sql_model(spark: SparkSession, data_dir: str, name: str = "payment_
     return lake.warehouse_at(marks, *lake.project.with_upstream(name)).read_fresh(name)
 
 
+def declared_join_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve daily sales per city and category from one SQL model that joins and aggregates, redoing changed groups."""
+    lake, name = Lake(spark, data_dir), "city_category_sales"
+    return lake.warehouse_at(lake.marks("sales_view"), *lake.project.with_upstream(name)).read_fresh(name)
+
+
+def declared_summary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve all-time figures per symbol and exchange from a declared model's stored summaries and the new ticks."""
+    lake = Lake(spark, data_dir)
+    return _serve(lake, "ticker_bars", lake.project.models["venue_figures"]).current
+
+
 def latest_price_union_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve each symbol's freshest price from the tick table and the messages that have not landed in it yet."""
     lake = Lake(spark, data_dir)

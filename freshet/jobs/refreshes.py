@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import logging
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +22,16 @@ from freshet.plans.warehouse import Warehouse
 from freshet.retail.models import CATALOGUED_SALES
 from freshet.retail.sales import SALES, STAR_TABLES
 from freshet.retail.tables import RetailTables
-from freshet.scratch import scratch_dir, scratch_namespace
+from freshet.scratch import scratch_namespace
 from freshet.sources.local import local_rows
-from freshet.sources.versioned import SNAPSHOT_ID, layer_of
+from freshet.sources.versioned import BEFORE_FIRST, SNAPSHOT_ID, layer_of
+
+logger = logging.getLogger(__name__)
 
 REFRESH_CADENCE = timedelta(hours=2)
 _LAST_RUN = datetime(2026, 3, 2, 12, 10, tzinfo=UTC)
+_FIRST_RUN = datetime(2026, 2, 26, 16, 10, tzinfo=UTC)
+_CORE_MODELS = ("top_movers", "sales_view", "denorm_ticker")
 _MONTH_STARTS = tuple(datetime(2026, month, 1, tzinfo=UTC) for month in (1, 2, 3))
 
 
@@ -51,8 +55,8 @@ def denorm_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored sales model incrementally, and return it with the rebuilt rows labelled ``hot``."""
     lake, name = Lake(spark, data_dir), "sales_view"
-    warehouse = lake.warehouse(lake.project.models[name])
-    cold = warehouse.refresh(name, lake.marks(name))
+    warehouse = lake.warehouse_at(lake.marks(name), lake.project.models[name])
+    cold = warehouse.last_run(name)
     warehouse.refresh(name, limits=UNLIMITED)
     return warehouse.changes(name, since=cold.result_snapshot_id).labelled()
 
@@ -60,13 +64,13 @@ def sales_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three core models twice from their last marks, and report what each pass did."""
     lake = Lake(spark, data_dir)
-    models = lake.project.with_upstream("top_movers", "sales_view", "denorm_ticker")
-    warehouse = lake.warehouse(*models)
+    models = lake.project.with_upstream(*_CORE_MODELS)
+    warehouse = lake.warehouse(*models, heed_log=False)
     side_by_side(spark, lambda name: warehouse.refresh(name, lake.marks(name)), warehouse.models)
     report = [
         (pass_no, run.model_name, run.refresh_mode, run.source_change_pct, run.result_rows)
         for pass_no in (1, 2)
-        for run in lake.warehouse(*models, root=warehouse.root).refresh_all()
+        for run in lake.warehouse(*models, root=warehouse.root, heed_log=False).refresh_all()
     ]
     return local_rows(
         spark,
@@ -75,6 +79,39 @@ def run_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_model_graph(spark: SparkSession, data_dir: str, target: str = "outstanding_by_store") -> DataFrame:
+    """Refresh one model with all that it needs, from one view of the sources: money outstanding per store and month."""
+    lake = Lake(spark, data_dir)
+    marks = lake.marks("sales_view") | {"sale_payments": lake.marks("paid_sales")["sale_payments"]}
+    warehouse = lake.warehouse_at(marks, *lake.project.with_upstream(target))
+    for _ in range(2):
+        logger.info("%s", {run.model_name: run.refresh_mode for run in warehouse.refresh_all(target=target)})
+    return warehouse.read(target)
+
+
+def status_query_run_cycle(spark: SparkSession, data_dir: str, first_run: datetime = _FIRST_RUN) -> DataFrame:
+    """Ask for the core models' status and rows after a first run, after all later commits, and after another run."""
+    lake = Lake(spark, data_dir)
+    warehouse = lake.warehouse(*lake.project.with_upstream(*_CORE_MODELS))
+    [then] = lake.pins_at(list(lake.project.tables), [first_run])
+    now = dict.fromkeys(then, BEFORE_FIRST) | lake.committed()
+
+    def report(stage: str, pins: dict[str, int]) -> list[tuple]:
+        states = warehouse.freshness(pins)
+
+        def figures(name: str) -> tuple:
+            answer = warehouse.sql(f"SELECT count(*) FROM {name}", pins).first()[0]
+            return name, stage, states[name], warehouse.read(name).count(), answer
+
+        return side_by_side(spark, figures, states)
+
+    warehouse.refresh_all(then)
+    rows = report("stored", then) + report("changed", now)
+    warehouse.refresh_all(now)
+    columns = "model_name string, stage string, freshness string, stored_rows bigint, query_rows bigint"
+    return local_rows(spark, rows + report("refreshed", now), columns)
+
+
 def refresh_guarded(spark: SparkSession, data_dir: str, name: str = "paid_sales") -> DataFrame:
     """Refresh a declared model from its last marks under its circuit breaker, and list the runs this recorded."""
     lake = Lake(spark, data_dir)
@@ -144,7 +181,7 @@ def refresh_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, name = Lake(spark, data_dir), SYMBOL_ACTIVITY.name
     crashed = lake.warehouse_at(lake.marks("ticker_bars"), SYMBOL_ACTIVITY)
     crashed.stage(name, limits=UNLIMITED)
-    restarted = lake.warehouse(SYMBOL_ACTIVITY, root=crashed.root)
+    restarted = lake.warehouse(SYMBOL_ACTIVITY, root=crashed.root, heed_log=False)
     seen = {"interrupted": restarted.read(name)}
     restarted.refresh(name, limits=UNLIMITED)
     seen["recovered"] = restarted.read(name)
@@ -156,18 +193,11 @@ def refresh_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_after_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a result made under the oldest logged schema of the ticks; it is rebuilt if the newest differs."""
-    lake, name, root = Lake(spark, data_dir), SYMBOL_ACTIVITY.name, scratch_dir(spark, "warehouse")
-    entry = F.struct(SNAPSHOT_ID, "schema_json")
-    oldest, newest = lake.table("snapshot_log").where("table_name = 'ticker'").agg(F.min(entry), F.max(entry)).first()
-
-    def warehouse_under(schema_json: str | None) -> Warehouse:
-        return Warehouse(
-            spark, root, lambda table: replace(lake.source(table), schema_json=schema_json), [SYMBOL_ACTIVITY]
-        )
-
-    if oldest:
-        warehouse_under(oldest.schema_json).refresh(name, {"ticker": oldest.snapshot_id})
-    warehouse = warehouse_under(newest and newest.schema_json)
+    lake, name = Lake(spark, data_dir), SYMBOL_ACTIVITY.name
+    warehouse = lake.warehouse(SYMBOL_ACTIVITY)
+    oldest = lake.table("snapshot_log").where("table_name = 'ticker'").agg(F.min(SNAPSHOT_ID)).first()[0]
+    if oldest is not None:
+        warehouse.refresh(name, {"ticker": oldest})
     mode = FULL if warehouse.refresh(name, limits=UNLIMITED).refresh_mode == FULL else INCREMENTAL
     return warehouse.read(name).select(
         "symbol", "tick_count", "sized_ticks", "volume", F.lit(mode).alias("refresh_mode")
@@ -179,7 +209,7 @@ def refresh_skip_unchanged(
 ) -> DataFrame:
     """Catch up on the sales model's two-hourly runs, doing no work where no source had a new snapshot."""
     lake, times = Lake(spark, data_dir), _run_times(last_run, runs)
-    warehouse = lake.warehouse(lake.project.models["sales_view"])
+    warehouse = lake.warehouse(lake.project.models["sales_view"], heed_log=False)
     report, previous = [], {}
     for run_at, pins in zip(times, lake.pins_at(STAR_TABLES, times)):
         run = warehouse.refresh("sales_view", pins, UNLIMITED)
@@ -196,8 +226,9 @@ def scheduled_movers_history(
 ) -> DataFrame:
     """Catch up on the two-hourly runs of the current movers, each building on the last, and list every ranking."""
     lake, times = Lake(spark, data_dir), _run_times(last_run, runs)
-    warehouse = lake.warehouse(LATEST_TICKS, CURRENT_MOVERS)
-    rankings = [warehouse.refresh_all(pins, UNLIMITED)[-1] for pins in lake.pins_at(["ticker"], times)]
+    warehouse = lake.warehouse(LATEST_TICKS, CURRENT_MOVERS, heed_log=False)
+    schedule = lake.pins_at(["ticker"], times)
+    rankings = [warehouse.refresh_all(pins, UNLIMITED, record_idle=True)[-1] for pins in schedule]
     return union_all(
         warehouse.read(CURRENT_MOVERS.name, run.result_snapshot_id).select(
             F.lit(run_at).alias("run_at"), "rank_no", "symbol", "last_price", "price_change_pct", "event_time"
@@ -211,7 +242,7 @@ def sales_view_versions(
 ) -> DataFrame:
     """Store the sales model as of several rising instants, then read every version back and total it per region."""
     lake, name = Lake(spark, data_dir), "sales_view"
-    warehouse = lake.warehouse(lake.project.models[name])
+    warehouse = lake.warehouse(lake.project.models[name], heed_log=False)
     results = [warehouse.refresh(name, pins, full=True) for pins in lake.pins_at(STAR_TABLES, instants)]
     versions = union_all(
         warehouse.read(name, run.result_snapshot_id).withColumn("as_of", F.lit(instant))
@@ -225,9 +256,7 @@ def sales_view_versions(
 
 
 def _materialize(lake: Lake, name: str) -> DataFrame:
-    warehouse = lake.warehouse(*lake.project.with_upstream(name))
-    warehouse.refresh_all()
-    return warehouse.read(name)
+    return lake.warehouse_at({}, *lake.project.with_upstream(name)).read(name)
 
 
 def _run_times(last_run: datetime, runs: int) -> list[datetime]:

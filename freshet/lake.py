@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from freshet.plans.project import Project
 from freshet.plans.sql import with_derived
 from freshet.plans.warehouse import Warehouse
 from freshet.scratch import scratch_dir
+from freshet.sources.iceberg import iceberg_source
 from freshet.sources.snapshots import SnapshotTable
 from freshet.sources.versioned import BEFORE_FIRST, Source, pins_at
 
@@ -35,7 +38,7 @@ class Lake:
         declared = self.project.tables[name]
         location = declared.location or f"{name}.parquet"
         path = location if "://" in location else posixpath.join(self.path, location)
-        if declared.format == "catalog":
+        if declared.format in ("catalog", "iceberg"):
             rows = self.spark.table(location)
         elif declared.format == "commits":
             rows = SnapshotTable(self.spark, path).as_source(name).rows
@@ -45,7 +48,10 @@ class Lake:
 
     def source(self, name: str) -> Source:
         """A table with snapshot ids, as the input of models."""
-        return Source(name, self.table(name), self.project.tables[name].key)
+        declared = self.project.tables[name]
+        if declared.format == "iceberg":
+            return iceberg_source(self.spark, name, declared.location)
+        return Source(name, self.table(name), declared.key)
 
     def sources(self) -> list[Source]:
         """All tables that models can read."""
@@ -76,12 +82,29 @@ class Lake:
         """For each time, the snapshots that the table ``snapshot_log`` says were the newest then."""
         return pins_at(self.table("snapshot_log"), tables, times)
 
-    def warehouse(self, *models: Model, root: str | None = None) -> Warehouse:
-        """A warehouse of ``models`` over these tables, in ``root`` or else in a new working folder."""
-        return Warehouse(self.spark, root or scratch_dir(self.spark, "warehouse"), self.source, models)
+    def logged_schema(self, table: str, pin: int) -> str | None:
+        """The ``schema_json`` of a table's last entry in ``snapshot_log`` up to ``pin``, if the project logs any."""
+        log = self.table("snapshot_log") if "snapshot_log" in self.project.tables else None
+        if log is None or "schema_json" not in log.columns:
+            return None
+        entries = log.where((F.col("table_name") == table) & (F.col("snapshot_id") <= pin))
+        newest = entries.orderBy(F.desc("snapshot_id")).select("schema_json").first()
+        return newest and newest.schema_json
+
+    def warehouse(self, *models: Model, root: str | None = None, heed_log: bool = True) -> Warehouse:
+        """A warehouse of ``models`` over these tables, in ``root`` or else in a new working folder.
+
+        With ``heed_log``, a schema change that ``snapshot_log`` records between two pins makes a result invalid.
+        """
+
+        def open_logged(name: str) -> Source:
+            return replace(self.source(name), logged_schema=partial(self.logged_schema, name))
+
+        root = root or scratch_dir(self.spark, "warehouse")
+        return Warehouse(self.spark, root, open_logged if heed_log else self.source, models)
 
     def warehouse_at(self, marks: Pins, *models: Model) -> Warehouse:
-        """A new warehouse that holds ``models`` as they stood at ``marks``."""
-        warehouse = self.warehouse(*models)
+        """A new warehouse that holds ``models`` over the rows up to ``marks``, read with today's schemas."""
+        warehouse = self.warehouse(*models, heed_log=False)
         warehouse.refresh_all(marks)
         return warehouse

@@ -6,6 +6,7 @@ of all their ticks, in any order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,14 +15,17 @@ from pyspark.sql import functions as F
 from freshet.functions.clock import HOUR, MINUTE, floor_time, shift_time
 from freshet.operators.keys import all_present, union_all
 
+# An aggregate function that gives the same when it is applied again to its own partial results, as a sum does.
+Aggregate = Callable[[str], Column]
+
 
 def priced_ticks(ticks: DataFrame) -> DataFrame:
     """The ticks that can be placed on a chart."""
     return ticks.where(all_present("symbol", "event_time", "last_price"))
 
 
-def partial_bars(ticks: DataFrame, interval: Column) -> DataFrame:
-    """One partial bar per symbol and ``interval``."""
+def partial_bars(ticks: DataFrame, interval: Column, **figures: Aggregate) -> DataFrame:
+    """One partial bar per symbol and ``interval``, with any further columns reduced as ``figures`` say."""
     print_of_tick = F.struct("event_time", "tick_id", "last_price")
     return (
         priced_ticks(ticks)
@@ -33,11 +37,12 @@ def partial_bars(ticks: DataFrame, interval: Column) -> DataFrame:
             F.max(print_of_tick).alias("closing"),
             total_volume().alias("volume"),
             F.count("*").alias("tick_count"),
+            *[aggregate(name).alias(name) for name, aggregate in figures.items()],
         )
     )
 
 
-def fold_bars(partials: DataFrame, interval: Column | str) -> DataFrame:
+def fold_bars(partials: DataFrame, interval: Column | str, **figures: Aggregate) -> DataFrame:
     """One partial bar per symbol and ``interval``, from partial bars of the same or a finer width."""
     return partials.groupBy("symbol", interval).agg(
         F.min("opening").alias("opening"),
@@ -46,6 +51,7 @@ def fold_bars(partials: DataFrame, interval: Column | str) -> DataFrame:
         F.max("closing").alias("closing"),
         F.sum("volume").alias("volume"),
         F.sum("tick_count").alias("tick_count"),
+        *[aggregate(name).alias(name) for name, aggregate in figures.items()],
     )
 
 

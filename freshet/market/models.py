@@ -65,10 +65,29 @@ INTRADAY_FIGURES = Grouped(
     key=["tick_id"],
     group_by=["symbol", "event_date"],
     prepare=lambda ticks: with_event_date(priced_ticks(ticks)),
+    day_of={"event_date": "event_time"},
     query=intraday_figures,
 )
 
 
+def _hourly_prices(partials: DataFrame) -> DataFrame:
+    minutes = fold_bars(partials, "bar_start", turnover=F.sum).withColumn("active_minutes", F.lit(1))
+    hours = fold_bars(minutes, floor_time("bar_start", HOUR).alias("hour_start"), turnover=F.sum, active_minutes=F.sum)
+    prices = [f"{name}_price" for name in ("open", "high", "low", "close")]
+    vwap = F.try_divide("turnover", "volume").alias("vwap")
+    return finish_bars(hours).select("symbol", "hour_start", *prices, "tick_count", "active_minutes", "volume", vwap)
+
+
+HOURLY_PRICES = Grouped(
+    name="hourly_prices",
+    source="minute_bars",
+    key=["symbol", "hour_start"],
+    group_by=["symbol", "hour_start"],
+    prepare=lambda bars: bars.withColumn("hour_start", floor_time("bar_start", HOUR)),
+    query=_hourly_prices,
+)
+
+
 def _activity(ticks: DataFrame) -> DataFrame:
     return (
         ticks.where(all_present("symbol"))

@@ -7,12 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshet.functions.clock import MINUTE, interval_number
 from freshet.functions.moments import merge_moments, moments, sample_stddev
 from freshet.market.ticks import TICK_KEY
-from freshet.operators.keys import all_present, join_on_key, union_all
+from freshet.operators.keys import all_present, computed_once, join_on_key, union_all
 from freshet.operators.ordered import Ordered, running_max, running_moments, running_sum
 from freshet.operators.timeseries import trailing_sums
 
+_INTRADAY_BLOCK = 5 * MINUTE
 _TOTALS = """struct<
     tick_count bigint, turnover double, size double, returns struct<count bigint, mean double, squares double>
 >"""
@@ -60,7 +62,8 @@ def volatility_so_far(ticks: DataFrame) -> DataFrame:
 def intraday_figures(ticks: DataFrame) -> DataFrame:
     """For each tick, its number within its symbol's ``event_date``, the price before it and the day's high so far."""
     key, order = ["symbol", "event_date"], ["event_time", "tick_id"]
-    figures = Ordered.of(ticks.select(*key, *order, "last_price"), key, order).running(
+    prices = computed_once(ticks.select(*key, *order, "last_price"))
+    figures = Ordered.in_blocks(prices, key, order, interval_number("event_time", _INTRADAY_BLOCK)).running(
         seq_no=running_sum(F.lit(1)),
         previous=running_max(F.struct(*order, "last_price"), inclusive=False),
         running_high=running_max(F.col("last_price")),

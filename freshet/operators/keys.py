@@ -26,6 +26,14 @@ def forget_partitioning(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MOST_PARTITIONS)
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows behind a shuffle that all their uses in one plan share. Meant for changes, not whole tables.
+
+    Spark would push each use's own filters and columns into a copy of the work. It cannot see through the struct.
+    """
+    return rows.selectExpr("struct(*) AS _row").hint("rebalance").selectExpr("inline(array(_row))")
+
+
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, null_safe: bool = True) -> DataFrame:
     """Join on columns that both sides share. Only the left side's copy of them stays."""
     aliases = {name: f"_right_{name}" for name in key}
@@ -45,9 +53,9 @@ def anti_join_keys(rows: DataFrame, keys: DataFrame, null_safe: bool = True) ->
     return join_on_key(rows, keys, keys.columns, "anti", null_safe)
 
 
-def flag_keys(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+def flag_keys(rows: DataFrame, keys: DataFrame, flag: str, null_safe: bool = True) -> DataFrame:
     """Add a boolean column telling whether the row occurs in ``keys``, which must be distinct."""
-    flagged = join_on_key(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
+    flagged = join_on_key(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left", null_safe)
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 

@@ -109,16 +109,24 @@ class Layers:
 
     def touched(self, columns: Sequence[str]) -> DataFrame:
         """Distinct values of ``columns`` under which something changed; a row that moved gives both."""
+        return self.stale(columns).distinct()
+
+    def stale(self, columns: Sequence[str]) -> DataFrame:
+        """Like :meth:`touched`, but values may repeat, which spares semi and anti joins a shuffle."""
         if self._stale_keys is not None and set(columns) == set(self._stale_keys.columns):
-            return self._stale_keys.select(*columns).distinct()
+            return self._stale_keys.select(*columns)
         changes = [self.hot] if self.only_appends else [self.hot, self.retracted]
-        return keys.union_keys(rows.select(*columns) for rows in changes)
+        return keys.union_all(rows.select(*columns) for rows in changes)
 
-    def touched_groups(self, columns: Sequence[str]) -> DataFrame:
-        """Like :meth:`touched`, but cheaper for part of the stale keys, where it may add groups that did not change."""
+    def stale_groups(self, columns: Sequence[str]) -> DataFrame:
+        """Like :meth:`stale`, but cheaper for part of the stale keys, where it may add groups that did not change."""
         if self._stale_keys is not None and set(columns) < set(self._stale_keys.columns):
-            return self._stale_keys.select(*columns).distinct()
-        return self.touched(columns)
+            return self._stale_keys.select(*columns)
+        return self.stale(columns)
+
+    def with_hot(self, hot: Recipe) -> Layers:
+        """The same kept and retracted rows, with other rows in the place of the hot ones."""
+        return Layers(self._kept, hot, self._retracted, self._stale_keys) if self.changed else self
 
     def map(self, row_wise: Callable[[DataFrame], DataFrame], keeps_keys: bool = False) -> Layers:
         """Filter or project every part. ``keeps_keys`` promises that the stale key columns pass unchanged."""

@@ -11,11 +11,22 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshet.functions.quoting import quote_name, quote_names
 from freshet.operators.joins import Dimension, Fact
-from freshet.operators.keys import anti_join_keys, flag_keys, join_on_key, latest_per_key, semi_join_keys, union_all
+from freshet.operators.keys import (
+    all_present,
+    anti_join_keys,
+    computed_once,
+    flag_keys,
+    forget_partitioning,
+    latest_per_key,
+    semi_join_keys,
+    union_all,
+    union_keys,
+)
 from freshet.operators.layers import COLD, HOT, Layers
 from freshet.operators.ranking import sort_order
-from freshet.operators.sizing import broadcast_if_small
+from freshet.operators.sizing import among_few_keys, broadcast_if_small, held_if_small, is_large
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -29,7 +40,7 @@ def merge_keyed_rows(
     stored: DataFrame, source: Layers, key: Sequence[str], row_wise: Transform, null_safe: bool = True
 ) -> Layers:
     """A filter or projection that passes on the unique ``key`` of a source with updates and deletes."""
-    return Layers.replaced(stored, row_wise(source.hot), source.touched(key), null_safe)
+    return Layers.replaced(stored, row_wise(source.hot), source.stale(key), null_safe)
 
 
 def merge_summaries(stored: DataFrame, hot: DataFrame, key: Sequence[str], fold: Transform) -> Layers:
@@ -39,19 +50,23 @@ def merge_summaries(stored: DataFrame, hot: DataFrame, key: Sequence[str], fold:
 
 
 def merge_latest(stored: DataFrame, hot: DataFrame, key: Sequence[str], order: Sequence[str]) -> Layers:
-    """The latest row per non-null key. A hot row that is older than the stored one loses and changes nothing."""
-    old, new = (
-        rows.select(*key, F.struct(*order).alias(f"{side}_order"), F.struct(*stored.columns).alias(side))
-        for side, rows in (("_old", stored), ("_new", latest_per_key(hot, key, order)))
-    )
-    contests = join_on_key(old, new, key, "full", null_safe=False)
-    new_wins = F.expr("coalesce(_new_order > _old_order, _old IS NULL)")
-    winner = F.when(new_wins, F.col("_new")).otherwise(F.col("_old")).alias("_winner")
+    """The latest row per non-null key. A hot row that is older than the stored one loses and changes nothing.
+
+    Stored rows only pass through semi and anti joins, which leave a bucketed base in place even after appends.
+    """
+
+    def beaten(rows: DataFrame, rivals: DataFrame, comparison: str, how: str) -> DataFrame:
+        same_key = [f"{quote_name(name)} = _rival_{number}" for number, name in enumerate(key)]
+        ranks = f"struct({quote_names(order)})"
+        renamed = rivals.selectExpr(*[f"{quote_name(n)} AS _rival_{i}" for i, n in enumerate(key)], f"{ranks} AS _rank")
+        return rows.join(renamed, F.expr(" AND ".join([*same_key, f"_rank {comparison} {ranks}"])), how)
+
+    challengers = computed_once(latest_per_key(hot, key, order).select(*stored.columns))
+    holders = semi_join_keys(stored, challengers.select(*key), null_safe=False)
     return Layers(
-        kept=lambda: contests.where("_old IS NOT NULL").where(~new_wins).select("_old.*"),
-        hot=lambda: contests.where("_new IS NOT NULL").where(new_wins).select("_new.*"),
-        retracted=lambda: contests.where("_new_order > _old_order").select("_old.*"),
-        current=lambda: contests.select(winner).select("_winner.*"),
+        kept=lambda: beaten(stored, challengers, ">", "anti"),
+        hot=lambda: beaten(challengers, holders, ">=", "anti"),
+        retracted=lambda: beaten(stored, challengers, ">", "semi"),
     )
 
 
@@ -76,7 +91,7 @@ def merge_totals(stored: DataFrame, source: Layers, key: Sequence[str], totals:
     changes = [totals(source.hot)]
     if not source.only_appends:
         changes.append(totals(source.retracted).withColumns({field.name: -F.col(field.name) for field in figures}))
-    balance = (
+    summed = (
         Layers.appended(stored, union_all(changes))
         .labelled("_from")
         .groupBy(*key)
@@ -85,6 +100,7 @@ def merge_totals(stored: DataFrame, source: Layers, key: Sequence[str], totals:
             F.bool_or(F.col("_from") == HOT).alias("_touched"),
         )
     )
+    balance = held_if_small(summed, like=stored)
     touched = balance.where("_touched").select(*key)
     alive = balance.where(F.col(count) > 0)
     return Layers(
@@ -96,13 +112,20 @@ def merge_totals(stored: DataFrame, source: Layers, key: Sequence[str], totals:
     )
 
 
-def merge_groups(stored: DataFrame, source: Layers, key: Sequence[str], per_group: Transform) -> Layers:
-    """Any aggregate, window or ranking within groups: recompute the groups that hold a change.
+def touched_groups(sources: Sequence[Layers], key: Sequence[str]) -> DataFrame:
+    """The groups that hold a change in any of the sources. A row that moves touches both of its groups."""
+    return union_keys(source.stale_groups(key) for source in sources if source.changed)
 
-    A row that moves touches both of its groups, and a group that loses its last row disappears.
+
+def merge_groups(
+    stored: DataFrame, touched: DataFrame, sources: Sequence[DataFrame], per_group: Callable[..., DataFrame]
+) -> Layers:
+    """Any aggregate, window, ranking or join within groups: recompute the ``touched`` ones from current ``sources``.
+
+    A group that loses its last row disappears.
     """
-    touched = broadcast_if_small(source.touched_groups(key), source.kept)
-    return Layers.replaced(stored, per_group(semi_join_keys(source.current, touched)), touched)
+    touched = broadcast_if_small(touched, sources[0])
+    return Layers.replaced(stored, per_group(*[semi_join_keys(rows, touched) for rows in sources]), touched)
 
 
 def facts_under_changed_dimensions(
@@ -119,32 +142,65 @@ def facts_under_changed_dimensions(
     return flagged.where(" OR ".join(dimensions))
 
 
+def _under_changed_dimensions(
+    facts: DataFrame, dimensions: Sequence[Dimension], tables: Mapping[str, Layers]
+) -> tuple[DataFrame, Column]:
+    """All facts, and a filter that tells those that point at a changed dimension row."""
+    changed = [dimension.by_foreign_key(tables[dimension.table].stale([dimension.key])) for dimension in dimensions]
+    if (is_affected := among_few_keys(changed)) is not None:
+        return facts, is_affected
+    flagged, flags = facts, [f"_via_{number}" for number in range(len(changed))]
+    for keys, flag in zip(changed, flags):
+        flagged = flag_keys(flagged, broadcast_if_small(forget_partitioning(keys.distinct()), facts), flag, False)
+    return flagged, F.expr(" OR ".join(flags))
+
+
 def merge_star(
     stored: DataFrame,
     facts: Layers,
     key: Sequence[str],
     dimensions: Sequence[Dimension],
     tables: Mapping[str, Layers],
-    enrich: Transform,
+    enrich: Callable[..., DataFrame],
 ) -> Layers:
     """A fact joined to dimensions, where facts and any of the dimensions may change at once.
 
     ``stored`` holds one row per fact with the fact's own columns, also for facts that an inner join
     hides. A dimension change is therefore repaired from the stored rows, and no cold fact is read again.
-    ``enrich`` turns facts into such rows by the current dimensions. ``key`` is unique and never null.
+    ``enrich`` turns facts and the current ``tables`` into such rows. ``key`` is unique and never null.
+
+    A stored row is judged by its own foreign keys, so the kept, rebuilt and retracted rows take one scan each.
     """
-    changed = {f"_via_{n}": dimension for n, dimension in enumerate(dimensions) if tables[dimension.table].changed}
-    stale_keys, due = [], []
-    if facts.changed:
-        stale_keys.append(facts.touched(key))
-        due.append(facts.hot)
-    if changed:
-        affected = facts_under_changed_dimensions(stored.select(*facts.hot.columns), changed, tables).drop(*changed)
-        due.append(anti_join_keys(affected, stale_keys[0], null_safe=False) if facts.changed else affected)
-        stale_keys.append(affected.select(*key))
-    if not due:
+    changed = [dimension for dimension in dimensions if tables[dimension.table].changed]
+    if not (changed or facts.changed):
         return Layers.unchanged(stored)
-    return Layers.replaced(stored, enrich(union_all(due)), union_all(stale_keys), null_safe=False)
+
+    def rebuilt(due: DataFrame) -> DataFrame:
+        large = [name for name, table in tables.items() if is_large(table.kept)]
+        due, lookups = computed_once(due) if large else due, {name: table.current for name, table in tables.items()}
+        for name in large:
+            joins = [dimension for dimension in dimensions if dimension.table == name]
+            if len(joins) == 1:
+                lookups[name] = _partners(lookups[name], [joins[0].key], due, [joins[0].foreign_key])
+        return enrich(due, *lookups.values())
+
+    replaced = facts.stale(key).where(all_present(*key))
+    if not changed:
+        return Layers.replaced(stored, rebuilt(facts.hot), replaced, null_safe=False)
+
+    judged, is_affected = _under_changed_dimensions(stored, changed, tables)
+    affected = anti_join_keys(judged.where(is_affected).select(*facts.hot.columns), replaced, null_safe=False)
+
+    def retracted() -> DataFrame:
+        flagged = flag_keys(judged, replaced.distinct(), "_replaced", null_safe=False)
+        return flagged.where(is_affected | F.col("_replaced")).select(*stored.columns)
+
+    return Layers(
+        kept=lambda: anti_join_keys(judged.where(~is_affected).select(*stored.columns), replaced, null_safe=False),
+        hot=lambda: rebuilt(union_all([facts.hot, affected])),
+        retracted=retracted,
+        stale_keys=union_all([replaced, judged.where(is_affected).select(*key)]),
+    )
 
 
 def merge_fact_fact(
@@ -159,17 +215,18 @@ def merge_fact_fact(
     Hot right rows meet only the kept left rows, so a pair that is hot on both sides is made once.
     """
     left_fact, right_fact = facts
+    left, right = (side.with_hot(lambda side=side: computed_once(side.hot)) for side in (left, right))
     pairs = []
     if left.changed:
-        pairs.append(join(left.hot, _partners(right.current, right_fact, left.hot, left_fact)))
+        pairs.append(join(left.hot, _partners(right.current, right_fact.on, left.hot, left_fact.on)))
     if right.changed:
-        pairs.append(join(_partners(left.kept, left_fact, right.hot, right_fact), right.hot))
+        pairs.append(join(_partners(left.kept, left_fact.on, right.hot, right_fact.on), right.hot))
     if not pairs:
         return Layers.unchanged(stored)
     kept, retracted = stored, []
     for side, fact in zip((left, right), facts):
         if not side.only_appends:
-            stale_keys = broadcast_if_small(side.touched(fact.key), stored)
+            stale_keys = broadcast_if_small(side.stale(fact.key), stored)
             retracted.append(semi_join_keys(kept, stale_keys))
             kept = anti_join_keys(kept, stale_keys)
     return Layers(
@@ -179,7 +236,6 @@ def merge_fact_fact(
     )
 
 
-def _partners(rows: DataFrame, fact: Fact, hot: DataFrame, hot_fact: Fact) -> DataFrame:
-    """The rows that can match a hot row of the other fact. If those are few, the rest never leave the scan."""
-    wanted = hot.select(*hot_fact.on).toDF(*fact.on).distinct()
-    return semi_join_keys(rows, broadcast_if_small(wanted, rows))
+def _partners(rows: DataFrame, on: Sequence[str], hot: DataFrame, hot_on: Sequence[str]) -> DataFrame:
+    """The rows that can match a hot row of another table. If those are few, the rest never leave the scan."""
+    return semi_join_keys(rows, broadcast_if_small(hot.select(*hot_on).toDF(*on).distinct(), rows), null_safe=False)

@@ -72,6 +72,12 @@ class Ordered:
     sliced: DataFrame
     key: Sequence[str]
     order: Sequence[str]
+    few_slices: bool = True
+
+    @classmethod
+    def in_blocks(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column) -> Ordered:
+        """Slice ``rows`` by a ``block`` that never falls as the order rises, such as an hour. Nothing is written."""
+        return cls(rows.withColumn(_SLICE, block), key, order, few_slices=False)
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Ordered:
@@ -104,8 +110,9 @@ class Ordered:
                 for name, figure in figures.items()
             }
         )
-        # Only the first group of a slice can continue an earlier one: at most one carry per shuffle partition.
-        carried = join_on_key(local, F.broadcast(self._carries(figures)), stretch, "left")
+        # Only the first group of an even slice can continue an earlier one: at most one carry per shuffle partition.
+        carries = F.broadcast(self._carries(figures)) if self.few_slices else self._carries(figures)
+        carried = join_on_key(local, carries, stretch, "left")
         combined = carried.withColumns(
             {name: figure.combine(F.col(f"_carry_{name}"), F.col(name)) for name, figure in figures.items()}
         )

@@ -41,9 +41,12 @@ def exact_median(rows: DataFrame, column: str) -> DataFrame:
 
     The built-in ``median`` gathers every distinct value in one task; this walks a sliced histogram.
     """
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [number / slices for number in range(slices)]
+    total, cuts = rows.agg(F.count(column), F.percentile_approx(column, shares, 10 * slices)).first()
+    block = F.size(F.filter(F.lit(cuts or [0]), lambda cut: cut < F.col(column)))
     histogram = rows.where(all_present(column)).groupBy(column).agg(F.count("*").alias("_count"))
-    ordered = Ordered.of(histogram, [], [column])
-    total = ordered.rows.agg(F.sum("_count")).scalar()
-    ranked = ordered.running(_up_to=running_sum(F.col("_count"))).with_columns(_total=total).rows
+    ordered = Ordered.in_blocks(histogram, [], [column], block)
+    ranked = ordered.running(_up_to=running_sum(F.col("_count"))).with_columns(_total=F.lit(total)).rows
     middle = ranked.where("2 * _up_to >= _total AND 2 * (_up_to - _count) <= _total")
     return middle.agg(F.avg(column).alias(column))

@@ -1,13 +1,18 @@
-"""Broadcasting behind a measurement."""
+"""Broadcasting and inlining behind a measurement. Each has another way beyond it, with the same result."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.operators.keys import semi_join_keys
+from freshet.functions.quoting import quote_name, quote_text
+from freshet.operators.keys import computed_once, semi_join_keys, union_all
 
 _BYTES_PER_FIELD = 8
+_MAX_LITERALS = 2000
+_MAX_HELD_ROWS = 20_000
 
 
 def broadcast_if_small(keys: DataFrame, joined_to: DataFrame) -> DataFrame:
@@ -17,12 +22,45 @@ def broadcast_if_small(keys: DataFrame, joined_to: DataFrame) -> DataFrame:
     ``joined_to`` before learning that a handful changed. Keys over the threshold come back unmarked and
     are joined by shuffle. Nothing is measured when ``joined_to`` is itself too small to matter.
     """
-    threshold = keys.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold < 0 or _estimated_bytes(joined_to) <= threshold:
+    if not is_large(joined_to):
         return keys
     text = F.concat_ws("", *[F.col(name).cast("string") for name in keys.columns])
     measured = keys.agg(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * (len(keys.columns) + 1))).first()[0]
-    return F.broadcast(keys) if (measured or 0) <= threshold else keys
+    return F.broadcast(keys) if (measured or 0) <= _broadcast_threshold(keys) else keys
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast some tables, but takes this one to be too large for that."""
+    return 0 <= _broadcast_threshold(rows) < _estimated_bytes(rows)
+
+
+def among_few_keys(key_sets: Sequence[DataFrame]) -> Column | None:
+    """A filter for the rows that occur in any of these single-column key sets, if all their keys fit into one.
+
+    That takes a single job, where joins would take a shuffle and a broadcast for each set.
+    """
+    writers = {"int": str, "bigint": str, "string": quote_text}
+    columns = [keys.dtypes[0] for keys in key_sets]
+    if any(kind not in writers for _, kind in columns):
+        return None
+    numbered = union_all(keys.toDF("key").selectExpr(f"{n} AS n", "string(key)") for n, keys in enumerate(key_sets))
+    found = numbered.limit(_MAX_LITERALS + 1).toArrow().to_pylist()
+    if len(found) > _MAX_LITERALS:
+        return None
+    tests = ["false"]
+    for number, (name, kind) in enumerate(columns):
+        if values := sorted({writers[kind](row["key"]) for row in found if row["n"] == number}):
+            tests.append(f"{quote_name(name)} IN ({', '.join(values)})")
+    return F.expr(f"({' OR '.join(tests)}) IS TRUE")
+
+
+def held_if_small(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """``rows``, computed once for all their uses. If they and the table that they are ``like`` are small, at once."""
+    if _estimated_bytes(like) <= _broadcast_threshold(like):
+        held = rows.limit(_MAX_HELD_ROWS + 1).toArrow()
+        if len(held) <= _MAX_HELD_ROWS:
+            return rows.sparkSession.createDataFrame(held, rows.schema)
+    return computed_once(rows)
 
 
 def keys_present_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -34,5 +72,9 @@ def keys_present_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return semi_join_keys(stored_keys.distinct(), broadcast_if_small(keys, stored_keys), null_safe=False)
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -51,10 +51,7 @@ class FreshRead:
         inputs = [self._input_since(upstream, run) for upstream in model.inputs]
         if not any(layers.changed for layers in inputs):
             return Layers.unchanged(model.present(stored))
-        merged = model.merge(stored, *inputs)
-        if merged is None:
-            merged = Layers.rebuilt(stored, model.build(*[layers.current for layers in inputs]))
-        return merged.map(model.present, keeps_keys=True)
+        return model.serve(stored, *inputs)
 
     def _input_since(self, name: str, run: Run) -> Layers:
         mark = run.marks[name].snapshot_id
@@ -74,7 +71,7 @@ class FreshRead:
         return lineage
 
     def _can_build_on(self, name: str, run: Run | None) -> bool:
-        schemas = {source: self._pinned.schema_text(source) for source in self._sources_of(name)}
+        schemas = {source: self._pinned.schemas(source) for source in self._sources_of(name)}
         return run is not None and run.is_valid_for(self._stores[name].model, schemas)
 
     def _sources_of(self, name: str) -> list[str]:

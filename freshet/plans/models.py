@@ -6,13 +6,14 @@ A query is a deterministic function from DataFrames, one per input, to a DataFra
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freshet.functions.clock import within_days
 from freshet.operators import merge
 from freshet.operators.joins import MATCHED, Dimension, Fact, left_enrich
 from freshet.operators.keys import all_present, forget_partitioning, latest_per_key
@@ -20,6 +21,7 @@ from freshet.operators.layers import Layers
 from freshet.operators.merge import Transform
 from freshet.operators.ranking import sort_order
 from freshet.plans.limits import Limits
+from freshet.scratch import materialize
 from freshet.sources.snapshots import Compaction
 from freshet.sources.versioned import SNAPSHOT_ID
 
@@ -77,6 +79,16 @@ class Model(ABC):
         """The stored rows brought up to date, or ``None`` if these changes cannot be merged."""
         return None
 
+    def serve(self, stored: DataFrame, *inputs: Layers) -> Layers:
+        """The result brought up to date for a reader, without writing anything."""
+        merged = self.merge(stored, *inputs) or Layers.rebuilt(stored, self.build(*[rows.current for rows in inputs]))
+        return merged.map(self.present, keeps_keys=True)
+
+    @property
+    def helpers(self) -> Sequence[Model]:
+        """Models that come with this one, and are stored and refreshed before it."""
+        return ()
+
     def strategy(self, *inputs: Layers) -> str:
         """The name under which a merge of these changes is recorded."""
         return APPEND_ONLY if all(layers.only_appends for layers in inputs) else ROW_BASED
@@ -224,22 +236,36 @@ class Totals(_SingleSource):
 
 @dataclass(frozen=True, kw_only=True)
 class Grouped(_SingleSource):
-    """Any aggregate, window or ranking that works within ``group_by`` and passes those columns on.
+    """Any aggregate, window, ranking or join that works within ``group_by`` and passes those columns on.
 
-    ``prepare`` is a row-wise step before the query, for group columns that have to be derived.
+    Attributes:
+        also_reads: further inputs of the query, which have the same group columns.
+        prepare: a row-wise step on every input before the query, for group columns that have to be derived.
+        day_of: for group columns that are the non-null UTC day of a timestamp, that timestamp's column. Only the
+            touched days are then scanned.
     """
 
     group_by: Sequence[str]
+    also_reads: Sequence[str] = ()
     prepare: Transform = _as_is
+    day_of: Mapping[str, str] = field(default_factory=dict)
 
-    def build(self, source: DataFrame) -> DataFrame:
-        return self.query(self.prepare(source))
+    @property
+    def inputs(self) -> Sequence[str]:
+        return [self.source, *self.also_reads]
 
-    def merge(self, stored: DataFrame, source: Layers) -> Layers:
-        prepared = source.map(self.prepare, keeps_keys=self.prepare is _as_is)
-        return merge.merge_groups(stored, prepared, self.group_by, self.query)
+    def build(self, *sources: DataFrame) -> DataFrame:
+        return self.query(*map(self.prepare, sources))
 
-    def strategy(self, source: Layers) -> str:
+    def merge(self, stored: DataFrame, *sources: Layers) -> Layers:
+        prepared = [source.map(self.prepare, keeps_keys=self.prepare is _as_is) for source in sources]
+        touched, current = merge.touched_groups(prepared, self.group_by), [source.current for source in prepared]
+        for day, time in self.day_of.items():
+            days = [row[0] for row in touched.select(F.unix_date(day)).distinct().collect()]
+            current = [rows.where(within_days(time, days)) for rows in current]
+        return merge.merge_groups(stored, touched, current, self.query)
+
+    def strategy(self, *sources: Layers) -> str:
         return GROUP_AGGREGATE
 
 
@@ -274,16 +300,7 @@ class StarJoin(Model):
         return self._enrich(self._facts(fact), *tables)
 
     def merge(self, stored: DataFrame, fact: Layers, *tables: Layers) -> Layers | None:
-        if self.tiebreak and not fact.only_appends:
-            return None
-        return merge.merge_star(
-            stored,
-            fact.map(self._facts, keeps_keys=True),
-            self.key,
-            self.dimensions,
-            dict(zip(self.inputs[1:], tables)),
-            lambda facts: self._enrich(facts, *[table.current for table in tables]),
-        )
+        return self._merge_by(self._enrich, stored, fact, *tables)
 
     def strategy(self, fact: Layers, *tables: Layers) -> str:
         return DIMENSION_CHANGE if any(table.changed for table in tables) else DIMENSION_JOIN
@@ -294,6 +311,12 @@ class StarJoin(Model):
     def present(self, stored: DataFrame) -> DataFrame:
         return self.query(stored.where(MATCHED).drop(MATCHED))
 
+    def _merge_by(self, rebuild: Query, stored: DataFrame, fact: Layers, *tables: Layers) -> Layers | None:
+        if self.tiebreak and not fact.only_appends:
+            return None
+        facts = fact.map(self._facts, keeps_keys=True)
+        return merge.merge_star(stored, facts, self.key, self.dimensions, dict(zip(self.inputs[1:], tables)), rebuild)
+
     def _facts(self, rows: DataFrame) -> DataFrame:
         rows = rows.where(all_present(*self.key))
         if self.tiebreak:
@@ -311,6 +334,17 @@ class StarQuery(StarJoin):
     def evaluate(self, fact: DataFrame, *tables: DataFrame) -> DataFrame:
         return self._join(self._facts(fact), *tables)
 
+    def merge(self, stored: DataFrame, *inputs: Layers) -> Layers | None:
+        """A stored row pairs a fact with its result. The facts are written down so that they are found only once."""
+        return self._merge_by(lambda facts, *tables: self._enrich(materialize(facts, "due"), *tables), stored, *inputs)
+
+    def serve(self, stored: DataFrame, *inputs: Layers) -> Layers:
+        """A reader needs the results alone, so the rebuilt facts go straight through the query."""
+        merged = self._merge_by(self._join, stored, *inputs)
+        if merged is None:
+            return Layers.rebuilt(self.present(stored), self.evaluate(*[rows.current for rows in inputs]))
+        return merged.map(self.present, keeps_keys=True).with_hot(lambda: merged.hot)
+
     def present(self, stored: DataFrame) -> DataFrame:
         names = stored.schema["_result"].dataType.names
         return stored.where(MATCHED).select(*[name if name in self.key else f"_result.`{name}`" for name in names])
@@ -323,6 +357,41 @@ class StarQuery(StarJoin):
         return self.query(facts, *map(forget_partitioning, tables))
 
 
+@dataclass(frozen=True, kw_only=True)
+class StarAggregate(Model):
+    """A ``query`` that joins a fact to dimensions and then aggregates by ``key``.
+
+    ``members`` is a narrow star that is stored alongside and gives each fact with its group. Its changes tell which
+    groups a changed fact or dimension row touches, and only the facts of those groups go through the query again.
+    """
+
+    merges_by_key = True
+
+    members: StarJoin
+    query: Query
+
+    @property
+    def helpers(self) -> Sequence[Model]:
+        return [self.members]
+
+    @property
+    def inputs(self) -> Sequence[str]:
+        return [self.members.name, *self.members.inputs[1:]]
+
+    def build(self, members: DataFrame, *tables: DataFrame) -> DataFrame:
+        facts = members.drop(*[column for dimension in self.members.dimensions for column in dimension.columns])
+        return self.query(facts, *map(forget_partitioning, tables))
+
+    def merge(self, stored: DataFrame, members: Layers, *tables: Layers) -> Layers:
+        if not members.changed:
+            return Layers.unchanged(stored)
+        touched, current = merge.touched_groups([members], self.key), [table.current for table in tables]
+        return merge.merge_groups(stored, touched, [members.current], lambda rows: self.build(rows, *current))
+
+    def strategy(self, *inputs: Layers) -> str:
+        return GROUP_AGGREGATE
+
+
 @dataclass(frozen=True, kw_only=True)
 class FactJoin(Model):
     """A ``query`` that inner-joins two facts and passes on the key of each."""

@@ -36,6 +36,7 @@ class PinnedSources:
     ) -> None:
         self._sources = {name: open_source(name) for name in {name for name, _ in marks}}
         self._ranges: dict[tuple[str, int], _HotRange] = {}
+        self._pins, self._schemas = pins, {}
         to_scan = []
         for name, mark in marks:
             pin = pins.get(name, NEWEST)
@@ -51,9 +52,13 @@ class PinnedSources:
             for name, mark, newest, rows in found.collect():
                 self._ranges[name, mark] = _HotRange(max(newest, self._ranges[name, mark].end), rows)
 
-    def schema_text(self, name: str) -> str:
-        """A source's present schema."""
-        return self._sources[name].schema_text
+    def schemas(self, name: str) -> tuple[str, str | None]:
+        """The schema that a source is read with, and the one that was logged for it as of its pin."""
+        if name not in self._schemas:
+            source = self._sources[name]
+            logged = source.logged_schema(self._pins.get(name, NEWEST)) if source.logged_schema else None
+            self._schemas[name] = source.rows.schema.simpleString(), logged
+        return self._schemas[name]
 
     def hot_rows(self, name: str, mark: int) -> int | None:
         """The number of raw rows between a mark and the pin."""

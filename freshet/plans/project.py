@@ -19,7 +19,7 @@ from typing import Any
 from freshet.operators.joins import Dimension, Fact
 from freshet.plans import models
 from freshet.plans.limits import Limits
-from freshet.plans.sql import SqlQuery, refs_in, with_derived
+from freshet.plans.sql import SqlQuery, folded, refs_in, selected, with_derived
 from freshet.sources.snapshots import Compaction
 
 _SINGLE_SOURCE_KINDS = {
@@ -28,6 +28,7 @@ _SINGLE_SOURCE_KINDS = {
     "top_k": models.TopK,
     "totals": models.Totals,
     "grouped": models.Grouped,
+    "summary": models.Summarized,
 }
 
 
@@ -41,7 +42,8 @@ class Table:
 
     Attributes:
         format: ``parquet`` for plain files, ``commits`` for a table that a stream of this library appends
-            to, or ``catalog`` for one that the session's catalog knows.
+            to, ``catalog`` for one that the session's catalog knows, or ``iceberg`` for an append-only catalog
+            table that is read by its own snapshots.
         location: its path, absolute or within the data folder, or its name in the catalog.
         columns: the fixed schema of plain files, as DDL.
         derive: further columns as SQL expressions, such as a ``snapshot_id`` taken from a rising load number.
@@ -57,7 +59,7 @@ class Table:
     versioned: bool = True
 
     def __post_init__(self) -> None:
-        needed = {"parquet": "columns", "commits": "location", "catalog": "location"}
+        needed = {"parquet": "columns", "commits": "location", "catalog": "location", "iceberg": "location"}
         if self.format not in needed:
             raise DeclarationError(f"there is no table format {self.format!r}")
         if not getattr(self, needed[self.format]):
@@ -78,12 +80,15 @@ class Project:
         tables = {name: Table(**fields) for name, fields in _read_toml(folder / "tables.toml").items()}
         files = [Path(file.name) for file in (folder / "models").iterdir()]
         names = sorted({file.stem for file in files if file.suffix in (".sql", ".toml")})
-        readable, declared = {*names, *[name for name, table in tables.items() if table.versioned]}, {}
+        declared = {}
         for name in names:
             sql, sidecar = folder / "models" / f"{name}.sql", folder / "models" / f"{name}.toml"
             text = sql.read_text(encoding="utf-8") if sql.is_file() else None
-            declared[name] = declare_model(name, text, _read_toml(sidecar) if sidecar.is_file() else {})
-            if unknown := set(declared[name].inputs) - readable:
+            model = declare_model(name, text, _read_toml(sidecar) if sidecar.is_file() else {})
+            declared |= {each.name: each for each in (*model.helpers, model)}
+        readable = {*declared, *[name for name, table in tables.items() if table.versioned]}
+        for name, model in declared.items():
+            if unknown := set(model.inputs) - readable:
                 raise DeclarationError(f"model {name} reads {sorted(unknown)}, which are no versioned tables or models")
         if both := set(tables) & set(names):
             raise DeclarationError(f"{sorted(both)} are declared both as table and as model")
@@ -122,6 +127,9 @@ def _of_kind(kind: str, sql: str | None, fields: dict[str, Any]) -> models.Model
         return star if sql is None else models.StarQuery(query=_bound(sql, star.inputs), **fields)
     if sql is None or not refs_in(sql):
         raise ValueError(f"kind {kind!r} needs SQL that reads an input")
+    if kind == "star_aggregate":
+        members = _members_of(fields)
+        return models.StarAggregate(members=members, query=_bound(sql, members.inputs), **fields)
     if kind == "fact_join":
         left, right = Fact(**fields.pop("left")), Fact(**fields.pop("right"))
         return models.FactJoin(left=left, right=right, query=_bound(sql, [left.table, right.table]), **fields)
@@ -130,13 +138,31 @@ def _of_kind(kind: str, sql: str | None, fields: dict[str, Any]) -> models.Model
         return models.Recomputed(reads=query.inputs, query=query, **fields)
     if kind not in _SINGLE_SOURCE_KINDS:
         raise ValueError(f"there is no kind {kind!r}")
-    if len(query.inputs) > 1:
+    if kind == "summary":
+        fields["fold"] = partial(folded, key=fields["key"], functions=fields["fold"])
+        fields["finish"] = partial(selected, expressions=fields.get("finish", ["*"]))
+    if kind == "grouped":
+        fields["also_reads"] = query.inputs[1:]
+    elif len(query.inputs) > 1:
         raise ValueError(f"kind {kind!r} takes one input, but the SQL reads {query.inputs}")
     if derived := fields.pop("derive", None):
         fields["prepare"] = partial(with_derived, expressions=derived)
     return _SINGLE_SOURCE_KINDS[kind](source=query.inputs[0], query=query, **fields)
 
 
+def _members_of(fields: dict[str, Any]) -> models.StarJoin:
+    """Take the fields that describe a star out of those of the aggregate above it."""
+    star = {name: fields.pop(name) for name in ("fact", "fact_columns", "tiebreak") if name in fields}
+    return models.StarJoin(
+        name=f"{fields['name']}__members",
+        key=fields.pop("fact_key"),
+        dimensions=[Dimension(**dimension) for dimension in fields.pop("dimensions")],
+        query=partial(with_derived, expressions=fields.pop("derive", {})),
+        **star,
+        **{name: fields[name] for name in ("version", "limits", "compaction")},
+    )
+
+
 def _bound(sql: str, inputs: Sequence[str]) -> SqlQuery:
     if sorted(refs_in(sql)) != sorted(inputs):
         raise ValueError(f"the SQL reads {sorted(refs_in(sql))}, but {sorted(inputs)} are declared")

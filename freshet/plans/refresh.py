@@ -44,14 +44,15 @@ class Refresh:
         last, marks = self._last_runs[name], self._next_marks(name)
         if last is None:
             return STALE
-        if not last.is_valid_for(self._stores[name].model, {source: mark.schema for source, mark in marks.items()}):
+        schemas = {source: (mark.schema, mark.logged_schema) for source, mark in marks.items()}
+        if not last.is_valid_for(self._stores[name].model, schemas):
             return INVALID
         return FRESH if last.marks == marks else STALE
 
-    def stage(self, name: str, limits: Limits | None, full: bool) -> StagedRun | None:
+    def stage(self, name: str, limits: Limits | None, full: bool, record_idle: bool = False) -> StagedRun | None:
         """Write a model's new result without recording it; ``None`` if there is nothing to do."""
         started, freshness = time.monotonic(), self.freshness(name)
-        if freshness == FRESH and not full:
+        if freshness == FRESH and not (full or record_idle):
             return None
         if freshness == INVALID:
             logger.warning("recomputing %s in full: a changed definition or input schema made it invalid", name)
@@ -90,9 +91,9 @@ class Refresh:
             if source not in self._stores:
                 old = mark_on(source, self._last_runs[name])
                 marks[source] = Mark(
-                    snapshot_id=self._pinned.next_mark(source, old.snapshot_id),
-                    rows=old.rows + self._pinned.hot_rows(source, old.snapshot_id),
-                    schema=self._pinned.schema_text(source),
+                    self._pinned.next_mark(source, old.snapshot_id),
+                    old.rows + self._pinned.hot_rows(source, old.snapshot_id),
+                    *self._pinned.schemas(source),
                 )
             elif upstream := self._stores[source].run():
                 marks[source] = upstream.as_mark()

@@ -50,8 +50,8 @@ class ResultStore:
 
     def run(self, as_of: int = NEWEST) -> Run | None:
         """The last recorded run up to a result snapshot."""
-        history = self.table.snapshots(as_of)
-        return _recorded_run(history[-1]) if history else None
+        head = self.table.head(as_of)
+        return _recorded_run(head) if head else None
 
     def runs(self) -> DataFrame:
         """One row per recorded run and input."""
@@ -91,7 +91,7 @@ class ResultStore:
 
     def changed_rows(self, since: int) -> int:
         """How many result rows the runs after a result snapshot added, updated or excluded."""
-        runs = [_recorded_run(snapshot) for snapshot in self.table.snapshots() if snapshot.snapshot_id > since]
+        runs = map(_recorded_run, self.table.snapshots(after=since))
         return sum(run.rows_added + run.rows_updated + run.rows_excluded for run in runs)
 
     def stage_full(self, run: Run, rows: DataFrame, compare_with: Run | None = None) -> StagedRun:
@@ -156,8 +156,7 @@ class ResultStore:
         return _layer(self.table.read_staged(snapshot), layer)
 
     def _stored_changes(self, since: int, upto: int) -> Layers:
-        later = [snapshot for snapshot in self.table.snapshots(upto) if snapshot.snapshot_id > since]
-        writes = [snapshot for snapshot in later if snapshot.changes_rows]
+        writes = [snapshot for snapshot in self.table.snapshots(upto, after=since) if snapshot.changes_rows]
         if not writes:
             return Layers.unchanged(self.stored(since))
         written = self.table.read(writes[-1].snapshot_id, after=since)

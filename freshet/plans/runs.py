@@ -15,11 +15,16 @@ FULL = "full"
 
 @dataclass(frozen=True)
 class Mark:
-    """How far a run read an input, how many rows that is, and the input's schema then."""
+    """How far a run read an input, how many rows that is, and the input's schema then, as read and as logged."""
 
     snapshot_id: int
     rows: int
     schema: str
+    logged_schema: str | None = None
+
+    def still_fits(self, schema: str, logged_schema: str | None) -> bool:
+        """Whether the input's schema has not changed. A log that was or is silent on it tells of no change."""
+        return schema == self.schema and len({logged_schema, self.logged_schema} - {None}) < 2
 
 
 @dataclass(frozen=True)
@@ -41,10 +46,10 @@ class Run:
     duration_ms: int = 0
     materialized_at: str | None = None
 
-    def is_valid_for(self, model: Model, schemas: Mapping[str, str]) -> bool:
+    def is_valid_for(self, model: Model, schemas: Mapping[str, tuple[str, str | None]]) -> bool:
         """Whether it ran this definition of the model, over inputs that had the given schemas."""
         same_definition = self.version == model.version and set(self.marks) == set(model.inputs)
-        return same_definition and all(self.marks[name].schema == schema for name, schema in schemas.items())
+        return same_definition and all(self.marks[name].still_fits(*both) for name, both in schemas.items())
 
     def as_mark(self) -> Mark:
         """The mark of a model that reads this result. A new definition counts for it as a new schema."""

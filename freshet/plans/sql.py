@@ -35,6 +35,17 @@ def with_derived(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(text) for name, text in expressions.items()}) if expressions else rows
 
 
+def selected(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
+    """The columns that a list of SQL expressions gives."""
+    return rows.selectExpr(*expressions)
+
+
+def folded(summaries: DataFrame, key: Sequence[str], functions: Mapping[str, str]) -> DataFrame:
+    """One summary per key, in which each other column is reduced by the aggregate function named for it."""
+    figures = [name for name in summaries.columns if name not in key]
+    return summaries.groupBy(*key).agg(*[F.call_function(functions[name], F.col(name)).alias(name) for name in figures])
+
+
 @dataclass(frozen=True)
 class SqlQuery:
     """SQL as the query of a model: it takes one DataFrame for each of ``inputs``."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Iterable
 from graphlib import TopologicalSorter
 
@@ -22,6 +23,9 @@ from freshet.plans.results import ResultStore, StagedRun
 from freshet.plans.runs import Run
 from freshet.sources.versioned import NEWEST
 
+# Views belong to the whole session, so a query must be bound to its own before another replaces them.
+_VIEW_NAMES = threading.Lock()
+
 
 class Warehouse:
     """The results of ``models`` under the folder ``root``.
@@ -61,9 +65,11 @@ class Warehouse:
         words = set(re.findall(r"\w+", text.lower()))
         names = [name for name in self.models if name.lower() in words]
         read = FreshRead(self._stores, self._open_source, names, pins or {})
-        for name in names:
-            read.layers(name).current.createOrReplaceTempView(name)
-        return self.spark.sql(text)
+        views = {name: read.layers(name).current for name in names}
+        with _VIEW_NAMES:
+            for name, rows in views.items():
+                rows.createOrReplaceTempView(name)
+            return self.spark.sql(text)
 
     def recompute(self, name: str, pins: Pins | None = None) -> DataFrame:
         """A model straight from its sources, using nothing that is stored."""
@@ -102,12 +108,27 @@ class Warehouse:
         """Skip a fresh model, else merge its changes or recompute it; ``limits`` override the model's own."""
         return self._finish(name, self.stage(name, pins, limits, full))
 
-    def refresh_all(self, pins: Pins | None = None, limits: Limits | None = None, full: bool = False) -> list[Run]:
-        """Refresh every model after those it reads, all from the same source snapshots."""
-        refresh, runs, waiting = self._begin_refresh(self.models, pins), [], list(self.models)
+    def refresh_all(
+        self,
+        pins: Pins | None = None,
+        limits: Limits | None = None,
+        full: bool = False,
+        target: str | None = None,
+        record_idle: bool = False,
+    ) -> list[Run]:
+        """Refresh every model, or a ``target`` and those it needs, upstream first and from the same source snapshots.
+
+        With ``record_idle``, a fresh model is not skipped but gets a run that keeps its result as it is.
+        """
+        waiting = self._needed_by(target) if target else list(self.models)
+        refresh, runs = self._begin_refresh(waiting, pins), []
+
+        def run(name: str) -> Run:
+            return self._finish(name, refresh.stage(name, limits, full, record_idle))
+
         while waiting:
             ready = [name for name in waiting if set(waiting).isdisjoint(self.models[name].inputs)]
-            runs += side_by_side(self.spark, lambda name: self._finish(name, refresh.stage(name, limits, full)), ready)
+            runs += side_by_side(self.spark, run, ready)
             waiting = [name for name in waiting if name not in ready]
         return runs
 
@@ -121,6 +142,13 @@ class Warehouse:
         """The second half of a refresh: record the run, which publishes its result."""
         return self._stores[staged.run.model_name].commit(staged)
 
+    def _needed_by(self, target: str) -> list[str]:
+        needed = {self.models[target].name}
+        for name, model in reversed(self.models.items()):
+            if name in needed:
+                needed.update(model.inputs)
+        return [name for name in self.models if name in needed]
+
     def _begin_refresh(self, names: Iterable[str], pins: Pins | None) -> Refresh:
         return Refresh(self._stores, self._open_source, names, pins or {})
 

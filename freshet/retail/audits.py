@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.operators.joins import as_of_join
-from freshet.operators.keys import join_on_key, latest_per_key
+from freshet.operators.keys import forget_partitioning, join_on_key, latest_per_key
 from freshet.retail.sales import SALE_COLUMNS, item, store
 from freshet.sources.versioned import OPERATION, SNAPSHOT_ID, Source
 
@@ -40,10 +40,9 @@ def excluded_sales(sales: Source, stores: Source, items: Source, marks: dict[str
     rows = versions.select("transaction_id", "before.*", "after")
     for dimension, source in zip(_DIMENSIONS, (stores, items)):
         name, presence = dimension.foreign_key, source.versions(marks[source.name], columns=())
-        was_there = presence.where("before IS NOT NULL").select(F.col("id").alias(name))
-        is_there = presence.where("after IS NOT NULL").select(
-            F.col("id").alias("_id"), F.lit(True).alias(f"has_{name}")
-        )
+        was_there = dimension.by_foreign_key(presence.where("before IS NOT NULL"))
+        still_there = presence.where("after IS NOT NULL").withColumn(f"has_{name}", F.lit(True))
+        is_there = dimension.by_foreign_key(still_there, f"has_{name}").withColumnRenamed(name, "_id")
         rows = join_on_key(rows, was_there, [name], "semi").withColumn("_id", F.col(f"after.{name}"))
         rows = join_on_key(rows, is_there, ["_id"], "left")
     reason = (
@@ -59,7 +58,8 @@ def item_drift(sales: DataFrame, items: Source) -> DataFrame:
     """The sales whose item is no longer what it was when they were committed, and in which way."""
     versions = items.rows.select(F.col("id").alias("item_id"), SNAPSHOT_ID, _item_values().alias("item"))
     newest = latest_per_key(versions, ["item_id"], [SNAPSHOT_ID]).withColumnRenamed(SNAPSHOT_ID, "changed_in")
-    known = join_on_key(sales.select("transaction_id", "item_id", SNAPSHOT_ID), newest, ["item_id"], "inner")
+    arrivals = sales.select("transaction_id", "item_id", SNAPSHOT_ID)
+    known = join_on_key(arrivals, forget_partitioning(newest), ["item_id"], "inner")
     overtaken = known.where(F.col(SNAPSHOT_ID) < F.col("changed_in"))
     compared = as_of_join(overtaken, versions, ["item_id"], SNAPSHOT_ID, into="on_arrival")
     then, now = F.col("on_arrival.item"), F.col("item")

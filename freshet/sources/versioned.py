@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,18 +29,13 @@ class Source:
     folders if the table is partitioned by ``snapshot_id`` and whole row groups otherwise.
 
     Attributes:
-        schema_json: the schema to hold stored results against, where it is not that of ``rows``.
+        logged_schema: gives the schema that a log of commits records for the table as of a snapshot, if any.
     """
 
     name: str
     rows: DataFrame
     key: Sequence[str] = ()
-    schema_json: str | None = None
-
-    @property
-    def schema_text(self) -> str:
-        """The text whose change invalidates results made from this source."""
-        return self.rows.schema.simpleString() if self.schema_json is None else self.schema_json
+    logged_schema: Callable[[int], str | None] | None = None
 
     def changes(self, after: int, upto: int = NEWEST) -> DataFrame:
         """The raw rows added by snapshots above ``after`` and at most ``upto``."""
@@ -82,13 +78,13 @@ class Source:
         cold, hot = self.changes(BEFORE_FIRST, mark), self.changes(mark, pin)
         if not self.key:
             return Layers(kept=lambda: cold, hot=lambda: hot, current=lambda: self.as_of(pin))
-        stale_keys = self.changed_keys(mark, pin)
+        stale_keys, current = hot.select(*self.key), cache(lambda: self.as_of(pin))
         return Layers(
-            kept=lambda: self.as_of(pin).where(F.col(SNAPSHOT_ID) <= mark),
+            kept=lambda: current().where(F.col(SNAPSHOT_ID) <= mark),
             hot=lambda: self._version(hot),
             retracted=lambda: self._version(semi_join_keys(cold, stale_keys)),
             stale_keys=stale_keys,
-            current=lambda: self.as_of(pin),
+            current=current,
         )
 
     def _version(self, rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """A merged read equals a full recompute, and gets there without redoing the work."""
 
 import random
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import pytest
 from pyspark.sql import Window
@@ -23,6 +23,7 @@ from freshet.plans.models import (
     TopK,
     Totals,
 )
+from freshet.plans.project import declare_model
 from freshet.plans.sql import SqlQuery
 from freshet.sources.snapshots import Compaction
 from tests.support import Sources, assert_rows, rows_of
@@ -124,7 +125,35 @@ PROFITABLE = """
     LEFT JOIN {{ ref('shops') }} s ON s.id = o.shop JOIN {{ ref('products') }} p ON p.id = o.product
     WHERE o.price > p.cost
 """
+CITY_MARGINS = declare_model(
+    "city_margins",
+    """
+    SELECT s.city, o.price % 2 AS parity, count(DISTINCT o.product) AS products, sum(o.price - p.cost) AS margin
+    FROM {{ ref('orders') }} o
+    LEFT JOIN {{ ref('shops') }} s ON s.id = o.shop JOIN {{ ref('products') }} p ON p.id = o.product
+    GROUP BY ALL
+    """,
+    {
+        "kind": "star_aggregate",
+        "key": ["city", "parity"],
+        "fact": "orders",
+        "fact_key": ["id"],
+        "derive": {"parity": "price % 2"},
+        "dimensions": [asdict(SHOP), asdict(replace(PRODUCT, columns=[]))],
+    },
+)
+EVENT_SPANS = declare_model(
+    "event_spans",
+    "SELECT id, min(time) AS first, max(time) AS last FROM {{ ref('events') }} GROUP BY id",
+    {"kind": "summary", "key": ["id"], "fold": {"first": "min", "last": "max"}, "finish": ["id", "last - first AS t"]},
+)
+EVENTS_PER_ORDER = declare_model(
+    "events_per_order",
+    "SELECT id, price, count(event) n FROM {{ ref('orders') }} LEFT JOIN {{ ref('events') }} USING (id) GROUP BY ALL",
+    {"kind": "grouped", "group_by": ["id"]},
+)
 FAMILIES = {
+    "declared aggregates": [*CITY_MARGINS.helpers, CITY_MARGINS, EVENT_SPANS, EVENTS_PER_ORDER],
     "chain over a star": [
         STAR,
         Totals(name="totals", source="star", key=["city"], count="orders", query=city_totals),

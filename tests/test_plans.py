@@ -2,21 +2,34 @@
 
 import re
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from freshet import Dimension, Source, Warehouse
+from freshet import Dimension, Lake, Source, Warehouse
 from freshet.jobs.history import ticker_hot_rows
+from freshet.lake import BUILT_IN_PROJECT
+from freshet.market.models import INTRADAY_FIGURES
+from freshet.operators import sizing
 from freshet.operators.keys import semi_join_keys
 from freshet.operators.sizing import broadcast_if_small
 from freshet.plans.limits import UNLIMITED
-from freshet.plans.models import StarJoin, StarQuery
+from freshet.plans.models import Latest, StarJoin, StarQuery
+from freshet.retail.audits import excluded_sales
+from freshet.retail.models import BEST_CATEGORIES_CHAIN, SALES_FIGURES
 from freshet.sources.layout import write_partitioned
 from freshet.sources.snapshots import Compaction, SnapshotTable
 from tests.support import data_dir, executed_plan
 
 FACTS = 100_000
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 SHOP = Dimension("shops", "shop", "shop_id", "inner", ["city"])
 STARS = [
     StarJoin(name="declared", fact="orders", key=["id"], dimensions=[SHOP]),
@@ -46,17 +59,72 @@ def sources(spark, tmp_path_factory):
     }
 
 
-def shuffled_rows(result):
-    """Run a query and count the rows that it shuffles."""
+def executed_nodes(result):
+    """Run a query and list the steps that it took. A shuffle that is used again counts once."""
     result.collect()
-    total, waiting = 0, [result._jdf.queryExecution().executedPlan().executedPlan()]
+    waiting = [result._jdf.queryExecution().executedPlan().executedPlan()]
     while waiting:
-        node = waiting.pop()
-        if node.nodeName() == "Exchange":
-            total += node.metrics().apply("shuffleRecordsWritten").value()
+        yield (node := waiting.pop())
         children = [node.children().apply(n) for n in range(node.children().size())]
         waiting += [node.plan()] if node.nodeName().endswith("QueryStage") else children
-    return total
+
+
+def shuffled_rows(result):
+    exchanges = [node for node in executed_nodes(result) if node.nodeName() == "Exchange"]
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
+
+
+def scanned_folders(result):
+    scans = [node for node in executed_nodes(result) if node.nodeName().startswith("Scan parquet")]
+    return [node.relation().location().rootPaths().head().toString() for node in scans]
+
+
+@pytest.mark.parametrize(
+    ("chain", "most_scans"),
+    [
+        (BUILT_IN_PROJECT.with_upstream("sales_view"), 8),
+        (BUILT_IN_PROJECT.with_upstream("denorm_ticker"), 8),
+        (BUILT_IN_PROJECT.with_upstream("paid_sales"), 6),
+        (BUILT_IN_PROJECT.with_upstream("payment_margins"), 14),
+        (BEST_CATEGORIES_CHAIN[::-1], 11),
+        ([INTRADAY_FIGURES], 3),
+        ([SALES_FIGURES], 1),
+    ],
+    ids=lambda value: value if isinstance(value, int) else value[0].name,
+)
+def test_a_fresh_read_with_all_inputs_hot_scans_little_and_writes_nothing(spark, monkeypatch, chain, most_scans):
+    """Nothing counts as small here, so that all scans are part of the one plan, as they are on large tables."""
+    monkeypatch.setattr(sizing, "_MAX_LITERALS", 0)
+    monkeypatch.setattr(sizing, "_MAX_HELD_ROWS", 0)
+    lake, shared = Lake(spark, data_dir("sf0.01")), Path(spark.conf.get("spark.checkpoint.dir"))
+    warehouse = lake.warehouse_at(lake.marks("sales_view", "paid_sales", "denorm_ticker"), *chain)
+    before = set(shared.iterdir()), set(Path(warehouse.root).rglob("*"))
+    scans = scanned_folders(warehouse.read_fresh(chain[0].name))
+    assert len(scans) <= most_scans and sum(f"/{chain[0].name}/data/" in folder for folder in scans) <= 2
+    assert (set(shared.iterdir()), set(Path(warehouse.root).rglob("*"))) == before
+    assert warehouse.discrepancies(chain[0].name).isEmpty()
+
+
+def test_merge_after_merge_of_latest_rows_leaves_the_history_unshuffled(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    columns = [f"id % {FACTS} AS id", f"greatest(id DIV 500 - {FACTS // 500}, -1) AS snapshot_id"]
+    source = Source("rows", write_partitioned(spark.range(FACTS + 1500).selectExpr(*columns), f"{tmp_path}/rows"))
+    model = Latest(name="latest", source="rows", key=["id"], order=["snapshot_id"], bucketed=True)
+    warehouse = Warehouse(spark, str(tmp_path), lambda _: source, [model])
+    for pin in range(3):
+        warehouse.refresh_all({"rows": pin - 1})
+        assert shuffled_rows(warehouse.read_fresh("latest", {"rows": pin})) < FACTS / 10
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_an_audit_splits_a_hot_item_over_several_tasks(spark, configure):
+    configure(SKEW_SETTINGS)
+    logged = ["'upsert' AS op", "1L AS snapshot_id"]
+    columns = ["id AS transaction_id", "1D AS sale_price", "IF(id % 2 = 0, 0, id) AS item_id", "id AS store_id"]
+    sales = spark.range(20_000).selectExpr(*columns, "DATE '2026-01-01' AS trans_date", *logged)
+    dimensions = [Source(name, spark.range(20_000).selectExpr("id", *logged), ["id"]) for name in ("stores", "items")]
+    marks = dict.fromkeys(["sales", "stores", "items"], 1)
+    assert "skew=true" in executed_plan(excluded_sales(Source("sales", sales, ["transaction_id"]), *dimensions, marks))
 
 
 @pytest.mark.parametrize("model", STARS, ids=lambda model: model.name)
@@ -81,15 +149,7 @@ def test_a_refresh_writes_its_changes_alone_until_compaction_is_due(spark, sourc
 
 @pytest.mark.parametrize("model", STARS, ids=lambda model: model.name)
 def test_a_hot_foreign_key_is_split_over_several_tasks(sources, configure, model):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
+    configure(SKEW_SETTINGS)
     orders = sources["orders"].rows.repartition(8, "id").where(F.rand() >= 0)
     assert "skew=true" in executed_plan(model.evaluate(orders, sources["shops"].as_of()))
 

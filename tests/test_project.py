@@ -84,6 +84,25 @@ def test_a_load_that_is_not_logged_yet_is_not_read(table, tmp_path, project, cap
     assert "dear: full, 1 rows" in capsys.readouterr().out
 
 
+def test_a_logged_schema_change_shows_in_the_status_and_forces_a_rebuild(table, tmp_path, project, capsys):
+    log_columns = "table_name string, snapshot_id bigint, schema_json string"
+    with (project / "tables.toml").open("a") as tables:
+        tables.write(f'\n[snapshot_log]\ncolumns = "{log_columns}"')
+
+    def commit_then_status_and_run(snapshot, schema):
+        order = table([(snapshot, 10, "upsert", snapshot)], Project.load(project).tables["orders"].columns)
+        order.write.parquet(f"{tmp_path}/orders.parquet", mode="append")
+        entry = table([("orders", snapshot, schema)], log_columns)
+        entry.write.parquet(f"{tmp_path}/snapshot_log.parquet", mode="append")
+        for command in ("status", "run"):
+            main(f"{command} --model dear --project {project} --data {tmp_path} --warehouse {tmp_path}/results".split())
+        return [line.split(",")[0] for line in capsys.readouterr().out.splitlines()]
+
+    assert commit_then_status_and_run(1, "narrow") == ["dear: stale", "dear: full"]
+    assert commit_then_status_and_run(2, "narrow") == ["dear: stale", "dear: incremental"]
+    assert commit_then_status_and_run(3, "wider") == ["dear: invalid", "dear: full"]
+
+
 def test_a_job_runs_from_the_command_line(spark, capsys):
     main(["job", "row_count", "--data", data_dir("sf0.001")])
     assert f"{Lake(spark, data_dir('sf0.001')).table('ticker').count()}|" in capsys.readouterr().out

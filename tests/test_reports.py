@@ -2,7 +2,9 @@
 
 from freshet import Limits
 from freshet.reports import models, runs, snapshots
+from freshet.reports.keys import DeclaredKey, audit_keys
 from freshet.reports.topics import partition_audit
+from freshet.sources.layout import write_partitioned
 from freshet.sources.topics import MESSAGE_COLUMNS
 from tests.support import Sources, assert_rows, at
 
@@ -79,3 +81,17 @@ def test_lost_offsets_are_counted_across_word_boundaries(table):
         ),
         [(0, 0, 0, 0), (1, 1, 1, 0), (2, 10**12 - 65, 3, 0), (3, 0, 0, 0)],
     )
+
+
+def test_the_key_audit_writes_each_offender(spark, table, tmp_path):
+    rows = table([(1, "a"), (1, "a"), (2, "a"), (2, "b"), (2, "b"), (3, "a")], "id int, value string")
+    audit_keys([DeclaredKey("rows", rows, ["id"], [])], f"{tmp_path}/offenders")
+    expected = [("rows", '{"id":1}', 2, False), ("rows", '{"id":2}', 3, True)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/offenders"), expected)
+
+
+def test_the_file_listing_names_the_files_on_disk(table, tmp_path):
+    rows = write_partitioned(table([(1, 7), (2, 7), (3, 8)], "id int, load int"), f"{tmp_path}/rows", "load")
+    on_disk = {load: next(tmp_path.glob(f"rows/load={load}/*.parquet")) for load in (7, 8)}
+    expected = [(f"file:{path}", path.stat().st_size, load, 9 - load) for load, path in on_disk.items()]
+    assert_rows(snapshots.list_files(rows, "load"), expected)

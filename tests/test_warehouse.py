@@ -103,14 +103,17 @@ def test_two_facts_are_recomputed_only_if_both_changed_much(sources, tmp_path):
 
 @pytest.mark.parametrize("cause", ["schema", "definition"])
 def test_nothing_of_an_invalid_result_is_reused(spark, sources, tmp_path, cause):
-    sources.warehouse(tmp_path, COPY, COUNTS).refresh_all()
+    def warehouse_under(schema, model):
+        def open_source(name):
+            return replace(sources.open(name), logged_schema=lambda pin: schema)
+
+        return Warehouse(spark, str(tmp_path), open_source, [model, COUNTS])
+
+    warehouse_under("narrow", COPY).refresh_all()
     sources.forget("events")
     sources.commit("events", [(7, 7)])
-    model = replace(COPY, version="2") if cause == "definition" else COPY
-    schema_json = "wider" if cause == "schema" else None
-    warehouse = Warehouse(
-        spark, str(tmp_path), lambda name: replace(sources.open(name), schema_json=schema_json), [model, COUNTS]
-    )
+    changes = {"schema": ("wider", COPY), "definition": ("narrow", replace(COPY, version="2"))}
+    warehouse = warehouse_under(*changes[cause])
     assert warehouse.freshness()["copy"] == "invalid"
     assert_rows(warehouse.read_fresh("counts"), [(7, 1)])
     assert warehouse.refresh_all(limits=UNLIMITED)[0].refresh_mode == "full"
@@ -207,3 +210,21 @@ def test_a_model_that_never_ran_is_served_from_its_sources(sources, tmp_path):
 def test_models_must_not_read_each_other(sources, tmp_path):
     with pytest.raises(CycleError):
         sources.warehouse(tmp_path, replace(COPY, source="counts"), COUNTS)
+
+
+def test_a_target_refreshes_only_what_it_needs_and_merges_after_a_full_upstream_run(sources, tmp_path):
+    aside = replace(COPY, name="aside")
+    warehouse = sources.warehouse(tmp_path, replace(COPY, limits=Limits(max_change_pct=0)), COUNTS, aside)
+    warehouse.refresh_all()
+    sources.commit("events", [(100, 1)])
+    runs = warehouse.refresh_all(target="counts")
+    assert [(run.model_name, run.refresh_mode) for run in runs] == [("copy", "full"), ("counts", "incremental")]
+    assert warehouse.freshness() == {"copy": "fresh", "counts": "fresh", "aside": "stale"}
+    assert [run.refresh_mode for run in warehouse.refresh_all(target="counts")] == ["skipped", "skipped"]
+
+
+def test_scheduled_runs_over_a_quiet_source_can_each_leave_a_record(sources, tmp_path):
+    warehouse = sources.warehouse(tmp_path, COPY, COUNTS)
+    results = [warehouse.refresh_all(record_idle=True)[-1].result_snapshot_id for _ in range(7)]
+    assert len(set(results)) == warehouse.runs().where("model_name = 'counts'").count() == 7
+    assert_rows(warehouse.read("counts", results[3]), [(0, 100)])
