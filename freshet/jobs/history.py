@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.lake import Lake
+from freshet.market.models import SYMBOL_ACTIVITY
 from freshet.market.ticks import TICK_COLUMNS, TICK_KEY, with_event_date
 from freshet.operators.diff import change_feed
 from freshet.operators.keys import union_all
+from freshet.plans.warehouse import Warehouse
 from freshet.reports.keys import changed_key_report
 from freshet.reports.snapshots import commit_delays, history_report, list_files, list_snapshots
 from freshet.retail.sales import SALES
-from freshet.scratch import materialize, scratch_dir
+from freshet.scratch import materialize, scratch_dir, scratch_namespace
 from freshet.sources.layout import write_partitioned
+from freshet.sources.snapshots import NamedSnapshotTable
 from freshet.sources.versioned import BEFORE_FIRST, SNAPSHOT_ID, Source, read_as_of, stamped_after_commit
+from freshet.streaming.replay import split_by_value
 
 _FEBRUARY_FIRST = datetime(2026, 2, 1, tzinfo=UTC)
 
@@ -35,6 +39,21 @@ def ticker_hot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot.select("tick_id", *TICK_COLUMNS, SNAPSHOT_ID)
 
 
+def catalog_snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve each symbol's activity from a catalog table without a snapshot column, by the table's own snapshots.
+
+    The ticks are committed to such a table in three loads. The model is stored over the table as of the last but
+    one snapshot, and read fresh with the rows that the last one added.
+    """
+    ticks, (namespace, folder) = with_event_date(Lake(spark, data_dir).table("ticker")), scratch_namespace(spark, "own")
+    columns = ticks.drop(SNAPSHOT_ID).schema.toDDL()
+    table = NamedSnapshotTable(spark, f"{namespace}.ticker", f"{folder}/ticker", columns, "event_date", "Loaded ticks")
+    commits = [table.append(load.drop(SNAPSHOT_ID)) for load in split_by_value(ticks, SNAPSHOT_ID)]
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"), table.as_source, [SYMBOL_ACTIVITY])
+    warehouse.refresh_all({"ticker": commits[-1].parent_id or BEFORE_FIRST})
+    return warehouse.layers(SYMBOL_ACTIVITY.name, {"ticker": commits[-1].snapshot_id}).labelled()
+
+
 def ticker_since_commit_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare finding new ticks by event time with finding them by snapshot: which are missed, which reread."""
     lake = Lake(spark, data_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from freshet.functions.clock import HOUR, floor_time
 from freshet.lake import Lake
@@ -15,8 +16,8 @@ from freshet.retail.sales import STAR_TABLES
 from freshet.retail.tables import RetailTables
 from freshet.scratch import scratch_dir, scratch_namespace
 from freshet.sources.layout import write_partitioned
-from freshet.sources.local import local_rows
-from freshet.sources.topics import FolderTopic
+from freshet.sources.topics import FolderTopic, Topic
+from freshet.streaming.feed_bars import FeedBars
 from freshet.streaming.ingest import (
     ingest_ticks,
     ingest_to_catalog,
@@ -25,8 +26,8 @@ from freshet.streaming.ingest import (
     table_rows,
     tick_table,
 )
-from freshet.streaming.monitor import PROGRESS_COLUMNS, partition_lag, watch
-from freshet.streaming.replay import WAVES, deliveries, interrupt_after_write, split_by_offset, split_by_value
+from freshet.streaming.monitor import ProgressLog
+from freshet.streaming.replay import deliveries, interrupt_after_write, split_by_value
 from freshet.streaming.runner import CATCH_UP, Pace, await_all, exactly_once
 from freshet.streaming.sinks import UnseenTicksSink
 
@@ -80,13 +81,35 @@ def feed_to_ticker_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_throttled_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain a backlog in bounded batches, and list the offsets that landed per partition and day."""
-    messages = _messages(spark, data_dir)
-    topic, pace = _throttled_topic(messages)
-    topic.send(messages)
+def feed_to_fresh_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream frames into ticks and one-minute bars, store hourly prices before the last batch, and serve them fresh."""
+    work = scratch_dir(spark, "feed-bars")
+    frames = Lake(spark, data_dir).table("feed_frames")
+    landing, waves = FolderTopic(spark, f"{work}/frames", frames.schema), split_by_value(frames, "frame_id")
+    for wave in waves:
+        feed = FeedBars(spark, work)
+        if wave is waves[-1]:
+            feed.store_hourly_prices()
+        landing.send(wave)
+        feed.run(landing.subscribe(), CATCH_UP).awaitTermination()
+    return feed.hourly_prices().current
+
+
+def stream_throttled_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    max_messages: int = Pace.max_messages,
+    interval_seconds: float = Pace.interval_seconds,
+    backfill: bool = True,
+) -> DataFrame:
+    """Drain waves of messages in batches of at most ``max_messages``, and list the offsets per partition and day.
+
+    A ``backfill`` goes from one batch straight to the next; otherwise one is committed every ``interval_seconds``.
+    """
     name, location, checkpoint = _new_tick_table(spark)
-    ingest_ticks(topic, tick_table(spark, name, location), checkpoint, pace).awaitTermination()
+    pace = Pace(max_messages, interval_seconds, backfill)
+    for topic in deliveries(_messages(spark, data_dir), "sent_at", segment_rows=_segment_rows(pace)):
+        _drain(ingest_ticks(topic, tick_table(spark, name, location), checkpoint, pace), pace)
     return (
         spark.table(name)
         .groupBy("msg_partition", "event_date")
@@ -109,35 +132,48 @@ def stream_idempotent_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name).select("msg_partition", "msg_offset", "symbol", "event_time", "last_price")
 
 
-def live_topic_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe to a topic first, then append the messages to a catalog table as they are sent.
+def live_topic_to_catalog(
+    spark: SparkSession, data_dir: str, topic: Topic | None = None, run_seconds: int = 600
+) -> DataFrame:
+    """Subscribe to ``topic``, append what is sent during ``run_seconds`` to a catalog table, and read that back.
 
-    A folder stands in for the broker here; ``python -m freshet ingest`` runs the same code against one.
+    A :class:`KafkaTopic` starts at the latest offset and tolerates lost ones. Without a topic, the stored messages
+    are sent to a new folder once the subscription has begun.
     """
-    messages = _messages(spark, data_dir)
     name, location, checkpoint = _new_tick_table(spark)
-    topic = FolderTopic(spark, scratch_dir(spark, "topic"))
-    query = ingest_to_catalog(topic, name, location, checkpoint, Pace(max_messages=None, interval_seconds=0))
+    pace = Pace() if topic else Pace(interval_seconds=0)
+    folder = FolderTopic(spark, scratch_dir(spark, "topic"), segment_rows=_segment_rows(pace))
+    query = ingest_to_catalog(topic or folder, name, location, checkpoint, pace)
     try:
-        for wave in split_by_value(messages, "sent_at"):
-            topic.send(wave)
-        query.processAllAvailable()
+        if topic:
+            query.awaitTermination(run_seconds)
+        else:
+            for wave in split_by_value(_messages(spark, data_dir), "sent_at"):
+                folder.send(wave)
+            query.processAllAvailable()
     finally:
         query.stop()
     return spark.table(name).select("msg_partition", "msg_offset", *TICK_COLUMNS, "event_date")
 
 
-def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest a backlog and report each batch: lag per partition, input rate, duration and state size."""
-    messages = _messages(spark, data_dir)
-    topic, pace = _throttled_topic(messages)
-    for wave in split_by_offset(messages):
-        topic.send(wave)
+def stream_lag_monitor(
+    spark: SparkSession, data_dir: str, topic: Topic | None = None, pace: Pace = Pace(backfill=True)
+) -> DataFrame:
+    """Ingest ``topic`` and record, as each batch ends, its lag per partition, input rate, duration and state size.
+
+    Without a topic, the stored messages are a backlog that arrives in waves.
+    """
     name, location, checkpoint = _new_tick_table(spark)
-    table = tick_table(spark, name, location)
-    query = ingest_ticks(topic, table, checkpoint, pace, redelivery_window=HOUR)
-    progress = local_rows(spark, list(watch(query)), PROGRESS_COLUMNS)
-    return progress.join(partition_lag(table, topic.retained()), "batch").drop("batch", "broker_lag")
+    ticks, log = tick_table(spark, name, location), ProgressLog(spark, scratch_dir(spark, "batches"))
+    if topic:
+        log.follow(ingest_ticks(topic, ticks, checkpoint, pace), ticks)
+    else:
+        messages = _messages(spark, data_dir)
+        sent = dict(messages.groupBy("msg_partition").count().collect())
+        for folder in deliveries(messages, "sent_at", segment_rows=_segment_rows(pace)):
+            backlog = sent | dict(log.read().groupBy("msg_partition").min("lag").collect())
+            log.follow(ingest_ticks(folder, ticks, checkpoint, pace), ticks, backlog)
+    return log.read().drop("batch")
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,9 +218,13 @@ def _new_tick_table(spark: SparkSession) -> tuple[str, str, str]:
     return f"{namespace}.ticker", f"{folder}/ticker", scratch_dir(spark, "progress")
 
 
-def _throttled_topic(backlog: DataFrame) -> tuple[FolderTopic, Pace]:
-    """An empty topic and a pace with the default batch limit, lowered if ``backlog`` would fit too few batches."""
-    spark = backlog.sparkSession
-    max_messages = min(Pace.max_messages, backlog.count() // WAVES + _SEGMENTS_PER_BATCH)
-    topic = FolderTopic(spark, scratch_dir(spark, "topic"), segment_rows=max_messages // _SEGMENTS_PER_BATCH)
-    return topic, Pace(max_messages, backfill=True)
+def _segment_rows(pace: Pace) -> int | None:
+    return pace.max_messages and max(1, pace.max_messages // _SEGMENTS_PER_BATCH)
+
+
+def _drain(query: StreamingQuery, pace: Pace) -> None:
+    """Wait until all that was sent is committed, then stop."""
+    try:
+        (query.awaitTermination if pace.backfill else query.processAllAvailable)()
+    finally:
+        query.stop()

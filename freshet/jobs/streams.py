@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freshet.functions.clock import DAY, MINUTE
+from freshet.functions.clock import MINUTE
 from freshet.lake import Lake
 from freshet.market.models import LATEST_QUOTES
 from freshet.market.movers import rank_movers
@@ -21,7 +21,7 @@ from freshet.retail.sales import SALES
 from freshet.scratch import scratch_dir
 from freshet.sources.versioned import SNAPSHOT_ID, without_deletes
 from freshet.streaming import sinks, windows
-from freshet.streaming.lateness import LateRouter
+from freshet.streaming.lateness import LateRouter, SessionCloser
 from freshet.streaming.replay import AnySink, deliveries, replay
 from freshet.streaming.runner import CATCH_UP, start
 from freshet.streaming.state import TableSink, UpsertSink
@@ -99,6 +99,12 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(_ticks(spark, data_dir, *_TRADE_COLUMNS), SNAPSHOT_ID, _opener(spark, sinks.SessionSink)).read()
 
 
+def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each burst of trading once ten minutes of allowed lateness have closed it, keeping only open ones."""
+    closer = replay(_ticks(spark, data_dir, *_TRADE_COLUMNS), SNAPSHOT_ID, _opener(spark, SessionCloser))
+    return closer.closed.read().select("symbol", "session_start", "session_end", "tick_count", "volume")
+
+
 def stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each symbol's volume-weighted price and volatility so far."""
     ticks = _ticks(spark, data_dir, *_TRADE_COLUMNS)
@@ -126,23 +132,20 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each one-minute bar once the watermark, ten minutes behind the newest tick, has closed it."""
-    return _drain_backlog(spark, data_dir, lambda ticks: windows.tumbling_bars(ticks, MINUTE, _ALLOWED_LATENESS))
+    return _replay_watermarked(spark, data_dir, lambda ticks: windows.tumbling_bars(ticks, MINUTE, _ALLOWED_LATENESS))
 
 
 def stream_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each 15-minute window, one every five minutes, once the watermark has closed it."""
-    return _drain_backlog(
+    return _replay_watermarked(
         spark, data_dir, lambda ticks: windows.sliding_figures(ticks, 15 * MINUTE, 5 * MINUTE, _ALLOWED_LATENESS)
     )
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the ticks of the topic without those that a producer's retry sent again unchanged within a day."""
-
-    def without_resends(messages: DataFrame) -> DataFrame:
-        return windows.drop_redeliveries(keyed_ticks(messages).select(*TICK_COLUMNS), TICK_COLUMNS, DAY)
-
-    return _replay_topic(spark, data_dir, _opener(spark, TableSink), without_resends)
+    open_sink = _opener(spark, sinks.ResendFilter, key=TICK_COLUMNS)
+    return _replay_topic(spark, data_dir, open_sink, keyed_ticks).select(*TICK_COLUMNS)
 
 
 def _replay_topic(
@@ -152,10 +155,10 @@ def _replay_topic(
     return replay(messages, "sent_at", open_sink, transform, waves=2).read()
 
 
-def _drain_backlog(spark: SparkSession, data_dir: str, transform: Transform) -> DataFrame:
-    """Append what a watermarked stream makes of all ticks, which come as one backlog."""
+def _replay_watermarked(spark: SparkSession, data_dir: str, transform: Transform) -> DataFrame:
+    """Append what a watermarked stream makes of all ticks. The watermark moves between batches."""
     ticks = _ticks(spark, data_dir, *_TRADE_COLUMNS)
-    return replay(ticks, SNAPSHOT_ID, _opener(spark, TableSink), transform, waves=1).read()
+    return replay(ticks, SNAPSHOT_ID, _opener(spark, TableSink), transform).read()
 
 
 def _ticks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

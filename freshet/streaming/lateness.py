@@ -1,6 +1,6 @@
-"""Set aside the ticks that arrive after their window has closed.
+"""Sinks that allow ticks a fixed lateness: one sets later ticks aside, the other closes sessions for good.
 
-Spark's watermark drops such rows unseen and moves with batch boundaries. This cutoff moves with source
+Spark's watermark drops late rows unseen and moves with batch boundaries. This cutoff moves with source
 snapshots instead, so the outcome is the same however they are batched.
 """
 
@@ -12,10 +12,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freshet.functions.clock import MINUTE, floor_time, micros, shift_time
-from freshet.operators.keys import join_on_key
+from freshet.functions.clock import MINUTE, floor_time, shift_time
+from freshet.market.sessions import join_sessions, session_fragments
+from freshet.market.ticks import TICK_KEY
+from freshet.operators.keys import all_present, join_on_key, union_all
 from freshet.scratch import materialize
-from freshet.sources.snapshots import Snapshot, SnapshotTable
+from freshet.sources.snapshots import OVERWRITE, Snapshot, SnapshotTable
 from freshet.sources.versioned import SNAPSHOT_ID
 from freshet.streaming.runner import exactly_once
 
@@ -40,7 +42,7 @@ class LateRouter:
         """Commit the late ticks and stage the others, whose commit saves the newest event time seen."""
         head = self.on_time.head()
         seen = F.lit(head.summary["newest_event_micros"] if head else None).cast("bigint")
-        judged = join_on_key(ticks, self._cutoffs(ticks, seen), [SNAPSHOT_ID], "inner")
+        judged = _with_cutoffs(ticks, seen, self.allowed_lateness)
         judged = judged.withColumn("window_start", floor_time("event_time", self.window))
         is_late = F.coalesce(shift_time("window_start", self.window) <= F.col("cutoff"), F.lit(False))
         exactly_once(self.late)(judged.where(is_late), batch_key)
@@ -52,9 +54,48 @@ class LateRouter:
             late_ticks=F.lit(late_ticks),
         )
 
-    def _cutoffs(self, ticks: DataFrame, seen: Column) -> DataFrame:
-        """One row per snapshot in the batch, with the cutoff that all snapshots before it have set."""
-        snapshots = ticks.groupBy(SNAPSHOT_ID).agg(F.max(F.unix_micros("event_time")).alias("_newest"))
-        earlier = Window.orderBy(SNAPSHOT_ID).rowsBetween(Window.unboundedPreceding, -1)
-        cutoff = F.timestamp_micros(F.greatest(F.max("_newest").over(earlier), seen) - micros(self.allowed_lateness))
-        return materialize(snapshots.select(SNAPSHOT_ID, cutoff.alias("cutoff")), "cutoffs")
+
+class SessionCloser:
+    """Appends each trading session to ``closed`` once no tick can extend it, and keeps only the others in ``open``.
+
+    Ticks come in whole snapshots of ascending ``snapshot_id``. Those at or before their snapshot's cutoff are
+    dropped, and each commit of ``open`` has their running total as ``late_ticks`` in its summary.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, allowed_lateness: timedelta = 10 * MINUTE, gap: timedelta = 5 * MINUTE
+    ) -> None:
+        self.open = SnapshotTable(spark, f"{path}/open")
+        self.closed = SnapshotTable(spark, f"{path}/closed")
+        self.allowed_lateness = allowed_lateness
+        self.gap = gap
+
+    def __call__(self, batch: DataFrame, batch_key: str) -> None:
+        exactly_once(self.open, lambda ticks: self._advance(ticks, batch_key))(batch, batch_key)
+
+    def _advance(self, batch: DataFrame, batch_key: str) -> Snapshot:
+        """Commit the sessions that have closed and stage the others, whose commit saves the newest event time."""
+        ticks, head = batch.where(all_present(*TICK_KEY)), self.open.head()
+        saved = head.summary if head else {"newest_event_micros": None, "late_ticks": 0}
+        seen = F.lit(saved["newest_event_micros"]).cast("bigint")
+        judged = _with_cutoffs(ticks, seen, self.allowed_lateness)
+        is_late = F.coalesce(F.col("event_time") <= F.col("cutoff"), F.lit(False))
+        latest, late_ticks = judged.agg(F.max(F.unix_micros("event_time")), F.count_if(is_late)).first()
+        newest = F.greatest(F.lit(latest).cast("bigint"), seen)
+        logger.info("batch %s held %d late ticks", batch_key, late_ticks)
+
+        parts = [session_fragments(judged.where(~is_late), self.gap), *([self.open.read()] if head else [])]
+        sessions = materialize(join_sessions(union_all(parts), self.gap), "sessions")
+        is_closed = F.col("session_end") <= shift_time(F.timestamp_micros(newest), -self.allowed_lateness - self.gap)
+        exactly_once(self.closed)(sessions.where(is_closed), batch_key)
+        figures = {"newest_event_micros": newest, "late_ticks": F.lit(saved["late_ticks"] + late_ticks)}
+        return self.open.stage(sessions.where(~is_closed), OVERWRITE, **figures)
+
+
+def _with_cutoffs(ticks: DataFrame, seen_micros: Column, allowed_lateness: timedelta) -> DataFrame:
+    """Add the ``cutoff`` that all snapshots before a tick's own have set, in this batch and in those already seen."""
+    snapshots = ticks.groupBy(SNAPSHOT_ID).agg(F.max("event_time").alias("_newest"))
+    earlier = Window.orderBy(SNAPSHOT_ID).rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.greatest(F.max("_newest").over(earlier), F.timestamp_micros(seen_micros))
+    cutoffs = snapshots.select(SNAPSHOT_ID, shift_time(newest, -allowed_lateness).alias("cutoff"))
+    return join_on_key(ticks, materialize(cutoffs, "cutoffs"), [SNAPSHOT_ID], "inner")

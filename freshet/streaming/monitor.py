@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from freshet.operators.keys import union_all
+from freshet.sources.local import local_rows
 from freshet.sources.snapshots import SnapshotTable
-from freshet.sources.versioned import SNAPSHOT_ID
+from freshet.sources.versioned import BEFORE_FIRST
+from freshet.streaming.runner import exactly_once
 
 logger = logging.getLogger(__name__)
 
-PROGRESS_COLUMNS = (
+_LOG_COLUMNS = (
     "batch string, batch_id bigint, input_rows bigint, rows_per_second double, duration_ms bigint, "
-    "state_rows bigint, state_bytes bigint, broker_lag map<bigint, bigint>"
+    "state_rows bigint, state_bytes bigint, dropped_rows bigint, broker_lag bigint, msg_partition bigint, "
+    "landed_rows bigint, lag bigint"
 )
 
 
@@ -33,6 +35,7 @@ class Progress(NamedTuple):
     duration_ms: int
     state_rows: int
     state_bytes: int
+    dropped_rows: int
     broker_lag: dict[int, int]
 
 
@@ -49,7 +52,10 @@ def broker_lag(source_progress: Mapping[str, Any]) -> dict[int, int]:
 
 
 def watch(query: StreamingQuery) -> Iterator[Progress]:
-    """Log and yield each batch with input as it finishes, until the query ends."""
+    """Log and yield each batch with input as it finishes, until the query ends.
+
+    ``dropped_rows`` are those that a watermark turned away, after any partial aggregation.
+    """
     reported, ended = -1, False
     while not ended:
         ended = query.awaitTermination(1)
@@ -64,36 +70,38 @@ def watch(query: StreamingQuery) -> Iterator[Progress]:
                     duration_ms=update.batchDuration,
                     state_rows=sum(operator.numRowsTotal for operator in update.stateOperators),
                     state_bytes=sum(operator.memoryUsedBytes for operator in update.stateOperators),
+                    dropped_rows=sum(operator.numRowsDroppedByWatermark for operator in update.stateOperators),
                     broker_lag=broker_lag(json.loads(update.json)["sources"][0]),
                 )
                 logger.info("%s", progress)
                 yield progress
 
 
-def partition_lag(table: SnapshotTable, retained: DataFrame) -> DataFrame:
-    """After each batch committed to the tick ``table``: how far each partition was read, and its ``lag`` in offsets.
-
-    This works out from the topic's ``retained`` messages what only a broker reports by itself. A partition
-    that a batch did not advance is listed all the same.
-    """
-    commits = table.log("batch string").select(
-        SNAPSHOT_ID, "summary.batch", F.row_number().over(Window.orderBy(SNAPSHOT_ID)).alias("position")
-    )
-    landed = table.as_source("ticks").rows.groupBy(SNAPSHOT_ID, "msg_partition").agg(
-        F.max("msg_offset").alias("offset")
-    )
-    unread = retained.groupBy("msg_partition").agg(
-        F.lit(0).alias("position"), (F.min("msg_offset") - 1).alias("offset"), F.max("msg_offset").alias("end_offset")
-    )
-    so_far = Window.partitionBy("msg_partition").orderBy("position")
-    advances = union_all([unread, landed.join(commits, SNAPSHOT_ID)], fill_missing=True).select(
-        "msg_partition",
-        F.max("offset").over(so_far).alias("consumed_offset"),
-        F.max("end_offset").over(so_far).alias("end_offset"),
-        F.sequence("position", F.lead("position", 1, len(table.snapshots()) + 1).over(so_far) - 1).alias("holds_for"),
-    )
-    return (
-        advances.withColumn("position", F.explode("holds_for"))
-        .join(commits, "position")
-        .selectExpr("batch", "msg_partition", "consumed_offset", "end_offset", "end_offset - consumed_offset AS lag")
-    )
+class ProgressLog:
+    """A table with a row per batch and topic partition, which can be read while the ingestion runs."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = SnapshotTable(spark, path)
+
+    def follow(self, query: StreamingQuery, ticks: SnapshotTable, backlog: Mapping[int, int] | None = None) -> None:
+        """Record each batch that ``query`` commits to ``ticks`` as soon as it has ended, until the query ends.
+
+        ``lag`` is what the broker reports as ``broker_lag``. For a source that reports nothing, it is what remains
+        of a known ``backlog`` of messages per partition.
+        """
+        remaining = Counter(backlog)
+        for progress in watch(query):
+            commit = next(snapshot for snapshot in ticks.newest_first() if snapshot.summary["batch"] == progress.batch)
+            rows = ticks.read(commit.snapshot_id, after=commit.parent_id or BEFORE_FIRST)
+            landed = Counter(dict(rows.groupBy("msg_partition").count().collect()))
+            remaining.subtract(landed)
+            lag = progress.broker_lag or (remaining if backlog else {})
+            report = [
+                (*progress[:-1], progress.broker_lag.get(partition), partition, landed[partition], lag.get(partition))
+                for partition in {*lag, *landed}
+            ]
+            exactly_once(self.table)(local_rows(ticks.spark, report, _LOG_COLUMNS).coalesce(1), progress.batch)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches so far."""
+        return self.table.read() if self.table.head() else local_rows(self.table.spark, [], _LOG_COLUMNS)

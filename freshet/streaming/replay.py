@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -10,41 +11,35 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.operators.keys import join_on_key
 from freshet.operators.merge import Transform
-from freshet.scratch import materialize, scratch_dir
+from freshet.scratch import scratch_dir
 from freshet.sources.topics import FolderTopic
+from freshet.streaming.monitor import watch
 from freshet.streaming.runner import CATCH_UP, Sink, start
 
+logger = logging.getLogger(__name__)
+
 WAVES = 3
 
 AnySink = TypeVar("AnySink", bound=Sink)
 
 
 def split_by_value(rows: DataFrame, column: str, waves: int = WAVES) -> list[DataFrame]:
-    """Cut all rows into about even waves of ascending ``column``. Rows with the same value stay together."""
-    shares = [n / waves for n in range(1, waves)]
-    cuts = sorted(set(rows.agg(F.percentile_approx(column, shares, 100)).first()[0] or ())) if shares else []
-    if not cuts:
+    """Cut all rows into waves over equal stretches of an integer or timestamp ``column``, with nulls first."""
+    value = F.col(column).cast("long")
+    least, greatest = rows.agg(F.min(value), F.max(value)).first()
+    if waves < 2 or least is None:
         return [rows]
-    value = F.col(column)
+    cuts = sorted({least + (greatest - least) * number // waves for number in range(1, waves)})
     middle = [rows.where((value > low) & (value <= high)) for low, high in pairwise(cuts)]
     return [rows.where(value.isNull() | (value <= cuts[0])), *middle, rows.where(value > cuts[-1])]
 
 
-def split_by_offset(messages: DataFrame, waves: int = WAVES) -> list[DataFrame]:
-    """Cut all messages into waves that advance through every partition in offset order, as a broker delivers them."""
-    spans = messages.groupBy("msg_partition").agg(
-        F.min("msg_offset").alias("_first"), F.max("msg_offset").alias("_last")
-    )
-    placed = join_on_key(messages, materialize(spans, "offset-spans"), ["msg_partition"], "inner")
-    wave = F.expr(f"(msg_offset - _first) DIV ((_last - _first) DIV {waves} + 1)")
-    return [placed.where(wave == n).select(*messages.columns) for n in range(waves)]
-
-
-def deliveries(rows: DataFrame, column: str, waves: int = WAVES) -> Iterator[FolderTopic]:
+def deliveries(
+    rows: DataFrame, column: str, waves: int = WAVES, segment_rows: int | None = None
+) -> Iterator[FolderTopic]:
     """Publish ``rows`` to a new topic wave by wave, yielding the topic after each."""
-    topic = FolderTopic(rows.sparkSession, scratch_dir(rows.sparkSession, "topic"), rows.schema)
+    topic = FolderTopic(rows.sparkSession, scratch_dir(rows.sparkSession, "topic"), rows.schema, segment_rows)
     for wave in split_by_value(rows, column, waves):
         topic.send(wave)
         yield topic
@@ -65,7 +60,9 @@ def replay(
     checkpoint = scratch_dir(rows.sparkSession, "progress")
     for topic in deliveries(rows, column, waves):
         stream, sink = topic.subscribe(), open_sink()
-        start(transform(stream) if transform else stream, sink, checkpoint, CATCH_UP).awaitTermination()
+        for progress in watch(start(transform(stream) if transform else stream, sink, checkpoint, CATCH_UP)):
+            if progress.dropped_rows:
+                logger.warning("batch %d dropped %d late rows", progress.batch_id, progress.dropped_rows)
     return sink
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.clock import DAY, MINUTE, floor_time, interval_number, shift_time, utc_date
@@ -13,11 +13,12 @@ from freshet.functions.parsing import utf8_text
 from freshet.market import bars, sessions, statistics
 from freshet.market.ticks import MESSAGE_ORDER, TICK_KEY, with_event_date
 from freshet.operators.frequent import frequent_items, summarize_frequent
-from freshet.operators.keys import dedup_by_key, latest_per_key, union_all
+from freshet.operators.keys import dedup_by_key, latest_per_key, semi_join_keys, union_all
+from freshet.operators.sizing import broadcast_if_small
 from freshet.sources.layout import partitions_of
-from freshet.sources.snapshots import OVERWRITE, Snapshot
+from freshet.sources.snapshots import OVERWRITE, Compaction, Snapshot
 from freshet.streaming.runner import cached
-from freshet.streaming.state import TableSink, stage_folded, stage_missing
+from freshet.streaming.state import FoldingSink, TableSink, stage_missing
 
 
 class BatchDedupSink(TableSink):
@@ -41,73 +42,119 @@ class UnseenTicksSink(TableSink):
         return stage_missing(self.table, with_event_date(latest_per_key(batch, TICK_KEY, MESSAGE_ORDER)), TICK_KEY)
 
 
-class BarSink(TableSink):
-    """Price bars of one ``width``. A late tick corrects its bar."""
+class ResendFilter(TableSink):
+    """Lands the rows whose ``key`` was not also sent ``within`` that time before, by the sender's ``sent_at``.
 
-    def __init__(self, spark: SparkSession, path: str, width: timedelta = MINUTE) -> None:
-        super().__init__(spark, path, "bar_date")
-        self.width = width
+    The table keeps when each key was first and last sent in each stretch of that length, and a batch consults only
+    the days next to its own. So the state that matters is bounded, yet no row is ever too late to be judged. A row
+    that arrives after a later copy of it has landed counts as the resend.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], within: timedelta = DAY) -> None:
+        super().__init__(spark, path, "sent_date")
+        self.key = key
+        self.within = within
 
     def stage(self, batch: DataFrame) -> Snapshot:
-        partials = bars.partial_bars(batch, floor_time("event_time", self.width).alias("bar_start"))
-        return stage_folded(self.table, partials, lambda rows: bars.fold_bars(rows, "bar_start"), utc_date("bar_start"))
+        stretches = batch.groupBy(*self.key, interval_number("sent_at", self.within).alias("_stretch"))
+        sends = stretches.agg(F.min("sent_at").alias("sent_at"), F.max("sent_at").alias("last_sent_at"))
+        with cached(sends.drop("_stretch").withColumn("_is_new", F.lit(True))) as new:
+            known = union_all([new, self._sent_nearby(new)], fill_missing=True) if self.table.head() else new
+            before = Window.partitionBy(*self.key).rowsBetween(Window.unboundedPreceding, -1)
+            previous = F.max("last_sent_at").over(before.orderBy("sent_at", "_is_new"))
+            landed_next = F.min(F.when(F.isnull("_is_new"), F.col("sent_at"))).over(before.orderBy(F.desc("sent_at")))
+            follows = F.col("sent_at") <= shift_time(previous, self.within)
+            is_resend = F.coalesce(follows | (landed_next <= shift_time("last_sent_at", self.within)), F.lit(False))
+            judged = known.withColumn("is_resend", is_resend).where("_is_new").drop("_is_new")
+            return self.table.stage(judged.withColumn("sent_date", utc_date("sent_at")))
 
     def read(self) -> DataFrame:
-        return bars.finish_bars(self.table.read().drop("bar_date"))
+        return self.table.read().where("NOT is_resend").select(*self.key, "sent_at")
 
+    def _sent_nearby(self, new: DataFrame) -> DataFrame:
+        reach = utc_date(shift_time("sent_at", -2 * self.within)), utc_date(shift_time("last_sent_at", self.within))
+        days = new.select(F.explode(F.sequence(*reach)).alias("sent_date"))
+        nearby = self.table.read(partitions=partitions_of(days, "sent_date")).drop("sent_date", "is_resend")
+        return semi_join_keys(nearby, broadcast_if_small(new.select(*self.key), nearby))
 
-class SlidingSink(TableSink):
-    """Price and volume figures over windows of ``width`` that begin every ``slide``."""
+
+class BarSink(FoldingSink):
+    """Price bars of one ``width``, with any further ``figures``. A late tick corrects its bar."""
 
     def __init__(
-        self, spark: SparkSession, path: str, width: timedelta = 15 * MINUTE, slide: timedelta = 5 * MINUTE
+        self,
+        spark: SparkSession,
+        path: str,
+        width: timedelta = MINUTE,
+        compaction: Compaction = Compaction(),
+        **figures: bars.Aggregate,
     ) -> None:
-        super().__init__(spark, path, "window_date")
+        super().__init__(spark, path, "bar_date", compaction)
         self.width = width
-        self.slide = slide
+        self.figures = figures
 
-    def stage(self, batch: DataFrame) -> Snapshot:
-        partials = bars.partial_windows(batch, self.width, self.slide)
-        return stage_folded(self.table, partials, bars.fold_windows, utc_date("window_start"))
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return bars.partial_bars(batch, floor_time("event_time", self.width).alias("bar_start"), **self.figures)
+
+    def fold(self, partials: DataFrame) -> DataFrame:
+        return bars.fold_bars(partials, "bar_start", **self.figures).withColumn("bar_date", utc_date("bar_start"))
 
     def read(self) -> DataFrame:
-        return bars.finish_windows(self.table.read())
+        return bars.finish_bars(super().read())
 
 
-class SessionSink(TableSink):
-    """Trading sessions, laid out by the day they end. A late tick may join two of them."""
+class SlidingSink(FoldingSink):
+    """Price and volume figures over windows of ``width`` that begin every ``slide``."""
 
-    def __init__(self, spark: SparkSession, path: str, gap: timedelta = 5 * MINUTE) -> None:
-        super().__init__(spark, path, "end_date")
-        self.gap = gap
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        width: timedelta = 15 * MINUTE,
+        slide: timedelta = 5 * MINUTE,
+        compaction: Compaction = Compaction(),
+    ) -> None:
+        super().__init__(spark, path, "window_date", compaction)
+        self.width = width
+        self.slide = slide
 
-    def stage(self, batch: DataFrame) -> Snapshot:
-        fragments = self._dated(sessions.session_fragments(batch, self.gap))
-        if not self.table.head():
-            return self.table.stage(self._dated(sessions.join_sessions(fragments, self.gap)))
-        with cached(fragments):
-            touched = partitions_of(union_all([self._within_reach(fragments), fragments]), "end_date")
-            joined = sessions.join_sessions(union_all([self.table.read(partitions=touched), fragments]), self.gap)
-            return self.table.stage(self._dated(joined), OVERWRITE, touched)
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return bars.partial_windows(batch, self.width, self.slide)
+
+    def fold(self, partials: DataFrame) -> DataFrame:
+        return bars.fold_windows(partials).withColumn("window_date", utc_date("window_start"))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("end_date")
+        return bars.finish_windows(super().read())
+
 
-    def _within_reach(self, fragments: DataFrame) -> DataFrame:
-        """The stored sessions that run through a day with, or next to, new ticks. Earlier days are not opened."""
+class SessionSink(FoldingSink):
+    """Trading sessions, laid out by the day they end. A late tick may join two of them."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, gap: timedelta = 5 * MINUTE, compaction: Compaction = Compaction()
+    ) -> None:
+        super().__init__(spark, path, "end_date", compaction)
+        self.gap = gap
 
-        def days_spanned(margin: timedelta) -> Column:
-            ends = shift_time("session_start", -margin), shift_time("session_end", margin)
-            return F.explode(F.sequence(*[interval_number(end, DAY) for end in ends])).alias("_day")
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return sessions.session_fragments(batch, self.gap)
 
-        days = fragments.select(days_spanned(self.gap)).distinct()
-        first_day = days.agg(F.date_from_unix_date(F.min("_day").cast("int"))).scalar()
-        recent = self.table.read().where(F.col("end_date") >= first_day)
-        return recent.select("*", days_spanned(timedelta())).join(days, "_day", "semi").drop("_day")
+    def fold(self, partials: DataFrame) -> DataFrame:
+        return sessions.join_sessions(partials, self.gap).withColumn("end_date", utc_date("session_end"))
 
-    @staticmethod
-    def _dated(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("end_date", utc_date("session_end"))
+    def stage_folded(self, partials: DataFrame, *how: object) -> Snapshot:
+        head = self.table.head()
+        midnights = F.max(F.datediff("end_date", utc_date("session_start")))
+        longest = F.greatest(midnights, F.lit(head.summary["most_midnights"] if head else 0))
+        return self.table.stage(self.fold(partials), *how, most_midnights=longest)
+
+    def unsettled_days(self, settled: Snapshot, pending: Sequence[Snapshot]) -> Collection[str]:
+        """The days around each pending session, and as many further as the longest settled one has lasted."""
+        fragments = self.table.read(pending[-1].snapshot_id, after=settled.snapshot_id)
+        last = F.date_add(utc_date(shift_time("session_end", self.gap)), settled.summary["most_midnights"])
+        days = F.explode(F.sequence(utc_date(shift_time("session_start", -self.gap)), last))
+        return partitions_of(fragments.select(days.alias("end_date")), "end_date")
 
 
 class RunningStatsSink(TableSink):

@@ -6,14 +6,15 @@ rows count however late they come, and readers query it like any other table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from freshet.operators.keys import anti_join_keys, latest_per_key, union_all
-from freshet.operators.merge import Transform, merge_latest
+from freshet.operators.merge import merge_latest
 from freshet.operators.sizing import keys_present_in
-from freshet.sources.layout import Buckets, partitions_of
+from freshet.sources.layout import Buckets, partition_folder, partitions_of
 from freshet.sources.snapshots import OVERWRITE, Compaction, Snapshot, SnapshotTable
 from freshet.streaming.runner import cached, exactly_once
 
@@ -49,15 +50,59 @@ def stage_missing(table: SnapshotTable, rows: DataFrame, key: Sequence[str]) ->
         return table.stage(anti_join_keys(rows, known, null_safe=False))
 
 
-def stage_folded(table: SnapshotTable, partials: DataFrame, fold: Transform, partition: Column) -> Snapshot:
-    """Stage the table with ``partials`` folded in, rewriting only the partitions that they fall in."""
-    name = table.partition_by
-    if not table.head():
-        return table.stage(fold(partials).withColumn(name, partition))
-    with cached(partials):
-        touched = partitions_of(partials.withColumn(name, partition), name)
-        folded = fold(union_all([table.read(partitions=touched).drop(name), partials]))
-        return table.stage(folded.withColumn(name, partition), OVERWRITE, touched)
+class FoldingSink(TableSink, ABC):
+    """Summaries that are laid out by day, and that a row may extend however late it is.
+
+    A batch appends its own partial summaries without a look at the table, so it costs only what it changes. Reads
+    fold the days that have such pending rows. Once ``compaction`` is due, those days are rewritten folded.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str, compaction: Compaction) -> None:
+        super().__init__(spark, path, partition_by)
+        self.compaction = compaction
+
+    @abstractmethod
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        """A batch as partial summaries."""
+
+    @abstractmethod
+    def fold(self, partials: DataFrame) -> DataFrame:
+        """The partial summaries with those that belong together combined, and with their partition column."""
+
+    def unsettled_days(self, settled: Snapshot, pending: Sequence[Snapshot]) -> Collection[str]:
+        """The partition folders whose rows may fold together with pending ones."""
+        return {folder for snapshot in pending for folder in snapshot.partitions}
+
+    def stage(self, batch: DataFrame) -> Snapshot:
+        if self.table.head():
+            settled, *pending = self._since_settled()
+            if pending and self.compaction.is_due(settled, *pending):
+                days = sorted(self.unsettled_days(settled, pending))
+                self.table.commit(self.stage_folded(self.table.read(partitions=days), OVERWRITE, days))
+        return self.stage_folded(self.summarize(batch))
+
+    def stage_folded(self, partials: DataFrame, *how: object) -> Snapshot:
+        """Stage partial summaries folded, as an append or in the way that ``how`` tells the table."""
+        return self.table.stage(self.fold(partials), *how)
+
+    def read(self) -> DataFrame:
+        settled, *pending = self._since_settled()
+        name, as_of = self.table.partition_by, [settled, *pending][-1].snapshot_id
+        rows = self.table.read(as_of)
+        if pending:
+            days = list(self.unsettled_days(settled, pending))
+            folded = self.fold(self.table.read(as_of, partitions=days))
+            rows = union_all([rows.where(~partition_folder(name).isin(days)), folded])
+        return rows.drop(name)
+
+    def _since_settled(self) -> list[Snapshot]:
+        """The last commit after which every row was folded, and the appends since."""
+        snapshots = []
+        for snapshot in self.table.newest_first():
+            snapshots.insert(0, snapshot)
+            if snapshot.is_base or snapshot.operation == OVERWRITE:
+                break
+        return snapshots
 
 
 class UpsertSink(TableSink):

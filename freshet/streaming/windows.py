@@ -7,7 +7,6 @@ The windows emit each result once, when it is final, and ignore ticks behind the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 
 from freshet.functions.clock import micros
 from freshet.market.bars import finish_bars, partial_bars, priced_ticks, total_volume
-from freshet.market.ticks import TICK_KEY
-from freshet.operators.keys import all_present
 
 
 def _interval(span: timedelta) -> str:
@@ -27,12 +24,6 @@ def _watermarked(ticks: DataFrame, lateness: timedelta) -> DataFrame:
     return ticks.withWatermark("event_time", _interval(lateness))
 
 
-def drop_redeliveries(stream: DataFrame, key: Sequence[str], within: timedelta) -> DataFrame:
-    """Drop rows whose key already came ``within`` this time. It counts from arrival, so no row is ever too late."""
-    arrivals = stream.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", _interval(within))
-    return arrivals.dropDuplicatesWithinWatermark(list(key)).drop("_arrived_at")
-
-
 def tumbling_bars(ticks: DataFrame, width: timedelta, lateness: timedelta) -> DataFrame:
     """One final price bar per symbol and interval."""
     bars = partial_bars(_watermarked(priced_ticks(ticks), lateness), F.window("event_time", _interval(width)))
@@ -47,22 +38,3 @@ def sliding_figures(ticks: DataFrame, width: timedelta, slide: timedelta, latene
         .agg(F.count("*").alias("tick_count"), F.avg("last_price").alias("avg_price"), total_volume().alias("volume"))
     )
     return windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
-
-
-def closed_sessions(ticks: DataFrame, gap: timedelta, lateness: timedelta) -> DataFrame:
-    """Each trading session once no tick can extend it.
-
-    Set ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition`` so that a busy symbol's
-    ticks are merged before they are shuffled.
-    """
-    return (
-        _watermarked(ticks.where(all_present(*TICK_KEY)), lateness)
-        .groupBy("symbol", F.session_window("event_time", _interval(gap)))
-        .agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("tick_count"),
-            total_volume().alias("volume"),
-        )
-        .drop("session_window")
-    )

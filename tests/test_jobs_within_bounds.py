@@ -134,16 +134,16 @@ def test_stream_dedup(spark, folder, exact):
 
 
 def test_stream_lag_monitor(spark, folder, exact):
-    end_offsets = dict(exact("SELECT msg_partition, max(msg_offset) FROM ticker_messages GROUP BY ALL"))
+    sent = dict(exact("SELECT msg_partition, count(*) FROM ticker_messages GROUP BY ALL"))
     found = ingestion.stream_lag_monitor(spark, folder).orderBy("batch_id").collect()
     batches = {row.batch_id: row.input_rows for row in found}
-    assert [(sum(batches.values()),)] == exact("SELECT count(*) FROM ticker_messages")
+    assert sum(batches.values()) == sum(sent.values())
     lags = defaultdict(list)
     for row in found:
-        assert row.end_offset == end_offsets[row.msg_partition]
-        assert min(row.rows_per_second, row.duration_ms, row.state_rows, row.state_bytes) > 0
+        assert row.lag == [sent[row.msg_partition], *lags[row.msg_partition]][-1] - row.landed_rows
+        assert min(row.rows_per_second, row.duration_ms) > 0 and row.state_rows == 0
         lags[row.msg_partition].append(row.lag)
-    assert lags.keys() == end_offsets.keys()
+    assert lags.keys() == sent.keys()
     assert any(series[0] > 0 for series in lags.values())
     for series in lags.values():
         assert len(series) == len(batches) and series == sorted(series, reverse=True) and series[-1] == 0

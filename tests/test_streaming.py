@@ -3,25 +3,29 @@
 import json
 import random
 import statistics
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from freshet.functions.clock import HOUR, MINUTE
+from freshet.functions.clock import MINUTE
+from freshet.jobs import ingestion
 from freshet.scratch import scratch_namespace
-from freshet.sources.snapshots import SnapshotTable
+from freshet.sources.snapshots import Compaction, SnapshotTable
 from freshet.sources.topics import MESSAGE_COLUMNS, FolderTopic, KafkaTopic, from_broker_records
 from freshet.sources.versioned import without_deletes
 from freshet.streaming import sinks, windows
+from freshet.streaming.feed_bars import FeedBars
 from freshet.streaming.ingest import ingest_ticks, run_ingestion, table_rows, tick_table
-from freshet.streaming.lateness import LateRouter
-from freshet.streaming.monitor import broker_lag, partition_lag
+from freshet.streaming.lateness import LateRouter, SessionCloser
+from freshet.streaming.monitor import ProgressLog, broker_lag, watch
 from freshet.streaming.replay import interrupt_after_write, split_by_value
 from freshet.streaming.runner import CATCH_UP, Pace, exactly_once, start
 from freshet.streaming.state import TableSink, UpsertSink
-from tests.support import assert_rows, at
+from tests.support import assert_rows, at, data_dir
 
 TICKS = "tick_id bigint, symbol string, event_time timestamp, last_price double, last_qty double, snapshot_id bigint"
 DAY_SECONDS = 86_400
@@ -72,7 +76,7 @@ def test_a_batch_delivered_again_after_a_crash_adds_no_row_and_no_snapshot(topic
 
 def test_a_stateful_stream_resumes_after_such_a_crash(spark, topic, messages, tmp_path):
     sink = TableSink(spark, f"{tmp_path}/sink")
-    stream = windows.drop_redeliveries(topic.subscribe(), ["msg_offset"], HOUR)
+    stream = topic.subscribe().withWatermark("sent_at", "1 hour").dropDuplicatesWithinWatermark(["msg_offset"])
     topic.send(messages([0, 1, 1]))
     interrupt_after_write(stream, sink, f"{tmp_path}/progress")
     topic.send(messages([1, 2]))
@@ -95,19 +99,42 @@ def test_a_stream_leaves_the_callers_settings_alone(spark, topic, ticker, messag
     assert spark.conf.getAll == settings
 
 
-def test_a_backlog_drains_in_bounded_batches_while_an_unread_partition_shows_its_lag(topic, ticker, messages, tmp_path):
+def test_a_backlog_drains_in_bounded_batches(topic, ticker, messages, tmp_path):
     topic.send(messages(range(7)))
     ingest_ticks(topic, ticker, f"{tmp_path}/progress", Pace(max_messages=5, backfill=True)).awaitTermination()
     assert sorted(snapshot.added_records for snapshot in ticker.snapshots()) == [3, 4]
-    topic.send(messages(range(10, 13), partition=1))
-    assert_rows(partition_lag(ticker, topic.retained()).where("msg_partition = 1").select("lag"), [(3,), (3,)])
     with pytest.raises(ValueError, match="segments"):
         topic.subscribe(max_messages=1)
 
 
+@pytest.mark.parametrize(("settings", "limit"), [({}, 100_000), ({"max_messages": 64}, 64)])
+def test_the_backfill_job_keeps_to_the_batch_limit_that_it_is_given(spark, monkeypatch, settings, limit):
+    calls = []
+    monkeypatch.setattr(ingestion, "ingest_ticks", lambda *args: calls.append(args) or ingest_ticks(*args))
+    ingestion.stream_throttled_backfill(spark, data_dir("sf0.001"), **settings)
+    _, landed, _, pace = calls[-1]
+    sizes = [snapshot.added_records for snapshot in landed.snapshots()]
+    assert pace == Pace(limit, 60, backfill=True) and len(sizes) >= 3 and max(sizes) <= limit
+
+
+def test_progress_and_lag_can_be_read_while_the_stream_runs(spark, topic, ticker, messages, tmp_path):
+    topic.send(messages(range(2)))
+    query = ingest_ticks(topic, ticker, f"{tmp_path}/progress", Pace(interval_seconds=0.2))
+    writer, reader = (ProgressLog(spark, f"{tmp_path}/log") for _ in range(2))
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(writer.follow, query, ticker, {0: 5, 1: 3})
+        try:
+            while not (reader.table.head() or following.done()):
+                time.sleep(0.1)
+            assert query.isActive
+            assert_rows(reader.read().select("msg_partition", "landed_rows", "lag"), [(0, 2, 3), (1, 0, 3)])
+        finally:
+            query.stop()
+
+
 def test_messages_with_absurd_times_land_like_any_other(spark, table, topic, ticker, tmp_path):
     times = [1_772_452_043_616_000, 1_772_452_043_616_000_000, -99_999_999_999_999, None]
-    values = [json.dumps({"symbol": "A", "event_time_ms": time}).encode() for time in times]
+    values = [json.dumps({"symbol": "A", "event_time_ms": millis}).encode() for millis in times]
     topic.send(table([(offset, 0, None, value, at(0)) for offset, value in enumerate(values)], MESSAGE_COLUMNS))
     ingest_ticks(topic, ticker, f"{tmp_path}/progress", CATCH_UP).awaitTermination()
     assert_rows(spark.table(ticker.name).selectExpr("year(event_date)"), [(58136,), (None,), (-1199,), (None,)])
@@ -189,13 +216,56 @@ def test_a_tick_lands_once_however_late_its_copy_comes(feed):
     assert sink.table.head().added_records == 0
 
 
-def test_a_late_tick_corrects_its_bar_and_rewrites_only_its_day(feed):
-    early = [(1, "A", at(30), 5.0, 1.0, 1), (2, "A", at(DAY_SECONDS), 7.0, None, 1), (3, None, None, None, None, 1)]
+def test_a_resend_is_dropped_by_the_senders_clock_however_late_it_arrives(feed):
+    days = [[("a", 0), ("a", 0), ("a", 0.9), ("a", 8), ("b", 8)], [("a", 1.9), ("b", 7.5), ("b", 9.1), ("c", -50)]]
+    batches = [[(key, at(day * DAY_SECONDS)) for key, day in batch] for batch in days]
+    sink = feed(sinks.ResendFilter, batches, "key string, sent_at timestamp", key=["key"])
+    landed = [("a", 0), ("a", 8), ("b", 8), ("b", 9.1), ("c", -50)]
+    assert_rows(sink.read(), [(key, at(day * DAY_SECONDS)) for key, day in landed])
+
+
+def test_judging_resends_opens_only_the_days_next_to_the_batch(spark, table, tmp_path):
+    schema, sink = "key string, sent_at timestamp", sinks.ResendFilter(spark, str(tmp_path), ["key"])
+    sink(table([("a", at(0)), ("a", at(9 * DAY_SECONDS))], schema), "stream/0")
+    for path in tmp_path.glob("data/*/sent_date=2026-03-01/*.parquet"):
+        path.write_text("corrupted for the test, so that opening this day fails")
+    sink(table([("a", at(9 * DAY_SECONDS + 1))], schema), "stream/1")
+    assert_rows(sink.table.read(after=sink.table.head().parent_id).select("is_resend"), [(True,)])
+
+
+def test_a_late_tick_corrects_its_bar_by_writing_one_row(feed):
+    early = [(1, "A", at(30), 5.0, 1.0, 1), (2, "A", at(60), 7.0, None, 1), (3, None, None, None, None, 1)]
     sink = feed(sinks.BarSink, [early, [(4, "A", at(0), 9.0, 2.0, 2), (0, "A", at(30), 1.0, None, 2)]])
+    assert_rows(sink.read(), [("A", at(0), 9.0, 9.0, 1.0, 5.0, 3.0, 3), ("A", at(60), 7.0, 7.0, 7.0, 7.0, 0.0, 1)])
+    assert [snapshot.added_records for snapshot in sink.table.snapshots()] == [2, 1]
+
+
+def test_compaction_rewrites_only_the_days_with_pending_bars(feed):
+    batches = [[(0, "A", at(second), 1.0, 1.0, 0) for second in seconds] for seconds in ([0, 1e5], [1], [])]
+    sink = feed(sinks.BarSink, batches, compaction=Compaction(max_snapshots=1))
+    assert [snapshot.replaces for snapshot in sink.table.snapshots()] == [None, None, ["bar_date=2026-03-01"], None]
+    assert_rows(sink.table.read().select("tick_count"), [(2,), (1,)])
+    assert_rows(sink.read().select("tick_count"), [(2,), (1,)])
+
+
+def test_a_crash_between_ticks_and_bars_loses_and_repeats_nothing(spark, table, tmp_path, monkeypatch):
+    def send(frame_id, *trades):
+        rest = {**dict.fromkeys("pPhlvn", 1), "s": "ABCUSDT", "q": 5e6}
+        objects = [{**rest, "E": int(at(second).timestamp() * 1000), "c": c, "Q": size} for second, c, size in trades]
+        frames.send(table([(frame_id, at(0), json.dumps(objects))], frames.schema))
+        FeedBars(spark, f"{tmp_path}/feed").run(frames.subscribe(), CATCH_UP).awaitTermination()
+
+    frames = FolderTopic(spark, f"{tmp_path}/frames", "frame_id bigint, received_at timestamp, payload string")
+    send(1, (30, 2, "3"), (30, 99, "9"), (3600, 5, "-1"))
+    FeedBars(spark, f"{tmp_path}/feed").store_hourly_prices()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(sinks.BarSink, "stage", None)
+        send(2, (0, 6, "1"), (30, 98, "9"))
+    send(3, (90, 4, "n/a"))
     assert_rows(
-        sink.read(), [("A", at(0), 9.0, 9.0, 1.0, 5.0, 3.0, 3), ("A", at(DAY_SECONDS), 7.0, 7.0, 7.0, 7.0, 0.0, 1)]
+        FeedBars(spark, f"{tmp_path}/feed").hourly_prices().labelled().drop("symbol"),
+        [(at(0), 6.0, 6.0, 2.0, 4.0, 3, 2, 4.0, 3.0, "hot"), (at(3600), 5.0, 5.0, 5.0, 5.0, 1, 1, 0.0, None, "cold")],
     )
-    assert sink.table.head().replaces == ["bar_date=2026-03-01"]
 
 
 def test_sliding_windows_reach_back_over_midnight(feed):
@@ -206,11 +276,12 @@ def test_sliding_windows_reach_back_over_midnight(feed):
     )
 
 
-def test_late_ticks_join_sessions_across_days(feed):
+@pytest.mark.parametrize("compaction", [Compaction(max_snapshots=1), Compaction(max_share=99)])
+def test_late_ticks_join_sessions_across_days(feed, compaction):
     gap = 20 * 3600
     arrivals = [[0, gap, 2 * gap, 3 * gap, 5 * gap, 6 * gap + 1, 20 * gap], [1], [4 * gap, -gap]]
     batches = [[(0, "A", at(second), None, None, 0) for second in seconds] for seconds in arrivals]
-    sink = feed(sinks.SessionSink, batches, gap=timedelta(seconds=gap))
+    sink = feed(sinks.SessionSink, batches, gap=timedelta(seconds=gap), compaction=compaction)
     assert_rows(
         sink.read().select("session_start", "session_end", "tick_count"),
         [(at(-gap), at(5 * gap), 8), (at(6 * gap + 1), at(6 * gap + 1), 1), (at(20 * gap), at(20 * gap), 1)],
@@ -252,6 +323,17 @@ def test_lateness_does_not_depend_on_how_snapshots_are_batched(feed, cuts):
     assert sum(snapshot.summary["late_ticks"] for snapshot in router.on_time.snapshots()) == 2
 
 
+@pytest.mark.parametrize("cuts", [(0, 8), (0, 2, 2, 4, 7, 8)])
+def test_a_session_is_written_once_when_closed_and_then_forgotten(feed, cuts):
+    arrivals = [(0, 1), (300, 1), (1200, 2), (None, 2), (600, 3), (601, 3), (901, 3), (2100, 4)]
+    ticks = [(0, "A", None if second is None else at(second), None, 1.0, snapshot) for second, snapshot in arrivals]
+    closer = feed(SessionCloser, [ticks[start:end] for start, end in pairwise(cuts)])
+    sessions = closer.closed.read().select("session_start", "session_end", "tick_count")
+    assert_rows(sessions, [(at(0), at(300), 2), (at(601), at(1200), 3)])
+    assert_rows(closer.open.read().select("session_start"), [(at(2100),)])
+    assert closer.open.head().summary["late_ticks"] == 1
+
+
 def test_hot_keys_are_found_with_few_counters(feed):
     batches = [
         [(b"hot",)] * 30 + [(f"{batch}-{n}".encode(),) for n in range(70)] + [(b"\xff",), (None,)] for batch in range(3)
@@ -262,17 +344,11 @@ def test_hot_keys_are_found_with_few_counters(feed):
     assert all(snapshot.added_records <= 9 for snapshot in sink.table.snapshots())
 
 
-@pytest.mark.parametrize(
-    "close",
-    [
-        lambda ticks: windows.tumbling_bars(ticks, MINUTE, MINUTE),
-        lambda ticks: windows.closed_sessions(ticks, MINUTE, MINUTE),
-    ],
-    ids=["bars", "sessions"],
-)
-def test_a_watermark_emits_closed_windows_once_and_ignores_later_ticks(spark, table, tmp_path, close):
-    topic, sink = FolderTopic(spark, f"{tmp_path}/topic", TICKS), TableSink(spark, f"{tmp_path}/sink")
-    for seconds in ([0, 30, 600], [10]):
-        topic.send(table([(second, "A", at(second), 1.0, 1.0, 0) for second in seconds], TICKS))
-        start(close(topic.subscribe()), sink, f"{tmp_path}/progress", CATCH_UP).awaitTermination()
-    assert_rows(sink.read().select("symbol", "tick_count"), [("A", 2)])
+def test_a_watermark_bounds_the_state_and_reports_what_it_drops(spark, table, tmp_path):
+    topic, sink, batches = FolderTopic(spark, f"{tmp_path}/topic", TICKS), TableSink(spark, f"{tmp_path}/sink"), []
+    for minutes in (range(20), [0, *range(20, 40)], range(40, 60)):
+        topic.send(table([(minute, "A", at(60 * minute), 1.0, 1.0, 0) for minute in minutes], TICKS))
+        bars = windows.tumbling_bars(topic.subscribe(), MINUTE, MINUTE)
+        batches += watch(start(bars, sink, f"{tmp_path}/progress", CATCH_UP))
+    assert_rows(sink.read().select("bar_start", "tick_count"), [(at(60 * minute), 1) for minute in range(58)])
+    assert [batch.dropped_rows for batch in batches] == [0, 1, 0] and max(batch.state_rows for batch in batches) <= 22
