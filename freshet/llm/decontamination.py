@@ -17,11 +17,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.llm.documents import DOCUMENT, ROW, document_key, packed, with_findings
-from freshet.llm.expressions import bind, constant, folded_words, shingles, text_or_empty
+from freshet.llm.expressions import constant, folded_words, shingles, text_or_empty
 from freshet.llm.window_simhash import windows_at_every_offset, windows_at_strides, with_window_shape
 from freshet.operators.keys import forget_partitioning, union_all
 from freshet.scratch import materialize, materialize_observing
@@ -58,13 +58,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     shapes = items.select("level", "tiles").distinct().collect()
     index, entries = materialize_observing(_index(items, search.max_distance), "item-index", F.count("*"))
     parts = max(1, math.ceil(entries / search.max_index_entries))
-    part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
+    part = F.pmod(F.col("item"), F.lit(parts))
     worded = docs.select(document_key(), folded_words(text_or_empty()).alias("words"))
     windows = _with_blocks(windows_at_strides(worded, shapes))
-    candidates = union_all(
-        materialize(_aligned_passages(windows, index.where(part == number), search.max_distance), "passages")
-        for number in range(parts)
-    )
+    in_parts = [(index.where(part == number), items.where(part == number)) for number in range(parts)]
+    candidates = union_all(materialize(_aligned_passages(windows, *known, search), "passages") for known in in_parts)
     return _verified(candidates, items, search)
 
 
@@ -90,7 +88,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     worded = benchmark.select("item_id", folded_words(text_or_empty()).alias("words")).distinct()
     items = worded.where(F.size("words") >= shingle_words).withColumn("item", F.xxhash64("item_id", "words"))
-    return materialize(with_window_shape(items), "items")
+    shingled = items.withColumn("shingles", shingles(F.col("words"), shingle_words))
+    return materialize(with_window_shape(shingled), "items")
 
 
 def _with_blocks(windows: DataFrame) -> DataFrame:
@@ -114,35 +113,40 @@ def _index(items: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _aligned_passages(windows: DataFrame, index: DataFrame, max_distance: int) -> DataFrame:
-    """For each close pair of windows, the words of the document that then lie opposite the whole item."""
+def _aligned_passages(windows: DataFrame, index: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """For each close pair of windows, the shingles of the document that then lie opposite the whole item.
+
+    A passage that shares none with its item has the similarity zero, and goes no further.
+    """
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    close = windows.join(F.broadcast(index), "block_key").where(distance <= max_distance)
+    close = windows.join(F.broadcast(index), "block_key").where(distance <= search.max_distance)
     start = F.col("window_start") - F.col("offset")
     first_word = F.greatest(start, F.lit(0))
-    passage = F.slice("words", first_word + 1, start + F.col("length") - first_word)
-    return close.select(
-        DOCUMENT, "item", first_word.alias("first_word"), F.array_join(passage, " ").alias("passage")
-    ).distinct()
+    opposite = F.slice("words", first_word + 1, start + F.col("length") - first_word)
+    aligned = close.select(DOCUMENT, "item", first_word.alias("first_word"), opposite.alias("words"))
+    passage = shingles(F.col("words"), search.shingle_words)
+    # As a filter, this test would move into the join and keep Spark from compiling it.
+    sharing = F.explode(F.filter(F.array(passage), lambda own: F.size(F.array_intersect(own, "shingles")) > 0))
+    compared = aligned.join(F.broadcast(items.select("item", "shingles")), "item")
+    return compared.select(DOCUMENT, "item", "first_word", sharing.alias("shingles")).distinct()
 
 
 def _verified(candidates: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """Score each distinct pair of item and passage once, however many documents hold the passage."""
 
-    def shingle_counts(rows: DataFrame, words: Column, key: list[str], name: str) -> DataFrame:
-        shingle = F.explode(bind(words, lambda bound: shingles(bound, search.shingle_words))).alias("shingle")
-        return rows.select(*key, shingle).groupBy(*key, "shingle").agg(F.count("*").alias(name))
+    def shingle_counts(rows: DataFrame, key: list[str], name: str) -> DataFrame:
+        exploded = rows.select(*key, F.explode("shingles").alias("shingle"))
+        return exploded.groupBy(*key, "shingle").agg(F.count("*").alias(name))
 
     item_count = items.count()
     weight = F.log1p(item_count / F.coalesce("holders", F.lit(1)))
-    in_items = shingle_counts(items, F.col("words"), ["item"], "in_item")
+    in_items = shingle_counts(items, ["item"], "in_item")
     holders = forget_partitioning(in_items.groupBy("shingle").agg(F.count("*").alias("holders")))
     item_weights = in_items.join(holders, "shingle").groupBy("item").agg(F.sum(weight * F.col("in_item")).alias("own"))
 
-    pair = ["item", "passage_hash"]
-    candidates = candidates.withColumn("passage_hash", F.xxhash64("passage"))
-    passages = candidates.select(*pair, "passage").distinct()
-    in_passages = shingle_counts(passages, F.split("passage", " "), pair, "in_passage")
+    pair = ["item", "passage"]
+    candidates = candidates.withColumn("passage", F.xxhash64("shingles"))
+    in_passages = shingle_counts(candidates.select(*pair, "shingles").distinct(), pair, "in_passage")
     compared = in_passages.join(holders, "shingle", "left").join(in_items, ["item", "shingle"], "left")
     overlaps = compared.groupBy(*pair).agg(
         F.sum(weight * F.least("in_passage", F.coalesce("in_item", F.lit(0)))).alias("shared"),
