@@ -22,7 +22,8 @@ from freshet.scratch import materialize
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier chain, fitted on the labelled documents, rejects. Without toxic examples, all stay."""
-    return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    classifier = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_toxic(docs, classifier)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

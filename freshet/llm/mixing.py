@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from freshet.llm.apportionment import capped_shares, sainte_lague
 from freshet.llm.documents import DOCUMENT, document_key, with_findings
 from freshet.llm.expressions import WHITE_SPACE, bind, count_words, matches_of, text_or_empty
-from freshet.operators.keys import join_on_key, latest_per_key
+from freshet.operators.keys import forget_partitioning, join_on_key, latest_per_key
 from freshet.operators.ordered import Ordered, running_sum
 from freshet.scratch import materialize
 from freshet.sources.local import local_rows
@@ -105,7 +105,7 @@ class Mix:
     def usage(self) -> DataFrame:
         """For every input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, ``source``."""
         taken = self.pieces().groupBy("party", "offset").agg(F.sum("words").alias("taken"))
-        return self.placed.join(taken, ["party", "offset"], "left").select(
+        return self.placed.join(forget_partitioning(taken), ["party", "offset"], "left").select(
             f"{DOCUMENT}.doc_id",
             "size",
             "source_size",

@@ -21,8 +21,8 @@ CLASHING_NAMES = (
 
 def prose(seed: object, words: int) -> str:
     """Random words that no other seed shares a phrase with."""
-    draws = random.Random(str(seed))
-    return " ".join("".join(draws.choices("abcdefghijklmnopqrstuvwxyzéß", k=draws.randint(2, 8))) for _ in range(words))
+    draws, letters = random.Random(str(seed)), "abcdefghijklmnopqrstuvwxyzéß"
+    return " ".join("".join(draws.choices(letters, k=draws.randint(2, 8))) for _ in range(words))
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def test_the_similarity_is_the_tf_idf_cosine(table):
         return {term: (1 + math.log(n)) * (1 + math.log(3 / (holders[term] + 1))) for term, n in counts.items()}
 
     left, right = vector(notice), vector(templates["A"])
-    cosine = sum(left[term] * right.get(term, 0) for term in left) / math.hypot(*left.values()) / math.hypot(*right.values())
+    product = sum(left[term] * right.get(term, 0) for term in left)
+    cosine = product / math.hypot(*left.values()) / math.hypot(*right.values())
     found = scan_licenses(table([(1, "f", notice)], FILES), table(list(templates.items()), TEMPLATES), 0.1)
     assert_rows(found, [(1, "f", "A", round(cosine, 9), "own", "f")])
 

@@ -25,7 +25,8 @@ def test_clusters_are_pruned_and_nothing_is_lost(table, monkeypatch):
     draws, plans = np.random.default_rng(0), []
     plan_replication = neighbors.plan_replication
     monkeypatch.setattr(neighbors, "plan_replication", lambda *args: plans.append(plan_replication(*args)) or plans[0])
-    data = list(enumerate((1000 * np.eye(6)[np.arange(900) % 6] + draws.integers(-9, 9, (900, 6))).astype(int).tolist()))
+    vectors = 1000 * np.eye(6, dtype=int)[np.arange(900) % 6] + draws.integers(-9, 9, (900, 6))
+    data = list(enumerate(vectors.tolist()))
     queries = data[::7]
     found = top_inner_products(table(queries, VECTORS), table(data, VECTORS), 5, 40, block_rows=100, group_queries=1)
     assert_rows(found, brute_force(queries, data, 5))
@@ -38,7 +39,8 @@ def test_ties_a_crowd_of_copies_and_vectors_of_any_length(table):
     vectors = [[3, 1, 0]] * 60 + draws.integers(-3, 4, (90, 3)).tolist() + [[0, 0, 0], [], [5], [1, 1, 1, 9]]
     data = list(zip(draws.permutation(len(vectors)).tolist(), vectors))
     rows = with_clashes(table(data, VECTORS))
-    assert_rows(top_inner_products(rows, rows, 4, pivots=9, block_rows=25, group_queries=30), brute_force(data, data, 4))
+    found = top_inner_products(rows, rows, 4, pivots=9, block_rows=25, group_queries=30)
+    assert_rows(found, brute_force(data, data, 4))
 
 
 def test_scores_beyond_double_precision_are_exact(table):

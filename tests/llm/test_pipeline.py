@@ -18,8 +18,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table, tmp_path):
     # The insults and the address are made up for the test.
     texts = {n: f"{prose(n, 60)} {'worthless idiot' * (n % 5 == 0)}" for n in range(100)}
     item = prose("item", 25)
-    texts |= {100: texts[1].replace("a", "A"), 101: f"{prose(101, 9)} {item}", 102: f"{prose(102, 200)} jo@mail.example.com"}
-    texts |= {103: None, 104: "", None: prose("nameless", 20_000)}
+    texts |= {100: texts[1].replace("a", "A"), 101: f"{prose(101, 9)} {item}"}
+    texts |= {102: f"{prose(102, 200)} jo@mail.example.com", 103: None, 104: "", None: prose("nameless", 20_000)}
     docs = [(n, text, None, {102: "small"}.get(n), text and len(text) or 0) for n, text in texts.items()]
     write_tables(table, tmp_path, docs + docs[2:3], [(n, int(n % 5 == 0)) for n in range(80)], [(1, item)])
 

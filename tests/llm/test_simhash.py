@@ -92,6 +92,7 @@ def test_no_documents(table):
 
 def test_the_query_over_the_sample_documents(spark):
     prints = {doc_id: fingerprint(text) for doc_id, text in sample_rows("documents", "doc_id", "text")}
-    roots = smallest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) < 3])
+    links = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]
+    roots = smallest_reachable(prints, links)
     expected = [(doc_id, f"{value:016x}", roots[doc_id]) for doc_id, value in prints.items()]
     assert_rows(simhash_groups(spark, data_dir("sf0.001")), expected)
