@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,8 @@ class ResultStore:
     def __init__(self, spark: SparkSession, path: str, model: Model) -> None:
         self.table = SnapshotTable(spark, path)
         self.model = model
+        # Committed files never change, so reads between two refreshes can share one listing of them.
+        self._stored_at = lru_cache(maxsize=2)(self._open_stored)
 
     def run(self, as_of: int = NEWEST) -> Run | None:
         """The last recorded run up to a result snapshot."""
@@ -73,17 +76,7 @@ class ResultStore:
 
     def stored(self, as_of: int = NEWEST) -> DataFrame:
         """The stored rows as of a result snapshot: the last base, with the changes appended since applied to it."""
-        base, *appended = self.table.since_base(as_of)
-        rows = _layer(self.table.read(base.snapshot_id), COLD, HOT)
-        if not appended:
-            return rows
-        changes = self.table.read_with_commit_id(appended[-1].snapshot_id, after=base.snapshot_id)
-        if any(snapshot.summary["removed"] for snapshot in appended):
-            rows = self._without_removed(rows, changes)
-        if any(snapshot.summary["removed"] for snapshot in appended[1:]):
-            ordered = changes.withColumn("_is_hot", F.col(_LAYER) == HOT)
-            changes = latest_per_key(ordered, self.model.key, [COMMIT_ID, "_is_hot"])
-        return union_all([rows, _layer(changes, HOT).select(*rows.columns)])
+        return self._stored_at(self.table.since_base(as_of)[-1].snapshot_id)
 
     def changes(self, since: int, upto: int = NEWEST) -> Layers:
         """The result as of one result snapshot, split by what happened since an earlier one."""
@@ -130,6 +123,19 @@ class ResultStore:
         """Record a run, which publishes its result and advances its marks."""
         return _recorded_run(self.table.commit(staged.snapshot, run=asdict(staged.run)))
 
+    def _open_stored(self, as_of: int) -> DataFrame:
+        base, *appended = self.table.since_base(as_of)
+        rows = _layer(self.table.read(base.snapshot_id), COLD, HOT)
+        if not appended:
+            return rows
+        changes = self.table.read_with_commit_id(appended[-1].snapshot_id, after=base.snapshot_id)
+        if any(snapshot.summary["removed"] for snapshot in appended):
+            rows = self._without_removed(rows, changes)
+        if any(snapshot.summary["removed"] for snapshot in appended[1:]):
+            ordered = changes.withColumn("_is_hot", F.col(_LAYER) == HOT)
+            changes = latest_per_key(ordered, self.model.key, [COMMIT_ID, "_is_hot"])
+        return union_all([rows, _layer(changes, HOT).select(*rows.columns)])
+
     def _needs_new_base(self, merged: Layers) -> bool:
         """Removals can be left for reads to apply only where that does not shuffle the base."""
         if self.model.bucketed:
