@@ -7,6 +7,8 @@ are documents like any other, and an empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from freshet.llm.queries import cycling_weights
 from freshet.llm.simhash import drop_near_duplicates
 from freshet.llm.toxicity import drop_toxic, fit_toxicity
 from freshet.scratch import materialize
+from freshet.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix, which gets a folder per shard")
+    args = parser.parse_args()
+    pieces = run(build_session(), args.data)
+    in_order = pieces.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot", "place")
+    in_order.write.partitionBy("shard").parquet(args.output)
