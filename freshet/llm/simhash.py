@@ -60,7 +60,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     copy_number = F.row_number().over(Window.partitionBy(DOCUMENT).orderBy("tie_break"))
     rows = packed(docs).withColumn("tie_break", F.to_json(F.col(ROW).dropFields("text")))
     unrepeated = rows.withColumn("copy", copy_number).where("copy = 1")
-    return unrepeated.join(keepers, DOCUMENT, "semi").select(f"{ROW}.*")
+    # Spark would move a semi join below the window, and shuffle the texts for each of them.
+    return unrepeated.join(keepers, DOCUMENT).select(f"{ROW}.*")
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
