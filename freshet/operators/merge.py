@@ -22,6 +22,7 @@ from freshet.operators.keys import (
     latest_per_key,
     semi_join_keys,
     union_all,
+    union_by_priority,
     union_keys,
 )
 from freshet.operators.layers import COLD, HOT, Layers
@@ -49,10 +50,13 @@ def merge_summaries(stored: DataFrame, hot: DataFrame, key: Sequence[str], fold:
     return Layers.replaced(stored, fold(union_all([semi_join_keys(stored, touched), hot])), touched)
 
 
-def merge_latest(stored: DataFrame, hot: DataFrame, key: Sequence[str], order: Sequence[str]) -> Layers:
+def merge_latest(
+    stored: DataFrame, hot: DataFrame, key: Sequence[str], order: Sequence[str], bucketed: bool = True
+) -> Layers:
     """The latest row per non-null key. A hot row that is older than the stored one loses and changes nothing.
 
     Stored rows only pass through semi and anti joins, which leave a bucketed base in place even after appends.
+    A small result that is not ``bucketed`` is cheaper to rank together with the hot rows.
     """
 
     def beaten(rows: DataFrame, rivals: DataFrame, comparison: str, how: str) -> DataFrame:
@@ -67,6 +71,7 @@ def merge_latest(stored: DataFrame, hot: DataFrame, key: Sequence[str], order: S
         kept=lambda: beaten(stored, challengers, ">", "anti"),
         hot=lambda: beaten(challengers, holders, ">=", "anti"),
         retracted=lambda: beaten(stored, challengers, ">", "semi"),
+        current=None if bucketed else lambda: union_by_priority([stored, hot.select(*stored.columns)], key, order),
     )
 
 

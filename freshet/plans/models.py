@@ -169,7 +169,7 @@ class Latest(_SingleSource):
     def merge(self, stored: DataFrame, source: Layers) -> Layers | None:
         if not source.only_appends:
             return None
-        return merge.merge_latest(stored, self._candidates(source.hot), self.key, self.order)
+        return merge.merge_latest(stored, self._candidates(source.hot), self.key, self.order, self.bucketed)
 
     def strategy(self, source: Layers) -> str:
         return ROW_BASED
