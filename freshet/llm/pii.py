@@ -75,7 +75,8 @@ def fit_span_classifier(candidates: DataFrame) -> SpanClassifier:
     names, columns = np.unique([name for pattern in patterns for name in pattern.features], return_inverse=True)
     rows = np.array([row for row, pattern in enumerate(patterns) for _ in pattern.features], int)
     features = SparseRows(rows, columns, np.ones(len(rows)), (len(patterns), len(names)))
-    model = fit_logistic(features, soft_labels, counts, np.full(len(names), _WEIGHT_SPREAD))
+    # Counts differ by many orders of magnitude. Undamped, the fit ends before it has learned the rare patterns.
+    model = fit_logistic(features, soft_labels, 1 + np.log(counts), np.full(len(names), _WEIGHT_SPREAD))
     return SpanClassifier(dict(zip(names.tolist(), model.weights.tolist())), model.bias, reliabilities)
 
 
