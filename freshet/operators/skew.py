@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.hashing import key_bucket
-from freshet.operators.keys import join_on_key
-from freshet.scratch import materialize
+from freshet.operators.keys import join_on_key, replace_by_key, semi_join_keys
+from freshet.operators.ordered import Ordered, running_sum
+from freshet.scratch import materialize, materialize_observing
+
+_SLICE_FACTOR = 1.2
+_SLICE_SLACK = 20
 
 
 def _key_counts(rows: DataFrame, key: str) -> DataFrame:
@@ -32,10 +36,31 @@ def bucket_skew(rows: DataFrame, key: str, buckets: int = 16) -> DataFrame:
 def salt_hot_keys(rows: DataFrame, key: str, row_id: str, buckets: int = 16) -> DataFrame:
     """Give each row a ``salt`` below its key's ``salt_count``, and the ``bucket`` of key and salt.
 
-    A key gets as many salts as keep each below about half a bucket's fair load. The salt is a hash of
-    ``row_id``, so it is the same in every run.
+    A key gets as many salts as keep each below about half a bucket's fair load, and no salt gets more than 1.2
+    times its even share plus 20 rows. The salt is a hash of ``row_id``. Where that misses the bound, as it does if
+    ids repeat or are null, the key's rows are dealt out in turn. Either way every run gives the same rows.
     """
     needed = F.expr(f"({2 * buckets} * key_rows + all_rows - 1) DIV all_rows")
     salt_counts = _key_counts(rows, key).select(key, needed.alias("salt_count"))
-    salted = join_on_key(rows, salt_counts, [key], "inner").withColumn("salt", key_bucket(F.col("salt_count"), row_id))
+    # A hot key has more than one in 2 * buckets of the rows, so there are fewer than 2 * buckets of them.
+    hot_keys = F.broadcast(salt_counts.where("salt_count > 1"))
+    counted = join_on_key(rows, hot_keys, [key], "left").withColumn("salt_count", F.coalesce("salt_count", F.lit(1)))
+    salted = counted.withColumn("salt", key_bucket(F.col("salt_count"), row_id))
+    uneven, found = materialize_observing(_unevenly_salted(salted, key), "uneven-keys", F.count("*"))
+    if found:
+        salted = replace_by_key(salted, _dealt_in_turn(semi_join_keys(salted, uneven), key), uneven)
     return salted.withColumn("bucket", key_bucket(buckets, key, "salt"))
+
+
+def _unevenly_salted(salted: DataFrame, key: str) -> DataFrame:
+    slices = salted.where("salt_count > 1").groupBy(key, "salt_count", "salt").agg(F.count("*").alias("slice_rows"))
+    excess = F.max("slice_rows") - _SLICE_FACTOR * F.sum("slice_rows") / F.max("salt_count")
+    return slices.groupBy(key).agg(excess.alias("excess")).where(F.col("excess") > _SLICE_SLACK).select(key)
+
+
+def _dealt_in_turn(salted: DataFrame, key: str) -> DataFrame:
+    """Salt by the place in the order of all columns. Equal rows are numbered first, so that tasks can share them."""
+    numbered = materialize(salted.withColumn("_copy", F.monotonically_increasing_id()), "uneven-rows")
+    order = [name for name in numbered.columns if name != key]
+    placed = Ordered.of(numbered, [key], order).running(_place=running_sum(F.lit(1))).rows
+    return placed.withColumn("salt", F.expr("int(_place % salt_count)")).select(*salted.columns)

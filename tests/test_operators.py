@@ -18,6 +18,7 @@ from freshet.operators.joins import as_of_join
 from freshet.operators.ordered import Ordered, running_max, running_moments, running_sum
 from freshet.operators.quality import key_violations
 from freshet.operators.ranking import exact_median, top_k, top_k_per_group
+from freshet.operators.skew import salt_hot_keys
 from freshet.operators.timeseries import find_gaps, trailing_sums
 from tests.support import assert_rows, at, rows_of
 
@@ -160,3 +161,17 @@ def test_frequent_items_stay_within_capacity_and_error(table):
         estimates = Counter(dict(summary))
         assert len(summary) <= 19
         assert all(0 <= count - estimates[item] <= truth.total() / 20 for item, count in truth.items())
+
+
+def test_salts_stay_even_when_row_ids_repeat_or_are_null(table):
+    rows = [("same", 7, n % 3) for n in range(400)] + [(None, None, n) for n in range(300)]
+    rows += [("spread", n, 0) for n in range(290)] + [(f"rare{n}", n, 0) for n in range(10)]
+    source = table(rows, "k string, id int, v int")
+    salted = salt_hot_keys(source, "k", "id", buckets=4)
+    assert_rows(salted.select("k", "id", "v"), rows)
+    assert_rows(salt_hot_keys(source.repartition(5), "k", "id", buckets=4), salted)
+    sizes = Counter(key for key, _, _ in rows)
+    slices = Counter(rows_of(salted.select("k", "salt_count", "salt", "bucket")))
+    assert len(slices) == 4 + 3 + 3 + 10
+    for (key, salts, salt, _), size in slices.items():
+        assert 0 <= salt < salts and size <= 1.2 * sizes[key] / salts + 20
