@@ -7,13 +7,16 @@ over which a :class:`Cascade` answers exactly which are listed.
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freshet.functions.hashing import key_bucket
 from freshet.llm.bloom_cascade import KEY, Cascade
 from freshet.llm.expressions import constant, text_or_empty
+from freshet.scratch import materialize
 
 ALLOW = "allow"
 BLOCK = "block"
@@ -22,7 +25,7 @@ RULE_COLUMNS = "host string, path string, verdict string"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_rules: int = 1_000_000) -> DataFrame:
     """For every row of ``pages`` (``page_id``, ``url``): ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     The host follows the first ``://`` and has A to Z in lower case. A null URL or one without ``://`` has an empty
@@ -31,26 +34,44 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     ``rules`` has the columns ``RULE_COLUMNS``. A rule's path is empty, null or starts with a slash, and a rule
     without a host is ignored. Of equally long rules the longer host wins, and a rule listed both ways blocks.
+
+    A cascade holds about ``max_rules`` rules at most, at under ten bytes each for any number of pages. A longer list
+    is dealt into parts by hash, and the pages pass one part after another with their best rule so far.
     """
     listed = rules.where(F.col("host") != "").select(
         _lower_ascii(F.col("host")).alias("host"), text_or_empty("path").alias("path"), "verdict"
     )
     shapes = _shapes_longest_first(listed)
     keyed_rules = listed.select(F.concat("host", "path").alias(KEY), "verdict")
-    parsed = pages.select(
+    keys = F.transform(constant(shapes, "array<struct<host_length: int, path_length: int>>"), _key_in_shape)
+    judged = pages.select(
         "page_id",
         _lower_ascii(F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, 2).alias("path"),
+        F.lit(None).cast("string").alias("rule"),
+        F.lit(default).alias("verdict"),
     )
-    keys = F.transform(constant(shapes, "array<struct<host_length: int, path_length: int>>"), _key_in_shape)
-    universe = parsed.select(F.explode(keys).alias(KEY)).where(F.col(KEY).isNotNull())
-
-    is_listed = Cascade.build(keyed_rules, universe, pages.count() * len(shapes))
-    is_blocked = Cascade.build(keyed_rules.where(F.col("verdict") == BLOCK), keyed_rules, listed.count())
-
-    ruled = parsed.withColumn("rule", F.get(F.filter(keys, is_listed.contains), 0))
-    verdict = F.when(F.col("rule").isNull(), default).when(is_blocked.contains(F.col("rule")), BLOCK).otherwise(ALLOW)
-    return ruled.withColumn("verdict", verdict)
+    rule_count, key_count = listed.count(), pages.count() * len(shapes)
+    parts = max(1, math.ceil(rule_count / max_rules))
+    for part in range(parts):
+        if part:
+            # Storing the verdicts takes the previous part's bits out of the plan.
+            judged = materialize(judged, "judged-pages")
+        own = keyed_rules.where(key_bucket(parts, KEY) == part)
+        universe = judged.select(F.explode(keys).alias(KEY)).where(F.col(KEY).isNotNull())
+        is_listed = Cascade.build(own, universe, key_count)
+        is_blocked = Cascade.build(own.where(F.col("verdict") == BLOCK), own, rule_count // parts)
+        judged = _overruled(judged, keys, is_listed, is_blocked)
+    return judged
+
+
+def _overruled(judged: DataFrame, keys: Column, is_listed: Cascade, is_blocked: Cascade) -> DataFrame:
+    """Replace a page's rule and verdict if a listed key comes before that rule among its ``keys``."""
+    fitting = F.filter(keys, lambda key: (key == F.col("rule")) | is_listed.contains(key))
+    best = F.col("best")
+    verdict = F.when(best.eqNullSafe(F.col("rule")), F.col("verdict")).when(is_blocked.contains(best), BLOCK)
+    ruled = judged.withColumn("best", F.get(fitting, 0))
+    return ruled.withColumns({"rule": best, "verdict": verdict.otherwise(ALLOW)}).drop("best")
 
 
 def _lower_ascii(text: Column) -> Column:

@@ -1,5 +1,8 @@
 """The Bloom filter cascade is exact over its universe, and the longest rule decides."""
 
+import random
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +57,23 @@ def test_ties_and_incomplete_rules(table):
     assert_rows(judged.select("page_id", "rule", "verdict"), expected)
 
 
+def test_a_list_in_several_parts_gives_the_longest_rule_of_all(table):
+    hosts = [f"{sub}{site}.org" for site in "abc" for sub in ("", "x.", "y.x.")]
+    paths = ["", "/", "/p/", "/p/q/"]
+    draws = random.Random(0)
+    rules = [(*place, draws.choice(["allow", "block"])) for place in draws.sample(list(product(hosts, paths)), 14)]
+    urls = list(product([*hosts, "d.org"], [*paths, "/other"]))
+
+    def judge(host, path):
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0])), default=None)
+        return (best[0] + best[1], best[2]) if best else (None, "allow")
+
+    pages = table([(n, f"http://{host}{path}") for n, (host, path) in enumerate(urls)], PAGES)
+    judged = judge_urls(pages, table(rules, RULE_COLUMNS), max_rules=5)
+    assert_rows(judged, [(n, *url, *judge(*url)) for n, url in enumerate(urls)])
+
+
 def test_no_pages_or_no_rules(table):
     assert judge_urls(table([], PAGES), table(URL_RULES, RULE_COLUMNS)).count() == 0
     unruled = judge_urls(table([(1, "http://a.com/")], PAGES), table([], RULE_COLUMNS))
