@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.llm.components import connected_components
-from freshet.llm.documents import DOCUMENT, ROW, document_key, packed
+from freshet.llm.documents import DOCUMENT, ROW, document_key, packed, with_findings
 from freshet.llm.expressions import text_or_empty
 from freshet.llm.hamming import FINGERPRINT_BITS, hamming_links
-from freshet.operators.keys import forget_partitioning
-from freshet.scratch import materialize
+from freshet.operators.keys import flag_keys, forget_partitioning, union_all
+from freshet.scratch import materialize, materialize_observing
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
@@ -53,14 +53,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicate_groups`, with all its columns: that of the least id.
 
-    Among different texts under that id, a hash of the text decides.
+    Among different texts under that id, a hash of the text decides. The verdicts are reached on keys alone and
+    stored, so the texts are shuffled only if Spark finds the keys of the surplus rows too large to broadcast.
     """
-    groups = _groups(_fingerprinted(docs, shingle_words), max_distance)
-    keepers = groups.select(F.col("keeper").alias(DOCUMENT)).distinct()
+    fingerprinted = _fingerprinted(docs, shingle_words)
+    keepers = _groups(fingerprinted, max_distance).select(F.col("keeper").alias(DOCUMENT)).distinct()
+    judged = flag_keys(fingerprinted.groupBy(DOCUMENT).count(), keepers, "stays", null_safe=False)
+    surplus, repeated = materialize_observing(judged.where("NOT stays OR count > 1"), "surplus", F.count_if("stays"))
+    kept = [with_findings(packed(docs), surplus, "anti")]
+    if repeated:
+        kept.append(_one_copy_each(with_findings(packed(docs), surplus.where("stays"), "semi")))
+    return union_all(kept).select(f"{ROW}.*")
+
+
+def _one_copy_each(rows: DataFrame) -> DataFrame:
+    """One of the rows that share id and text, chosen by their other columns. Each task sends one per key."""
     copy_number = F.row_number().over(Window.partitionBy(DOCUMENT).orderBy("tie_break"))
-    rows = packed(docs).withColumn("tie_break", F.to_json(F.col(ROW).dropFields("text")))
-    unrepeated = rows.withColumn("copy", copy_number).where("copy = 1")
-    return unrepeated.join(keepers, DOCUMENT, "semi").select(f"{ROW}.*")
+    ranked = rows.withColumn("tie_break", F.to_json(F.col(ROW).dropFields("text"))).withColumn("copy", copy_number)
+    return ranked.where("copy = 1").select(*rows.columns)
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:

@@ -12,7 +12,7 @@ from freshet.llm.hamming import hamming_links
 from freshet.llm.queries import simhash_groups
 from freshet.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import DOCS, prose, sample_rows, with_clashes
-from tests.support import assert_rows, data_dir
+from tests.support import assert_rows, data_dir, executed_plan
 
 
 def fingerprint(text):
@@ -79,15 +79,25 @@ def test_odd_rows(table):
     assert_rows(near_duplicate_groups(with_clashes(table(ODD_DOCS, DOCS))), expected)
 
 
-def test_exactly_one_row_of_each_group_stays(table):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_exactly_one_row_of_each_group_stays(table, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     docs = with_clashes(table(ODD_DOCS, DOCS))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [ODD_DOCS[n] for n in (0, 3, 5, 6, 7, 9, 11, 13)])
 
 
+def test_few_copies_are_dropped_without_shuffling_a_text(table):
+    docs = [(n, prose(n % 5, 30)) for n in range(8)]
+    kept = drop_near_duplicates(table(docs, DOCS))
+    assert_rows(kept, docs[:5])
+    assert "hashpartitioning" not in executed_plan(kept)
+
+
 def test_no_documents(table):
     assert near_duplicate_groups(table([], DOCS)).count() == 0
+    assert drop_near_duplicates(table([], DOCS)).count() == 0
 
 
 def test_the_query_over_the_sample_documents(spark):
