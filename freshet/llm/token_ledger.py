@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from freshet.llm.expressions import text_or_empty
 from freshet.llm.tokenizing import Tokenizer
 from freshet.operators.keys import semi_join_keys, union_all
-from freshet.scratch import discarding_intermediates, materialize
+from freshet.scratch import discarding_intermediates, materialize_observing
 from freshet.sources.local import local_rows
 from freshet.sources.snapshots import OVERWRITE, SnapshotTable
 from freshet.sources.versioned import BEFORE_FIRST
@@ -51,13 +51,24 @@ class TokenLedger:
                 changes = [self._counted(upserts)]
                 if head:
                     named = union_all(rows.select("doc_id") for rows in (upserts, deletes) if rows is not None)
-                    standing = semi_join_keys(self._entries.read(), materialize(named.distinct(), "changed-ids"))
+                    standing = self.entries_under(named)
                     changes.append(standing.withColumns({name: -F.col(name) for name in ("n_docs", "n_tokens")}))
                 self._entries.commit(self._entries.stage(_netted(changes, ["doc_id", *_GROUP])), batch_id=batch_id)
         if (newest := self._entries.head().snapshot_id) > self._added_up_to():
             self._totals.commit(self._totals.stage(self.totals(), OVERWRITE), added_up_to=newest)
         return is_new
 
+    def entries_under(self, ids: DataFrame) -> DataFrame:
+        """The signed entries under each ``doc_id`` in ``ids``, once a batch has been committed.
+
+        The range of the ids reaches the scan, so a batch of new and higher ids skips all earlier row groups.
+        """
+        doc_id = F.col("doc_id")
+        extent = F.struct(F.min(doc_id), F.max(doc_id), F.count_if(doc_id.isNull()))
+        stored, (least, greatest, nulls) = materialize_observing(ids.select(doc_id).distinct(), "changed-ids", extent)
+        in_range = doc_id.between(least, greatest) | (doc_id.isNull() & F.lit(nulls > 0))
+        return semi_join_keys(self._entries.read().where(in_range), stored)
+
     def totals(self) -> DataFrame:
         """``n_docs`` and ``n_tokens`` by ``source``, ``lang`` and ``tokenizer``, without groups that have emptied."""
         parts = [self._totals.read() if self._totals.head() else local_rows(self.spark, [], _TOTAL_COLUMNS)]

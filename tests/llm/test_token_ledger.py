@@ -13,7 +13,7 @@ from freshet.llm.token_ledger import TokenLedger
 from freshet.llm.tokenizing import Tokenizer, load_tokenizer, white_space_words
 from freshet.sources.snapshots import SnapshotTable
 from tests.llm.support import DOCS, prose, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plan
 
 CHANGES = "doc_id bigint, text string, source string, lang string"
 CHARACTERS = Tokenizer("characters@1", lambda text: F.length(text).cast("long"))
@@ -53,6 +53,17 @@ def test_empty_batches_a_new_tokenizer_version_and_emptied_groups(spark, table,
     assert upgraded.totals().count() == 0
 
 
+def test_the_range_of_a_batch_reaches_the_scan_of_earlier_entries(spark, table, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    ledger = TokenLedger(spark, str(tmp_path), [white_space_words()])
+    ledger.apply(1, table([(n, "a b", "s", "en") for n in [None, *range(9)]], CHANGES))
+    entries = ledger.entries_under(table([(3,), (5,), (5,)], "doc_id bigint"))
+    assert_rows(entries.select("doc_id", "n_tokens"), [(3, 2), (5, 2)])
+    assert "GreaterThanOrEqual(doc_id,3), LessThanOrEqual(doc_id,5)" in executed_plan(entries)
+    assert_rows(ledger.entries_under(table([(None,)], "doc_id bigint")).select("doc_id"), [(None,)])
+    assert ledger.entries_under(table([], "doc_id bigint")).count() == 0
+
+
 def test_a_crash_between_the_two_commits_counts_nothing_twice(spark, table, tmp_path, monkeypatch):
     docs, commit = table([(1, "a b", "s", "en")], CHANGES), SnapshotTable.commit
 
