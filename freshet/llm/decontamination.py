@@ -5,9 +5,10 @@
    multiples and items at every offset, so a verbatim copy always has a window at distance zero.
 2. **Hamming blocks.** Fingerprints are cut into four blocks. Two within ``max_distance`` bits have a block within a
    quarter of that, and the index lists every such variant of an item's blocks. No close window can be missed.
-3. **Verification.** The passage that a close window aligns with its item is compared with the item by weighted
-   Jaccard similarity of their shingles. A shingle weighs less the more items hold it, so that an instruction that
-   many items share does not make a match.
+3. **Verification.** The passage that a close window aligns with its item is cut down to the stretch from its first
+   to its last shingle of the item, so that the text around a shortened or lengthened copy does not count against
+   it. The two are compared by weighted Jaccard similarity of their shingles. A shingle weighs less the more items
+   hold it, so that an instruction that many items share does not make a match.
 
 Words are runs of letters and digits in lower case. The corpus is streamed past the index and is never shuffled.
 """
@@ -17,11 +18,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.llm.documents import DOCUMENT, ROW, document_key, packed, with_findings
-from freshet.llm.expressions import constant, folded_words, shingles, text_or_empty
+from freshet.llm.expressions import bind, constant, folded_words, shingles, text_or_empty
 from freshet.llm.window_simhash import windows_at_every_offset, windows_at_strides, with_window_shape
 from freshet.operators.keys import forget_partitioning, union_all
 from freshet.scratch import materialize, materialize_observing
@@ -114,21 +115,48 @@ def _index(items: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _aligned_passages(windows: DataFrame, index: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """For each close pair of windows, the shingles of the document that then lie opposite the whole item.
+    """For each close pair of windows, the document's passage opposite the whole item, and one with room for insertions.
 
-    A passage that shares none with its item has the similarity zero, and goes no further.
+    Both are trimmed to what the item holds. If the first shares no shingle with the item, neither goes further.
     """
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     close = windows.join(F.broadcast(index), "block_key").where(distance <= search.max_distance)
-    start = F.col("window_start") - F.col("offset")
-    first_word = F.greatest(start, F.lit(0))
-    opposite = F.slice("words", first_word + 1, start + F.col("length") - first_word)
-    aligned = close.select(DOCUMENT, "item", first_word.alias("first_word"), opposite.alias("words"))
-    passage = shingles(F.col("words"), search.shingle_words)
+    start, length = F.col("window_start") - F.col("offset"), F.col("length")
+    room = F.least(F.ceil(F.try_divide(length, F.lit(search.min_similarity))) - length, F.size("words")).cast("int")
+    first_word, first_around = F.greatest(start, F.lit(0)), F.greatest(start - room, F.lit(0))
+    aligned = close.select(
+        DOCUMENT,
+        "item",
+        first_word.alias("first_word"),
+        (start + length - first_word).alias("length"),
+        first_around.alias("first_around"),
+        F.slice("words", first_around + 1, start + length + room - first_around).alias("around"),
+    )
+    opposite = F.slice("around", F.col("first_word") - F.col("first_around") + 1, length)
+    passage = F.transform(F.array(opposite), lambda words: shingles(words, search.shingle_words))
     # As a filter, this test would move into the join and keep Spark from compiling it.
-    sharing = F.explode(F.filter(F.array(passage), lambda own: F.size(F.array_intersect(own, "shingles")) > 0))
-    compared = aligned.join(F.broadcast(items.select("item", "shingles")), "item")
-    return compared.select(DOCUMENT, "item", "first_word", sharing.alias("shingles")).distinct()
+    sharing = F.explode(F.filter(passage, lambda own: F.size(F.array_intersect(own, "known")) > 0))
+    compared = aligned.join(F.broadcast(items.select("item", F.col("shingles").alias("known"))), "item")
+    readings = F.zip_with(
+        F.array("first_word", "first_around"),
+        F.array("opposite", shingles(F.col("around"), search.shingle_words)),
+        lambda first, own: _trimmed(first, own, F.col("known")),
+    )
+    return compared.withColumn("opposite", sharing).select(DOCUMENT, "item", F.inline(readings)).distinct()
+
+
+def _trimmed(first_word: Column, own: Column, known: Column) -> Column:
+    """The ``first_word`` and ``shingles`` of a passage without the unknown shingles at either end."""
+
+    def leading_unknown(run: Column) -> Column:
+        # An intersection comes in the order of its first array, and takes linear time.
+        return (F.array_position(run, F.array_intersect(run, known)[0]) - 1).cast("int")
+
+    def cut(lead: Column) -> Column:
+        kept = F.slice(own, lead + 1, F.size(own) - lead - leading_unknown(F.reverse(own)))
+        return F.struct((first_word + lead).alias("first_word"), kept.alias("shingles"))
+
+    return bind(leading_unknown(own), cut)
 
 
 def _verified(candidates: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
@@ -157,4 +185,4 @@ def _verified(candidates: DataFrame, items: DataFrame, search: LeakSearch) -> Da
     scored = overlaps.join(forget_partitioning(item_weights.join(items, "item")), "item")
     leaks = scored.select(*pair, "item_id", similarity.alias("similarity"))
     found = candidates.join(leaks.where(F.col("similarity") >= search.min_similarity), pair)
-    return found.select(DOCUMENT, "item_id", "first_word", "similarity").distinct()
+    return found.groupBy(DOCUMENT, "item_id", "first_word").agg(F.max("similarity").alias("similarity"))

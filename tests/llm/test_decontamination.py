@@ -34,6 +34,18 @@ def similarity(item, passage, items):
     return weight(shingles(item) & shingles(passage)) / weight(shingles(item) | shingles(passage))
 
 
+def best_stretch(item, text):
+    """The highest similarity of any stretch of the text to a lone item, whose shingles all weigh the same."""
+    known, words, best = shingles(item), text.split(), 0
+    for first in range(len(words)):
+        seen, shared = Counter(), 0
+        for size, at in enumerate(range(first, len(words) - 4), 1):
+            seen[shingle := tuple(words[at : at + 5])] += 1
+            shared += seen[shingle] <= known[shingle]
+            best = max(best, shared / (known.total() + size - shared))
+    return best
+
+
 def test_window_fingerprints_are_bitwise_majorities(table):
     words = prose("windows", 70).split()
     texts = table([(words,), (words[:2],), ([],)], "words array<string>")
@@ -79,6 +91,26 @@ def test_edits_shared_instructions_and_odd_rows(table):
     assert_rows(drop_contaminated(corpus, benchmark), corpus.where("doc_id > 2"))
 
 
+def test_the_text_around_a_shortened_or_lengthened_copy_does_not_count(table):
+    item = prose("item", 100)
+    words = item.split()
+    copies = [
+        words[:84],
+        words[16:],
+        words[7:-7],
+        [*words[:90], *prose("inserted", 10).split(), *words[90:]],
+        [*words[:10], *prose("inserted", 10).split(), *words[10:]],
+        [*words[:85], *prose("inserted", 3).split(), *words[85:]],
+        [*words[:15], *prose("inserted", 3).split(), *words[15:]],
+        [*words[:86], *words[92:]],
+    ]
+    docs = [(n, f"{prose(n, 48)} {' '.join(copy)} {prose(-n - 1, 40)}") for n, copy in enumerate(copies)]
+    expected = [(n, True, 1, best_stretch(item, text)) for n, text in docs]
+    docs += [(10, f"{item} {item} {item}"), (11, f"{' '.join(words[:80])} {prose('rest', 40)}")]
+    report = contamination_report(table(docs, DOCS), table([(1, item)], ITEMS))
+    assert_rows(report, [*expected, (10, True, 1, 1.0), (11, False, 0, 0.0)])
+
+
 def test_no_documents_or_no_items(table):
     text = prose("any", 20)
     assert contamination_report(table([], DOCS), table([(1, text)], ITEMS)).count() == 0
