@@ -1,14 +1,13 @@
 """Benchmark items that have leaked into documents, found with built-in functions only.
 
-1. **Windows.** Each item gets a window size just under its own length and a stride, such that any copy of the item
-   holds a whole window that starts on a multiple of the stride. Documents are fingerprinted by SimHash at those
-   multiples and items at every offset, so a verbatim copy always has a window at distance zero.
-2. **Hamming blocks.** Fingerprints are cut into four blocks. Two within ``max_distance`` bits have a block within a
-   quarter of that, and the index lists every such variant of an item's blocks. No close window can be missed.
-3. **Verification.** The passage that a close window aligns with its item is cut down to the stretch from its first
-   to its last shingle of the item, so that the text around a shortened or lengthened copy does not count against
-   it. The two are compared by weighted Jaccard similarity of their shingles. A shingle weighs less the more items
-   hold it, so that an instruction that many items share does not make a match.
+A leak is any stretch of a document whose shingles reach a weighted Jaccard similarity with an item's. A shingle weighs
+less the more items hold it, so that an instruction that many items share does not make a match.
+
+1. **Anchors.** An item's anchors are its rarest shingles, so many that a passage without any of them lacks too much
+   weight to be a leak. Every leak thus holds an anchor verbatim, however it was edited or cut.
+2. **Windows.** A window and its stride fit into one shingle; up to six words, that is a window at every offset.
+   Their SimHash fingerprints meet those of the anchors by Hamming blocks, and a copy is at distance zero.
+3. **Verification.** Around each anchor that a document holds, as far as a leak can reach, every stretch is scored.
 
 Words are runs of letters and digits in lower case. The corpus is streamed past the index and is never shuffled.
 """
@@ -18,17 +17,21 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.llm.documents import DOCUMENT, ROW, document_key, packed, with_findings
-from freshet.llm.expressions import bind, constant, folded_words, shingles, text_or_empty
+from freshet.llm.expressions import bind, constant, folded_words, indexes, shingles, text_or_empty
 from freshet.llm.window_simhash import windows_at_every_offset, windows_at_strides, with_window_shape
 from freshet.operators.keys import forget_partitioning, union_all
 from freshet.scratch import materialize, materialize_observing
 
 _BLOCKS = 4
 _BLOCK_BITS = 16
+# Bounds are loosened by this much, so that rounding never rules out a passage that lies on the threshold.
+_SLACK = 1e-9
+# More words than an array can hold. It keeps positions from overflowing when the threshold is next to zero.
+_ANY_LENGTH = 2**29
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,8 @@ class LeakSearch:
     Attributes:
         shingle_words: the length of the shingles that verification compares.
         min_similarity: the least weighted Jaccard similarity of a leak.
-        max_distance: all windows within this many bits of an item's window are verified.
+        max_distance: all windows within this many bits of an anchor's window are compared with the anchor. The leaks
+            found are the same at any distance.
         max_index_entries: the most index entries, of about 60 bytes, that are broadcast at once. A larger index is
             dealt into parts of about this size, and the corpus is read once for each part.
     """
@@ -54,17 +58,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     ``benchmark`` has the columns ``item_id`` and ``text``. An item that is null or shorter than a shingle has no
     shingle and matches nothing. Repeated rows on either side count once. If either side is empty, so is the result.
+    Of passages that begin or end on the same word, only the most similar is listed.
     """
     items = _items(benchmark, search.shingle_words)
-    shapes = items.select("level", "tiles").distinct().collect()
-    index, entries = materialize_observing(_index(items, search.max_distance), "item-index", F.count("*"))
+    item_count, threshold = items.count(), max(search.min_similarity - _SLACK, _SLACK)
+    weighted = _weighted_shingles(items, item_count)
+    items = _with_bounds(items, weighted, threshold)
+    anchors = _anchors(items, weighted, threshold)
+    shapes = anchors.select("level", "tiles").distinct().collect()
+    index, entries = materialize_observing(_index(anchors, search), "item-index", F.count("*"))
     parts = max(1, math.ceil(entries / search.max_index_entries))
     part = F.pmod(F.col("item"), F.lit(parts))
     worded = docs.select(document_key(), folded_words(text_or_empty()).alias("words"))
     windows = _with_blocks(windows_at_strides(worded, shapes))
     in_parts = [(index.where(part == number), items.where(part == number)) for number in range(parts)]
-    candidates = union_all(materialize(_aligned_passages(windows, *known, search), "passages") for known in in_parts)
-    return _verified(candidates, items, search)
+    candidates = union_all(materialize(_nearby_passages(windows, *known, search), "passages") for known in in_parts)
+    return _verified(candidates, items, weighted, item_count, search)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -90,7 +99,48 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     worded = benchmark.select("item_id", folded_words(text_or_empty()).alias("words")).distinct()
     items = worded.where(F.size("words") >= shingle_words).withColumn("item", F.xxhash64("item_id", "words"))
     shingled = items.withColumn("shingles", shingles(F.col("words"), shingle_words))
-    return materialize(with_window_shape(shingled), "items")
+    return materialize(shingled, "items")
+
+
+def _weight(item_count: int) -> Column:
+    """A shingle that no item holds weighs as much as one that a single item holds."""
+    return F.log1p(item_count / F.coalesce("holders", F.lit(1)))
+
+
+def _weighted_shingles(items: DataFrame, item_count: int) -> DataFrame:
+    """Each item's distinct shingles: how often they are ``in_item``, their ``mass`` and the item's ``own`` total."""
+    in_items = items.select("item", F.explode("shingles").alias("shingle")).groupBy("item", "shingle")
+    counted = in_items.agg(F.count("*").cast("int").alias("in_item"))
+    holders = forget_partitioning(counted.groupBy("shingle").agg(F.count("*").alias("holders")))
+    weighted = counted.join(holders, "shingle").withColumn("mass", _weight(item_count) * F.col("in_item"))
+    return materialize(weighted.withColumn("own", F.sum("mass").over(Window.partitionBy("item"))), "item-shingles")
+
+
+def _share_before(*order: Column) -> Column:
+    """The share of an item's weight in the shingles that come earlier in this order."""
+    running = F.sum("mass").over(Window.partitionBy("item").orderBy(*order, "shingle"))
+    return (running - F.col("mass")) / F.col("own")
+
+
+def _with_bounds(items: DataFrame, weighted: DataFrame, threshold: float) -> DataFrame:
+    """Add ``own``, the ``least_shared`` distinct shingles of a leak, and ``reach``, the most shingles it can span."""
+    needed = weighted.withColumn("before", _share_before(F.desc("mass"))).where(F.col("before") < threshold)
+    totals = needed.groupBy("item").agg(F.max("own").alias("own"), F.count("*").alias("least_shared"))
+    lightest = weighted.agg(F.min(F.col("mass") / F.col("in_item")).alias("lightest"))
+    room = F.ceil(F.col("own") * (1 / threshold - 1) / F.col("lightest"))
+    reach = F.least(F.size("shingles") + F.greatest(room, F.lit(0)), F.lit(_ANY_LENGTH)).cast("int")
+    return materialize(items.join(totals, "item").crossJoin(lightest).withColumn("reach", reach), "item-bounds")
+
+
+def _anchors(items: DataFrame, weighted: DataFrame, threshold: float) -> DataFrame:
+    """The ``words`` of each item's anchors. Among equally rare shingles, long ones are less often met by chance."""
+    ranked = weighted.withColumn("before", _share_before(F.asc("holders"), F.length("shingle").desc()))
+    anchors = ranked.where(F.col("before") <= 1 - threshold).select("item", F.split("shingle", " ").alias("words"))
+    return materialize(with_window_shape(anchors.join(items.select("item", "reach"), "item")), "anchors")
+
+
+def _shingle_hash(start: Column, shingle_words: int) -> Column:
+    return F.xxhash64(*[F.get("words", start + place) for place in range(shingle_words)])
 
 
 def _with_blocks(windows: DataFrame) -> DataFrame:
@@ -101,48 +151,42 @@ def _with_blocks(windows: DataFrame) -> DataFrame:
     return blocks.withColumn("block_key", F.expr(f"shiftleft({label}, {_BLOCK_BITS}) | ({bits})"))
 
 
-def _index(items: DataFrame, max_distance: int) -> DataFrame:
-    """Every window of every item, under each variant of each block within its share of the distance."""
-    flips = [mask for mask in range(2**_BLOCK_BITS) if mask.bit_count() <= max_distance // _BLOCKS]
-    blocks = _with_blocks(windows_at_every_offset(items))
+def _index(anchors: DataFrame, search: LeakSearch) -> DataFrame:
+    """Every window of every anchor, under each variant of each block within its share of the distance."""
+    flips = [mask for mask in range(2**_BLOCK_BITS) if mask.bit_count() <= search.max_distance // _BLOCKS]
+    blocks = _with_blocks(windows_at_every_offset(anchors))
     return blocks.withColumn("flips", F.explode(constant(flips, "array<bigint>"))).select(
         F.col("block_key").bitwiseXOR(F.col("flips")).alias("block_key"),
         F.col("fingerprint").alias("item_fingerprint"),
         "item",
         F.col("window_start").alias("offset"),
-        F.size("words").alias("length"),
+        _shingle_hash(F.lit(0), search.shingle_words).alias("anchor"),
+        "reach",
     )
 
 
-def _aligned_passages(windows: DataFrame, index: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """For each close pair of windows, the document's passage opposite the whole item, and one with room for insertions.
+def _nearby_passages(windows: DataFrame, index: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """The text within reach of each anchor that a document holds, if it shares enough with the item to hold a leak.
 
-    Both are trimmed to what the item holds. If the first shares no shingle with the item, neither goes further.
+    It is cut on multiples of the reach, so that neighbouring anchors give one passage, and trimmed to what the item
+    holds.
     """
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    close = windows.join(F.broadcast(index), "block_key").where(distance <= search.max_distance)
-    start, length = F.col("window_start") - F.col("offset"), F.col("length")
-    room = F.least(F.ceil(F.try_divide(length, F.lit(search.min_similarity))) - length, F.size("words")).cast("int")
-    first_word, first_around = F.greatest(start, F.lit(0)), F.greatest(start - room, F.lit(0))
-    aligned = close.select(
+    start, reach = F.col("window_start") - F.col("offset"), F.col("reach")
+    is_anchor = (distance <= search.max_distance) & (_shingle_hash(start, search.shingle_words) == F.col("anchor"))
+    first_word = F.greatest(start - start % reach - reach, F.lit(0))
+    nearby = windows.join(F.broadcast(index), "block_key").where(is_anchor).select(
         DOCUMENT,
         "item",
         first_word.alias("first_word"),
-        (start + length - first_word).alias("length"),
-        first_around.alias("first_around"),
-        F.slice("words", first_around + 1, start + length + room - first_around).alias("around"),
+        F.slice("words", first_word + 1, 3 * reach + search.shingle_words - 1).alias("around"),
     )
-    opposite = F.slice("around", F.col("first_word") - F.col("first_around") + 1, length)
-    passage = F.transform(F.array(opposite), lambda words: shingles(words, search.shingle_words))
+    passage = F.transform(F.array("around"), lambda words: shingles(words, search.shingle_words))
     # As a filter, this test would move into the join and keep Spark from compiling it.
-    sharing = F.explode(F.filter(passage, lambda own: F.size(F.array_intersect(own, "known")) > 0))
-    compared = aligned.join(F.broadcast(items.select("item", F.col("shingles").alias("known"))), "item")
-    readings = F.zip_with(
-        F.array("first_word", "first_around"),
-        F.array("opposite", shingles(F.col("around"), search.shingle_words)),
-        lambda first, own: _trimmed(first, own, F.col("known")),
-    )
-    return compared.withColumn("opposite", sharing).select(DOCUMENT, "item", F.inline(readings)).distinct()
+    sharing = F.explode(F.filter(passage, lambda own: F.size(F.array_intersect(own, "known")) >= F.col("least_shared")))
+    compared = nearby.join(F.broadcast(items.select("item", "least_shared", F.col("shingles").alias("known"))), "item")
+    trimmed = F.inline(F.array(_trimmed(F.col("first_word"), F.col("sharing"), F.col("known"))))
+    return compared.withColumn("sharing", sharing).select(DOCUMENT, "item", trimmed).distinct()
 
 
 def _trimmed(first_word: Column, own: Column, known: Column) -> Column:
@@ -159,30 +203,59 @@ def _trimmed(first_word: Column, own: Column, known: Column) -> Column:
     return bind(leading_unknown(own), cut)
 
 
-def _verified(candidates: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """Score each distinct pair of item and passage once, however many documents hold the passage."""
+def _steps(passages: DataFrame, weighted: DataFrame, item_count: int) -> DataFrame:
+    """Each passage's shingles in order, as ``steps`` of ``place``, ``weight`` and ``surplus_from``.
+
+    A stretch that begins at or before ``surplus_from`` has used up the item's copies of that shingle when it gets here.
+    """
+    placed = passages.select("item", "passage", F.posexplode("shingles").alias("place", "shingle"))
+    grouped = placed.groupBy("item", "passage", "shingle").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    holders = forget_partitioning(weighted.select("shingle", "holders").distinct())
+    in_items = weighted.select("item", "shingle", "in_item")
+    compared = grouped.join(holders, "shingle", "left").join(in_items, ["item", "shingle"], "left")
+
+    def step(place: Column, number: Column) -> Column:
+        surplus_from = F.coalesce(F.get("places", number - F.coalesce("in_item", F.lit(0))), F.lit(-1))
+        return F.struct(place.alias("place"), _weight(item_count).alias("weight"), surplus_from.alias("surplus_from"))
+
+    steps = compared.withColumn("steps", F.transform("places", step)).groupBy("item", "passage")
+    return steps.agg(F.sort_array(F.flatten(F.collect_list("steps"))).alias("steps"))
+
+
+def _best_stretch(first: Column) -> Column:
+    """The ``similarity``, ``first`` and ``last`` place of the best stretch of the ``steps`` that begins here."""
 
-    def shingle_counts(rows: DataFrame, key: list[str], name: str) -> DataFrame:
-        exploded = rows.select(*key, F.explode("shingles").alias("shingle"))
-        return exploded.groupBy(*key, "shingle").agg(F.count("*").alias(name))
+    def stretch(similarity: Column, last: Column) -> Column:
+        return F.struct(similarity.alias("similarity"), first.alias("first"), last.alias("last"))
 
-    item_count = items.count()
-    weight = F.log1p(item_count / F.coalesce("holders", F.lit(1)))
-    in_items = shingle_counts(items, ["item"], "in_item")
-    holders = forget_partitioning(in_items.groupBy("shingle").agg(F.count("*").alias("holders")))
-    item_weights = in_items.join(holders, "shingle").groupBy("item").agg(F.sum(weight * F.col("in_item")).alias("own"))
+    def sums(shared: Column, either: Column, best: Column) -> Column:
+        return F.struct(shared.alias("shared"), either.alias("either"), best.alias("best"))
 
+    def extend(so_far: Column, step: Column) -> Column:
+        shared = so_far["shared"] + step["weight"]
+        best = F.greatest(so_far["best"], stretch(shared / so_far["either"], step["place"]))
+        surplus = sums(so_far["shared"], so_far["either"] + step["weight"], so_far["best"])
+        return F.when(step["surplus_from"] < first, sums(shared, so_far["either"], best)).otherwise(surplus)
+
+    empty = sums(F.lit(0.0), F.col("own"), stretch(F.lit(0.0), first))
+    return F.aggregate(F.slice("steps", first + 1, F.col("reach")), empty, extend)["best"]
+
+
+def _verified(
+    candidates: DataFrame, items: DataFrame, weighted: DataFrame, item_count: int, search: LeakSearch
+) -> DataFrame:
+    """Score each distinct pair of item and passage once, however many documents hold the passage."""
     pair = ["item", "passage"]
     candidates = candidates.withColumn("passage", F.xxhash64("shingles"))
-    in_passages = shingle_counts(candidates.select(*pair, "shingles").distinct(), pair, "in_passage")
-    compared = in_passages.join(holders, "shingle", "left").join(in_items, ["item", "shingle"], "left")
-    overlaps = compared.groupBy(*pair).agg(
-        F.sum(weight * F.least("in_passage", F.coalesce("in_item", F.lit(0)))).alias("shared"),
-        F.sum(weight * F.col("in_passage")).alias("other"),
-    )
+    steps = _steps(candidates.select(*pair, "shingles").distinct(), weighted, item_count)
+    stretches = F.transform(indexes((F.size("steps") - F.col("least_shared") + 1).cast("int")), _best_stretch)
+    scored = steps.join(items, "item").select(*pair, "item_id", F.inline(stretches))
     # Rounding keeps the order of summation from deciding a similarity that lies exactly on the threshold.
-    similarity = F.round(F.col("shared") / (F.col("own") + F.col("other") - F.col("shared")), 12)
-    scored = overlaps.join(forget_partitioning(item_weights.join(items, "item")), "item")
-    leaks = scored.select(*pair, "item_id", similarity.alias("similarity"))
-    found = candidates.join(leaks.where(F.col("similarity") >= search.min_similarity), pair)
-    return found.groupBy(DOCUMENT, "item_id", "first_word").agg(F.max("similarity").alias("similarity"))
+    rounded = scored.withColumn("similarity", F.round("similarity", 12))
+    found = candidates.join(rounded.where(F.col("similarity") >= search.min_similarity), pair).selectExpr(
+        DOCUMENT, "item_id", "similarity", "first_word + first AS first_word", "first_word + last AS last"
+    )
+    by_start = found.groupBy(DOCUMENT, "item_id", "first_word").agg(F.max(F.struct("similarity", "last")).alias("best"))
+    best = F.max(F.struct("best.similarity", "first_word")).alias("best")
+    by_end = by_start.groupBy(DOCUMENT, "item_id", "best.last").agg(best)
+    return by_end.select(DOCUMENT, "item_id", "best.first_word", "best.similarity")

@@ -45,8 +45,9 @@ def windows_at_every_offset(shaped: DataFrame) -> DataFrame:
 def windows_at_strides(texts: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
     """Add ``level``, ``tiles``, ``window_start`` and ``fingerprint``, for every window in the given shapes.
 
-    A word's bits are counted once, however many shapes there are. No count may be nullable: null checks would make
-    the generated loop too long for the JVM to compile.
+    A word's bits are counted once, however many shapes there are. If all tiles are single words, hashing them inside
+    the generated loop is cheaper. No count may be nullable: null checks would make that loop too long for the JVM to
+    compile.
     """
     if not shapes:
         return windows_at_strides(texts.limit(0), [(0, _MOST_TILES)])
@@ -54,14 +55,17 @@ def windows_at_strides(texts: DataFrame, shapes: Sequence[tuple[int, int]]) -> D
     tile_planes, planes = levels[-1] + 1, levels[-1] + _PLANES_ABOVE_LEVEL
     total = [f"plane{plane}" for plane in range(planes)]
     listed = [f"struct({level}, {tiles}, {', '.join(_head_start(tiles << level, planes))})" for level, tiles in shapes]
+    by_word = levels == [0]
+    tiled = texts.withColumn("counts0", F.col("words")) if by_word else _with_tile_counts(texts, levels, tile_planes)
     windows = (
-        _with_tile_counts(texts, levels, tile_planes)
-        .selectExpr("*", f"inline(array({', '.join(listed)})) AS (level, tiles, {', '.join(total)})")
+        tiled.selectExpr("*", f"inline(array({', '.join(listed)})) AS (level, tiles, {', '.join(total)})")
         .withColumn("counts", F.expr(f"CASE level {' '.join(f'WHEN {n} THEN counts{n}' for n in levels)} END"))
         .withColumn("first_tile", F.expr(f"explode({_starts('size(counts)', 'tiles', 1)})"))
     )
     for place in range(_MOST_TILES):
-        tile = f"coalesce(if(tiles > {place}, get(counts, first_tile + {place}), NULL), {_packed([], tile_planes)})"
+        held = f"get(counts, first_tile + {place})"
+        counted = _packed([f"xxhash64({held})"]) if by_word else held
+        tile = f"coalesce(if(tiles > {place}, {counted}, NULL), {_packed([], tile_planes)})"
         sums = _add(total, _unpacked("tile", tile_planes))
         windows = windows.withColumn("tile", F.expr(tile)).withColumns(dict(zip(total, map(F.expr, sums))))
     start = "shiftleft(first_tile, level) AS window_start"

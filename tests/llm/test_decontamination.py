@@ -1,6 +1,7 @@
 """Leaks are found wherever they lie, and their similarity is exact."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -111,6 +112,35 @@ def test_the_text_around_a_shortened_or_lengthened_copy_does_not_count(table):
     assert_rows(report, [*expected, (10, True, 1, 1.0), (11, False, 0, 0.0)])
 
 
+def test_an_edit_in_the_middle_is_found_at_every_offset(table):
+    items, docs, expected = [], [], []
+    for number, (length, added, removed) in enumerate([(58, 4, 0), (100, 10, 0), (100, 6, 6), (100, 0, 10)]):
+        items.append((number, item := prose(f"item {number}", length)))
+        words = item.split()
+        for draw in range(64):
+            n, middle = len(docs), length // 2 - draw // 16
+            copy = [*words[:middle], *prose(f"edit {n}", added).split(), *words[middle + removed :]]
+            docs.append((n, text := f"{prose(n, draw % 16)} {' '.join(copy)} {prose(-n - 1, 9)}"))
+            expected.append((n, True, 1, best_stretch(item, text)))
+    assert_rows(contamination_report(table(docs, DOCS), table(items, ITEMS)), expected)
+
+
+@pytest.mark.parametrize("vocabulary, least", [(2, 0.8), (500, 0.5)])
+def test_the_report_equals_a_search_of_every_stretch(table, vocabulary, least):
+    draws, pool = random.Random(vocabulary), prose("pool", vocabulary).split()
+    words, docs = draws.choices(pool, k=50), []
+    for n in range(150):
+        copy = [*words[20 : 20 + n % 9], *draws.choices(pool, k=n % 4), *words, *words[5 : 5 + n % 7]]
+        for _ in range(n % 8):
+            at = draws.randrange(len(copy))
+            copy[at : at + draws.randrange(9)] = draws.choices([*pool, "other"], k=draws.randrange(4))
+        docs.append((n, " ".join(copy)))
+    item = " ".join(words)
+    best = [(n, best_stretch(item, text)) for n, text in docs]
+    report = contamination_report(table(docs, DOCS), table([(1, item)], ITEMS), LeakSearch(min_similarity=least))
+    assert_rows(report, [(n, True, 1, value) if value >= least else (n, False, 0, 0.0) for n, value in best])
+
+
 def test_no_documents_or_no_items(table):
     text = prose("any", 20)
     assert contamination_report(table([], DOCS), table([(1, text)], ITEMS)).count() == 0
