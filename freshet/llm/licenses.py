@@ -1,9 +1,9 @@
 """The licence of every file in a tree, with built-in functions only.
 
-Wherever a file uses legal words, the line, the paragraph and the run of such lines around them are each compared
-with licence templates by the cosine of their TF-IDF vectors; so is the whole text of a licence file. The templates
-are the collection that is searched, so a term weighs less the more of them hold it. Vectors stay sparse: they are
-rows of terms that meet in a join.
+Every line and paragraph of a file, every run of lines in the templates' words or in legal words, and the whole text of
+a licence file are compared with licence templates by the cosine of their TF-IDF vectors. A stretch is passed over only
+if the templates' weights prove that it cannot reach the threshold. The templates are the collection that is searched,
+so a term weighs less the more of them hold it. Vectors stay sparse: they are rows of terms that meet in a join.
 
 A file without a notice of its own inherits from the licence file in the nearest directory above it. Directories are
 expanded into their ancestors and joined with the licensed ones, so that no tree is ever walked or gathered.
@@ -12,23 +12,26 @@ expanded into their ancestors and joined with the licensed ones, so that no tree
 from __future__ import annotations
 
 import tomllib
+from collections.abc import Callable
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.llm.documents import DOCUMENT, document_key
-from freshet.llm.expressions import constant_rows, matches_of, text_or_empty
+from freshet.llm.expressions import bind, constant_rows, matches_of, text_or_empty
 from freshet.operators.keys import forget_partitioning
 from freshet.scratch import materialize
 
 UNRECOGNIZED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/]*|\.(?:lesser|md|rst|txt))?$"
+# Lines with these words are also read together, even across other text. They rule nothing out.
 _LEGAL_WORDS = ["copyright", "liab", "licen", "permission", "proprietary", "public domain", "redistribut", "rights"]
 # Who holds a copyright and since when says nothing about the licence.
 _HOLDER = r"(?:copyright\s*(?:\(c\)|©|[0-9]{4})|©)(?:(?!all rights|licensed|released)[^\n.])*+"
 _FILE = "file"
+_DIGITS = 9
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
@@ -80,30 +83,63 @@ def _directory(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, "^/+|(?<=/)/+", ""), r"(?<![^/])[^/]*+\z", "")
 
 
-def _notices(keyed: DataFrame) -> DataFrame:
+def _notices(keyed: DataFrame, may_match: Callable[[Column], Column]) -> DataFrame:
     """The stretches of each file that may state a licence, from anywhere in its text."""
-    legal = "|".join(_LEGAL_WORDS)
-    line = rf"(?=[^\n]*?(?:{legal}))[^\n]*+"
+    legal_line = rf"(?=[^\n]*?(?:{'|'.join(_LEGAL_WORDS)}))[^\n]*+"
     worded_line = r"[^\w\n]*+\w[^\n]*+"
+    legal_run = rf"(?md)^{legal_line}(?:\n(?:[^\n]*+\n){{0,5}}?{legal_line})*+(?:\n{worded_line}){{0,3}}+"
     text = F.col("lowered")
+    has_legal_words = F.exists(F.lit(_LEGAL_WORDS), lambda word: text.contains(word))
+    blocks = F.concat(
+        matches_of(text, rf"(?md)^{worded_line}(?:\n{worded_line})++"),
+        F.when(has_legal_words, matches_of(text, legal_run)).otherwise(F.array()),
+    )
+    lines = F.filter(F.transform(F.split(text, "\n"), _terms), lambda terms: F.size(terms) > 0)
+    # A line that cannot match is left blank, and so ends a run of those that can.
+    kept = F.transform(lines, lambda terms: F.when(may_match(terms), F.array_join(terms, " ")).otherwise(""))
+    runs = matches_of(F.col("kept"), r"(?md)^[^\n]++(?:\n[^\n]++)++")
+    lines_and_runs = F.concat(matches_of(F.col("kept"), r"[^\n]++"), runs)
     stretches = F.concat(
-        matches_of(text, rf"(?md)^{line}"),
-        F.filter(matches_of(text, rf"(?md)^{worded_line}(?:\n{worded_line})*+"), lambda part: part.rlike(legal)),
-        matches_of(text, rf"(?md)^{line}(?:\n(?:[^\n]*+\n){{0,5}}?{line})*+(?:\n{worded_line}){{0,3}}+"),
-        F.when(F.col("is_license_file"), F.array(text)).otherwise(F.array()),
+        F.transform(lines_and_runs, lambda stretch: F.split(stretch, r"[ \n]")),
+        F.filter(F.transform(blocks, _terms), may_match),
+        F.when(F.col("is_license_file"), F.array(_terms(text))).otherwise(F.array()),
     )
-    has_legal_words = F.exists(F.lit(_LEGAL_WORDS), lambda word: text.contains(word))
-    notice = F.explode(F.when(has_legal_words, F.array_distinct(stretches))).alias("notice")
-    found = keyed.withColumn("lowered", F.lower("text")).select(_FILE, notice)
-    terms = found.select(_FILE, _terms(F.col("notice")).alias("terms"))
+    screened = keyed.withColumn("lowered", F.lower("text")).withColumn("kept", F.array_join(kept, "\n"))
+    terms = screened.select(_FILE, F.explode(stretches).alias("terms"))
     return terms.withColumn("notice", F.xxhash64("terms"))
 
 
+def _match_test(holders: DataFrame, template_count: int, least: float) -> Callable[[Column], Column]:
+    """A test of a stretch's terms that fails only if its cosine with every template is under ``least``.
+
+    No cosine exceeds the share of the stretch's length that lies in the templates' terms. That share is greatest if
+    those terms are equally frequent and all weigh as much as the heaviest, and if no other term is repeated.
+    """
+    vocabulary, fewest_holders = holders.agg(F.collect_list("term"), F.min("holders")).first()
+    heaviest, unknown = _idf(template_count, F.lit(fewest_holders or 0)), _idf(template_count, F.lit(0))
+
+    def may_match(terms: Column) -> Column:
+        def bound(known: Column) -> Column:
+            def share(distinct: Column) -> Column:
+                inside = distinct * ((1 + F.log(F.try_divide(F.size(known), distinct))) * heaviest) ** 2
+                return F.sqrt(F.try_divide(inside, inside + (F.size(F.array_distinct(terms)) - distinct) * unknown**2))
+
+            return bind(F.size(F.array_distinct(known)), share)
+
+        return bind(F.filter(terms, lambda term: term.isin(vocabulary)), bound) >= least - 10**-_DIGITS
+
+    return may_match
+
+
 def _terms(lowered: Column) -> Column:
     """Words and version numbers, in which 2.0 is the same as 2."""
     return matches_of(F.regexp_replace(lowered, rf"{_HOLDER}|(?<=[0-9])\.0\b", ""), r"\p{L}++|[0-9]++(?:\.[0-9]++)?")
 
 
+def _idf(template_count: int, holders: Column) -> Column:
+    return F.log((template_count + 1) / (holders + 1)) + 1
+
+
 def _term_frequencies(rows: DataFrame, *key: str) -> DataFrame:
     counts = rows.select(*key, F.explode("terms").alias("term")).groupBy(*key, "term").count()
     return counts.select(*key, "term", (1 + F.log("count")).alias("tf"))
@@ -113,14 +149,15 @@ def _own_licenses(keyed: DataFrame, templates: DataFrame, min_similarity: float)
     """Each file's best match. A notice that many files share is scored once."""
     worded = templates.dropna(subset=["license", "text"]).select("license", _terms(F.lower("text")).alias("terms"))
     known = materialize(worded.distinct().withColumn("template", F.xxhash64("license", "terms")), "templates")
-    idf = F.log((known.count() + 1) / (F.coalesce("holders", F.lit(0)) + 1)) + 1
+    template_count = known.count()
+    idf = _idf(template_count, F.coalesce("holders", F.lit(0)))
     in_templates = _term_frequencies(known.withColumn("words", F.size("terms")), "license", "template", "words")
     holders = forget_partitioning(in_templates.groupBy("term").agg(F.count("*").alias("holders")))
     length = F.expr("sqrt(sum(weight * weight) OVER (PARTITION BY template))")
     weighted = in_templates.join(holders, "term").withColumn("weight", F.col("tf") * idf)
     postings = materialize(weighted.withColumn("template_length", length), "postings")
 
-    notices = materialize(_notices(keyed), "notices")
+    notices = materialize(_notices(keyed, _match_test(holders, template_count, min_similarity)), "notices")
     in_notices = _term_frequencies(notices.select("notice", "terms").distinct(), "notice").join(holders, "term", "left")
     vectors = materialize(in_notices.select("notice", "term", (F.col("tf") * idf).alias("value")), "notice-vectors")
     lengths = vectors.groupBy("notice").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
@@ -128,7 +165,7 @@ def _own_licenses(keyed: DataFrame, templates: DataFrame, min_similarity: float)
     cosines = products.agg(F.sum(F.col("value") * F.col("weight")).alias("product")).join(lengths, "notice")
 
     # Rounding keeps the order of summation from breaking ties.
-    similarity = F.round(F.col("product") / F.col("length") / F.col("template_length"), 9)
+    similarity = F.round(F.col("product") / F.col("length") / F.col("template_length"), _DIGITS)
     close = cosines.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity)
     evidence = (F.col("similarity") * F.col("words")).alias("evidence")
     best = close.groupBy("notice").agg(

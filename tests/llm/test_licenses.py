@@ -1,6 +1,7 @@
 """Notices are recognised, cosines are exact, and the nearest licence file is inherited."""
 
 import math
+import random
 import textwrap
 from collections import Counter
 
@@ -66,6 +67,42 @@ def test_inheritance_and_odd_rows(spark, table):
     assert_rows(found, [(path, *expected) for path, _, *expected in cases])
 
 
+def test_notices_without_legal_words_are_recognised(spark, table):
+    notices = {
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Unauthorized copying of this file, via any medium, is strictly prohibited.": "LicenseRef-Proprietary",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        "Released under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    }
+    cases = [("LICENSE", "Released under the MIT License.", "MIT")]
+    for n, (notice, name) in enumerate(notices.items()):
+        cases += [
+            (f"{n}/LICENSE", notice, name),
+            (f"header{n}.py", f"# {notice}\n{prose(n, 50)}", name),
+            (f"deep{n}.py", f"{prose(n, 500)}\n# {notice}\n{prose(-n - 1, 50)}", name),
+        ]
+    found = scan_licenses(table([(None, path, text) for path, text, _ in cases], FILES), standard_templates(spark))
+    assert_rows(found.select("path", "license", "origin"), [(path, name, "own") for path, _, name in cases])
+
+
+def test_a_given_template_is_recognised_across_paragraphs(table):
+    parts = [prose(f"clause {n}", 12) for n in range(4)]
+    notice = "\n\n".join(parts)
+    files = table([(1, "a/LICENSE", notice), (2, "b.py", f"{prose(1, 30)}\n{notice}\n{prose(2, 30)}")], FILES)
+    found = scan_licenses(files, table([("House", " ".join(parts))], TEMPLATES))
+    assert_rows(found.select("doc_id", "license", "similarity"), [(1, "House", 1.0), (2, "House", 1.0)])
+
+
+def test_no_line_that_reaches_the_threshold_is_passed_over(table):
+    draws, pool = random.Random(0), prose("pool", 9).split()
+    templates = table([("A", " ".join(pool[:3] + pool[:1] * 5)), ("B", " ".join(pool[2:6]))], TEMPLATES)
+    files = table([(n, f"{n}.py", " ".join(draws.choices(pool, k=1 + n % 12))) for n in range(400)], FILES)
+    expected = scan_licenses(files, templates, 0.0).where("similarity >= 0.75").collect()
+    assert expected
+    assert_rows(scan_licenses(files, templates).where("origin = 'own'"), [tuple(row) for row in expected])
+
+
 def test_no_files_or_no_templates(spark, table):
     assert scan_licenses(table([], FILES), standard_templates(spark)).count() == 0
     found = scan_licenses(table([(1, "LICENSE", "MIT License"), (2, "a/b", "")], FILES), table([], TEMPLATES))
