@@ -141,6 +141,15 @@ def test_the_report_equals_a_search_of_every_stretch(table, vocabulary, least):
     assert_rows(report, [(n, True, 1, value) if value >= least else (n, False, 0, 0.0) for n, value in best])
 
 
+def test_a_document_that_is_only_part_of_an_item_is_found(table):
+    words = prose("item", 55).split()
+    cuts = [words[first : first + length] for length in range(44, 49) for first in range(56 - length)]
+    docs = table([(n, " ".join(cut)) for n, cut in enumerate(cuts)], DOCS)
+    shares = [(len(cut) - 4) / (len(words) - 4) for cut in cuts]
+    expected = [(n, True, 1, share) if share >= 0.8 else (n, False, 0, 0.0) for n, share in enumerate(shares)]
+    assert_rows(contamination_report(docs, table([(1, " ".join(words))], ITEMS)), expected)
+
+
 def test_no_documents_or_no_items(table):
     text = prose("any", 20)
     assert contamination_report(table([], DOCS), table([(1, text)], ITEMS)).count() == 0
