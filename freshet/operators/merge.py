@@ -27,7 +27,7 @@ from freshet.operators.keys import (
 )
 from freshet.operators.layers import COLD, HOT, Layers
 from freshet.operators.ranking import sort_order
-from freshet.operators.sizing import among_few_keys, broadcast_if_small, held_if_small, is_large
+from freshet.operators.sizing import among_few_keys, broadcast_if_small, is_large
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -105,7 +105,7 @@ def merge_totals(stored: DataFrame, source: Layers, key: Sequence[str], totals:
             F.bool_or(F.col("_from") == HOT).alias("_touched"),
         )
     )
-    balance = held_if_small(summed, like=stored)
+    balance = computed_once(summed)
     touched = balance.where("_touched").select(*key)
     alive = balance.where(F.col(count) > 0)
     return Layers(

@@ -13,6 +13,8 @@ from freshet.lake import BUILT_IN_PROJECT
 from freshet.market.models import INTRADAY_FIGURES
 from freshet.operators import sizing
 from freshet.operators.keys import semi_join_keys
+from freshet.operators.layers import Layers
+from freshet.operators.merge import merge_totals
 from freshet.operators.sizing import broadcast_if_small
 from freshet.plans.limits import UNLIMITED
 from freshet.plans.models import Latest, StarJoin, StarQuery
@@ -95,7 +97,6 @@ def scanned_folders(result):
 def test_a_fresh_read_with_all_inputs_hot_scans_little_and_writes_nothing(spark, monkeypatch, chain, most_scans):
     """Nothing counts as small here, so that all scans are part of the one plan, as they are on large tables."""
     monkeypatch.setattr(sizing, "_MAX_LITERALS", 0)
-    monkeypatch.setattr(sizing, "_MAX_HELD_ROWS", 0)
     lake, shared = Lake(spark, data_dir("sf0.01")), Path(spark.conf.get("spark.checkpoint.dir"))
     warehouse = lake.warehouse_at(lake.marks("sales_view", "paid_sales", "denorm_ticker"), *chain)
     before = set(shared.iterdir()), set(Path(warehouse.root).rglob("*"))
@@ -105,6 +106,17 @@ def test_a_fresh_read_with_all_inputs_hot_scans_little_and_writes_nothing(spark,
     assert warehouse.discrepancies(chain[0].name).isEmpty()
 
 
+def test_small_totals_are_merged_on_the_executors(spark, tmp_path):
+    def totals(rows):
+        return rows.selectExpr("id % 2 AS parity").groupBy("parity").count()
+
+    totals(spark.range(4)).write.parquet(f"{tmp_path}/totals")
+    stored, source = spark.read.parquet(f"{tmp_path}/totals"), Layers.appended(spark.range(4), spark.range(4, 7))
+    merged = merge_totals(stored, source, ["parity"], totals, "count").current
+    assert set(merged.inputFiles()) == set(stored.inputFiles())
+    assert sorted(merged.collect()) == [(0, 4), (1, 3)]
+
+
 def test_merge_after_merge_of_latest_rows_leaves_the_history_unshuffled(spark, configure, tmp_path):
     configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
     columns = [f"id % {FACTS} AS id", f"greatest(id DIV 500 - {FACTS // 500}, -1) AS snapshot_id"]
