@@ -14,7 +14,7 @@ from freshet.market.ticks import TICK_COLUMNS, TICK_KEY, decode_ticks, keyed_tic
 from freshet.operators.keys import dedup_by_key
 from freshet.retail.sales import STAR_TABLES
 from freshet.retail.tables import RetailTables
-from freshet.scratch import scratch_dir, scratch_namespace
+from freshet.scratch import materialize, scratch_dir, scratch_namespace
 from freshet.sources.layout import write_partitioned
 from freshet.sources.topics import FolderTopic, Topic
 from freshet.streaming.feed_bars import FeedBars
@@ -161,18 +161,16 @@ def stream_lag_monitor(
 ) -> DataFrame:
     """Ingest ``topic`` and record, as each batch ends, its lag per partition, input rate, duration and state size.
 
-    Without a topic, the stored messages are a backlog that arrives in waves.
+    Without a topic, the stored messages are a backlog that arrives in waves. Only what has arrived counts as lag.
     """
     name, location, checkpoint = _new_tick_table(spark)
     ticks, log = tick_table(spark, name, location), ProgressLog(spark, scratch_dir(spark, "batches"))
     if topic:
         log.follow(ingest_ticks(topic, ticks, checkpoint, pace), ticks)
     else:
-        messages = _messages(spark, data_dir)
-        sent = dict(messages.groupBy("msg_partition").count().collect())
-        for folder in deliveries(messages, "sent_at", segment_rows=_segment_rows(pace)):
-            backlog = sent | dict(log.read().groupBy("msg_partition").min("lag").collect())
-            log.follow(ingest_ticks(folder, ticks, checkpoint, pace), ticks, backlog)
+        for folder in deliveries(_messages(spark, data_dir), "sent_at", segment_rows=_segment_rows(pace)):
+            delivered = materialize(folder.retained().groupBy("msg_partition").count(), "delivered")
+            log.follow(ingest_ticks(folder, ticks, checkpoint, pace), ticks, delivered)
     return log.read().drop("batch")
 
 

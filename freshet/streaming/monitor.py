@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import logging
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from freshet.operators.keys import union_all
 from freshet.sources.local import local_rows
 from freshet.sources.snapshots import SnapshotTable
 from freshet.sources.versioned import BEFORE_FIRST
@@ -18,11 +19,11 @@ from freshet.streaming.runner import exactly_once
 
 logger = logging.getLogger(__name__)
 
-_LOG_COLUMNS = (
+_BATCH_COLUMNS = (
     "batch string, batch_id bigint, input_rows bigint, rows_per_second double, duration_ms bigint, "
-    "state_rows bigint, state_bytes bigint, dropped_rows bigint, broker_lag bigint, msg_partition bigint, "
-    "landed_rows bigint, lag bigint"
+    "state_rows bigint, state_bytes bigint, dropped_rows bigint"
 )
+_LOG_COLUMNS = f"{_BATCH_COLUMNS}, broker_lag bigint, msg_partition bigint, landed_rows bigint, lag bigint"
 
 
 class Progress(NamedTuple):
@@ -83,24 +84,33 @@ class ProgressLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = SnapshotTable(spark, path)
 
-    def follow(self, query: StreamingQuery, ticks: SnapshotTable, backlog: Mapping[int, int] | None = None) -> None:
+    def follow(self, query: StreamingQuery, ticks: SnapshotTable, delivered: DataFrame | None = None) -> None:
         """Record each batch that ``query`` commits to ``ticks`` as soon as it has ended, until the query ends.
 
-        ``lag`` is what the broker reports as ``broker_lag``. For a source that reports nothing, it is what remains
-        of a known ``backlog`` of messages per partition.
+        ``lag`` is what the broker reports as ``broker_lag``. For a source that reports nothing, it is the ``count`` of
+        messages ``delivered`` so far to each ``msg_partition``, less the ticks that this log has seen committed.
         """
-        remaining = Counter(backlog)
         for progress in watch(query):
             commit = next(snapshot for snapshot in ticks.newest_first() if snapshot.summary["batch"] == progress.batch)
-            rows = ticks.read(commit.snapshot_id, after=commit.parent_id or BEFORE_FIRST)
-            landed = Counter(dict(rows.groupBy("msg_partition").count().collect()))
-            remaining.subtract(landed)
-            lag = progress.broker_lag or (remaining if backlog else {})
-            report = [
-                (*progress[:-1], progress.broker_lag.get(partition), partition, landed[partition], lag.get(partition))
-                for partition in {*lag, *landed}
-            ]
-            exactly_once(self.table)(local_rows(ticks.spark, report, _LOG_COLUMNS).coalesce(1), progress.batch)
+            landed = ticks.read(commit.snapshot_id, after=commit.parent_id or BEFORE_FIRST)
+            batch = local_rows(ticks.spark, [progress[:-1]], _BATCH_COLUMNS)
+            report = batch.crossJoin(self._by_partition(landed, progress.broker_lag, delivered))
+            exactly_once(self.table)(report.coalesce(1), progress.batch)
+
+    def _by_partition(self, landed: DataFrame, reported: Mapping[int, int], delivered: DataFrame | None) -> DataFrame:
+        def figures(rows: DataFrame, broker: str = "bigint(NULL)", new: str = "0L", waiting: str = "0L") -> DataFrame:
+            return rows.selectExpr("msg_partition", f"{broker} AS broker", f"{new} AS new", f"{waiting} AS waiting")
+
+        parts, lag = [figures(landed, new="1L", waiting="-1L")], "broker"
+        if reported:
+            lags = local_rows(self.table.spark, list(reported.items()), "msg_partition bigint, lag bigint")
+            parts.append(figures(lags, broker="lag"))
+        elif delivered is not None:
+            parts += [figures(delivered, waiting="count"), figures(self.read(), waiting="-landed_rows")]
+            lag = "waiting"
+        sums = F.sum("broker").alias("broker_lag"), F.sum("new").alias("landed_rows"), F.sum(lag).alias("lag")
+        totals = union_all(parts).groupBy("msg_partition").agg(*sums)
+        return totals.select("broker_lag", "msg_partition", "landed_rows", "lag")
 
     def read(self) -> DataFrame:
         """The rows of all batches so far."""

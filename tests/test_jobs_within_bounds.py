@@ -9,6 +9,9 @@ from statistics import fmean
 import pytest
 
 from freshet.jobs import all_jobs, analytics, audits, fresh_reads, history, ingestion, plain_sql, refreshes, streams
+from freshet.lake import Lake
+from freshet.streaming.replay import split_by_value
+from freshet.streaming.runner import Pace
 from tests.small_lake import write_small_lake
 from tests.support import data_dir, duckdb_over, in_order, rows_of
 
@@ -133,20 +136,27 @@ def test_stream_dedup(spark, folder, exact):
     assert set(found) <= set(messages)
 
 
-def test_stream_lag_monitor(spark, folder, exact):
+@pytest.mark.parametrize("throttled", [False, True])
+def test_stream_lag_monitor(spark, folder, exact, throttled):
     sent = dict(exact("SELECT msg_partition, count(*) FROM ticker_messages GROUP BY ALL"))
-    found = ingestion.stream_lag_monitor(spark, folder).orderBy("batch_id").collect()
+    settings = {"pace": Pace(sum(sent.values()) // 4, backfill=True)} if throttled else {}
+    found = ingestion.stream_lag_monitor(spark, folder, **settings).orderBy("batch_id").collect()
     batches = {row.batch_id: row.input_rows for row in found}
     assert sum(batches.values()) == sum(sent.values())
+    waves, waiting = split_by_value(Lake(spark, folder).table("ticker_messages"), "sent_at"), Counter()
     lags = defaultdict(list)
-    for row in found:
-        assert row.lag == [sent[row.msg_partition], *lags[row.msg_partition]][-1] - row.landed_rows
-        assert min(row.rows_per_second, row.duration_ms) > 0 and row.state_rows == 0
-        lags[row.msg_partition].append(row.lag)
+    for batch in batches:
+        while not waiting.total():
+            waiting.update(dict(waves.pop(0).groupBy("msg_partition").count().collect()))
+        rows = [row for row in found if row.batch_id == batch]
+        waiting.subtract({row.msg_partition: row.landed_rows for row in rows})
+        assert sorted((row.msg_partition, row.lag) for row in rows) == sorted(waiting.items())
+        for row in rows:
+            assert min(row.rows_per_second, row.duration_ms) > 0 and row.state_rows == 0
+            lags[row.msg_partition].append(row.lag)
     assert lags.keys() == sent.keys()
-    assert any(series[0] > 0 for series in lags.values())
-    for series in lags.values():
-        assert len(series) == len(batches) and series == sorted(series, reverse=True) and series[-1] == 0
+    assert any(row.lag > 0 for row in found) == throttled
+    assert all(min(series) == series[-1] == 0 for series in lags.values())
 
 
 def test_refresh_guarded(spark, folder, exact):

@@ -117,12 +117,13 @@ def test_the_backfill_job_keeps_to_the_batch_limit_that_it_is_given(spark, monke
     assert pace == Pace(limit, 60, backfill=True) and len(sizes) >= 3 and max(sizes) <= limit
 
 
-def test_progress_and_lag_can_be_read_while_the_stream_runs(spark, topic, ticker, messages, tmp_path):
+def test_progress_and_lag_can_be_read_while_the_stream_runs(spark, table, topic, ticker, messages, tmp_path):
     topic.send(messages(range(2)))
     query = ingest_ticks(topic, ticker, f"{tmp_path}/progress", Pace(interval_seconds=0.2))
     writer, reader = (ProgressLog(spark, f"{tmp_path}/log") for _ in range(2))
+    delivered = table([(0, 5), (1, 3)], "msg_partition bigint, count bigint")
     with ThreadPoolExecutor(1) as pool:
-        following = pool.submit(writer.follow, query, ticker, {0: 5, 1: 3})
+        following = pool.submit(writer.follow, query, ticker, delivered)
         try:
             while not (reader.table.head() or following.done()):
                 time.sleep(0.1)
