@@ -7,6 +7,7 @@ equal the model computed from scratch over the current inputs.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from freshet.operators.keys import (
 from freshet.operators.layers import COLD, HOT, Layers
 from freshet.operators.ranking import sort_order
 from freshet.operators.sizing import among_few_keys, broadcast_if_small, is_large
+from freshet.scratch import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -167,6 +169,7 @@ def merge_star(
     dimensions: Sequence[Dimension],
     tables: Mapping[str, Layers],
     enrich: Callable[..., DataFrame],
+    may_write: bool = False,
 ) -> Layers:
     """A fact joined to dimensions, where facts and any of the dimensions may change at once.
 
@@ -175,6 +178,8 @@ def merge_star(
     ``enrich`` turns facts and the current ``tables`` into such rows. ``key`` is unique and never null.
 
     A stored row is judged by its own foreign keys, so the kept, rebuilt and retracted rows take one scan each.
+    With ``may_write``, the retracted rows and the facts to rebuild are written down when first needed. One scan
+    of ``stored`` then serves both, however many jobs and joins use them.
     """
     changed = [dimension for dimension in dimensions if tables[dimension.table].changed]
     if not (changed or facts.changed):
@@ -183,6 +188,8 @@ def merge_star(
     def rebuilt(due: DataFrame) -> DataFrame:
         large = [name for name, table in tables.items() if is_large(table.kept)]
         due, lookups = computed_once(due) if large else due, {name: table.current for name, table in tables.items()}
+        if may_write:
+            due = materialize(due, "due")
         for name in large:
             joins = [dimension for dimension in dimensions if dimension.table == name]
             if len(joins) == 1:
@@ -194,15 +201,21 @@ def merge_star(
         return Layers.replaced(stored, rebuilt(facts.hot), replaced, null_safe=False)
 
     judged, is_affected = _under_changed_dimensions(stored, changed, tables)
-    affected = anti_join_keys(judged.where(is_affected).select(*facts.hot.columns), replaced, null_safe=False)
 
+    @cache
     def retracted() -> DataFrame:
         flagged = flag_keys(judged, replaced.distinct(), "_replaced", null_safe=False)
-        return flagged.where(is_affected | F.col("_replaced")).select(*stored.columns)
+        stale = flagged.where(is_affected | F.col("_replaced")).select(*stored.columns)
+        return materialize(stale, "stale") if may_write else stale
+
+    def hot() -> DataFrame:
+        stale = retracted() if may_write else judged.where(is_affected)
+        affected = anti_join_keys(stale.select(*facts.hot.columns), replaced, null_safe=False)
+        return rebuilt(union_all([facts.hot, affected]))
 
     return Layers(
         kept=lambda: anti_join_keys(judged.where(~is_affected).select(*stored.columns), replaced, null_safe=False),
-        hot=lambda: rebuilt(union_all([facts.hot, affected])),
+        hot=hot,
         retracted=retracted,
         stale_keys=union_all([replaced, judged.where(is_affected).select(*key)]),
     )

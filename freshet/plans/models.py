@@ -21,7 +21,6 @@ from freshet.operators.layers import Layers
 from freshet.operators.merge import Transform
 from freshet.operators.ranking import sort_order
 from freshet.plans.limits import Limits
-from freshet.scratch import materialize
 from freshet.sources.snapshots import Compaction
 from freshet.sources.versioned import SNAPSHOT_ID
 
@@ -311,11 +310,13 @@ class StarJoin(Model):
     def present(self, stored: DataFrame) -> DataFrame:
         return self.query(stored.where(MATCHED).drop(MATCHED))
 
-    def _merge_by(self, rebuild: Query, stored: DataFrame, fact: Layers, *tables: Layers) -> Layers | None:
+    def _merge_by(
+        self, rebuild: Query, stored: DataFrame, fact: Layers, *tables: Layers, may_write: bool = False
+    ) -> Layers | None:
         if self.tiebreak and not fact.only_appends:
             return None
-        facts = fact.map(self._facts, keeps_keys=True)
-        return merge.merge_star(stored, facts, self.key, self.dimensions, dict(zip(self.inputs[1:], tables)), rebuild)
+        facts, by_name = fact.map(self._facts, keeps_keys=True), dict(zip(self.inputs[1:], tables))
+        return merge.merge_star(stored, facts, self.key, self.dimensions, by_name, rebuild, may_write)
 
     def _facts(self, rows: DataFrame) -> DataFrame:
         rows = rows.where(all_present(*self.key))
@@ -336,7 +337,7 @@ class StarQuery(StarJoin):
 
     def merge(self, stored: DataFrame, *inputs: Layers) -> Layers | None:
         """A stored row pairs a fact with its result. The facts are written down so that they are found only once."""
-        return self._merge_by(lambda facts, *tables: self._enrich(materialize(facts, "due"), *tables), stored, *inputs)
+        return self._merge_by(self._enrich, stored, *inputs, may_write=True)
 
     def serve(self, stored: DataFrame, *inputs: Layers) -> Layers:
         """A reader needs the results alone, so the rebuilt facts go straight through the query."""

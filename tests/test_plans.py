@@ -12,7 +12,7 @@ from freshet.jobs.history import ticker_hot_rows
 from freshet.lake import BUILT_IN_PROJECT
 from freshet.market.models import INTRADAY_FIGURES
 from freshet.operators import sizing
-from freshet.operators.keys import semi_join_keys
+from freshet.operators.keys import semi_join_keys, union_all
 from freshet.operators.layers import Layers
 from freshet.operators.merge import merge_totals
 from freshet.operators.sizing import broadcast_if_small
@@ -22,7 +22,7 @@ from freshet.retail.audits import excluded_sales
 from freshet.retail.models import BEST_CATEGORIES_CHAIN, SALES_FIGURES
 from freshet.sources.layout import write_partitioned
 from freshet.sources.snapshots import Compaction, SnapshotTable
-from tests.support import data_dir, executed_plan
+from tests.support import Sources, assert_rows, data_dir, executed_plan
 
 FACTS = 100_000
 SKEW_SETTINGS = {
@@ -81,6 +81,13 @@ def scanned_folders(result):
     return [node.relation().location().rootPaths().head().toString() for node in scans]
 
 
+def counting_reads(rows):
+    """The same rows, and a counter of how many of them all jobs together have read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+    counted = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+    return rows.where(counted()), counter
+
+
 @pytest.mark.parametrize(
     ("chain", "most_scans"),
     [
@@ -149,6 +156,38 @@ def test_a_merge_shuffles_the_changes_and_not_the_stored_result(spark, sources,
     assert 0 < shuffled_rows(warehouse.read_fresh(model.name)) < FACTS / 10
 
 
+def test_a_refresh_of_a_star_query_reads_the_stored_rows_once(sources, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    model, inputs = STARS[1], [sources["orders"], sources["shops"]]
+    cold = write_partitioned(model.build(*[source.as_of(1) for source in inputs]), f"{tmp_path}/cold")
+    stored, reads = counting_reads(cold)
+    merged = model.merge(stored, *[source.layers(1) for source in inputs])
+    assert len(union_all([merged.hot, merged.retracted]).collect()) == 1000 + 2 * 99
+    assert reads.value == FACTS - 1000
+
+
+@pytest.mark.parametrize("most_literals", [0, 2000])
+def test_a_refresh_of_a_star_query_copes_with_null_keys_repeats_and_no_stale_row(
+    spark, configure, monkeypatch, tmp_path, most_literals
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(sizing, "_MAX_LITERALS", most_literals)
+    tables = Sources(spark, orders=("id int, shop int", ["id"]), shops=("shop_id int, city string", ["shop_id"]))
+    tables.commit("orders", [(1, 1), (1, 1), (2, None), (None, 1), (3, 2), (4, 1), (5, 1)])
+    tables.commit("shops", [(1, "old"), (None, "nowhere")])
+    warehouse, shared = tables.warehouse(tmp_path, STARS[1]), Path(spark.conf.get("spark.checkpoint.dir"))
+    warehouse.refresh("written")
+    folders = set(shared.iterdir())
+    tables.commit("shops", [(9, "unused")])
+    assert warehouse.refresh("written", limits=UNLIMITED).result_rows == 3
+    tables.commit("orders", [(4, 2), (4, 2), (None, 2), (6, None)], deletes=[5])
+    tables.commit("shops", [(1, None), (2, "late"), (None, "elsewhere")])
+    run = warehouse.refresh("written", limits=UNLIMITED)
+    assert (run.refresh_mode, run.rows_added, run.rows_updated, run.rows_excluded) == ("incremental", 1, 2, 1)
+    assert_rows(warehouse.read("written"), [(1, None), (3, "late"), (4, "late")])
+    assert set(shared.iterdir()) == folders
+
+
 def test_a_refresh_writes_its_changes_alone_until_compaction_is_due(spark, sources, tmp_path):
     model = replace(STARS[0], compaction=Compaction(max_snapshots=1))
     warehouse = Warehouse(spark, str(tmp_path), sources.get, [model])
