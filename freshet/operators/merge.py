@@ -80,10 +80,11 @@ def merge_latest(
 def merge_top_k(stored: DataFrame, hot: DataFrame, order: Sequence[str], k: int) -> Layers:
     """The first ``k`` rows of a source that only grows: nothing outside the stored ``k`` can return."""
     leaders = Layers.appended(stored, hot).labelled("_from").orderBy(*sort_order(order)).limit(k)
-    kept = leaders.where(F.col("_from") == COLD).drop("_from")
+    shared = computed_once(leaders)
+    kept = shared.where(F.col("_from") == COLD).drop("_from")
     return Layers(
         kept=lambda: kept,
-        hot=lambda: leaders.where(F.col("_from") == HOT).drop("_from"),
+        hot=lambda: shared.where(F.col("_from") == HOT).drop("_from"),
         retracted=lambda: stored.exceptAll(kept),
         current=lambda: leaders.drop("_from"),
     )

@@ -14,7 +14,7 @@ from freshet.market.models import INTRADAY_FIGURES
 from freshet.operators import sizing
 from freshet.operators.keys import semi_join_keys, union_all
 from freshet.operators.layers import Layers
-from freshet.operators.merge import merge_totals
+from freshet.operators.merge import merge_top_k, merge_totals
 from freshet.operators.sizing import broadcast_if_small
 from freshet.plans.limits import UNLIMITED
 from freshet.plans.models import Latest, StarJoin, StarQuery
@@ -124,6 +124,15 @@ def test_small_totals_are_merged_on_the_executors(spark, tmp_path):
     assert sorted(merged.collect()) == [(0, 4), (1, 3)]
 
 
+def test_all_parts_of_a_top_k_merge_share_one_scan_of_the_hot_rows(table, tmp_path):
+    stored = table([(1, 9), (1, 9), (2, 5), (3, None)], "id int, score int")
+    hot = write_partitioned(table([(None, 7), (4, 6), (5, None), (6, 1)], stored.schema), f"{tmp_path}/hot")
+    merged = merge_top_k(stored, hot, ["score DESC", "id"], 4)
+    assert_rows(merged.labelled(), [(1, 9, "cold"), (1, 9, "cold"), (None, 7, "hot"), (4, 6, "hot")])
+    assert_rows(merged.retracted, [(2, 5), (3, None)])
+    assert len(scanned_folders(union_all([merged.kept, merged.hot, merged.retracted]))) == 1
+
+
 def test_merge_after_merge_of_latest_rows_leaves_the_history_unshuffled(spark, configure, tmp_path):
     configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
     columns = [f"id % {FACTS} AS id", f"greatest(id DIV 500 - {FACTS // 500}, -1) AS snapshot_id"]
