merge_window: shuffle each tick once for its running figures

Symptom: merge_window wrote 285 MB and read 355 MB of shuffle for 0.07 GB of ticks.
Evidence: Each evaluation moved every tick three times: a round-robin shuffle to share the scan (36 MB), one for the window (46 MB), and one for the join to the carries (42 MB), whose null-safe keys did not match the window's partitioning.
Fix: Block totals, window and join share one shuffle by symbol, day and five-minute block. The model joins by plain equality, as it has already left out null keys; other callers stay null-safe. A busy day is still spread over its blocks and nothing new is broadcast.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 698 -> 613 s, shuffle 2.69 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.69 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 236 -> 71 MB; at 6 GB of input CPU 2645 -> 1649 s, shuffle 15.58 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.96 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 168 MB; with hot keys, at 1 GB of input CPU 760 -> 643 s, shuffle 2.66 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.70 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 236 -> 71 MB.

@@ -66,7 +66,7 @@ INTRADAY_FIGURES = Grouped(
     group_by=["symbol", "event_date"],
     prepare=lambda ticks: with_event_date(priced_ticks(ticks)),
     day_of={"event_date": "event_time"},
-    query=intraday_figures,
+    query=lambda ticks: intraday_figures(ticks, null_safe=False),
 )
 
 

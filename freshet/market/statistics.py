@@ -59,11 +59,15 @@ def volatility_so_far(ticks: DataFrame) -> DataFrame:
     )
 
 
-def intraday_figures(ticks: DataFrame) -> DataFrame:
-    """For each tick, its number within its symbol's ``event_date``, the price before it and the day's high so far."""
+def intraday_figures(ticks: DataFrame, null_safe: bool = True) -> DataFrame:
+    """For each tick, its number within its symbol's ``event_date``, the price before it and the day's high so far.
+
+    Pass ``null_safe=False`` for ticks that all have a symbol, a time and a date. They are then shuffled only once.
+    """
     key, order = ["symbol", "event_date"], ["event_time", "tick_id"]
-    prices = computed_once(ticks.select(*key, *order, "last_price"))
-    figures = Ordered.in_blocks(prices, key, order, interval_number("event_time", _INTRADAY_BLOCK)).running(
+    block = interval_number("event_time", _INTRADAY_BLOCK)
+    prices = computed_once(ticks.select(*key, *order, "last_price"), by=[*key, block])
+    figures = Ordered.in_blocks(prices, key, order, block, null_safe).running(
         seq_no=running_sum(F.lit(1)),
         previous=running_max(F.struct(*order, "last_price"), inclusive=False),
         running_high=running_max(F.col("last_price")),

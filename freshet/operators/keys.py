@@ -26,11 +26,16 @@ def forget_partitioning(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MOST_PARTITIONS)
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
+def computed_once(rows: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
     """The same rows behind a shuffle that all their uses in one plan share. Meant for changes, not whole tables.
 
     Spark would push each use's own filters and columns into a copy of the work. It cannot see through the struct.
+
+    Uses that all take the same rows and columns, grouped ``by`` the same values, share a plain shuffle by those
+    values instead. Each would have needed that shuffle anyway, so this form also suits whole tables.
     """
+    if by:
+        return rows.repartition(*by)
     return rows.selectExpr("struct(*) AS _row").hint("rebalance").selectExpr("inline(array(_row))")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from freshet.functions.moments import merge_moments, moments, pool_moments
-from freshet.operators.keys import join_on_key
+from freshet.operators.keys import all_present, join_on_key
 from freshet.scratch import materialize
 
 _SLICE = "_slice"
@@ -73,11 +73,21 @@ class Ordered:
     key: Sequence[str]
     order: Sequence[str]
     few_slices: bool = True
+    null_safe: bool = True
 
     @classmethod
-    def in_blocks(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column) -> Ordered:
-        """Slice ``rows`` by a ``block`` that never falls as the order rises, such as an hour. Nothing is written."""
-        return cls(rows.withColumn(_SLICE, block), key, order, few_slices=False)
+    def in_blocks(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column, null_safe: bool = True
+    ) -> Ordered:
+        """Slice ``rows`` by a ``block`` that never falls as the order rises, such as an hour. Nothing is written.
+
+        Pass ``null_safe=False`` if key and block are never null: rows that are partitioned by them then stay in place.
+        """
+        sliced = rows.withColumn(_SLICE, block)
+        if not null_safe:
+            # Spark adds this filter for the carries alone, which would give them a scan and a shuffle of their own.
+            sliced = sliced.where(all_present(*key, _SLICE))
+        return cls(sliced, key, order, few_slices=False, null_safe=null_safe)
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Ordered:
@@ -112,7 +122,7 @@ class Ordered:
         )
         # Only the first group of an even slice can continue an earlier one: at most one carry per shuffle partition.
         carries = F.broadcast(self._carries(figures)) if self.few_slices else self._carries(figures)
-        carried = join_on_key(local, carries, stretch, "left")
+        carried = join_on_key(local, carries, stretch, "left", self.null_safe)
         combined = carried.withColumns(
             {name: figure.combine(F.col(f"_carry_{name}"), F.col(name)) for name, figure in figures.items()}
         )

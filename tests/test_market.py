@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from freshet import Lake, Layers
 from freshet.market.feed import FeedFilter, encode_messages, rejected_items, screen_frames
 from freshet.market.forecast import backtest
-from freshet.market.models import PRICE_QUANTILES
+from freshet.market.models import INTRADAY_FIGURES, PRICE_QUANTILES
 from freshet.market.movers import is_mover, mover_metrics
 from freshet.market.quarantine import validate_messages
-from freshet.market.ticks import TICK_COLUMNS, decode_ticks
+from freshet.market.statistics import intraday_figures
+from freshet.market.ticks import TICK_COLUMNS, decode_ticks, with_event_date
 from freshet.operators.keys import union_all
 from tests.support import assert_rows, at, data_dir
 
@@ -155,3 +156,17 @@ def test_validation_writes_sound_messages_as_ticks_and_keeps_the_bytes_of_the_ot
     assert_rows(rejected, [(b"{", "malformed")])
     accepted = spark.read.parquet(f"{tmp_path}/out/route=accepted")
     assert_rows(accepted.select("symbol", "last_price", "event_time", "msg_value"), [("A", 2.0, at(0), None)])
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_intraday_figures_carry_on_through_the_day_despite_nulls_and_repeats(table):
+    usable = [(1, "A", at(0), 5.0), (1, "A", at(0), 5.0), (3, "A", at(900), 7.0), (2, "A", at(900), 4.0)]
+    odd = [(5, None, at(0), 2.0), (6, None, at(900), 1.0), (7, "B", None, 3.0), (8, "B", at(0), None)]
+    columns = "tick_id bigint, symbol string, event_time timestamp, last_price double"
+    ticks = table([*usable, (4, "A", at(-1), 9.0), *odd], columns)
+    shown = ["tick_id", "seq_no", "previous_price", "running_high"]
+    expected = [(1, 1, None, 5.0), (1, 2, 5.0, 5.0), (2, 3, 5.0, 5.0), (3, 4, 4.0, 7.0), (4, 1, None, 9.0)]
+    assert_rows(INTRADAY_FIGURES.evaluate(ticks).select(*shown), expected)
+    assert_rows(INTRADAY_FIGURES.evaluate(table([], columns)), [])
+    expected += [(5, 1, None, 2.0), (6, 2, 2.0, 2.0), (7, 1, None, 3.0), (8, 1, None, None)]
+    assert_rows(intraday_figures(with_event_date(ticks)).select(*shown), expected)

@@ -1,6 +1,7 @@
 """The properties of physical plans that matter on large tables, provoked here by small thresholds."""
 
 import re
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -113,6 +114,17 @@ def test_a_fresh_read_with_all_inputs_hot_scans_little_and_writes_nothing(spark,
     assert warehouse.discrepancies(chain[0].name).isEmpty()
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_intraday_figures_shuffle_each_tick_once_and_spread_a_busy_day(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    columns = ["id AS tick_id", "'BUSY' AS symbol", "timestamp_seconds(id DIV 2) AS event_time", "1D AS last_price"]
+    ticks = write_partitioned(spark.range(FACTS).selectExpr(*columns), f"{tmp_path}/ticks")
+    figures = INTRADAY_FIGURES.evaluate(ticks)
+    assert FACTS <= shuffled_rows(figures) < 1.1 * FACTS
+    tasks = Counter(row.task for row in figures.withColumn("task", F.spark_partition_id()).collect())
+    assert max(tasks.values()) < FACTS / 4
+
+
 def test_small_totals_are_merged_on_the_executors(spark, tmp_path):
     def totals(rows):
         return rows.selectExpr("id % 2 AS parity").groupBy("parity").count()
