merge_scalar_aggregate: take all price figures from one histogram

Symptom: merge_scalar_aggregate wrote 87 MB and read 89 MB of shuffle for 0.01 GB of sales.
Evidence: Each evaluation resolved the change log three times (10, 13 and 10 MB), once only to find the median's slice bounds, and the distinct count shuffled every other figure along with each item (9 MB).
Fix: Count, revenue, extremes and median come from one count of sales per price. The median takes its bounds from that histogram in the same plan, and the distinct count shuffles item ids alone.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 438 -> 364 s, shuffle 0.98 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1213 -> 821 s, shuffle 5.87 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.19 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 481 -> 364 s, shuffle 0.95 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.19 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 134 -> 126 MB.

@@ -21,6 +21,9 @@ def to_cents(amount: Column | str) -> Column:
     return F.round(amount, 2).cast("double")
 
 
-def sum_cents(amount: str) -> Column:
-    """Aggregate: the exact sum of an amount, rounded to cents; null if every amount is."""
-    return to_cents(F.sum(exact(amount)))
+def sum_cents(amount: str, times: str | None = None) -> Column:
+    """Aggregate: the exact sum of an amount, rounded to cents; null if every amount is.
+
+    Each row counts once, or as often as the column ``times`` says.
+    """
+    return to_cents(F.sum(exact(amount) * F.col(times) if times else exact(amount)))

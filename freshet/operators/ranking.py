@@ -12,6 +12,7 @@ from freshet.operators.keys import all_present
 from freshet.operators.ordered import Ordered, running_sum
 
 _SORT_TERM = re.compile(r"(.+?)(?:\s+(ASC|DESC))?\s*", re.IGNORECASE | re.DOTALL)
+_PICKS_PER_SLICE = 10
 
 
 def sort_order(terms: Sequence[str]) -> list[Column]:
@@ -36,17 +37,32 @@ def top_k_per_group(rows: DataFrame, key: Sequence[str], order: Sequence[str], k
     return rows.select(rank.alias("rank_no"), "*").where(F.col("rank_no") <= k)
 
 
-def exact_median(rows: DataFrame, column: str) -> DataFrame:
+def exact_median(rows: DataFrame, column: str, times: str | None = None) -> DataFrame:
     """One row holding the median of the non-null values, null without any.
 
     The built-in ``median`` gathers every distinct value in one task; this walks a sliced histogram.
+    If ``rows`` are a histogram already, ``times`` names the column that tells how often each value occurs.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = [number / slices for number in range(slices)]
-    total, cuts = rows.agg(F.count(column), F.percentile_approx(column, shares, 10 * slices)).first()
-    block = F.size(F.filter(F.lit(cuts or [0]), lambda cut: cut < F.col(column)))
-    histogram = rows.where(all_present(column)).groupBy(column).agg(F.count("*").alias("_count"))
-    ordered = Ordered.in_blocks(histogram, [], [column], block)
-    ranked = ordered.running(_up_to=running_sum(F.col("_count"))).with_columns(_total=F.lit(total)).rows
+    if times is None:
+        rows, times = rows.groupBy(column).agg(F.count("*").alias("_count")), "_count"
+    # Spark would push a null test on the value or its block into a scan that the caller's other uses cannot share.
+    # So nulls are dropped by their count, and the block is never null.
+    histogram = rows.select(column, F.when(all_present(column), F.col(times)).alias("_count")).where("_count > 0")
+    with_cuts = histogram.withColumn("_cuts", _even_cuts(histogram, column))
+    block = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut < F.col(column))), F.lit(0))
+    ordered = Ordered.in_blocks(with_cuts, [], [column], block, null_safe=False)
+    total = histogram.agg(F.sum("_count")).scalar()
+    ranked = ordered.running(_up_to=running_sum(F.col("_count"))).with_columns(_total=total).rows
     middle = ranked.where("2 * _up_to >= _total AND 2 * (_up_to - _count) <= _total")
     return middle.agg(F.avg(column).alias(column))
+
+
+def _even_cuts(histogram: DataFrame, column: str) -> Column:
+    """An array of values that cut a histogram into about equal slices, one per shuffle partition.
+
+    They only spread the work. Picking them by hash gives every use and every retry the same ones.
+    """
+    slices = int(histogram.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    picked = histogram.orderBy(F.xxhash64(*histogram.columns), column).limit(_PICKS_PER_SLICE * slices)
+    cuts = F.filter(F.sort_array(F.collect_list(column)), lambda _, position: position % _PICKS_PER_SLICE == 0)
+    return picked.agg(cuts).scalar()

@@ -59,14 +59,16 @@ STORE_MONTHS = Grouped(
 
 
 def _sales_figures(sales: DataFrame) -> DataFrame:
-    figures = sales.agg(
-        F.count("*").alias("sale_count"),
-        F.count_distinct("item_id").alias("distinct_items"),
-        sum_cents("sale_price").alias("revenue"),
+    """All figures but the distinct items follow from the number of sales at each price."""
+    prices = sales.groupBy("sale_price").agg(F.count("*").alias("sales"))
+    return prices.agg(
+        F.coalesce(F.sum("sales"), F.lit(0)).alias("sale_count"),
+        sales.agg(F.count_distinct("item_id")).scalar().alias("distinct_items"),
+        sum_cents("sale_price", times="sales").alias("revenue"),
         F.min("sale_price").alias("min_price"),
         F.max("sale_price").alias("max_price"),
+        exact_median(prices, "sale_price", times="sales").scalar().alias("median_price"),
     )
-    return figures.withColumn("median_price", exact_median(sales, "sale_price").scalar())
 
 
 SALES_FIGURES = Recomputed(name="sales_figures", reads=[SALES], query=_sales_figures)

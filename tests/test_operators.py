@@ -103,6 +103,15 @@ def test_exact_median(table, values):
     assert_rows(median, [(statistics.median(known) if known else None,)])
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_exact_median_of_a_histogram_with_more_values_than_cuts(table, configure, reuse):
+    configure({"spark.sql.exchange.reuse": reuse, "spark.sql.execution.reuseSubquery": reuse})
+    rng = random.Random(3)
+    counts = [(rng.uniform(-5, 5), rng.choice([0, 1, 1, 2, 40])) for _ in range(1000)]
+    median = exact_median(table([*counts, (None, 9000)], "v double, n bigint"), "v", times="n")
+    assert_rows(median, [(statistics.median(value for value, times in counts for _ in range(times)),)])
+
+
 def test_as_of_join_takes_the_version_at_or_before_the_row(table):
     rng = random.Random(2)
     rows = [(n, rng.choice([1, 1, 1, 2, 3, None]), rng.randrange(12)) for n in range(120)]

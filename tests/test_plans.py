@@ -1,5 +1,6 @@
 """The properties of physical plans that matter on large tables, provoked here by small thresholds."""
 
+import math
 import re
 from collections import Counter
 from dataclasses import replace
@@ -125,6 +126,27 @@ def test_intraday_figures_shuffle_each_tick_once_and_spread_a_busy_day(spark, co
     assert max(tasks.values()) < FACTS / 4
 
 
+def test_sales_figures_read_the_sales_once_for_items_and_once_for_prices(spark):
+    sales, reads = counting_reads(spark.range(1000).selectExpr("id % 7 AS item_id", "id % 100 / 4 AS sale_price"))
+    figures = SALES_FIGURES.evaluate(sales)
+    assert reads.value == 0
+    assert_rows(figures, [(1000, 7, 12375.0, 0.0, 24.75, 12.375)])
+    assert reads.value == 2 * 1000
+
+
+@pytest.mark.parametrize(
+    ("sales", "figures"),
+    [
+        ([], (0, 0, None, None, None, None)),
+        ([(None, None), (1, None), (1, None)], (3, 1, None, None, None, None)),
+        ([(1, 0.335)] * 3 + [(None, -2.0), (2, None)], (5, 2, -1.0, -2.0, 0.335, 0.335)),
+        ([(1, 1.0), (1, 1.0), (2, 2.0), (3, math.inf)], (4, 3, 4.0, 1.0, math.inf, 1.5)),
+    ],
+)
+def test_sales_figures_count_repeats_and_pass_over_nulls(table, sales, figures):
+    assert_rows(SALES_FIGURES.evaluate(table(sales, "item_id bigint, sale_price double")), [figures])
+
+
 def test_small_totals_are_merged_on_the_executors(spark, tmp_path):
     def totals(rows):
         return rows.selectExpr("id % 2 AS parity").groupBy("parity").count()
