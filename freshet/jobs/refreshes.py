@@ -66,7 +66,9 @@ def run_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     models = lake.project.with_upstream(*_CORE_MODELS)
     warehouse = lake.warehouse(*models, heed_log=False)
-    side_by_side(spark, lambda name: warehouse.refresh(name, lake.marks(name)), warehouse.models)
+    marks = dict(zip(warehouse.models, side_by_side(spark, lake.marks, warehouse.models)))
+    counted = warehouse.count_hot_rows(marks)
+    side_by_side(spark, lambda name: warehouse.refresh(name, marks[name], counted=counted), warehouse.models)
     report = [
         (pass_no, run.model_name, run.refresh_mode, run.source_change_pct, run.result_rows)
         for pass_no in (1, 2)

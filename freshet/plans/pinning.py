@@ -8,15 +8,23 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.quoting import quote_text
 from freshet.operators.keys import union_all
 from freshet.operators.layers import Layers
+from freshet.sources.iceberg import IcebergSource
 from freshet.sources.versioned import NEWEST, SNAPSHOT_ID, Source
 
 OpenSource = Callable[[str], Source]
 Pins = Mapping[str, int]
 
 
+class Span(NamedTuple):
+    """The snapshots of a source above a mark and up to a pin."""
+
+    source: str
+    mark: int
+    pin: int
+
+
 class _HotRange(NamedTuple):
     """What lies above a mark: the snapshot it ends with and, if they were counted, its raw rows."""
 
@@ -24,15 +32,51 @@ class _HotRange(NamedTuple):
     rows: int | None
 
 
+Counts = Mapping[Span, _HotRange]
+
+
+def count_spans(open_source: OpenSource, spans: Collection[Span]) -> Counts:
+    """What each span holds, from one job in which the spans of a source share a scan of its snapshot ids."""
+    spans, scans = [span for span in spans if span.pin > span.mark], []
+    for name in sorted({span.source for span in spans}):
+        source, own = open_source(name), [span for span in spans if span.source == name]
+        # Iceberg stamps all rows of a read alike, so one read cannot tell its spans apart.
+        scans += [(source, [span]) for span in own] if isinstance(source, IcebergSource) else [(source, own)]
+    if not scans:
+        return {}
+    rows = union_all(_stretches(*scan).withColumn("scan", F.lit(number)) for number, scan in enumerate(scans))
+    found = rows.groupBy("scan", "after").agg(F.max(SNAPSHOT_ID).alias("newest"), F.count("*").alias("rows")).collect()
+    counts = {}
+    for number, (_, own) in enumerate(scans):
+        for span in own:
+            parts = [part for part in found if part.scan == number and span.mark <= part.after < span.pin]
+            newest = max({part.newest for part in parts} - {None}, default=span.mark)
+            counts[span] = _HotRange(newest if span.pin == NEWEST else span.pin, sum(part.rows for part in parts))
+    return counts
+
+
+def _stretches(source: Source, spans: Collection[Span]) -> DataFrame:
+    """The snapshot id of each row that the spans enclose, with the highest mark or pin that it comes ``after``."""
+    lowest, *between, highest = sorted({bound for span in spans for bound in (span.mark, span.pin)})
+    passed = [F.when(F.col(SNAPSHOT_ID) > bound, bound) for bound in reversed(between)]
+    after = F.coalesce(*passed, F.lit(lowest)).cast("long")
+    return source.changes(lowest, highest).select(after.alias("after"), SNAPSHOT_ID)
+
+
 class PinnedSources:
     """Sources held at ``pins``, or else at their newest snapshot, each with one or more ``marks``.
 
     One job over the snapshot ids of the hot rows finds the missing pins and, with ``count_rows``, the
-    number of those rows. A source that it would learn nothing from is not read.
+    number of those rows. A source that it would learn nothing from, or that was ``counted`` ahead, is not read.
     """
 
     def __init__(
-        self, open_source: OpenSource, marks: Collection[tuple[str, int]], pins: Pins, count_rows: bool
+        self,
+        open_source: OpenSource,
+        marks: Collection[tuple[str, int]],
+        pins: Pins,
+        count_rows: bool,
+        counted: Counts | None = None,
     ) -> None:
         self._sources = {name: open_source(name) for name in {name for name, _ in marks}}
         self._ranges: dict[tuple[str, int], _HotRange] = {}
@@ -42,15 +86,14 @@ class PinnedSources:
             pin = pins.get(name, NEWEST)
             if pin < mark:
                 raise ValueError(f"{name} cannot be pinned at {pin}: a stored result has read up to {mark}")
-            is_scanned = pin > mark and (count_rows or pin == NEWEST)
+            span = Span(name, mark, pin)
             self._ranges[name, mark] = _HotRange(mark if pin == NEWEST else pin, 0 if count_rows else None)
-            if is_scanned:
-                hot = self._sources[name].changes(mark, pin)
-                to_scan.append(hot.selectExpr(f"{quote_text(name)} AS name", f"{mark:d}L AS mark", SNAPSHOT_ID))
-        if to_scan:
-            found = union_all(to_scan).groupBy("name", "mark").agg(F.max(SNAPSHOT_ID), F.count("*"))
-            for name, mark, newest, rows in found.collect():
-                self._ranges[name, mark] = _HotRange(max(newest, self._ranges[name, mark].end), rows)
+            if counted and span in counted:
+                self._ranges[name, mark] = counted[span]
+            elif count_rows or pin == NEWEST:
+                to_scan.append(span)
+        for (name, mark, _), hot in count_spans(self._sources.get, to_scan).items():
+            self._ranges[name, mark] = hot
 
     def schemas(self, name: str) -> tuple[str, str | None]:
         """The schema that a source is read with, and the one that was logged for it as of its pin."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from freshet.operators.layers import Layers
 from freshet.plans.limits import Limits, change_rate
 from freshet.plans.models import FORCE_FULL
-from freshet.plans.pinning import OpenSource, PinnedSources, Pins
+from freshet.plans.pinning import Counts, OpenSource, PinnedSources, Pins
 from freshet.plans.results import ResultStore, StagedRun
 from freshet.plans.runs import FULL, INCREMENTAL, Mark, Run, mark_on
 from freshet.scratch import discarding_intermediates
@@ -28,7 +28,14 @@ INVALID = "invalid"
 class Refresh:
     """One refresh of the models ``names``, with their sources pinned once. Other models are read as stored."""
 
-    def __init__(self, stores: Mapping[str, ResultStore], open_source: OpenSource, names: Iterable[str], pins: Pins):
+    def __init__(
+        self,
+        stores: Mapping[str, ResultStore],
+        open_source: OpenSource,
+        names: Iterable[str],
+        pins: Pins,
+        counted: Counts | None = None,
+    ) -> None:
         self._stores = stores
         self._last_runs = {name: stores[name].run() for name in names}
         marks = {
@@ -37,7 +44,7 @@ class Refresh:
             for source in stores[name].model.inputs
             if source not in stores
         }
-        self._pinned = PinnedSources(open_source, marks, pins, count_rows=True)
+        self._pinned = PinnedSources(open_source, marks, pins, count_rows=True, counted=counted)
 
     def freshness(self, name: str) -> str:
         """The state of a model's stored result against its direct inputs."""

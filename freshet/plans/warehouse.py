@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,10 @@ from freshet.parallel import side_by_side
 from freshet.plans.fresh_read import FreshRead
 from freshet.plans.limits import Limits
 from freshet.plans.models import Model
-from freshet.plans.pinning import OpenSource, Pins
+from freshet.plans.pinning import Counts, OpenSource, Pins, Span, count_spans
 from freshet.plans.refresh import FRESH, STALE, Refresh
 from freshet.plans.results import ResultStore, StagedRun
-from freshet.plans.runs import Run
+from freshet.plans.runs import Run, mark_on
 from freshet.sources.versioned import NEWEST
 
 # Views belong to the whole session, so a query must be bound to its own before another replaces them.
@@ -104,9 +104,29 @@ class Warehouse:
                 states[name] = STALE
         return states
 
-    def refresh(self, name: str, pins: Pins | None = None, limits: Limits | None = None, full: bool = False) -> Run:
+    def count_hot_rows(self, pins_by_model: Mapping[str, Pins]) -> Counts:
+        """Count ahead for refreshes that each have their own pins, so that a source they share is scanned once.
+
+        Pass the outcome to each of them as ``counted``.
+        """
+        spans = {
+            Span(source, mark_on(source, self.last_run(name)).snapshot_id, pins.get(source, NEWEST))
+            for name, pins in pins_by_model.items()
+            for source in self.models[name].inputs
+            if source not in self.models
+        }
+        return count_spans(self._open_source, spans)
+
+    def refresh(
+        self,
+        name: str,
+        pins: Pins | None = None,
+        limits: Limits | None = None,
+        full: bool = False,
+        counted: Counts | None = None,
+    ) -> Run:
         """Skip a fresh model, else merge its changes or recompute it; ``limits`` override the model's own."""
-        return self._finish(name, self.stage(name, pins, limits, full))
+        return self._finish(name, self.stage(name, pins, limits, full, counted))
 
     def refresh_all(
         self,
@@ -133,10 +153,15 @@ class Warehouse:
         return runs
 
     def stage(
-        self, name: str, pins: Pins | None = None, limits: Limits | None = None, full: bool = False
+        self,
+        name: str,
+        pins: Pins | None = None,
+        limits: Limits | None = None,
+        full: bool = False,
+        counted: Counts | None = None,
     ) -> StagedRun | None:
         """The first half of a refresh: write the result without recording it. ``None`` if the model is fresh."""
-        return self._begin_refresh([name], pins).stage(name, limits, full)
+        return self._begin_refresh([name], pins, counted).stage(name, limits, full)
 
     def commit(self, staged: StagedRun) -> Run:
         """The second half of a refresh: record the run, which publishes its result."""
@@ -149,8 +174,8 @@ class Warehouse:
                 needed.update(model.inputs)
         return [name for name in self.models if name in needed]
 
-    def _begin_refresh(self, names: Iterable[str], pins: Pins | None) -> Refresh:
-        return Refresh(self._stores, self._open_source, names, pins or {})
+    def _begin_refresh(self, names: Iterable[str], pins: Pins | None, counted: Counts | None = None) -> Refresh:
+        return Refresh(self._stores, self._open_source, names, pins or {}, counted)
 
     def _finish(self, name: str, staged: StagedRun | None) -> Run:
         return self.commit(staged) if staged else self.last_run(name).as_skipped()

@@ -19,7 +19,7 @@ from freshet.operators.layers import Layers
 from freshet.operators.merge import merge_top_k, merge_totals
 from freshet.operators.sizing import broadcast_if_small
 from freshet.plans.limits import UNLIMITED
-from freshet.plans.models import Latest, StarJoin, StarQuery
+from freshet.plans.models import Latest, RowWise, StarJoin, StarQuery
 from freshet.retail.audits import excluded_sales
 from freshet.retail.models import BEST_CATEGORIES_CHAIN, SALES_FIGURES
 from freshet.sources.layout import write_partitioned
@@ -231,6 +231,24 @@ def test_a_refresh_of_a_star_query_copes_with_null_keys_repeats_and_no_stale_row
     assert set(shared.iterdir()) == folders
 
 
+def test_models_at_different_marks_share_one_count_of_their_source(spark, table, tmp_path):
+    ids = [1, 1, 1, 1, 2, 4, 4, None]
+    rows, reads = counting_reads(table([(7, snapshot_id) for snapshot_id in ids], "id int, snapshot_id bigint"))
+    pins = {"empty": {"events": 0}, "early": {"events": 1}, "late": {"events": 3}}
+    models = [RowWise(name=name, source="events") for name in [*pins, "new"]]
+    warehouse = Warehouse(spark, str(tmp_path), lambda name: Source(name, rows), models)
+    counted = warehouse.count_hot_rows(pins)
+    marks = [warehouse.refresh(name, pins[name], counted=counted).marks["events"] for name in pins]
+    assert [(mark.snapshot_id, mark.rows) for mark in marks] == [(0, 0), (1, 4), (3, 5)]
+    assert reads.value == (1 + len(pins)) * len(ids)
+    reads.value = 0
+    runs = {run.model_name: run for run in warehouse.refresh_all()}
+    assert reads.value == (1 + len(models)) * len(ids)
+    assert {run.marks["events"].snapshot_id for run in runs.values()} == {4}
+    figures = {name: (run.source_change_pct, run.marks["events"].rows) for name, run in runs.items()}
+    assert figures == {"empty": (None, 7), "early": (75.0, 7), "late": (40.0, 7), "new": (None, 8)}
+
+
 def test_a_refresh_writes_its_changes_alone_until_compaction_is_due(spark, sources, tmp_path):
     model = replace(STARS[0], compaction=Compaction(max_snapshots=1))
     warehouse = Warehouse(spark, str(tmp_path), sources.get, [model])
