merge_window: keep the partitions of ticks apart

Symptom: With the single shuffle of ticks, the largest task needed more memory on a larger table: 84 MB instead of 59 MB on 4.0 million ticks.
Evidence: The narrower rows compress better, so adaptive execution merged more partitions: the largest task sorted 384,041 rows instead of 264,431.
Fix: The shuffle asks for the session's number of shuffle partitions, which Spark does not merge.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 698 -> 613 s, shuffle 2.69 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.69 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 236 -> 71 MB; at 6 GB of input CPU 2645 -> 1649 s, shuffle 15.58 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.96 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 168 MB; with hot keys, at 1 GB of input CPU 760 -> 643 s, shuffle 2.66 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.70 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 236 -> 71 MB.

@@ -35,7 +35,8 @@ def computed_once(rows: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame
     values instead. Each would have needed that shuffle anyway, so this form also suits whole tables.
     """
     if by:
-        return rows.repartition(*by)
+        # Without a count, Spark would merge partitions by their compressed size and give a task more rows to sort.
+        return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
     return rows.selectExpr("struct(*) AS _row").hint("rebalance").selectExpr("inline(array(_row))")
 
 

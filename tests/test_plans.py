@@ -115,7 +115,6 @@ def test_a_fresh_read_with_all_inputs_hot_scans_little_and_writes_nothing(spark,
     assert warehouse.discrepancies(chain[0].name).isEmpty()
 
 
-@pytest.mark.usefixtures("many_partitions")
 def test_intraday_figures_shuffle_each_tick_once_and_spread_a_busy_day(spark, configure, tmp_path):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     columns = ["id AS tick_id", "'BUSY' AS symbol", "timestamp_seconds(id DIV 2) AS event_time", "1D AS last_price"]
